@@ -5,7 +5,7 @@ their lines are split into arrays instead, and any number of layouts fits into o
 spans lines, which leaves the line feed free to mark field boundaries along the way.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The ways in which extract files spell a missing value.
@@ -14,6 +14,7 @@ MISSING = ("", "NA", "NaN")
 _BOUNDARY = "\n"
 _FIELD_AND_SEPARATOR = r'\G((?:[^";]++|"[^"]*+")*+); *+'
 _QUOTED_TEXT = r'"((?:[^"]++|"")*+)"'
+_SHORT_DECIMAL = r"\A\d(?:\.\d++)?\z"
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 _MISSING_FIELD = r"(?<![^\n])(?:NA|NaN)(?![^\n])"
 
@@ -22,19 +23,25 @@ def _replace(text: Column, old: str, new: str) -> Column:
     return F.replace(text, F.lit(old), F.lit(new))
 
 
-def split_fields(line: Column) -> Column:
-    """The fields of a semicolon-separated line, or null if a quote is left open.
+def with_fields(lines: DataFrame) -> DataFrame:
+    """Split each semicolon-separated ``line`` into ``fields``; null if a quote is left open.
 
     Semicolons inside double quotes are text, a doubled quote inside quotes is one quote, and blanks
-    after a separator are skipped. Lines of plainly quoted fields, nearly all of them, are split
-    without regular expressions.
+    after a separator are skipped. Nearly all lines have only quoted fields without inner quotes.
+    Those are split by plain replacement, several times faster than by the regular expressions.
     """
-    plain = _replace(line.substr(F.lit(2), F.length(line) - 2), '";"', _BOUNDARY)
-    is_plain = line.like('"%"') & ~plain.contains('"')
+    line, joined, inner = F.col("line"), F.col("_joined"), F.col("_inner")
     quotes = F.octet_length(line) - F.octet_length(_replace(line, '"', ""))
     separated = F.regexp_replace(line, _FIELD_AND_SEPARATOR, "$1" + _BOUNDARY)
     unquoted = _replace(F.regexp_replace(separated, _QUOTED_TEXT, "$1"), '""', '"')
-    return F.split(F.when(is_plain, plain).when(quotes % 2 == 0, unquoted), _BOUNDARY)
+    text = F.when(joined.like('"%"') & ~inner.contains('"'), inner).when(quotes % 2 == 0, unquoted)
+    return (
+        lines.withColumn("_joined", _replace(_replace(line, '";"', _BOUNDARY), '"; "', _BOUNDARY))
+        .withColumn("_inner", joined.substr(F.lit(2), F.length(joined) - 2))
+        .withColumn("_text", text)
+        # Spark would copy all of this into every filter on the fields, but cannot pass an explode.
+        .select(*lines.columns, F.explode(F.array(F.split("_text", _BOUNDARY))).alias("fields"))
+    )
 
 
 def quoted_line(fields: Column, blank_missing: bool = False) -> Column:
@@ -56,10 +63,15 @@ def text_or_null(field: Column) -> Column:
     return F.when(~field.isin(*MISSING), field)
 
 
-def number_or_null(field: Column) -> Column:
-    """A field's value if it is wholly a finite decimal number, else null.
+def is_number(field: Column) -> Column:
+    """Whether a field is wholly a finite decimal number.
 
     A bare cast would also accept padding, ``NaN``, ``Infinity`` and forms such as ``1d``.
     """
-    number = field.try_cast("double")
-    return F.when(field.rlike(_DECIMAL) & (F.abs(number) < float("inf")), number)
+    is_finite = F.abs(field.try_cast("double")) < float("inf")
+    return field.rlike(_SHORT_DECIMAL) | (field.rlike(_DECIMAL) & is_finite)
+
+
+def number_or_null(field: Column) -> Column:
+    """A field's value if it is a number, else null."""
+    return F.when(is_number(field), field.try_cast("double"))

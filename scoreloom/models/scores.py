@@ -33,7 +33,7 @@ def feature_rows(current: DataFrame) -> tuple[DataFrame, list[str]]:
     features = sorted(row.attribute for row in found)
     positions = local_frame(current.sparkSession, list(enumerate(features)), "position int, attribute string")
     rows = current.join(positions, "attribute").groupBy("profile_id")
-    return materialize(rows.agg(sparse_cells("position", "value").alias("cells"))), features
+    return materialize(rows.agg(sparse_cells().alias("cells"))), features
 
 
 def segment_profiles(
@@ -56,7 +56,7 @@ def segment_profiles(
         rows.select(
             "profile_id",
             F.size("cells").cast("long").alias("topic_count"),
-            dense_cells(F.col("cells"), len(features), gap=0.0).alias("point"),
+            F.transform(dense_cells(F.col("cells"), len(features)), F.zeroifnull).alias("point"),
         )
     ).withColumn("features", array_to_vector(F.col("point")))
 

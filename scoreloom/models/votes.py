@@ -94,8 +94,9 @@ def fit_vote_model(training: DataFrame) -> tuple[VoteModel, DataFrame]:
     )
     ballots = materialize(
         training.join(positions, "brand_id")
+        .withColumn("value", F.col("vote") - F.col("mean"))
         .groupBy("profile_id")
-        .agg(sparse_cells("position", F.col("vote") - F.col("mean")).alias("cells"))
+        .agg(sparse_cells().alias("cells"))
     )
 
     def products(batch: pa.RecordBatch) -> np.ndarray:

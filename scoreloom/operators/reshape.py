@@ -21,31 +21,27 @@ def identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def sparse_cells(position: Column | str, value: Column | str) -> Column:
-    """Aggregate a group's cells into a list, skipping those without a position.
+def sparse_cells() -> Column:
+    """Aggregate a group's ``position`` and ``value`` into a list, skipping null positions.
 
     Positions must not repeat in a group, which bounds the list by the width of the table.
     """
-    position, value = (F.col(c) if isinstance(c, str) else c for c in (position, value))
-    cell = F.struct(position.alias("position"), value.alias("value"))
-    return F.collect_list(F.when(position.isNotNull(), cell))
+    return F.collect_list(F.when(F.col("position").isNotNull(), F.struct("position", "value")))
 
 
-def dense_cells(sparse: Column, width: int, gap: float | None = None) -> Column:
-    """An array of ``width`` doubles from a list of cells, with ``gap`` where there is no cell."""
+def dense_cells(sparse: Column, width: int) -> Column:
+    """An array of ``width`` values from a list of cells, with null where there is no cell."""
+    end = F.struct(F.lit(width).alias("position"), F.lit(0.0).alias("value"))
 
-    def padded_to(cells: Column, length: Column) -> Column:
-        return F.concat(cells, F.array_repeat(F.lit(gap).cast("double"), length - F.size(cells)))
+    def spaced_out(cells: Column) -> Column:
+        def after_gap(cell: Column, index: Column) -> Column:
+            step = cell.position - F.coalesce(F.get(cells, index - 1).position, F.lit(-1))
+            return F.array_insert(F.array().cast("array<double>"), step, cell.value)
 
-    def runs(cells: Column) -> Column:
-        def run_up_to(cell: Column, index: Column) -> Column:
-            skipped = cell.position - F.coalesce(F.get(cells, index - 1).position, F.lit(-1)) - 1
-            return F.concat(F.array_repeat(F.lit(gap).cast("double"), skipped), F.array(cell.value))
+        return F.slice(F.flatten(F.transform(cells, after_gap)), 1, width)
 
-        return padded_to(F.flatten(F.transform(cells, run_up_to)), F.lit(width))
-
-    # Passing the sorted list as a lambda argument makes Spark sort it once, not once per cell.
-    return F.transform(F.array(F.sort_array(sparse)), runs)[0]
+    # As a lambda's argument the list is sorted once, and not again for each of its cells.
+    return F.transform(F.array(F.sort_array(F.array_append(sparse, end))), spaced_out)[0]
 
 
 @dataclass(frozen=True)

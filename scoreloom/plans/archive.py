@@ -1,11 +1,12 @@
 """Consolidating coded extracts whose headers differ: compiled, reduced to the latest, or slimmed."""
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreloom.functions.fields import number_or_null, text_or_null
+from scoreloom.functions.fields import is_number, number_or_null, text_or_null
 from scoreloom.functions.file_names import recency
 from scoreloom.operators.ordered import first_per_group
 from scoreloom.operators.reshape import identifier
@@ -24,7 +25,7 @@ from scoreloom.sources.extracts import (
     LAST_UPDATE,
     ExtractSet,
     count_code_fields,
-    unpack_archive,
+    extract_folder,
     write_extracts,
 )
 from scoreloom.sources.folders import work_folder
@@ -62,7 +63,8 @@ def spread(records: DataFrame, columns: Sequence[str], *extra: str) -> DataFrame
 def write_compiled(extracts: ExtractSet, path: str) -> list[str]:
     """Write all records as one quoted CSV data set, aligned by name, and return its header."""
     columns = common_columns(extracts)
-    with _exact_names(extracts.lines.sparkSession):
+    # Codes that differ only in case are different columns.
+    with session_setting(extracts.lines.sparkSession, "spark.sql.caseSensitive", "true"):
         write_quoted_csv(spread(aligned_to(extracts, columns).records(), columns), path)
     return columns
 
@@ -124,11 +126,15 @@ def code_fill(extracts: ExtractSet) -> DataFrame:
 
 
 def compile_extracts(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    out_dir: str | None = None,
+    extract_dir: str | None = None,
 ) -> DataFrame:
     """Concatenate the archived extract files under one header, and describe each record."""
     work = work_folder(spark, "compiled", out_dir)
-    inbox = unpack_archive(ParquetTables(spark, data_dir)["extract_lines"])
+    inbox = extract_folder(spark, ParquetTables(spark, data_dir), extract_dir)
     extracts = ExtractSet.from_folder(inbox, settings)
     path = work.next_path("records")
     columns, _ = run_together(
@@ -146,12 +152,10 @@ def latest_extract_records(
     extracts = ExtractSet.from_lines(ParquetTables(spark, data_dir)["extract_lines"], settings)
     columns = common_columns(extracts)
     chosen = latest_records(aligned_to(extracts, columns).records(), settings)
-    filled = count_code_fields(lambda field: number_or_null(field).isNotNull()).alias("filled_cells")
+    filled = count_code_fields(is_number).alias("filled_cells")
     origin = F.struct("user_id", "file_name", "line_no", "last_update", filled, "records", "files")
-    table = StoredTable(work_folder(spark, "latest-records", out_dir))
-    with _exact_names(spark):
-        table.overwrite(spread(chosen.withColumn("_origin", origin), columns, "_origin"))
-        return table.read().select("_origin.*")
+    table = spread(chosen.withColumn("_origin", origin), _distinct_ignoring_case(columns), "_origin")
+    return store(table, work_folder(spark, "latest-records", out_dir)).select("_origin.*")
 
 
 def drop_empty_columns(
@@ -179,6 +183,10 @@ def drop_empty_columns(
     )
 
 
-def _exact_names(spark: SparkSession):
-    """Codes that differ only in case are different columns."""
-    return session_setting(spark, "spark.sql.caseSensitive", "true")
+def _distinct_ignoring_case(names: Sequence[str]) -> list[str]:
+    """Names for a table's columns. One that repeats another but for case gets ``#2``, ``#3``..."""
+    seen, distinct = Counter(), []
+    for name in names:
+        seen[name.lower()] += 1
+        distinct.append(name if seen[name.lower()] == 1 else f"{name}#{seen[name.lower()]}")
+    return distinct

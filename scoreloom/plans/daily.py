@@ -2,19 +2,24 @@
 
 import logging
 from collections.abc import Callable
+from dataclasses import replace
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.functions.file_names import manifest_name
 from scoreloom.operators.reshape import WideLayout
-from scoreloom.plans.delivery import Delivery
+from scoreloom.plans.delivery import Delivery, Outbox
 from scoreloom.plans.export import write_named_shards
 from scoreloom.plans.extract import extract_rows
 from scoreloom.plans.keys import daily_key_set
 from scoreloom.plans.repair import read_manifests
 from scoreloom.runtime import local_frame
+from scoreloom.settings import DEFAULTS, Settings
+from scoreloom.sources.encrypted_files import Secret
 from scoreloom.sources.extracts import extract_names
+from scoreloom.sources.folders import Folder
 from scoreloom.sources.stored import StoredTable
 from scoreloom.sources.tables import Tables
 from scoreloom.sources.text_files import scan_lines
@@ -105,3 +110,40 @@ class DailyRun:
         """Encrypt and publish; counts the files in the outbox."""
         self.delivery.publish()
         return len(self.delivery.outbox.folder.sizes())
+
+
+def run_day(
+    spark: SparkSession,
+    tables: Tables,
+    *,
+    run_date: date,
+    tenant: str,
+    inbox: str,
+    work: str,
+    outbox: str,
+    key_file: str,
+    header_file: str,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Do one day's work from the source tables to the outbox, and report each stage's count.
+
+    Args:
+        tables: The five source tables and ``extract_columns``.
+        run_date: The day of the run; the extract covers the day before.
+        tenant: The application whose profiles and brands are extracted.
+        inbox: The folder of coded extracts to deliver.
+        work: The folder for each day's key set, wide table, shards and repaired files.
+        outbox: The folder that the recipient watches.
+        key_file: A file whose first line is the passphrase.
+        header_file: The header file to deliver with the extracts.
+        settings: The remaining rules and names.
+    """
+    delivery = Delivery(
+        inbox=Folder(spark, inbox),
+        work=Folder(spark, work),
+        outbox=Outbox(Folder(spark, outbox)),
+        secret=Secret.from_key_file(spark, key_file, settings.key_digest),
+        header_file=header_file,
+        settings=replace(settings, run_date=run_date, tenant=tenant),
+    )
+    return DailyRun(tables, delivery).run()

@@ -20,7 +20,7 @@ from scoreloom.operators.filters import filter_tenant, filter_valid_keys
 from scoreloom.operators.merge import delete_matching, union_all
 from scoreloom.runtime import MAX_FILES, collect_bounded, local_frame, materialize, run_together
 from scoreloom.settings import DEFAULTS, Settings
-from scoreloom.sources.extracts import ExtractSet, extract_names, unpack_archive
+from scoreloom.sources.extracts import ExtractSet, extract_folder, extract_names
 from scoreloom.sources.folders import Folder, work_folder
 from scoreloom.sources.stored import KeyedTable, StoredTable
 from scoreloom.sources.tables import ParquetTables, Tables
@@ -195,26 +195,38 @@ def linked_users(tables: Tables, settings: Settings) -> DataFrame:
 
 
 def classify_demographics(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    out_dir: str | None = None,
+    extract_dir: str | None = None,
 ) -> DataFrame:
     """Upsert each user's top-scoring value of every demographic category, and return the table."""
-    _, after = _refresh_from_archive(spark, data_dir, settings, out_dir, [DemographicTable])
+    _, after = _refresh(spark, data_dir, settings, out_dir, extract_dir, [DemographicTable])
     return after.select(*LABEL)
 
 
 def classify_interests(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    out_dir: str | None = None,
+    extract_dir: str | None = None,
 ) -> DataFrame:
     """Replace each user's interests by those that reach the threshold, and return the table."""
-    _, after = _refresh_from_archive(spark, data_dir, settings, out_dir, [InterestTable])
+    _, after = _refresh(spark, data_dir, settings, out_dir, extract_dir, [InterestTable])
     return after.select(*LABEL)
 
 
 def refresh_user_labels(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    out_dir: str | None = None,
+    extract_dir: str | None = None,
 ) -> DataFrame:
     """Refresh both reporting tables from the same files, and count each category before and after."""
-    return category_counts(*_refresh_from_archive(spark, data_dir, settings, out_dir, BOTH_TABLES))
+    return category_counts(*_refresh(spark, data_dir, settings, out_dir, extract_dir, BOTH_TABLES))
 
 
 def append_interest_labels(
@@ -266,20 +278,21 @@ def purge_unlinked_users(
     )
 
 
-def _refresh_from_archive(
+def _refresh(
     spark: SparkSession,
     data_dir: str,
     settings: Settings,
     out_dir: str | None,
+    extract_dir: str | None,
     kinds: Sequence[type[LabelTable]],
 ) -> tuple[DataFrame, DataFrame]:
-    """Apply the archived extract files to some tables; return their rows before and after."""
+    """Apply the extract files to some tables; return their rows before and after."""
     tables = ParquetTables(spark, data_dir)
     work = work_folder(spark, "labels", out_dir)
     targets, inbox = run_together(
         spark,
         lambda: open_label_tables(work, tables, kinds),
-        lambda: unpack_archive(tables["extract_lines"]),
+        lambda: extract_folder(spark, tables, extract_dir),
     )
     before = all_labels(targets)
     refresh_labels(inbox, targets, work / "bad_lines", settings)

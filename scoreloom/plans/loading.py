@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from scoreloom.operators.filters import in_family
 from scoreloom.operators.merge import repeat_rows, union_all
 from scoreloom.operators.snapshots import VERSION, join_snapshot
-from scoreloom.runtime import materialize, run_together, split_skewed_joins
+from scoreloom.runtime import materialize, run_together, tune
 from scoreloom.settings import DEFAULTS, Settings
 from scoreloom.sources.folders import Folder, work_folder
 from scoreloom.sources.stored import store
@@ -78,7 +78,7 @@ def reachable_versions(versions: DataFrame) -> DataFrame:
 
 def load_source_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the source tables, quarantining unfit rows, and count the rows of each status."""
-    split_skewed_joins(spark)
+    tune(spark)
     as_stored = {name: spark.read.parquet(f"{data_dir}/{name}.parquet") for name in SOURCE_TABLES}
     return load_sources(as_stored, work_folder(spark, "sources", out_dir))
 

@@ -14,6 +14,8 @@ from scoreloom.sources.extracts import ExtractSet
 from scoreloom.sources.folders import Folder, work_folder
 from scoreloom.sources.text_files import scan_lines
 
+SOUND_STATUSES = ("match", "repeated_users")
+
 # Appended to an encrypted file's name to name its decrypted copy.
 _DECRYPTED = ".csv"
 

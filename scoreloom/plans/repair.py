@@ -16,7 +16,7 @@ from scoreloom.functions.file_names import (
 from scoreloom.operators.sharding import batch_bounds
 from scoreloom.runtime import MAX_FILES, collect_bounded, run_together
 from scoreloom.settings import DEFAULTS, Settings
-from scoreloom.sources.extracts import ExtractSet, unpack_archive, write_extracts
+from scoreloom.sources.extracts import ExtractSet, extract_folder, write_extracts
 from scoreloom.sources.folders import Folder, work_folder
 from scoreloom.sources.stored import StoredTable
 from scoreloom.sources.tables import ParquetTables
@@ -76,10 +76,14 @@ def read_manifests(folder: Folder, names: Sequence[str], settings: Settings) ->
 
 
 def repair_and_manifest(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    out_dir: str | None = None,
+    extract_dir: str | None = None,
 ) -> DataFrame:
     """Repair the archived extract files, and return the lines of their manifest."""
     work = work_folder(spark, "repair", out_dir) / settings.cohort()
-    inbox = unpack_archive(ParquetTables(spark, data_dir)["extract_lines"])
+    inbox = extract_folder(spark, ParquetTables(spark, data_dir), extract_dir)
     repair_extracts(inbox, work / "repaired", work / "bad_lines", settings)
     return read_manifests(work / "repaired", [manifest_name(settings)], settings)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreloom.functions.fields import MISSING, number_or_null
+from scoreloom.functions.fields import MISSING, is_number
 from scoreloom.functions.file_names import is_extract, parse_extract_name
 from scoreloom.functions.times import midnight_stamp, stamp
 from scoreloom.operators.classify import kept_codes
@@ -30,7 +30,7 @@ def validate_extract_files(
     extracts = ExtractSet.from_lines(tables["extract_lines"], settings)
     StoredTable(work_folder(spark, "bad-lines", out_dir)).overwrite(extracts.bad_lines())
 
-    junk = count_code_fields(lambda field: ~field.isin(*MISSING) & number_or_null(field).isNull())
+    junk = count_code_fields(lambda field: ~field.isin(*MISSING) & ~is_number(field))
     is_named = F.col("user_id").isNotNull()
     record_counts = (
         extracts.records()

@@ -6,22 +6,43 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-SKEW_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
+# Execution settings that suit these tables. None of them affects a result.
+TUNING = {
+    # Split a hot join key even where an aggregation on that key follows. By default Spark keeps
+    # it in one task to save a shuffle, the wrong trade with demo profiles and placeholder keys.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Scores and extract lines shrink some fiftyfold on disk, so even a small input is worth sharing
+    # out among idle cores. Large inputs are split as usual.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
+
+# Settings that only a new session can take. Both of the latter shorten the planning of long jobs.
+_AT_START = {
+    "spark.ui.enabled": False,
+    "spark.sql.codegen.cache.maxEntries": 2_000,
+    "spark.python.sql.dataFrameDebugging.enabled": False,
+}
 
 # Upper bounds on the metadata that a job holds in local memory.
 MAX_COLUMNS = 50_000
 MAX_FILES = 5_000_000
 
+_CONCURRENT_ACTIONS = 8
+_scratch_root: ContextVar[str | None] = ContextVar("scratch_root", default=None)
+
 
 class TooManyRows(RuntimeError):
     """A table that should be small metadata has outgrown its bound."""
@@ -29,20 +50,17 @@ class TooManyRows(RuntimeError):
 
 def build_session(app_name: str = "scoreloom", master: str | None = None, **conf) -> SparkSession:
     """A session for these jobs. Everything not given here is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config(map={"spark.ui.enabled": False, **conf})
+    builder = SparkSession.builder.appName(app_name).config(map=_AT_START | conf)
     spark = (builder.master(master) if master else builder).getOrCreate()
-    split_skewed_joins(spark)
+    tune(spark)
     return spark
 
 
-def split_skewed_joins(spark: SparkSession) -> None:
-    """Let Spark split a hot join key even where an aggregation on that key follows.
-
-    By default Spark keeps such a key in one task to save a shuffle. Demo profiles and placeholder
-    keys make that the wrong trade here. A value that the cluster has set is respected.
-    """
-    if spark.conf.get(SKEW_SETTING, None) is None:
-        spark.conf.set(SKEW_SETTING, "true")
+def tune(spark: SparkSession) -> None:
+    """Apply those of the ``TUNING`` settings that the cluster or the caller has not set."""
+    for key, value in TUNING.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 @contextmanager
@@ -61,13 +79,17 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new path in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if root is None:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="scoreloom-"))
-        root = spark.sparkContext.getCheckpointDir()
-    return f"{root.rstrip('/')}/scoreloom/{purpose}-{uuid.uuid4().hex}"
+    return f"{_scratch_root.get() or shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_under(path: str) -> Iterator[None]:
+    """Have ``scratch_dir`` make its paths under another shared folder for the length of a block."""
+    token = _scratch_root.set(path)
+    try:
+        yield
+    finally:
+        _scratch_root.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -82,10 +104,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """``materialize``, and the number of rows, counted as they are written."""
-    written = Observation()
-    stored = materialize(rows.observe(written, F.count("*").alias("rows")))
-    return stored, written.get["rows"]
+    """``materialize``, and the number of rows, which costs only a look at the files' footers."""
+    stored = materialize(rows)
+    return stored, stored.count()
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
@@ -110,6 +131,20 @@ def constant(value: Any, data_type: str) -> Column:
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(len(actions)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
+        started = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [action.result() for action in started]
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The jobs' part of the checkpoint folder. Only in local mode may that setting be missing."""
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if root is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="scoreloom-"))
+        root = spark.sparkContext.getCheckpointDir()
+    return f"{root.rstrip('/')}/scoreloom"

@@ -23,6 +23,7 @@ class Settings:
         file_prefix: How the names of coded extracts, header files and manifests begin.
         wide_stem: How the names of wide shard files begin.
         header_count: The fixed count that the recipient expects on the manifest's last line.
+        key_digest: The digest with which the recipient's OpenSSL derives keys from the passphrase.
     """
 
     run_date: date = date(2024, 1, 16)
@@ -39,6 +40,7 @@ class Settings:
     file_prefix: str = "EXTRACT"
     wide_stem: str = "profile-wide"
     header_count: int = 1399
+    key_digest: str = "sha256"
 
     def day(self, days_back: int = 1) -> date:
         """The day that lies ``days_back`` before the run date; by default, yesterday."""

@@ -22,7 +22,7 @@ from scoreloom.functions.cipher import (
     encrypt_chunk,
 )
 from scoreloom.runtime import local_frame
-from scoreloom.sources.folders import Folder, split_path
+from scoreloom.sources.folders import Folder, first_line
 from scoreloom.sources.task_files import for_each, read_range, write_piece
 from scoreloom.sources.text_files import join_pieces
 
@@ -45,8 +45,7 @@ class Secret:
     @classmethod
     def from_key_file(cls, spark: SparkSession, path: str, digest: str = "sha256") -> "Secret":
         """Take the passphrase from the first line of a file."""
-        folder, name = split_path(spark, path)
-        passphrase = folder.read(name).partition(b"\n")[0]
+        passphrase = first_line(spark, path)
         if not passphrase:
             raise ValueError(f"The first line of {path} is empty")
         return cls(passphrase, digest)

@@ -3,14 +3,15 @@
 import re
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreloom.functions.fields import number_or_null, quoted_line, split_fields, text_or_null
+from scoreloom.functions.fields import is_number, quoted_line, text_or_null, with_fields
 from scoreloom.functions.file_names import extract_pattern, is_extract
 from scoreloom.runtime import constant, materialize
 from scoreloom.settings import Settings
 from scoreloom.sources.folders import Folder, work_folder
+from scoreloom.sources.tables import Tables
 from scoreloom.sources.text_files import read_lines, write_named_files
 
 CREATED = "Created timestamp"
@@ -52,8 +53,8 @@ class ExtractSet:
         names, columns = F.col("names"), F.col("columns")
         no_code = [settings.user_column, CREATED, LAST_UPDATE]
         headers = (
-            lines.where(F.col("line_no") == 1)
-            .select("file_name", F.coalesce(split_fields(F.col("line")), F.array("line")).alias("names"))
+            with_fields(lines.where(F.col("line_no") == 1))
+            .select("file_name", F.coalesce("fields", F.array("line")).alias("names"))
             .withColumn("columns", repair_headers(names))
             .withColumn("codes", F.transform(columns, lambda name: F.when(~name.isin(no_code), name)))
             .withColumn(
@@ -101,8 +102,6 @@ class ExtractSet:
             alias: F.array_position("columns", name).cast("int") - 1
             for alias, name in identity.items()
         }
-        # Spark would copy the split into every filter on its result; it cannot look past explode.
-        fields = F.explode(F.array(split_fields(F.col("line"))))
         reason = (
             F.when(~F.col("is_usable"), "unusable header")
             .when(F.col("fields").isNull(), "unclosed quote")
@@ -111,7 +110,7 @@ class ExtractSet:
         return (
             self.lines.where(F.col("line_no") > 1)
             .join(self.headers.withColumns(places), "file_name")
-            .withColumn("fields", fields)
+            .transform(with_fields)
             .withColumns({alias: text_or_null(F.get("fields", alias)) for alias in identity})
             .withColumn("reason", reason)
         )
@@ -131,15 +130,14 @@ class ExtractSet:
             self.records()
             .select("file_name", "user_id", "codes", F.posexplode("fields").alias("place", "text"))
             .withColumn("code", F.get("codes", "place"))
-            .where((F.col("text") != "") & F.col("code").isNotNull())
+            .where((F.col("text") != "") & F.col("code").isNotNull() & is_number(F.col("text")))
             .select(
                 "file_name",
                 "user_id",
                 "code",
                 (F.col("place") + 1).alias("column_no"),
-                number_or_null(F.col("text")).alias("value"),
+                F.col("text").try_cast("double").alias("value"),
             )
-            .where(F.col("value").isNotNull())
         )
 
     def user_cells(self) -> DataFrame:
@@ -183,8 +181,9 @@ def write_extracts(headers: DataFrame, records: DataFrame, folder: Folder) -> li
     return write_named_files(body.unionByName(first_lines), folder)
 
 
-def unpack_archive(archive: DataFrame) -> Folder:
-    """Restore the folder that a table of lines, such as ``extract_lines``, holds."""
-    folder = work_folder(archive.sparkSession, "extracts")
-    write_named_files(archive, folder)
+def extract_folder(spark: SparkSession, tables: Tables, path: str | None = None) -> Folder:
+    """The folder of extracts at ``path``, or else the one archived in ``extract_lines``, restored."""
+    folder = work_folder(spark, "extracts", path)
+    if path is None:
+        write_named_files(tables["extract_lines"], folder)
     return folder

@@ -7,7 +7,7 @@ from itertools import count
 
 from pyspark.sql import SparkSession
 
-from scoreloom.runtime import scratch_dir
+from scoreloom.runtime import scratch_dir, scratch_under, shared_root
 
 
 class Folder:
@@ -97,12 +97,20 @@ class Folder:
             self._fs.delete(self._entry(name), True)
 
 
-def split_path(spark: SparkSession, path: str) -> tuple[Folder, str]:
-    """The folder that a file lies in, and the file's name."""
+def first_line(spark: SparkSession, path: str) -> bytes:
+    """The first line of a small file, such as one that holds a passphrase."""
     parent, _, name = Folder(spark, path).path.rpartition("/")
-    return Folder(spark, f"{parent}/"), name
+    return Folder(spark, f"{parent}/").read(name).partition(b"\n")[0]
 
 
 def work_folder(spark: SparkSession, purpose: str, path: str | None = None) -> Folder:
     """The folder at ``path``, or without a path a new one in shared scratch space."""
     return Folder(spark, path or scratch_dir(spark, purpose))
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch data that a block makes when it ends. Its DataFrames end with it."""
+    root = Folder(spark, shared_root(spark))
+    with root.staging() as own, scratch_under(root.file(own)):
+        yield

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from scoreloom.runtime import split_skewed_joins
+from scoreloom.runtime import tune
 
 SCHEMAS = {
     "profiles": "profile_id string, creation bigint, application string",
@@ -41,7 +41,7 @@ class ParquetTables(dict):
         super().__init__()
         self.spark = spark
         self.folder = folder
-        split_skewed_joins(spark)
+        tune(spark)
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scoreloom.runtime import run_together
 from scoreloom.settings import DEFAULTS, Settings
-from scoreloom.sources.folders import Folder, work_folder
+from scoreloom.sources.folders import Folder, temporary_scratch, work_folder
 from scoreloom.sources.tables import SCHEMAS, ParquetTables, Tables
 
 REPLAY_BATCHES = 3
@@ -52,7 +52,7 @@ class StreamJob(ABC):
 
     def start(self, **trigger) -> StreamingQuery:
         """Start from the saved progress, with a trigger such as ``processingTime="5 minutes"``."""
-        writer = self.source().writeStream.foreachBatch(self.apply).trigger(**trigger)
+        writer = self.source().writeStream.foreachBatch(self._apply_and_tidy).trigger(**trigger)
         return writer.option("checkpointLocation", self.folder.file("progress")).start()
 
     def catch_up(self) -> None:
@@ -91,3 +91,7 @@ class StreamJob(ABC):
         job = cls(work / "landing", work, ParquetTables(spark, data_dir), settings)
         job.replay()
         return job
+
+    def _apply_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with temporary_scratch(self.folder.spark):
+            self.apply(batch, batch_id)

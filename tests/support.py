@@ -1,7 +1,9 @@
-"""Helpers for comparing Spark results with their SQL definitions."""
+"""Helpers for comparing Spark results with their SQL definitions, and for looking at files."""
 
+import io
 import math
 import os
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -9,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from scoreloom.definitions import definition
+from scoreloom.sources.folders import Folder
 from scoreloom.sources.tables import SCHEMAS
 
 
@@ -51,6 +54,23 @@ def assert_same(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
         assert got == wanted or all(map(_close, got, wanted)), f"{got} is not {wanted}"
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan of a DataFrame, in full."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def local_path(folder: Folder) -> Path:
+    return Path(folder.path.removeprefix("file:"))
+
+
+def file_states(root: Path) -> dict[str, tuple[int, bytes]]:
+    """The time of last change and the content of every file under a folder, hidden ones included."""
+    files = (path for path in root.rglob("*") if path.is_file())
+    return {str(path.relative_to(root)): (path.stat().st_mtime_ns, path.read_bytes()) for path in files}
+
+
 def _close(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
