@@ -11,6 +11,7 @@ from scoreloom.audiences.users import group_members, held_categories, held_inter
 from scoreloom.functions.names import TOPIC_PREFIX
 from scoreloom.operators.baskets import co_occurrences, overlaps
 from scoreloom.operators.filters import distinct_links, filter_threshold
+from scoreloom.operators.joins import splittable
 from scoreloom.operators.ordered import running_totals, top_per_group
 from scoreloom.operators.snapshots import current_snapshot
 from scoreloom.operators.votes import BALLOT, standing_votes, tenant_votes
@@ -66,7 +67,9 @@ def brand_affinity_by_demographic(
     return (
         co_occurrences(opinions, group_members(tables["user_demographics"]), "user_id")
         .groupBy("brand_id", "category", "subcategory")
-        .agg(F.sum("together").alias("voters"), F.expr("sum(IF(likes, together, 0))").alias("likers"))
+        .agg(
+            F.sum("together").alias("voters"), F.expr("sum(IF(likes, together, 0))").alias("likers")
+        )
         .withColumn("like_share", F.col("likers") / F.col("voters"))
     )
 
@@ -76,11 +79,15 @@ def related_brands(
 ) -> DataFrame:
     """For each brand, the brands whose fans overlap most with its own."""
     tables = ParquetTables(spark, data_dir)
-    standing = standing_votes(tenant_votes(tables["brand_votes"], tables["brands"], settings.tenant))
+    standing = standing_votes(
+        tenant_votes(tables["brand_votes"], tables["brands"], settings.tenant)
+    )
     fans = materialize(standing.where(F.col("vote") > 0).select(*BALLOT))
     pairs = overlaps(fans, "profile_id").withColumn("jaccard", _jaccard())
     closest = top_per_group(pairs, ["brand_id"], [F.desc("jaccard"), "other_brand_id"], places)
-    return closest.selectExpr("brand_id", "place", "other_brand_id", "together AS shared_fans", "jaccard")
+    return closest.selectExpr(
+        "brand_id", "place", "other_brand_id", "together AS shared_fans", "jaccard"
+    )
 
 
 def top_interests_per_profile(
@@ -96,10 +103,12 @@ def top_interests_per_profile(
     block = F.floor(F.col("value") * 1_000)
     percentiles = (
         running_totals(counts, ["attribute"], "value", block, ["up_to"])
-        .join(totals, "attribute")
+        .join(splittable(totals), "attribute")
         .selectExpr("attribute", "value", "up_to / total AS percentile")
     )
-    strong = filter_threshold(topics, settings.interest_threshold).join(percentiles, ["attribute", "value"])
+    strong = filter_threshold(topics, settings.interest_threshold).join(
+        percentiles, ["attribute", "value"]
+    )
     order = [F.desc("percentile"), F.desc("value"), "attribute"]
     return top_per_group(strong, ["profile_id"], order, places).select(
         "profile_id", "place", "attribute", "value", "percentile"
@@ -130,7 +139,9 @@ def frequent_interest_sets(
         itemsets = miner.fit(baskets).freqItemsets
 
     return (
-        itemsets.select(F.sort_array("items").alias("items"), "freq", F.explode("items").alias("category"))
+        itemsets.select(
+            F.sort_array("items").alias("items"), "freq", F.explode("items").alias("category")
+        )
         .join(common, "category")
         .groupBy("items", "freq")
         .agg(F.product(F.col("count") / user_count).alias("by_chance"))

@@ -11,6 +11,7 @@ from scoreloom.functions.times import floor_div
 from scoreloom.operators.baskets import TILE_ITEMS, Vocabulary
 from scoreloom.operators.filters import distinct_links, filter_cohort
 from scoreloom.operators.identity import latest_update
+from scoreloom.operators.joins import splittable
 from scoreloom.plans.keys import candidate_pairs
 from scoreloom.runtime import collect_bounded, local_frame, materialize
 from scoreloom.settings import DEFAULTS, Settings
@@ -20,6 +21,7 @@ from scoreloom.sources.tables import ParquetTables, Tables
 
 _MAX_STRATA = 1_000_000
 _DIGEST_PREFIX = 4
+_PLAN = "round_no int, interest string, new_users long, reached_users long, reached_share double"
 
 
 @dataclass(frozen=True)
@@ -49,10 +51,12 @@ def select_audience(tables: Tables, rule: AudienceRule, settings: Settings) -> D
         .where(~F.col("is_unwanted"))
         .drop("is_unwanted")
     )
-    recent = filter_cohort(tables["profile_scores"], settings.cohort(rule.active_days), settings.cohort())
+    recent = filter_cohort(
+        tables["profile_scores"], settings.cohort(rule.active_days), settings.cohort()
+    )
     active = (
         distinct_links(tables["foreign_keys"], settings)
-        .join(latest_update(recent), "profile_id")
+        .join(splittable(latest_update(recent)), "profile_id")
         .groupBy(F.col("foreign_key").alias("user_id"))
         .agg(F.count("*").alias("active_profiles"), F.max("update_id").alias("last_update_id"))
     )
@@ -73,7 +77,7 @@ def build_audience(
 
 
 def greedy_cover(held: DataFrame, picks: int, tile_items: int = TILE_ITEMS) -> DataFrame:
-    """Pick interests one by one, each adding the most users whom the earlier picks did not reach."""
+    """Pick interests one by one, each adding the most users not reached before."""
     words = Vocabulary.of(held.select("interest"), tile_items)
     baskets = unreached = materialize(words.baskets(words.encode(held), "user_id"))
     user_count = baskets.select("user_id").distinct().count()
@@ -94,8 +98,7 @@ def greedy_cover(held: DataFrame, picks: int, tile_items: int = TILE_ITEMS) -> D
         else:
             unreached = baskets.join(baskets.where(is_reached), "user_id", "left_anti")
 
-    schema = "round_no int, interest string, new_users long, reached_users long, reached_share double"
-    return local_frame(held.sparkSession, plan, schema)
+    return local_frame(held.sparkSession, plan, _PLAN)
 
 
 def greedy_reach_plan(spark: SparkSession, data_dir: str, picks: int = 10) -> DataFrame:
@@ -104,7 +107,7 @@ def greedy_reach_plan(spark: SparkSession, data_dir: str, picks: int = 10) -> Da
 
 
 def stratified_user_panel(spark: SparkSession, data_dir: str, one_in: int = 10) -> DataFrame:
-    """A repeatable control group: of each age and gender, the users with the lowest SHA-256 digests.
+    """A repeatable control group: of each age and gender, the users with the lowest digests.
 
     Digests are uniform, so their first digits cut each stratum into even slices. A slice's counts
     tell where it starts in the stratum's order, and only the slices within the quota are ranked.
@@ -140,16 +143,22 @@ def reweight_daily_audience(
     """
     tables = ParquetTables(spark, data_dir)
     scores = filter_cohort(tables["profile_scores"], settings.cohort())
-    changed = candidate_pairs(scores, tables, settings).selectExpr("foreign_key AS user_id", "true AS sampled")
+    changed = candidate_pairs(scores, tables, settings).selectExpr(
+        "foreign_key AS user_id", "true AS sampled"
+    )
     labelled = tables["user_demographics"].where(F.col("category").isin("age", "gender"))
-    base = materialize(age_and_gender(labelled).dropna().join(changed.distinct(), "user_id", "left"))
+    base = materialize(
+        age_and_gender(labelled).dropna().join(changed.distinct(), "user_id", "left")
+    )
     counts = base.groupBy("age", "gender").agg(F.count("*"), F.count("sampled"))
 
     strata = pd.DataFrame(
         collect_bounded(counts, _MAX_STRATA, "combinations of age and gender"),
         columns=["age", "gender", "users", "sampled"],
     )
-    weights = local_frame(spark, _rake(strata, iterations), "age string, gender string, weight double")
+    weights = local_frame(
+        spark, _rake(strata, iterations), "age string, gender string, weight double"
+    )
     sample = base.where("sampled").join(weights, ["age", "gender"])
     return sample.select("user_id", "age", "gender", "weight")
 

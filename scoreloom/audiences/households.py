@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from scoreloom.audiences.users import demographic_label, held_interests
 from scoreloom.operators.filters import distinct_links
 from scoreloom.operators.graph import connected_components, nearest_sources
+from scoreloom.operators.joins import splittable
 from scoreloom.operators.similarity import similar_owners
 from scoreloom.runtime import materialize
 from scoreloom.settings import DEFAULTS, Settings
 from scoreloom.sources.tables import ParquetTables
 
 
-def identity_clusters(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def identity_clusters(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each linked profile's cluster: all profiles and keys that any chain of links connects."""
     links = materialize(distinct_links(ParquetTables(spark, data_dir)["foreign_keys"], settings))
 
@@ -35,11 +38,13 @@ def identity_clusters(spark: SparkSession, data_dir: str, settings: Settings = D
         F.count("*").alias("cluster_profiles"),
         F.sum("keys").alias("cluster_keys"),
     )
-    return members.join(clusters, "component").drop("component", "keys")
+    return members.join(splittable(clusters), "component").drop("component", "keys")
 
 
-def inherit_age_labels(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Suggest an age for each unlabelled key from the labelled key the fewest shared profiles away."""
+def inherit_age_labels(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Suggest an age for each unlabelled key from the nearest key that has one."""
     tables = ParquetTables(spark, data_dir)
     ages = demographic_label(tables["user_demographics"], "age")
     links = materialize(
@@ -73,9 +78,11 @@ def inherit_age_labels(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def similar_users(
-    spark: SparkSession, data_dir: str, min_interests: int = 5, threshold: Fraction = Fraction(7, 10)
+    spark: SparkSession, data_dir: str, min_interests: int = 5, threshold: Fraction = Fraction(
+        7, 10
+    )
 ) -> DataFrame:
-    """For each user, another with nearly the same interests: a hint of a duplicate or a household."""
+    """For each user, another with nearly the same interests, as duplicates have."""
     held = held_interests(ParquetTables(spark, data_dir)["user_categories"])
     matches = similar_owners(held, "user_id", min_interests, threshold)
     return matches.withColumnRenamed("other", "other_user_id")

@@ -15,6 +15,7 @@ from scoreloom.audiences.users import (
 from scoreloom.functions.names import TOPIC_PREFIX, depth
 from scoreloom.functions.times import cohort_date
 from scoreloom.operators.filters import filter_threshold, filter_valid_keys, named_scores
+from scoreloom.operators.joins import splittable
 from scoreloom.operators.merge import union_all
 from scoreloom.operators.snapshots import current_snapshot
 from scoreloom.runtime import materialize, run_together
@@ -70,9 +71,13 @@ def audience_size_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def topic_tree_reach(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def topic_tree_reach(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The profiles interested in each topic, directly or through any topic below it."""
-    current = current_snapshot(ParquetTables(spark, data_dir)["profile_scores"], settings, TOPIC_PREFIX)
+    current = current_snapshot(
+        ParquetTables(spark, data_dir)["profile_scores"], settings, TOPIC_PREFIX
+    )
     levels = F.sequence(F.lit(1), depth(F.col("attribute")) + 1)
     return (
         filter_threshold(current, settings.interest_threshold)
@@ -103,7 +108,7 @@ def reach_sketches(tables: Tables, settings: Settings) -> DataFrame:
     return (
         strong.select("cohort", "attribute", "profile_id")
         .distinct()
-        .join(keys, "profile_id")
+        .join(splittable(keys), "profile_id")
         .groupBy("cohort", "attribute")
         .agg(F.hll_union_agg("sketch").alias("sketch"))
     )
@@ -169,7 +174,9 @@ def approx_audience_overlap(
     """Store a sketch for each demographic group and interest, and estimate how they overlap."""
     tables = ParquetTables(spark, data_dir)
     work = work_folder(spark, "audience-sketches", out_dir)
-    members, holders = group_members(tables["user_demographics"]), held_interests(tables["user_categories"])
+    members, holders = group_members(tables["user_demographics"]), held_interests(
+        tables["user_categories"]
+    )
     groups, interests = run_together(
         spark,
         lambda: store(user_sketches(members), work / "groups"),

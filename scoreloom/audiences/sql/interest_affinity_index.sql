@@ -1,6 +1,9 @@
--- How often each group holds each interest, against how often all users with both kinds of label do.
+-- How often each group holds each interest, against all users who have both kinds of label.
 WITH facts AS (
-    SELECT * FROM user_demographics JOIN user_interests USING (user_id) WHERE subcategory IS NOT NULL
+    SELECT *
+    FROM user_demographics
+    JOIN user_interests USING (user_id)
+    WHERE subcategory IS NOT NULL
 ), group_sizes AS (
     SELECT category, subcategory, count(DISTINCT user_id) AS group_users FROM facts GROUP BY ALL
 ), interest_sizes AS (

@@ -9,7 +9,9 @@ WITH fans AS (
     GROUP BY a.brand_id, b.brand_id, a.size, b.size
 )
 SELECT brand_id,
-    row_number() OVER (PARTITION BY brand_id ORDER BY jaccard DESC, other_brand_id)::INTEGER AS place,
+    row_number() OVER (
+        PARTITION BY brand_id ORDER BY jaccard DESC, other_brand_id
+    )::INTEGER AS place,
     other_brand_id, shared_fans, jaccard
 FROM pairs
 QUALIFY place <= 10

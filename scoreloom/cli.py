@@ -23,6 +23,7 @@ from scoreloom.sources.extracts import ExtractSet
 from scoreloom.sources.folders import Folder, first_line, temporary_scratch
 from scoreloom.sources.stored import StoredTable
 from scoreloom.sources.tables import SOURCE_TABLES, ParquetTables, Tables, read_lookup
+from scoreloom.sources.text_files import read_lines
 from scoreloom.streaming.labels import LabelStream
 from scoreloom.streaming.scores import CurrentScores, KeySets, ScoreIngest
 from scoreloom.streaming.votes import AnswerLags, CurrentVotes, HourlyVotes, VoteSessions
@@ -96,12 +97,23 @@ def _reconcile(spark: SparkSession, args: argparse.Namespace, settings: Settings
     return int(not report.where(~is_sound).isEmpty())
 
 
+def _archive(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
+    """Save a folder of text files as a table like extract_lines, which the file reports read."""
+    inbox = Folder(spark, args.inbox)
+    read_lines(inbox, list(inbox.sizes())).write.parquet(args.save)
+
+
 def _job(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     """Run any job by name, and show or save its result."""
     job = jobs()[args.name]
-    offered = {"settings": settings, "out_dir": args.work, "extract_dir": args.inbox}
     taken = inspect.signature(job).parameters
-    result = job(spark, args.data, **{name: offered[name] for name in offered if name in taken})
+    options = {"settings": settings} if "settings" in taken else {}
+    for parameter, option in (("out_dir", "work"), ("extract_dir", "inbox")):
+        if path := getattr(args, option):
+            if parameter not in taken:
+                raise SystemExit(f"{args.name} takes no --{option}")
+            options[parameter] = path
+    result = job(spark, args.data, **options)
     if args.save is None:
         _show(result)
     elif args.save.endswith(".csv"):
@@ -158,7 +170,7 @@ _OPTIONS = {
     "database": "JDBC address of the database",
     "user": "database user",
     "password-file": "file whose first line is the database password",
-    "save": "new folder for the result: CSV if it ends in .csv, else Parquet",
+    "save": "new Parquet folder for the result; a job writes CSV if it ends in .csv",
     "every": "time between batches, such as '5 minutes'",
 }
 
@@ -173,7 +185,9 @@ def _parser() -> argparse.ArgumentParser:
     group.add_argument("--run-date", type=date.fromisoformat, default=datetime.now(UTC).date())
     for field in fields(Settings):
         if field.name != "run_date":
-            group.add_argument(f"--{field.name.replace('_', '-')}", type=field.type, default=field.default)
+            group.add_argument(
+                f"--{field.name.replace('_', '-')}", type=field.type, default=field.default
+            )
 
     def add(name: str, command, required: Sequence[str], optional: Sequence[str] = ()):
         sub = commands.add_parser(name, help=command.__doc__, parents=[rules])
@@ -189,6 +203,7 @@ def _parser() -> argparse.ArgumentParser:
     add("daily", _daily, [*folders, "outbox", "key-file", "header-file"], ["columns", *login])
     add("labels", _labels, folders, [*lookups, *login])
     add("reconcile", _reconcile, ["outbox", "key-file"])
+    add("archive", _archive, ["inbox", "save"])
     add("stream", _stream, folders, [*lookups, "every"]).add_argument("name", choices=STREAMS)
     job = add("job", _job, ["data"], ["inbox", "work", "save"])
     job.add_argument("name", choices=jobs(), metavar="name", help="see the command 'list'")

@@ -43,14 +43,18 @@ def class_chances(users: DataFrame, label: str, folder: Folder) -> tuple[DataFra
     """
     users = materialize(users)
     is_training = F.col(label).isNotNull() & ~F.col("held_out")
-    seen = collect_bounded(users.where(is_training).select(label).distinct(), _MAX_CLASSES, "classes")
+    seen = collect_bounded(
+        users.where(is_training).select(label).distinct(), _MAX_CLASSES, "classes"
+    )
     classes = sorted(row[0] for row in seen)
     model_folder = Folder(folder.spark, folder.next_path("model"))
     model_folder.write("classes.json", json.dumps(classes).encode())
     if len(classes) < 2:
         return users.withColumn("chances", F.array_repeat(F.lit(1.0), len(classes))), classes
 
-    featured = HashingTF(inputCol="traits", outputCol="features", numFeatures=FEATURES).transform(users)
+    featured = (
+        HashingTF(inputCol="traits", outputCol="features", numFeatures=FEATURES).transform(users)
+    )
     class_no = F.array_position(F.lit(classes), F.col(label)) - 1
     regression = LogisticRegression(regParam=0.05, maxIter=30, tol=1e-4)
     model = regression.fit(featured.where(is_training).select("features", class_no.alias("label")))
@@ -96,12 +100,16 @@ def lookalike_audience(
         target = largest.category if largest else None
 
     is_target = F.coalesce(F.col("category") == F.lit(target), F.lit(False))
-    label_traits = F.array(trait(F.lit("topic"), "category"), trait(F.lit("label"), "category", "subcategory"))
+    label_traits = F.array(
+        trait(F.lit("topic"), "category"), trait(F.lit("label"), "category", "subcategory")
+    )
     facts = [
         labels.select("user_id", is_target.alias("is_member")),
         labels.where(~is_target).select("user_id", F.explode(label_traits).alias("trait")),
         demographics.select("user_id"),
-        group_members(demographics).select("user_id", trait("category", "subcategory").alias("trait")),
+        group_members(demographics).select(
+            "user_id", trait("category", "subcategory").alias("trait")
+        ),
     ]
     users = (
         union_all(facts)
@@ -109,7 +117,9 @@ def lookalike_audience(
         .agg(F.bool_or("is_member").alias("is_member"), F.collect_set("trait").alias("traits"))
         .withColumn("held_out", is_held_out())
     )
-    scored, classes = class_chances(users, "is_member", work_folder(spark, "lookalike-model", out_dir))
+    scored, classes = class_chances(
+        users, "is_member", work_folder(spark, "lookalike-model", out_dir)
+    )
     score = F.col("chances")[classes.index(True)] if True in classes else F.lit(0.0)
     return scored.select(
         "user_id",

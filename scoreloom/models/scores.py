@@ -22,16 +22,20 @@ from scoreloom.sources.folders import work_folder
 from scoreloom.sources.stored import StoredTable
 from scoreloom.sources.tables import ParquetTables
 
-_LOADINGS = "component int, attribute string, variance double, variance_share double, loading double"
+_LOADINGS = (
+    "component int, attribute string, variance double, variance_share double, loading double"
+)
 _SEGMENTS = "profile_id string, topic_count bigint, segment int, distance double"
 
 
 def feature_rows(current: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Each profile's scores as a list ``cells``, and the attributes that the positions stand for."""
+    """Each profile's scores as a list ``cells``, and the attribute at each position."""
     current = materialize(current.select("profile_id", "attribute", "value"))
     found = collect_bounded(current.select("attribute").distinct(), MAX_MATRIX_COLUMNS, "features")
     features = sorted(row.attribute for row in found)
-    positions = local_frame(current.sparkSession, list(enumerate(features)), "position int, attribute string")
+    positions = local_frame(
+        current.sparkSession, list(enumerate(features)), "position int, attribute string"
+    )
     rows = current.join(positions, "attribute").groupBy("profile_id")
     return materialize(rows.agg(sparse_cells().alias("cells"))), features
 
@@ -48,7 +52,9 @@ def segment_profiles(
 
     k-means can settle in a poor optimum, so the best of several starts is kept.
     """
-    topics = current_snapshot(ParquetTables(spark, data_dir)["profile_scores"], settings, TOPIC_PREFIX)
+    topics = current_snapshot(
+        ParquetTables(spark, data_dir)["profile_scores"], settings, TOPIC_PREFIX
+    )
     rows, features = feature_rows(topics.where(depth(F.col("attribute")) == 1))
     if not features:
         return local_frame(spark, [], _SEGMENTS)
@@ -60,7 +66,7 @@ def segment_profiles(
         )
     ).withColumn("features", array_to_vector(F.col("point")))
 
-    attempts = (KMeans(k=segments, seed=seed, maxIter=100, tol=2e-3) for seed in range(starts))
+    attempts = (KMeans(k=segments, seed=seed, maxIter=100, tol=0.005) for seed in range(starts))
     fitted = run_together(spark, *(partial(attempt.fit, points) for attempt in attempts))
     model = min(fitted, key=lambda candidate: candidate.summary.trainingCost)
     assigned = model.transform(points).withColumnRenamed("prediction", "segment")

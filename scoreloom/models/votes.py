@@ -33,6 +33,8 @@ _FITTING_STEPS = 30
 _SHRINKAGE = 50.0
 _LEAST_NOISE_SHARE = 0.1
 
+_MODEL = "brand_id long, mean double, factors array<double>, noise double, overall_mean double"
+
 
 @dataclass(frozen=True)
 class VoteModel:
@@ -47,8 +49,9 @@ class VoteModel:
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The model with one row for each brand."""
         brands = zip(self.brand_ids, self.means, self.factors)
-        schema = "brand_id long, mean double, factors array<double>, noise double, overall_mean double"
-        return local_frame(spark, [(*brand, self.noise, self.overall_mean) for brand in brands], schema)
+        return local_frame(
+            spark, [(*brand, self.noise, self.overall_mean) for brand in brands], _MODEL
+        )
 
     def tastes(self, ballots: DataFrame) -> DataFrame:
         """Each profile's most likely ``taste``, given its deviations from the brands' means."""
@@ -61,7 +64,7 @@ class VoteModel:
         return ballots.mapInArrow(infer, "profile_id string, taste array<double>")
 
     def recommend(self, ballots: DataFrame, places: int) -> DataFrame:
-        """For each profile, the brands with the highest predicted vote among those it has none on."""
+        """Of the brands that each profile has not voted on, those with the best prediction."""
 
         def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -83,8 +86,10 @@ class VoteModel:
 
 
 def fit_vote_model(training: DataFrame) -> tuple[VoteModel, DataFrame]:
-    """Learn from standing votes. Also returns the ballots: each profile's deviations as ``cells``."""
-    by_brand = training.groupBy("brand_id").agg(F.avg("vote").alias("mean"), F.count("*").alias("votes"))
+    """Learn from standing votes. Also returns each profile's deviations, as ``cells``."""
+    by_brand = training.groupBy("brand_id").agg(
+        F.avg("vote").alias("mean"), F.count("*").alias("votes")
+    )
     brands = sorted(collect_bounded(by_brand, MAX_MATRIX_COLUMNS, "brands"))
     width = len(brands)
     positions = local_frame(
@@ -130,7 +135,9 @@ def predict_brand_votes(
     """Train and store the vote model, and set its predictions beside the held-out votes."""
     training, held_out = split_standing_votes(ParquetTables(spark, data_dir), settings)
     model, ballots = fit_vote_model(training)
-    brands = store(model.to_table(spark).hint("rebalance"), work_folder(spark, "vote-model", out_dir))
+    brands = store(
+        model.to_table(spark).hint("rebalance"), work_folder(spark, "vote-model", out_dir)
+    )
     personal = array_sum(F.zip_with("taste", "factors", lambda taste, factor: taste * factor))
     predicted = F.coalesce("mean", F.lit(model.overall_mean)) + F.coalesce(personal, F.lit(0.0))
     return (
@@ -153,7 +160,9 @@ def recommend_brands(
     return store(model.recommend(ballots, places), work_folder(spark, "recommendations", out_dir))
 
 
-def _ridge(weighted: np.ndarray, weights: np.ndarray, basis: np.ndarray, penalty: float) -> np.ndarray:
+def _ridge(
+    weighted: np.ndarray, weights: np.ndarray, basis: np.ndarray, penalty: float
+) -> np.ndarray:
     """For each row, the ridge regression of its targets on ``basis``.
 
     ``weights`` says how much each target counts, and ``weighted`` is the targets times these.

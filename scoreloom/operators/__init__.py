@@ -1,5 +1,5 @@
 """Reusable DataFrame transformations.
 
 All of them assume that a single profile, key or file may hold a large share of the rows. They
-reduce such a group with partial aggregates or cut it into bounded blocks; none hands it to one task.
+reduce such a group with partial aggregates or cut it into bounded blocks.
 """

@@ -25,7 +25,7 @@ _ANYTHING = -1
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The distinct items of a table, each numbered as ``item``, and the tiles they are spread over."""
+    """The distinct items of a table, each numbered as ``item`` and assigned to a tile."""
 
     items: DataFrame
     columns: list[str]
@@ -64,7 +64,9 @@ def tile_pairs(left: DataFrame, right: DataFrame, owner: str, tiles: int) -> Dat
 
     Both inputs have the owner, a tile and a list. ``tiles`` is the larger of their tile counts.
     """
-    pairs = left.toDF(owner, "left_tile", "left").join(right.toDF(owner, "right_tile", "right"), owner)
+    pairs = left.toDF(owner, "left_tile", "left").join(
+        right.toDF(owner, "right_tile", "right"), owner
+    )
     pairs = pairs.select(F.expr(f"left_tile * {tiles} + right_tile AS tile_pair"), "left", "right")
     if tiles == 1:
         return pairs
@@ -108,7 +110,7 @@ def co_occurrences(
 
 
 def overlaps(rows: DataFrame, owner: str, tile_items: int = TILE_ITEMS) -> DataFrame:
-    """``co_occurrences`` of a table's different items, both ways; the second is named ``other_*``."""
+    """``co_occurrences`` within one table, both ways. The second item is named ``other_*``."""
     words = Vocabulary.of(rows.drop(owner), tile_items)
     baskets = _marked_baskets(rows, owner, words)
     counts = _count_with_margins(tile_pairs(baskets, baskets, owner, words.tiles))
@@ -142,7 +144,9 @@ def _multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         together = left.T @ right
         row, column = np.nonzero(together)
         counts = together[row, column].astype(np.int64)
-        yield pa.record_batch({"left": left_items[row], "right": right_items[column], "together": counts})
+        yield pa.record_batch(
+            {"left": left_items[row], "right": right_items[column], "together": counts}
+        )
 
 
 def _incidence(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:

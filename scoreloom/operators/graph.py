@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scoreloom.operators.joins import splittable
 from scoreloom.runtime import materialize, materialize_counted
 
 BLOCK_EDGES = 1_000_000
@@ -41,18 +42,22 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
         chosen = roots.groupBy("node").agg(F.min(F.struct("rank", "root")).root.alias("component"))
         levels.append(chosen)
         rivals = roots.join(chosen, "node").where("root <> component")
-        edges, remaining = materialize_counted(rivals.selectExpr("root AS a", "component AS b").distinct())
+        edges, remaining = materialize_counted(
+            rivals.selectExpr("root AS a", "component AS b").distinct()
+        )
         if remaining == 0:
             break
 
     components = levels.pop()
     for level in reversed(levels):
-        merged = level.join(components.toDF("component", "merged"), "component", "left")
+        merged = level.join(splittable(components.toDF("component", "merged")), "component", "left")
         components = merged.select("node", F.coalesce("merged", "component").alias("component"))
     return components
 
 
-def nearest_sources(edges: DataFrame, seeds: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
+def nearest_sources(
+    edges: DataFrame, seeds: DataFrame, block_edges: int = BLOCK_EDGES
+) -> DataFrame:
     """The nearest ``source`` and its ``distance`` for each ``node`` that can be reached.
 
     ``seeds`` has these columns for the nodes where paths start, one row each. Every edge adds 1,
@@ -61,11 +66,11 @@ def nearest_sources(edges: DataFrame, seeds: DataFrame, block_edges: int = BLOCK
     """
     edges, total = materialize_counted(edges.select("a", "b"))
     components = connected_components(edges, block_edges).withColumnRenamed("node", "a")
-    placed = materialize(edges.join(components, "a"))
+    placed = materialize(edges.join(splittable(components), "a"))
     parts = placed.groupBy("component").agg(F.ceil(F.count("*") / block_edges).alias("parts"))
     blocks = max(math.ceil(total / block_edges), edges.sparkSession.sparkContext.defaultParallelism)
     part = F.pmod(F.xxhash64("a", "b"), "parts")
-    placed = placed.join(parts, "component").withColumn(
+    placed = placed.join(splittable(parts), "component").withColumn(
         "block", F.pmod(F.xxhash64("component", part), F.lit(blocks))
     )
 
@@ -154,5 +159,9 @@ def _spread(block: pa.Table) -> pa.Table:
     improved = np.flatnonzero(paths < before)
     distance, source = np.divmod(paths[improved], step)
     return pa.table(
-        {"node": ends.dictionary.take(improved), "distance": distance, "source": sources.take(source)}
+        {
+            "node": ends.dictionary.take(improved),
+            "distance": distance,
+            "source": sources.take(source),
+        }
     )

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scoreloom.operators.joins import splittable
+
 
 def latest_update(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each profile's highest ``update_id`` among the given rows."""
@@ -22,7 +24,7 @@ def join_profiles(versions: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def join_external_keys(versions: DataFrame, links: DataFrame) -> DataFrame:
     """One row for each link of a profile; a profile without links drops."""
-    return versions.join(links.select("profile_id", "foreign_key"), "profile_id")
+    return splittable(versions).join(links.select("profile_id", "foreign_key"), "profile_id")
 
 
 def key_lifespan(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -38,5 +40,7 @@ def resolve_identity(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     This is an aggregate and a join rather than a window, because a placeholder key can be shared
     by millions of profiles and a window would sort them in one task.
     """
-    winners = pairs.drop("creation").join(key_lifespan(pairs, by), [*by, "foreign_key", "update_id"])
+    winners = pairs.drop("creation").join(
+        key_lifespan(pairs, by), [*by, "foreign_key", "update_id"]
+    )
     return winners.select(*by, "foreign_key", "profile_id", "creation", "update_id")

@@ -6,18 +6,29 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scoreloom.operators.joins import splittable
+
 _COPIES_PER_BLOCK = 10_000
 
 
 def distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that occur in a batch."""
-    return rows.select(*keys).distinct()
+    """The keys that occur in a batch, ready to be joined."""
+    return splittable(rows.select(*keys).distinct())
+
+
+def keep_matching(target: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``target`` whose key occurs in ``wanted``."""
+    return target.join(distinct_keys(wanted, keys), list(keys), "left_semi").select(target["*"])
+
+
+def within_span(target: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The rows of ``target`` within a batch's range of a column, as a filter that scans can use."""
+    return target.where(F.col(column).between(*batch.agg(F.min(column), F.max(column)).first()))
 
 
 def delete_matching(target: DataFrame, doomed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``target`` without the rows whose key occurs in ``doomed``."""
-    kept = target.join(distinct_keys(doomed, keys), list(keys), "left_anti")
-    return kept.select(target["*"])
+    return target.join(distinct_keys(doomed, keys), list(keys), "left_anti").select(target["*"])
 
 
 def replace_by_key(

@@ -1,4 +1,4 @@
-"""Correlations and Gram matrices of sparse rows. Tasks sum up their own rows; Spark pools the sums."""
+"""Correlations and Gram matrices of sparse rows. Tasks form sums, and Spark pools them."""
 
 from collections.abc import Iterator
 from functools import partial
@@ -111,7 +111,9 @@ def _centred_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         holders = np.split(list_rows(batch["right"])[order], starts[1:])
         right_values = np.split(right.field("value").to_numpy()[order], starts[1:])
 
-        moments = np.hstack([_against(left_values[who], y) for who, y in zip(holders, right_values)])
+        moments = np.hstack(
+            [_against(left_values[who], y) for who, y in zip(holders, right_values)]
+        )
         items = [np.tile(left_items, len(right_items)), np.repeat(right_items, len(left_items))]
         shared = moments[0] > 0
         columns = [column[shared] for column in (*items, *moments)]

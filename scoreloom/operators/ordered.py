@@ -41,7 +41,7 @@ def keep_group_max(rows: DataFrame, keys: Sequence[str], value: str) -> DataFram
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
-    """Add ``previous_<value>``, taken from the group's row before. Times are distinct in a group."""
+    """Add ``previous_<value>``, from the group's row before. Times are distinct in a group."""
     in_block = Window.partitionBy(*keys, "_block").orderBy(time)
     marked = rows.withColumn("_block", hour_block(time)).withColumns(
         {"_before": F.lag(F.struct(value)).over(in_block), "_next": F.lead(time).over(in_block)}
@@ -122,7 +122,9 @@ def running_totals(
         name: F.sum(name).over(so_far) + F.coalesce(f"_carried_{name}", F.lit(0)) for name in sums
     }
     peaks = {name: F.greatest(F.max(name).over(so_far), f"_carried_{name}") for name in maxima}
-    return blocked.join(carried, [*keys, "_block"]).withColumns(totals | peaks).select(*rows.columns)
+    return (
+        blocked.join(carried, [*keys, "_block"]).withColumns(totals | peaks).select(*rows.columns)
+    )
 
 
 def number_stored_rows(stored: DataFrame, sorted_by: Sequence[str] = ()) -> tuple[DataFrame, int]:

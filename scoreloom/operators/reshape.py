@@ -98,7 +98,7 @@ class WideLayout:
         return wide.selectExpr(*identity, f"CAST(array({cells}) AS array<double>) AS cells", *extra)
 
     def unpivot(self, packed: DataFrame) -> DataFrame:
-        """One row per filled cell, with ``column_no`` and ``value``; nulls for a row without any."""
+        """``column_no`` and ``value`` of each filled cell; nulls for a row without any."""
         numbers = constant(self.numbers[len(IDENTITY) :], "array<bigint>")
         unless_empty = F.when(F.array_max("cells").isNotNull(), F.col("cells"))
         return (

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.operators.baskets import TILE_ITEMS, Vocabulary
-from scoreloom.operators.merge import union_all
+from scoreloom.operators.joins import splittable
+from scoreloom.operators.merge import delete_matching, union_all
 from scoreloom.operators.moments import to_lists
 from scoreloom.operators.ordered import first_per_group
 from scoreloom.runtime import materialize, materialize_counted
@@ -64,7 +65,9 @@ def similar_owners(
     )
     contents = baskets.join(sets.withColumnRenamed("first", "owner"), "owner")
     near = (
-        _near_sets(materialize(contents.select("set", "size", "tile", "items")), set_count, threshold)
+        _near_sets(
+            materialize(contents.select("set", "size", "tile", "items")), set_count, threshold
+        )
         .join(sets.where("first = last").selectExpr("set", "first AS owner"), "set")
         .join(sets.selectExpr("set AS other_set", "first AS other"), "other_set")
     )
@@ -78,13 +81,17 @@ def _near_sets(contents: DataFrame, set_count: int, threshold: Fraction) -> Data
     cost, and just the sets left over go on to try the other members.
     """
     members = materialize(_buckets(contents, *band_layout(set_count, float(threshold))))
-    leaders = members.groupBy("bucket").agg(F.min("set").alias("leader"), F.max("set").alias("rear"))
-    members = materialize(members.join(leaders.where("leader <> rear"), "bucket"))
+    leaders = members.groupBy("bucket").agg(
+        F.min("set").alias("leader"), F.max("set").alias("rear")
+    )
+    members = materialize(members.join(splittable(leaders.where("leader <> rear")), "bucket"))
 
     leader = F.when(F.col("set") == F.col("leader"), F.col("rear")).otherwise(F.col("leader"))
-    led = materialize(_verified(members.select("set", leader.alias("other_set")), contents, threshold))
+    led = materialize(
+        _verified(members.select("set", leader.alias("other_set")), contents, threshold)
+    )
     followers = members.where("set <> leader").selectExpr("bucket", "set AS other_set")
-    retries = members.join(led.select("set").distinct(), "set", "left_anti").join(followers, "bucket")
+    retries = delete_matching(members, led, ["set"]).join(followers, "bucket")
     retried = _verified(retries.where("set <> other_set"), contents, threshold)
     return first_per_group(union_all([led, retried]), ["set"], [F.desc("jaccard"), "other_set"])
 
@@ -115,7 +122,9 @@ def _buckets(contents: DataFrame, bands: int, hashes: int) -> DataFrame:
                 signatures = _min_hashes(part["items"], multipliers)
                 yield pa.record_batch({"set": part["set"], "signature": to_lists(signatures)})
 
-    scrambled = contents.select("set", F.transform("items", lambda item: F.xxhash64(item)).alias("items"))
+    scrambled = contents.select(
+        "set", F.transform("items", lambda item: F.xxhash64(item)).alias("items")
+    )
     by_tile = F.collect_list("signature")
     lowest = F.reduce(
         F.slice(by_tile, 2, F.size(by_tile)),

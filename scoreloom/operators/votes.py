@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions.names import vote_name
 from scoreloom.operators.filters import filter_tenant
+from scoreloom.operators.joins import splittable
 from scoreloom.operators.snapshots import VERSION
 
 BALLOT = ["profile_id", "brand_id"]
@@ -83,7 +84,7 @@ def vote_totals_as_of(versions: DataFrame, votes: DataFrame) -> DataFrame:
 
 def label_votes(votes: DataFrame, keys: DataFrame, brands: DataFrame) -> DataFrame:
     """Give each version's votes to the keys at that version, with the columns of ``brands``."""
-    return votes.join(brands, "brand_id").join(keys, VERSION)
+    return votes.join(splittable(brands), "brand_id").join(keys, VERSION)
 
 
 def _votes_until(versions: DataFrame, votes: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Consolidating coded extracts whose headers differ: compiled, reduced to the latest, or slimmed."""
+"""Compiling, reducing and slimming coded extracts whose headers differ."""
 
 from collections import Counter
 from collections.abc import Sequence
@@ -29,7 +29,7 @@ from scoreloom.sources.extracts import (
     write_extracts,
 )
 from scoreloom.sources.folders import work_folder
-from scoreloom.sources.stored import StoredTable
+from scoreloom.sources.stored import StoredTable, store
 from scoreloom.sources.tables import ParquetTables
 
 
@@ -94,35 +94,38 @@ def describe_compiled(
     )
 
 
-def latest_records(records: DataFrame, settings: Settings) -> DataFrame:
+def latest_records(extracts: ExtractSet) -> DataFrame:
     """Each user's most recent record, with the number of their ``records`` and ``files``.
 
-    The choice is made on a narrow index of the records, so that only the winners' fields move.
+    The choice is made on a narrow index of the records, and only the winners are read again.
     """
-    named = records.where(F.col("user_id").isNotNull())
+    named = extracts.records().where(F.col("user_id").isNotNull())
     index = materialize(named.select("user_id", "last_update", "file_name", "line_no"))
     newest_first = [
         F.desc_nulls_last("last_update"),
-        recency(F.col("file_name"), settings.file_prefix).desc(),
+        recency(F.col("file_name"), extracts.settings.file_prefix).desc(),
         F.desc("line_no"),
     ]
     counts = index.groupBy("user_id").agg(
         F.count("*").alias("records"), F.count_distinct("file_name").alias("files")
     )
     chosen = first_per_group(index, ["user_id"], newest_first).join(counts, "user_id")
-    return records.join(chosen.drop("user_id", "last_update"), ["file_name", "line_no"])
+    lines = extracts.lines.join(chosen.drop("user_id", "last_update"), ["file_name", "line_no"])
+    return ExtractSet(lines, extracts.headers, extracts.settings).records()
 
 
 def code_fill(extracts: ExtractSet) -> DataFrame:
     """For each ``file_name`` that has records and each of its codes, how many values it has."""
-    with_records = extracts.records().select("file_name").distinct()
-    codes = (
-        extracts.headers.join(with_records, "file_name", "left_semi")
-        .select("file_name", F.explode("codes").alias("code"))
-        .dropna()
+    has_value = (F.col("text") != "") & is_number(F.col("text"))
+    return (
+        extracts.records()
+        .select("file_name", F.posexplode("fields").alias("place", "text"))
+        .groupBy("file_name", "place")
+        .agg(F.sum(has_value.cast("long")).alias("filled"))
+        .join(extracts.headers, "file_name")
+        .select("file_name", F.get("codes", "place").alias("code"), "filled")
+        .where(F.col("code").isNotNull())
     )
-    counts = extracts.cells().groupBy("file_name", "code").agg(F.count("*").alias("filled"))
-    return codes.join(counts, ["file_name", "code"], "left").fillna({"filled": 0})
 
 
 def compile_extracts(
@@ -132,7 +135,7 @@ def compile_extracts(
     out_dir: str | None = None,
     extract_dir: str | None = None,
 ) -> DataFrame:
-    """Concatenate the archived extract files under one header, and describe each record."""
+    """Concatenate the extract files under one header, and describe each record."""
     work = work_folder(spark, "compiled", out_dir)
     inbox = extract_folder(spark, ParquetTables(spark, data_dir), extract_dir)
     extracts = ExtractSet.from_folder(inbox, settings)
@@ -151,10 +154,12 @@ def latest_extract_records(
     """Store each user's most recent record in one table, and tell where each came from."""
     extracts = ExtractSet.from_lines(ParquetTables(spark, data_dir)["extract_lines"], settings)
     columns = common_columns(extracts)
-    chosen = latest_records(aligned_to(extracts, columns).records(), settings)
+    chosen = latest_records(aligned_to(extracts, columns))
     filled = count_code_fields(is_number).alias("filled_cells")
     origin = F.struct("user_id", "file_name", "line_no", "last_update", filled, "records", "files")
-    table = spread(chosen.withColumn("_origin", origin), _distinct_ignoring_case(columns), "_origin")
+    table = spread(
+        chosen.withColumn("_origin", origin), _distinct_ignoring_case(columns), "_origin"
+    )
     return store(table, work_folder(spark, "latest-records", out_dir)).select("_origin.*")
 
 
@@ -164,9 +169,9 @@ def drop_empty_columns(
     """Rewrite each extract without the codes that have no value in it, and tell what was kept."""
     extracts = ExtractSet.from_lines(ParquetTables(spark, data_dir)["extract_lines"], settings)
     fill = materialize(code_fill(extracts))
-    empty_codes = F.collect_list(F.when(F.col("filled") == 0, F.col("code")))
+    empty_codes = F.collect_list(F.when(F.col("filled") == 0, F.col("code"))).alias("empty")
     slim = materialize(
-        extracts.headers.join(fill.groupBy("file_name").agg(empty_codes.alias("empty")), "file_name")
+        extracts.headers.join(fill.groupBy("file_name").agg(empty_codes), "file_name")
         .withColumn("stays", F.transform("names", lambda name: ~F.array_contains("empty", name)))
         .withColumn("staying", F.array_except("names", "empty"))
     )
@@ -179,7 +184,9 @@ def drop_empty_columns(
     kept = F.col("filled") > 0
     new_place = F.array_position("staying", F.col("code")).cast("int")
     return fill.join(slim, "file_name").select(
-        "file_name", "code", "filled", kept.alias("kept"), F.when(kept, new_place).alias("new_column_no")
+        "file_name", "code", "filled", kept.alias("kept"), F.when(
+            kept, new_place
+        ).alias("new_column_no")
     )
 
 

@@ -82,7 +82,9 @@ def code_wide_extract(
 ) -> DataFrame:
     """Export yesterday's shards, code them, and return the coded files' cells with their labels."""
     work = work_folder(spark, "coding", out_dir) / settings.cohort()
-    export = export_extract(ParquetTables(spark, data_dir), work / "rows", work / "shards", settings)
+    export = export_extract(
+        ParquetTables(spark, data_dir), work / "rows", work / "shards", settings
+    )
     codes = assign_codes(export.layout, settings)
     dictionary, names = run_together(
         spark,

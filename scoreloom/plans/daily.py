@@ -103,7 +103,9 @@ class DailyRun:
 
     def manifest(self) -> int:
         """Read the manifest back; adds up its counts."""
-        entries = read_manifests(self.delivery.repaired, [manifest_name(self.settings)], self.settings)
+        entries = read_manifests(
+            self.delivery.repaired, [manifest_name(self.settings)], self.settings
+        )
         return entries.agg(F.sum("entry_count")).first()[0] or 0
 
     def publish(self) -> int:

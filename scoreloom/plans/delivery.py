@@ -19,7 +19,7 @@ UNFINISHED = ".tmp"
 
 
 class Outbox:
-    """The folder that the recipient watches. A file is there under its name wholly or not at all."""
+    """The folder that the recipient watches. A file gets its name only when it is whole."""
 
     def __init__(self, folder: Folder):
         self.folder = folder
@@ -134,7 +134,9 @@ def encryption_report(
 
     files = [(name, sizes[names[name]], encrypted.file(name), proofs.file(name)) for name in names]
     return task_files.for_each(
-        local_frame(plain.spark, files, "enc_name string, plain_bytes long, path string, proof string"),
+        local_frame(
+            plain.spark, files, "enc_name string, plain_bytes long, path string, proof string"
+        ),
         inspect,
         "enc_name string, plain_bytes long, enc_bytes long, "
         "salt_hex string, enc_sha256 string, decrypted_sha256 string",

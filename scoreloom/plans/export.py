@@ -41,7 +41,9 @@ class Export:
     def file_names(self) -> list[str]:
         """The shard files that stand in the folder under their final names."""
         stem = f"{self.settings.wide_stem}-"
-        return [name for name in self.folder.sizes() if name.startswith(stem) and name.endswith(".csv")]
+        return [
+            name for name in self.folder.sizes() if name.startswith(stem) and name.endswith(".csv")
+        ]
 
     def read(self) -> DataFrame:
         """The packed rows of the written files, with their ``file_name``. Cells stay text."""

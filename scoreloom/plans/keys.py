@@ -18,6 +18,7 @@ from scoreloom.operators.identity import (
     latest_update,
     resolve_identity,
 )
+from scoreloom.operators.joins import splittable
 from scoreloom.operators.ordered import number_rows
 from scoreloom.operators.sharding import delivery_names, shard_bounds, shard_plan, with_shard_no
 from scoreloom.runtime import materialize
@@ -54,10 +55,9 @@ def add_backfill_keys(tables: Tables, settings: Settings) -> DataFrame:
     their very latest version. The added column ``requested`` marks such keys.
     """
     scores = tables["profile_scores"]
-    requests = tables["backfill_requests"].distinct()
+    requests = splittable(tables["backfill_requests"].distinct())
     links = tables["foreign_keys"].join(requests, "foreign_key", "left_semi")
-    history = scores.join(links.select("profile_id").distinct(), "profile_id", "left_semi")
-    requested = join_external_keys(join_profiles(latest_update(history), tables["profiles"]), links)
+    requested = join_external_keys(join_profiles(latest_update(scores), tables["profiles"]), links)
     daily = candidate_pairs(filter_cohort(scores, settings.cohort()), tables, settings)
     keys = resolve_identity(materialize(daily.unionByName(requested).distinct()))
     marked = keys.join(requests.withColumn("requested", F.lit(True)), "foreign_key", "left")

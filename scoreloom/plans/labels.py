@@ -17,7 +17,7 @@ from scoreloom.operators.classify import (
     rejected_files,
 )
 from scoreloom.operators.filters import filter_tenant, filter_valid_keys
-from scoreloom.operators.merge import delete_matching, union_all
+from scoreloom.operators.merge import delete_matching, distinct_keys, union_all
 from scoreloom.runtime import MAX_FILES, collect_bounded, local_frame, materialize, run_together
 from scoreloom.settings import DEFAULTS, Settings
 from scoreloom.sources.extracts import ExtractSet, extract_folder, extract_names
@@ -62,10 +62,12 @@ class LabelTable(ABC):
         return {row.file_name for row in collect_bounded(new, MAX_FILES, "files")}
 
     def take_in(self, extracts: ExtractSet, names: Iterable[str]) -> None:
-        """Store a batch's labels in one atomic change, and only then note its files as done."""
-        labels = self.classify(extracts).withColumnRenamed("file_name", "source_file")
+        """Store the named files' labels in one atomic change, and then note the files as done."""
+        files = self._listing(names)
+        batch = extracts.with_headers(extracts.headers.join(files, "file_name", "left_semi"))
+        labels = self.classify(batch).withColumnRenamed("file_name", "source_file")
         self.rows.replace(self._unless_outdated(labels, extracts.settings.file_prefix))
-        self.ledger.append(self._listing(names).hint("rebalance"))
+        self.ledger.append(files.hint("rebalance"))
 
     def keep_users(self, users: DataFrame) -> None:
         """Rewrite the table with only the rows of ``users``."""
@@ -75,12 +77,10 @@ class LabelTable(ABC):
         if not self.rows.exists():
             return labels
         from_files = self.rows.read().where(F.col("source_file").isNotNull())
-        stored = from_files.select(*self.keys, "source_file").distinct().alias("stored")
-        same_key = [F.col(f"new.{key}") == F.col(f"stored.{key}") for key in self.keys]
-        is_older = recency(F.col("new.source_file"), prefix) < recency(
-            F.col("stored.source_file"), prefix
-        )
-        return labels.alias("new").join(stored, [*same_key, is_older], "left_anti")
+        stored = distinct_keys(from_files, [*self.keys, "source_file"]).alias("old")
+        same_key = [F.col(f"new.{key}") == F.col(f"old.{key}") for key in self.keys]
+        new, old = (recency(F.col(f"{side}.source_file"), prefix) for side in ("new", "old"))
+        return labels.alias("new").join(stored, [*same_key, new < old], "left_anti")
 
     def _listing(self, names: Iterable[str]) -> DataFrame:
         return local_frame(self.folder.spark, [(name,) for name in names], "file_name string")
@@ -128,7 +128,9 @@ def open_label_tables(
 ) -> list[LabelTable]:
     """The reporting tables under ``work``. New ones start as copies of those in ``tables``."""
     targets = [kind(work / kind.name, tables) for kind in kinds]
-    run_together(work.spark, *(partial(target.start_from, tables[target.name]) for target in targets))
+    run_together(
+        work.spark, *(partial(target.start_from, tables[target.name]) for target in targets)
+    )
     return targets
 
 
@@ -190,8 +192,9 @@ def append_label_history(history: StoredTable, extracts: ExtractSet, lookups: Ta
 def linked_users(tables: Tables, settings: Settings) -> DataFrame:
     """Each ``user_id`` that has a valid link to one of the tenant's profiles."""
     profiles = filter_tenant(tables["profiles"], settings.tenant)
-    links = filter_valid_keys(tables["foreign_keys"], settings).join(profiles, "profile_id", "left_semi")
-    return links.select(F.col("foreign_key").alias("user_id")).distinct()
+    links = filter_valid_keys(tables["foreign_keys"], settings)
+    of_tenant = links.join(profiles, "profile_id", "left_semi")
+    return of_tenant.select(F.col("foreign_key").alias("user_id")).distinct()
 
 
 def classify_demographics(
@@ -225,7 +228,7 @@ def refresh_user_labels(
     out_dir: str | None = None,
     extract_dir: str | None = None,
 ) -> DataFrame:
-    """Refresh both reporting tables from the same files, and count each category before and after."""
+    """Refresh both reporting tables from the same files, and compare each category's size."""
     return category_counts(*_refresh(spark, data_dir, settings, out_dir, extract_dir, BOTH_TABLES))
 
 

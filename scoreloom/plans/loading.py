@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.operators.filters import in_family
+from scoreloom.operators.joins import splittable
 from scoreloom.operators.merge import repeat_rows, union_all
 from scoreloom.operators.snapshots import VERSION, join_snapshot
 from scoreloom.runtime import materialize, run_together, tune
@@ -28,7 +29,7 @@ def grade_rows(name: str, raw: Tables) -> DataFrame:
     for column, (target, status) in _POINTERS.items():
         if column in columns and target != name:
             known = raw[target].select(column, F.lit(True).alias(f"in_{target}")).distinct()
-            graded = graded.join(known, column, "left")
+            graded = graded.join(splittable(known), column, "left")
             fault = fault.when(F.col(f"in_{target}").isNull(), status)
     return graded.select(*columns, "copies", fault.alias("fault"))
 
@@ -63,7 +64,7 @@ def load_sources(sources: Tables, target: Folder) -> DataFrame:
 
 
 def versions_by_cohort(scores: DataFrame, settings: Settings) -> DataFrame:
-    """Each version in each cohort, with its ``rows`` there and whether any ``triggers`` an extract."""
+    """Each version's ``rows`` in each cohort, and whether any of them ``triggers`` an extract."""
     return scores.groupBy("cohort", *VERSION).agg(
         F.count("*").alias("rows"), F.bool_or(in_family(settings.trigger_family)).alias("triggers")
     )

@@ -80,7 +80,9 @@ def reconcile(folder: Folder, secret: Secret, settings: Settings) -> DataFrame:
         .join(users, "enc_name", "left")
         .withColumn("line_count", F.when(F.col("is_readable"), F.coalesce("count", F.lit(0))))
         .withColumn("distinct_users", F.when(F.col("is_readable"), F.coalesce("users", F.lit(0))))
-        .select("enc_name", "manifest_count", "line_count", "distinct_users", status.alias("status"))
+        .select(
+            "enc_name", "manifest_count", "line_count", "distinct_users", status.alias("status")
+        )
     )
 
 

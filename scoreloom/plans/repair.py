@@ -44,7 +44,9 @@ def build_manifest(extracts: ExtractSet) -> list[str]:
     return [row.line for row in sorted(collect_bounded(entries.union(last), MAX_FILES, "files"))]
 
 
-def repair_extracts(inbox: Folder, repaired: Folder, quarantine: Folder, settings: Settings) -> None:
+def repair_extracts(
+    inbox: Folder, repaired: Folder, quarantine: Folder, settings: Settings
+) -> None:
     """Rewrite the extracts in ``inbox`` with sound headers and records only, and list them.
 
     The manifest is written into ``repaired`` last and marks the step as done. Bad lines go to a
@@ -82,7 +84,7 @@ def repair_and_manifest(
     out_dir: str | None = None,
     extract_dir: str | None = None,
 ) -> DataFrame:
-    """Repair the archived extract files, and return the lines of their manifest."""
+    """Repair the extract files, and return the lines of their manifest."""
     work = work_folder(spark, "repair", out_dir) / settings.cohort()
     inbox = extract_folder(spark, ParquetTables(spark, data_dir), extract_dir)
     repair_extracts(inbox, work / "repaired", work / "bad_lines", settings)

@@ -9,4 +9,7 @@ FROM (
     )
 )
 JOIN extract_files USING (file_name)
-QUALIFY row_number() OVER (PARTITION BY user_id, category ORDER BY name_end DESC, file_name DESC) = 1
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY user_id, category
+    ORDER BY name_end DESC, file_name DESC
+)

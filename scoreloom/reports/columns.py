@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.operators.filters import usable_scores
+from scoreloom.operators.joins import splittable
 from scoreloom.operators.reshape import WideLayout
 from scoreloom.operators.votes import distinct_brands
 from scoreloom.plans.extract import extract_rows
@@ -41,9 +42,13 @@ def column_list_drift(
     """The attributes and brands that the column list drops, and the columns that nothing fills."""
     tables = ParquetTables(spark, data_dir)
     listed = WideLayout.from_table(tables["extract_columns"]).cell_columns(spark)
-    scores = usable_scores(tables["profile_scores"], settings).withColumnRenamed("attribute", "column_name")
+    scores = usable_scores(tables["profile_scores"], settings).withColumnRenamed(
+        "attribute", "column_name"
+    )
     brands = distinct_brands(tables["brands"], settings.tenant).dropna()
-    votes = tables["brand_votes"].where(F.col("vote").isNotNull()).join(brands, "brand_id")
+    votes = tables["brand_votes"].where(F.col("vote").isNotNull()).join(
+        splittable(brands), "brand_id"
+    )
 
     # Profiles are told apart only under unlisted names, so the listed bulk shrinks in each task.
     unlisted_profile = F.when(F.col("column_no").isNull(), F.col("profile_id"))
@@ -57,10 +62,14 @@ def column_list_drift(
             F.min("update_id").alias("first_update_id"),
         )
     )
-    status = F.when(F.col("column_no").isNull(), "unlisted").when(F.col("row_count").isNull(), "unfilled")
+    status = F.when(F.col("column_no").isNull(), "unlisted").when(
+        F.col("row_count").isNull(), "unfilled"
+    )
     return (
         produced.join(listed, "column_name", "full")
-        .select("column_name", status.alias("status"), "row_count", "profile_count", "first_update_id")
+        .select(
+            "column_name", status.alias("status"), "row_count", "profile_count", "first_update_id"
+        )
         .where(F.col("status").isNotNull())
         .fillna({"row_count": 0, "profile_count": 0})
     )

@@ -46,7 +46,9 @@ def validate_extract_files(
         )
     )
     kept = kept_codes(tables["keep_list"])
-    lacking = extracts.headers.select("file_name", F.size(absent_codes(kept)).alias("absent_kept_codes"))
+    lacking = extracts.headers.select(
+        "file_name", F.size(absent_codes(kept)).alias("absent_kept_codes")
+    )
     files = (
         tables["extract_lines"]
         .groupBy("file_name")
@@ -58,7 +60,9 @@ def validate_extract_files(
         .fillna(len(kept))
         .withColumn("bad_lines", F.col("body") - F.col("records"))
     )
-    measures = ["records", "bad_lines", "null_users", "repeated_users", "junk_cells", "absent_kept_codes"]
+    measures = [
+        "records", "bad_lines", "null_users", "repeated_users", "junk_cells", "absent_kept_codes"
+    ]
     return files.select(
         "file_name",
         "is_extract",
@@ -93,7 +97,9 @@ def extract_name_audit(
     )
 
 
-def validate_lookups(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def validate_lookups(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """For each code, whether the dictionary, the keep list and the extract files agree on it."""
     tables = ParquetTables(spark, data_dir)
     in_files = (

@@ -12,6 +12,7 @@ from scoreloom.operators.filters import (
     usable_scores,
 )
 from scoreloom.operators.identity import join_external_keys, join_profiles, resolve_identity
+from scoreloom.operators.joins import splittable
 from scoreloom.operators.merge import union_all
 from scoreloom.operators.snapshots import VERSION
 from scoreloom.plans.keys import candidate_pairs
@@ -32,7 +33,9 @@ def key_set_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     linked = materialize(join_external_keys(in_tenant, links))
     winners = materialize(resolve_identity(linked, ["cohort"]))
     scored = usable_scores(scores, settings).select(*VERSION).distinct()
-    extracted = winners.where(F.col("creation").isNotNull()).join(scored, VERSION, "left_semi")
+    extracted = winners.where(F.col("creation").isNotNull()).join(
+        splittable(scored), VERSION, "left_semi"
+    )
 
     stages = {
         "active": active,
@@ -80,7 +83,7 @@ def late_key_corrections(
 def key_ownership_history(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Which profile spoke for each customer on each day, and whether another did the time before."""
+    """Which profile spoke for each customer on each day, and when that changed."""
     tables = ParquetTables(spark, data_dir)
     owners = (
         candidate_pairs(tables["profile_scores"], tables, settings, ["cohort"])

@@ -13,6 +13,7 @@ from scoreloom.operators.classify import (
     interest_labels,
     kept_codes,
 )
+from scoreloom.operators.joins import splittable
 from scoreloom.operators.ordered import first_per_group
 from scoreloom.settings import DEFAULTS, Settings
 from scoreloom.sources.extracts import ExtractSet
@@ -28,7 +29,9 @@ def demographic_label_margins(
     tables = ParquetTables(spark, data_dir)
     extracts = ExtractSet.from_lines(tables["extract_lines"], settings)
     order = demographic_precedence(settings)
-    rivals = first_per_group(demographic_candidates(extracts, tables["code_dictionary"]), LABEL, order)
+    rivals = first_per_group(
+        demographic_candidates(extracts, tables["code_dictionary"]), LABEL, order
+    )
 
     # A user now has at most one row for each label in the dictionary.
     contest = Window.partitionBy("user_id", "category").orderBy(*order)
@@ -73,7 +76,9 @@ def interest_label_changes(
     tables = ParquetTables(spark, data_dir)
     extracts = ExtractSet.from_lines(tables["extract_lines"], settings)
     kept = kept_codes(tables["keep_list"])
-    new = interest_labels(extracts, kept, tables["code_dictionary"]).withColumn("is_new", F.lit(True))
+    new = interest_labels(extracts, kept, tables["code_dictionary"]).withColumn(
+        "is_new", F.lit(True)
+    )
     old = tables["user_categories"].withColumn("is_new", F.lit(False))
     seen = extracts.select_by_keep_list(kept).records().withColumn("is_new", F.lit(False))
 
@@ -90,7 +95,7 @@ def interest_label_changes(
     )
     before, after, is_relabelled = F.col("before"), F.col("after"), F.col("is_relabelled")
     return (
-        held.join(users, "user_id", "left")
+        held.join(splittable(users), "user_id", "left")
         .groupBy("category", "subcategory")
         .agg(
             F.count_if(after & ~before).alias("gained"),

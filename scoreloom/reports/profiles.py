@@ -45,12 +45,16 @@ class SharingLimits:
 def profile_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each tenant's new profiles of a week that is active in each later week."""
     tables = ParquetTables(spark, data_dir)
-    events = union_all([tables[name].select(*VERSION) for name in ("profile_scores", "brand_votes")])
+    events = union_all(
+        [tables[name].select(*VERSION) for name in ("profile_scores", "brand_votes")]
+    )
     weeks = events.select("profile_id", utc_week(F.col("update_id")).alias("week")).distinct()
 
     # The struct lets the profiles without a tenant join as a group of their own.
     intake = F.struct("application", utc_week(F.col("creation")).alias("created_week"))
-    profiles = tables["profiles"].dropna(subset="creation").select("profile_id", intake.alias("intake"))
+    profiles = tables["profiles"].dropna(subset="creation").select(
+        "profile_id", intake.alias("intake")
+    )
     weeks_since = (F.datediff("week", "intake.created_week") / 7).cast("int")
     return (
         weeks.join(profiles, "profile_id")

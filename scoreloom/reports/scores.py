@@ -31,7 +31,9 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attributes added, removed, changed and unchanged from each version to the next."""
     scores = ParquetTables(spark, data_dir)["profile_scores"]
     means = named_scores(scores).groupBy(*VERSION, "attribute").agg(F.avg("value").alias("value"))
-    chain = with_previous(scores.select(*VERSION).distinct(), ["profile_id"], "update_id", "update_id")
+    chain = with_previous(
+        scores.select(*VERSION).distinct(), ["profile_id"], "update_id", "update_id"
+    )
     steps = materialize(chain.dropna())
 
     step = [*VERSION, "previous_update_id"]
@@ -77,7 +79,9 @@ def score_drift(
         named_scores(recent)
         .groupBy("attribute", bin_no)
         .agg(F.count_if(is_day).alias("day"), F.count_if(~is_day).alias("baseline"))
-        .withColumns({f"{side}_rows": F.sum(side).over(by_attribute) for side in ("day", "baseline")})
+        .withColumns(
+            {f"{side}_rows": F.sum(side).over(by_attribute) for side in ("day", "baseline")}
+        )
     )
 
     def divergence(day: Column, baseline: Column) -> Column:
@@ -107,14 +111,16 @@ def approx_score_quantiles(
         )
         .withColumn("percent", F.lit(list(percents)))
     )
-    quantiles = summaries.select("attribute", "value_count", F.inline(F.arrays_zip("percent", "estimate")))
+    quantiles = summaries.select(
+        "attribute", "value_count", F.inline(F.arrays_zip("percent", "estimate"))
+    )
     return quantiles.select("attribute", "percent", "value_count", "estimate")
 
 
 def score_correlations(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, min_profiles: int = 3
 ) -> DataFrame:
-    """The correlation of each demographic score with each topic score, over the profiles with both."""
+    """The correlation of each demographic score with each topic score, across profiles."""
     current = materialize(current_scores(spark, data_dir, settings))
 
     def family(prefix: str, name: str) -> DataFrame:

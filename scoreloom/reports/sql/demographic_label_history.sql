@@ -7,7 +7,8 @@ WITH runs AS (
     FROM version_labels
 )
 SELECT profile_id, category, min(update_id) AS valid_from,
-    lead(min(update_id)) OVER (PARTITION BY profile_id, category ORDER BY min(update_id)) AS valid_to,
+    lead(min(update_id)) OVER (PARTITION BY profile_id, category ORDER BY min(update_id))
+        AS valid_to,
     subcategory, count(*) AS versions
 FROM runs
 GROUP BY profile_id, category, subcategory, run

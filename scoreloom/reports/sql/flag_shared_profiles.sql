@@ -5,7 +5,9 @@ WITH measures AS (
     GROUP BY profile_id, epoch_ms(update_id)::DATE
     UNION ALL BY NAME
     SELECT profile_id, 2 * max(wins) <= sum(wins) AS is_unsettled
-    FROM (SELECT profile_id, category, subcategory, count(*) AS wins FROM version_labels GROUP BY ALL)
+    FROM (
+        SELECT profile_id, category, subcategory, count(*) AS wins FROM version_labels GROUP BY ALL
+    )
     GROUP BY profile_id, category
     UNION ALL BY NAME
     SELECT profile_id, bool_or(vote > 0) AND bool_or(vote < 0) AS is_contested

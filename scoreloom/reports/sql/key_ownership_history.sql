@@ -5,7 +5,9 @@ WITH owners AS (
     FROM daily_key_sets
     GROUP BY ALL
 ), paired AS (
-    SELECT cohort, foreign_key, count(DISTINCT profile_id) AS candidates FROM daily_pairs GROUP BY ALL
+    SELECT cohort, foreign_key, count(DISTINCT profile_id) AS candidates
+    FROM daily_pairs
+    GROUP BY ALL
 )
 SELECT *, lag(cohort) OVER over_days AS previous_cohort,
     lag(profile_id) OVER over_days AS previous_profile_id,

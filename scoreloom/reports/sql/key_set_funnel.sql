@@ -17,5 +17,6 @@ SELECT *,
     (SELECT count(DISTINCT profile_id) FROM daily_pairs WHERE cohort = e.cohort) AS linked,
     (SELECT count(DISTINCT profile_id) FROM daily_key_sets WHERE cohort = e.cohort) AS winners,
     (SELECT count(DISTINCT profile_id) FROM with_rows WHERE cohort = e.cohort) AS extracted,
-    (SELECT count(DISTINCT foreign_key) FROM daily_key_sets WHERE cohort = e.cohort) AS customer_keys
+    (SELECT count(DISTINCT foreign_key) FROM daily_key_sets WHERE cohort = e.cohort)
+        AS customer_keys
 FROM early e

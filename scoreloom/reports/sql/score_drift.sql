@@ -4,7 +4,8 @@ WITH binned AS (
     FROM named_scores
     WHERE cohort BETWEEN '20240108' AND '20240115'
 ), sides AS (
-    SELECT attribute, count(*) FILTER (is_day) AS day_rows, count(*) FILTER (NOT is_day) AS baseline_rows
+    SELECT attribute, count(*) FILTER (is_day) AS day_rows,
+        count(*) FILTER (NOT is_day) AS baseline_rows
     FROM binned
     GROUP BY attribute
 ), shares AS (

@@ -7,7 +7,8 @@ WITH cells AS (
     LEFT JOIN cells USING (profile_id, update_id)
     GROUP BY ALL
 ), steps AS (
-    SELECT *, lag(update_id) OVER history AS previous_update_id, lag(size) OVER history AS size_before
+    SELECT *, lag(update_id) OVER history AS previous_update_id,
+        lag(size) OVER history AS size_before
     FROM sizes
     WINDOW history AS (PARTITION BY profile_id ORDER BY update_id)
 )

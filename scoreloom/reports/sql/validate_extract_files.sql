@@ -8,7 +8,8 @@ WITH repeated AS (
     SELECT file_name FROM code_fields WHERE value IS NULL AND text NOT IN ('', 'NA', 'NaN')
 ), faults AS (
     SELECT file_name, records, absent,
-        (SELECT count(*) - count(user_id) FROM extract_records WHERE file_name = f.file_name) AS unnamed,
+        (SELECT count(*) - count(user_id) FROM extract_records WHERE file_name = f.file_name)
+            AS unnamed,
         (SELECT count(*) FROM repeated WHERE file_name = f.file_name) AS repeated_users,
         (SELECT count(*) FROM junk WHERE file_name = f.file_name) AS junk_cells
     FROM file_counts f

@@ -16,7 +16,8 @@ SELECT *,
 FROM (
     SELECT code, code IN (SELECT code FROM kept_codes) AS kept,
         (SELECT count(*) FROM code_dictionary WHERE code = k.code) AS dictionary_rows,
-        (SELECT count(*) FROM (SELECT DISTINCT * FROM code_dictionary) WHERE code = k.code) AS labels,
+        (SELECT count(*) FROM (SELECT DISTINCT * FROM code_dictionary) WHERE code = k.code)
+            AS labels,
         (SELECT count(*) FROM drop_empty_columns WHERE code = k.code) AS files,
         (SELECT count(*) FROM read_extract_cells WHERE code = k.code) AS cells
     FROM known k

@@ -6,7 +6,8 @@ WITH runs AS (
     FROM vote_events
 )
 SELECT profile_id, brand_id, min(update_id) AS valid_from,
-    lead(min(update_id)) OVER (PARTITION BY profile_id, brand_id ORDER BY min(update_id)) AS valid_to,
+    lead(min(update_id)) OVER (PARTITION BY profile_id, brand_id ORDER BY min(update_id))
+        AS valid_to,
     vote, count(*) AS event_count
 FROM runs
 GROUP BY profile_id, brand_id, vote, run

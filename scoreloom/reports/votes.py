@@ -42,7 +42,9 @@ def votes_at_every_snapshot(
         )
     )
     totals = running_totals(
-        time_line, ["profile_id"], "update_id", hour_block("update_id"), tests, ["last_vote_update_id"]
+        time_line, ["profile_id"], "update_id", hour_block("update_id"), tests, [
+            "last_vote_update_id"
+        ]
     )
     return totals.where("is_version").drop("is_version")
 
@@ -50,7 +52,9 @@ def votes_at_every_snapshot(
 def vote_validity_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each profile's vote on each brand as periods of validity, for point-in-time lookups."""
     events = vote_events(ParquetTables(spark, data_dir)["brand_votes"])
-    return merge_runs(events, BALLOT, "update_id", "vote").withColumnRenamed("merged", "event_count")
+    return merge_runs(events, BALLOT, "update_id", "vote").withColumnRenamed(
+        "merged", "event_count"
+    )
 
 
 def brand_daily_standing(

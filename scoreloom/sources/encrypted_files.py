@@ -161,7 +161,9 @@ def _unseal(chunks: list[tuple], staging: Folder, secret: Secret, chunk_bytes: i
     def save(name, offset, data):
         return name, offset, None if data is None else write_piece(pieces_path, [data])
 
-    work = local_frame(staging.spark, chunks, "name string, path string, offset long, is_last boolean")
+    work = local_frame(
+        staging.spark, chunks, "name string, path string, offset long, is_last boolean"
+    )
     sealed = for_each(work, load, f"name string, offset long, {_CIPHER_INPUT}")
     text = decrypt_chunk(sealed.data, sealed.key, sealed.iv, sealed.is_last)
     plain = sealed.select("name", "offset", text.alias("data"))

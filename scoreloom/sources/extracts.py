@@ -56,7 +56,9 @@ class ExtractSet:
             with_fields(lines.where(F.col("line_no") == 1))
             .select("file_name", F.coalesce("fields", F.array("line")).alias("names"))
             .withColumn("columns", repair_headers(names))
-            .withColumn("codes", F.transform(columns, lambda name: F.when(~name.isin(no_code), name)))
+            .withColumn(
+                "codes", F.transform(columns, lambda name: F.when(~name.isin(no_code), name))
+            )
             .withColumn(
                 "is_usable",
                 F.array_contains(names, settings.user_column)
@@ -74,7 +76,7 @@ class ExtractSet:
         return cls.from_lines(read_lines(folder, chosen), settings)
 
     def with_headers(self, headers: DataFrame) -> "ExtractSet":
-        """The files in a narrowed or extended ``headers``, whose columns reach each of their lines."""
+        """The files in a narrowed or extended ``headers``, whose columns their lines get."""
         return ExtractSet(self.lines, headers, self.settings)
 
     def select_codes(self, wanted: Callable[[Column], Column]) -> "ExtractSet":
@@ -97,7 +99,9 @@ class ExtractSet:
 
         ``user_id``, ``created`` and ``last_update`` are null where they are absent or missing.
         """
-        identity = {"user_id": self.settings.user_column, "created": CREATED, "last_update": LAST_UPDATE}
+        identity = {
+            "user_id": self.settings.user_column, "created": CREATED, "last_update": LAST_UPDATE
+        }
         places = {
             alias: F.array_position("columns", name).cast("int") - 1
             for alias, name in identity.items()
@@ -182,7 +186,7 @@ def write_extracts(headers: DataFrame, records: DataFrame, folder: Folder) -> li
 
 
 def extract_folder(spark: SparkSession, tables: Tables, path: str | None = None) -> Folder:
-    """The folder of extracts at ``path``, or else the one archived in ``extract_lines``, restored."""
+    """The folder of extracts at ``path``, or else the one restored from ``extract_lines``."""
     folder = work_folder(spark, "extracts", path)
     if path is None:
         write_named_files(tables["extract_lines"], folder)

@@ -33,7 +33,7 @@ class Folder:
         return f"{self.path}/{name}"
 
     def next_path(self, stem: str) -> str:
-        """The first free path of ``<stem>-1``, ``<stem>-2``..., for output that keeps its forerunners."""
+        """The first free path of ``<stem>-1``, ``<stem>-2``..., so earlier output stays."""
         return self.file(next(name for no in count(1) if not self.has(name := f"{stem}-{no}")))
 
     def _entry(self, name: str):

@@ -8,14 +8,16 @@ one writer at a time.
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from scoreloom.operators.merge import delete_matching, distinct_keys, replace_by_key
+from scoreloom.operators.merge import delete_matching, keep_matching, replace_by_key, within_span
 from scoreloom.sources.folders import Folder
 
 
@@ -71,14 +73,18 @@ class StoredTable:
         """Replace the partitions in which ``rows`` has data, and keep the others."""
         if not self.partition_by:
             raise ValueError(f"{self.folder.path} is not partitioned")
-        stored = self._current().folders if self.exists() else []
-        written = self._write(rows)
-        replaced = {_partition(folder) for folder in written}
-        kept = [folder for folder in stored if _partition(folder) not in replaced]
-        self.publish(Commit(rows.schema.json(), kept + written, batch_id=batch_id))
+        stored = self._by_partition(self._current().folders if self.exists() else [])
+        latest = stored | self._by_partition(self._write(rows))
+        self.publish(Commit(rows.schema.json(), list(chain(*latest.values())), batch_id=batch_id))
+
+    def compact(self) -> None:
+        """Rewrite the table as few, well-sized files; appends and deltas leave many small ones."""
+        self.overwrite(self.read().hint("rebalance"))
 
     def publish(self, commit: Commit) -> None:
         """The single step by which written data becomes visible."""
+        if commit.batch_id is None and self.exists():
+            commit = replace(commit, batch_id=self._current().batch_id)
         self._commits.write(f"{self.version + 1:08d}.json", json.dumps(asdict(commit)).encode())
 
     def superseded(self) -> list[str]:
@@ -95,20 +101,29 @@ class StoredTable:
 
     def _write(self, rows: DataFrame) -> list[str]:
         name = f"data/write={uuid.uuid4().hex}"
-        if not self.partition_by:
-            rows.write.parquet(self.folder.file(name))
-            return [name]
-        # Rebalancing merges small partitions into few files and spreads a large one over many.
-        balanced = rows.hint("rebalance", *self.partition_by)
-        balanced.write.partitionBy(*self.partition_by).parquet(self.folder.file(name))
-        return self.folder.glob("/".join([name, *(f"{key}=*" for key in self.partition_by)]))
+        if self.partition_by:
+            # This merges small partitions into few files and spreads a large one over many.
+            rows = rows.hint("rebalance", *self.partition_by)
+        rows.write.partitionBy(*self.partition_by).parquet(self.folder.file(name))
+        return [name]
+
+    def _by_partition(self, folders: Sequence[str]) -> dict[str, list[str]]:
+        """The folders of each partition. A commit lists whole writes or single partitions."""
+        every_partition = "/".join(f"{column}=*" for column in self.partition_by)
+        found = defaultdict(list)
+        for folder in folders:
+            is_whole = folder.count("/") == 1
+            for leaf in self.folder.glob(f"{folder}/{every_partition}") if is_whole else [folder]:
+                found[leaf.split("/", 2)[2]].append(leaf)
+        return found
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         reader = self.folder.spark.read.schema(schema)
         paths = [self.folder.file(folder) for folder in folders]
         if not paths or not self.partition_by:
             return reader.parquet(*paths)
-        return reader.option("basePath", self.folder.file("data")).parquet(*paths).select(schema.names)
+        reader = reader.option("basePath", self.folder.file("data"))
+        return reader.parquet(*paths).select(schema.names)
 
 
 class KeyedTable(StoredTable):
@@ -136,12 +151,15 @@ class KeyedTable(StoredTable):
         rows = newest.where("_is_row").drop("_version", "_is_row")
         return delete_matching(base, deltas, self.keys).unionByName(rows)
 
-    def with_stored(self, rows: DataFrame) -> DataFrame:
-        """``rows`` together with the stored rows of the same keys, in the columns of ``rows``."""
+    def with_stored(self, rows: DataFrame, time_key: str | None = None) -> DataFrame:
+        """``rows`` together with the stored rows of the same keys, in the columns of ``rows``.
+
+        If one of the keys is a time, naming it limits the search to the span of ``rows``.
+        """
         if not self.exists():
             return rows
-        stored = self.read().join(distinct_keys(rows, self.keys), self.keys, "left_semi")
-        return rows.unionByName(stored.select(rows.columns))
+        stored = within_span(self.read(), rows, time_key) if time_key else self.read()
+        return rows.unionByName(keep_matching(stored, rows, self.keys).select(rows.columns))
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         raise TypeError("Rows enter a keyed table through replace().")
@@ -177,7 +195,3 @@ def store(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) ->
 
 def _struct(commit: Commit) -> StructType:
     return StructType.fromJson(json.loads(commit.schema))
-
-
-def _partition(folder: str) -> str:
-    return folder.split("/", 2)[2]

@@ -30,7 +30,7 @@ def source_file_name() -> Column:
 
 
 def scan_lines(folder: Folder, names: Sequence[str]) -> DataFrame:
-    """``file_name`` and ``line`` of the named files, and the offset of the ``split`` read with it."""
+    """``file_name`` and ``line`` of the named files, and the byte offset of the ``split``."""
     return folder.spark.read.text(literal_paths(folder, names), lineSep="\n").select(
         source_file_name().alias("file_name"),
         F.col("_metadata.file_block_start").alias("split"),
@@ -74,7 +74,9 @@ def join_pieces(staging: Folder, pieces: Mapping[str, Sequence[str]]) -> dict[st
         return name, task_files.write_piece(target, buffers)
 
     work = local_frame(staging.spark, split, "name string, paths array<string>")
-    return whole | dict(task_files.for_each(work, concatenate, "name string, piece string").collect())
+    return whole | dict(
+        task_files.for_each(work, concatenate, "name string, piece string").collect()
+    )
 
 
 @contextmanager
@@ -101,7 +103,9 @@ def staged_files(
         yield {name: f"{hidden}/{path}" for name, path in join_pieces(staging, pieces).items()}
 
 
-def write_named_files(lines: DataFrame, folder: Folder, piece_lines: int = PIECE_LINES) -> list[str]:
+def write_named_files(
+    lines: DataFrame, folder: Folder, piece_lines: int = PIECE_LINES
+) -> list[str]:
     """Write one file for each ``file_name``, in ``line_no`` order, and return the names.
 
     A file gets its name only when it is complete. One that has its name already is therefore

@@ -28,7 +28,9 @@ class StreamJob(ABC):
 
     inputs: Sequence[str]
 
-    def __init__(self, landing: Folder, folder: Folder, tables: Tables, settings: Settings = DEFAULTS):
+    def __init__(
+        self, landing: Folder, folder: Folder, tables: Tables, settings: Settings = DEFAULTS
+    ):
         self.landing = landing
         self.folder = folder
         self.tables = tables

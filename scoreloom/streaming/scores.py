@@ -104,7 +104,9 @@ class CurrentScores(StreamJob):
             "profile_id", "attribute", "update_id", settled(F.expr("total / rows")).alias("value")
         )
         self.current.replace(snapshot, batch_id, also_clear=newest)
-        self.totals.replace(aged.where("newest IS NULL OR update_id >= newest").drop("newest"), batch_id)
+        self.totals.replace(
+            aged.where("newest IS NULL OR update_id >= newest").drop("newest"), batch_id
+        )
 
 
 def stream_ingest_scores(
@@ -136,7 +138,7 @@ def stream_changed_keys(
 def stream_current_scores(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
-    """Stream the score rows into the table of current scores, and sum up each profile's snapshot."""
+    """Stream the score rows into the current scores, and sum up each profile's snapshot."""
     current = CurrentScores.replayed(spark, data_dir, settings, out_dir).current.read()
     return current.groupBy(*VERSION).agg(
         F.count("*").alias("attribute_count"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoreloom.functions.times import HOUR_MS, MINUTE_MS, floor_div, utc_day
-from scoreloom.operators.merge import unseen_rows
+from scoreloom.operators.merge import keep_matching, unseen_rows, within_span
 from scoreloom.operators.snapshots import VERSION
 from scoreloom.operators.votes import BALLOT, tenant_votes
 from scoreloom.runtime import materialize
@@ -62,7 +62,12 @@ class HourlyVotes(StreamJob):
     """
 
     inputs = ("brand_votes",)
-    _KINDS = {"likes": "vote > 0", "neutrals": "vote = 0", "dislikes": "vote < 0", "blanks": "vote IS NULL"}
+    _KINDS = {
+        "likes": "vote > 0",
+        "neutrals": "vote = 0",
+        "dislikes": "vote < 0",
+        "blanks": "vote IS NULL",
+    }
 
     @cached_property
     def seen(self) -> StoredTable:
@@ -77,8 +82,7 @@ class HourlyVotes(StreamJob):
             return
         fresh = tenant_votes(batch, self.tables["brands"], self.settings.tenant).distinct()
         if self.seen.exists():
-            span = batch.agg(F.min("update_id"), F.max("update_id")).first()
-            fresh = unseen_rows(fresh, self.seen.read().where(F.col("update_id").between(*span)))
+            fresh = unseen_rows(fresh, within_span(self.seen.read(), batch, "update_id"))
         fresh = materialize(fresh)
 
         if not self.hours.has_batch(batch_id):
@@ -87,8 +91,9 @@ class HourlyVotes(StreamJob):
                 (floor_div(F.col("update_id"), HOUR_MS) * HOUR_MS).alias("window_start"),
                 *(F.expr(f"IF({test}, 1, 0)").alias(kind) for kind, test in self._KINDS.items()),
             )
-            counts = self.hours.with_stored(rows).groupBy(*self.hours.keys)
-            self.hours.replace(counts.agg(*(F.sum(kind).alias(kind) for kind in self._KINDS)), batch_id)
+            by_hour = self.hours.with_stored(rows, "window_start").groupBy(*self.hours.keys)
+            counts = by_hour.agg(*(F.sum(kind).alias(kind) for kind in self._KINDS))
+            self.hours.replace(counts, batch_id)
         self.seen.append(fresh, batch_id)
 
 
@@ -122,8 +127,7 @@ class VoteSessions(StreamJob):
                 F.count_if(F.col("vote") > 0).alias("likes"),
             )
             self.slots.append(summed, batch_id)
-        touched = batch.select("profile_id").distinct()
-        slots = materialize(self.slots.read().join(touched, "profile_id", "left_semi"))
+        slots = materialize(keep_matching(self.slots.read(), batch, ["profile_id"]))
         self.sessions.replace(_sessions(slots), batch_id)
 
 
@@ -142,8 +146,8 @@ class AnswerLags(StreamJob):
         return KeyedTable(self.folder / "moments", ["profile_id", "slot"])
 
     def source(self) -> DataFrame:
-        votes, scores = (self.arrivals(name).select(*VERSION) for name in self.inputs)
-        return votes.withColumn("is_vote", F.lit(True)).union(scores.withColumn("is_vote", F.lit(False)))
+        votes = self.arrivals("brand_votes").selectExpr(*VERSION, "true AS is_vote")
+        return votes.union(self.arrivals("profile_scores").selectExpr(*VERSION, "false"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self.moments.has_batch(batch_id):
@@ -156,7 +160,8 @@ class AnswerLags(StreamJob):
         next_version = F.min(F.when(~is_vote, F.col("update_id"))).over(from_the_end)
         wait = next_version - F.col("update_id")
         lag = F.when(is_vote & (wait <= ANSWER_WITHIN_MS), wait)
-        self.moments.replace(self.moments.with_stored(filed).distinct().withColumn("lag", lag), batch_id)
+        whole_slots = self.moments.with_stored(filed, "slot").distinct()
+        self.moments.replace(whole_slots.withColumn("lag", lag), batch_id)
 
 
 def stream_current_votes(
@@ -164,7 +169,9 @@ def stream_current_votes(
 ) -> DataFrame:
     """Stream the vote log into each profile's standing vote on each brand, and return these."""
     votes = CurrentVotes.replayed(spark, data_dir, settings, out_dir).votes.read()
-    return votes.selectExpr(*BALLOT, "update_id", "try_divide(vote_sum, vote_count) AS vote", "row_count")
+    return votes.selectExpr(
+        *BALLOT, "update_id", "try_divide(vote_sum, vote_count) AS vote", "row_count"
+    )
 
 
 def stream_brand_vote_windows(
@@ -184,7 +191,7 @@ def stream_vote_sessions(
 def stream_vote_to_score_lag(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
-    """Stream votes and scores together, and report by day how soon new scores followed the votes."""
+    """Stream votes and scores together, and report by day how soon scores followed votes."""
     moments = AnswerLags.replayed(spark, data_dir, settings, out_dir).moments.read()
     return (
         moments.where("is_vote")

@@ -86,7 +86,9 @@ def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
         for _ in range(pick([1, 2, 12, 20])):
             cohort = str(20240115 + day + pick([0] * 9 + [1]))
             value = pick([None, 0.0, 0.1, 0.125, 0.25, 0.5, 0.5, 0.75, 1.0, -0.25, 1.5])
-            scores.append((profile, version, cohort, *pick(ATTRIBUTES * 3 + UNLISTED_ATTRIBUTES), value))
+            scores.append(
+                (profile, version, cohort, *pick(ATTRIBUTES * 3 + UNLISTED_ATTRIBUTES), value)
+            )
 
     def vote() -> tuple:
         time = EXTRACT_DAY + pick([-40, -14, -1, 0, 0, 0, 1, 7]) * DAY + pick(offsets)
@@ -94,7 +96,9 @@ def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
         return profile, draw.randint(1, 8), time, pick([None, -1.0, 0.0, 1.0, 1.0, 2.0])
 
     users = [*KEYS, "stranger", ""]
-    groups = {"age": ["24-27", "28-33", "75+", None], "gender": ["man", "woman", None], "Age": ["x"]}
+    groups = {
+        "age": ["24-27", "28-33", "75+", None], "gender": ["man", "woman", None], "Age": ["x"]
+    }
     names = [":".join(attribute) for attribute in ATTRIBUTES]
     columns = ["Foreign Key", "Profile ID", "Created timestamp", "Last Update", "votes:acme"]
     columns += [*names, "tags_private:hidden", "tags:absent", "votes:émile ", "votes:rival"]
@@ -178,7 +182,9 @@ def _extract_lines(draw: random.Random) -> list[tuple]:
                 return draw.choice([*KEYS, "", "NA", "NaN", " NA", "USER_ID"])
             if name in CODES:
                 return draw.choice(CELLS * 3 + JUNK)
-            return draw.choice(["2024-01-14 10:00:00", "2024-01-15 23:59:59", "NA", "", "15/01/2024"])
+            return draw.choice(
+                ["2024-01-14 10:00:00", "2024-01-15 23:59:59", "NA", "", "15/01/2024"]
+            )
 
         lines = [quoted([field(name) for name in header], separator) for _ in range(14)]
         damaged = [lines[0][:-1], lines[1] + ';"0"', "", lines[2].replace('"0"', "0")]
@@ -188,7 +194,9 @@ def _extract_lines(draw: random.Random) -> list[tuple]:
     files = {
         "EXTRACT_20240114000000_20240114235959.csv": body(usual),
         "EXTRACT_20240101000000_20240115235959.csv": body(usual[::-1], "; "),
-        "EXTRACT_20240114000000_20240115235959.csv": body(["Last Update", "USER_ID", *CODES], ";  "),
+        "EXTRACT_20240114000000_20240115235959.csv": body(
+            ["Last Update", "USER_ID", *CODES], ";  "
+        ),
         "EXTRACT_20240114000000_20240115235959 [a+b] 5%.csv": body(["USER_ID", *CODES[:6]]),
         "EXTRACT_20240112000000_20240112000001.csv": body(usual)[:1],
         "EXTRACT_20240112000000_20240112000002.csv": body(usual[1:]),

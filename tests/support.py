@@ -22,7 +22,7 @@ def sample_dir(scale: str) -> str:
 
 def run_sql(sql: str, data_dir: str, **tables: pa.Table) -> pa.Table:
     """Run a DuckDB query over the tables in a folder and any further Arrow tables."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "3GB", "temp_directory": ""}) as connection:
         for name in SCHEMAS:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         for name, table in tables.items():
@@ -66,9 +66,11 @@ def local_path(folder: Folder) -> Path:
 
 
 def file_states(root: Path) -> dict[str, tuple[int, bytes]]:
-    """The time of last change and the content of every file under a folder, hidden ones included."""
+    """The time of last change and the content of every file under a folder, even hidden ones."""
     files = (path for path in root.rglob("*") if path.is_file())
-    return {str(path.relative_to(root)): (path.stat().st_mtime_ns, path.read_bytes()) for path in files}
+    return {
+        str(path.relative_to(root)): (path.stat().st_mtime_ns, path.read_bytes()) for path in files
+    }
 
 
 def _close(got, wanted) -> bool:

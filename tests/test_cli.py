@@ -56,3 +56,10 @@ def test_the_label_stream_continues_where_the_batch_job_ended(run, tmp_path, cap
     labels = file_states(tmp_path / "work/user_categories")
     assert run("stream", "labels", options=["data", "inbox", "work"]) == 0
     assert file_states(tmp_path / "work/user_categories") == labels
+
+
+@pytest.mark.usefixtures("inbox")
+def test_a_folder_is_archived_line_by_line(spark, run, odd_dir, tmp_path):
+    assert run("archive", options=["inbox", "save"]) == 0
+    archived = ParquetTables(spark, odd_dir)["extract_lines"].toArrow()
+    assert_same(spark.read.parquet(str(tmp_path / "save")), archived)

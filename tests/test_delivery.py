@@ -42,7 +42,9 @@ def delivered(spark, odd_dir, tmp_path_factory):
 
 
 def test_repair_rewrites_records_and_counts_distinct_users(folder):
-    lines = ['"Last.Update"; "USER_ID"', 'NA; "a""b"', '"x";"a""b"', '"cut off', '"";" c "', "1;NaN"]
+    lines = [
+        '"Last.Update"; "USER_ID"', 'NA; "a""b"', '"x";"a""b"', '"cut off', '"";" c "', "1;NaN"
+    ]
     (folder / "inbox").write(NAME, "\n".join(lines).encode())
     delivery = delivery_from(folder / "inbox", folder)
     delivery.repair()
@@ -60,7 +62,9 @@ def test_repair_rewrites_records_and_counts_distinct_users(folder):
 @pytest.mark.skipif(not shutil.which("openssl"), reason="needs the openssl command")
 @pytest.mark.parametrize("digest", ["sha256", "md5"])
 def test_openssl_decrypts_files_of_any_number_of_chunks(folder, digest):
-    contents = {f"{size}.bin": random.Random(size).randbytes(size) for size in (0, 1, 16, 64, 65, 150)}
+    contents = {
+        f"{size}.bin": random.Random(size).randbytes(size) for size in (0, 1, 16, 64, 65, 150)
+    }
     for name, content in contents.items():
         folder.write(name, content)
     names, secret = {name: name for name in contents}, replace(SECRET, digest=digest)
@@ -121,7 +125,9 @@ def test_damage_is_reported_file_by_file(delivered, folder, tmp_path):
     folder.write(garbled.name, b"Unsalted" + garbled.read_bytes()[8:])
 
     statuses = dict(reconcile(folder, SECRET, DEFAULTS).select("enc_name", "status").collect())
-    assert [statuses[path.name] for path in whole[:4]] == ["mismatch", "missing", *["unreadable"] * 2]
+    assert [statuses[path.name] for path in whole[:4]] == [
+        "mismatch", "missing", *["unreadable"] * 2
+    ]
     assert {statuses[path.name] for path in sound} == {"match", "repeated_users"}
 
 

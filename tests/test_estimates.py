@@ -43,7 +43,9 @@ def test_reach_per_day_and_week(spark, data_dir):
     estimates = rows_of(approx_attribute_reach(spark, data_dir))
     assert [(date.fromisoformat(row[0]), row[1]) for row in estimates] == sorted(reached)
     for cohort, attribute, day_keys, week_keys in estimates:
-        days = [reached[date.fromisoformat(cohort) - timedelta(back), attribute] for back in range(7)]
+        days = [
+            reached[date.fromisoformat(cohort) - timedelta(back), attribute] for back in range(7)
+        ]
         assert day_keys == pytest.approx(len(days[0]), rel=0.05, abs=2)
         assert week_keys == pytest.approx(len(set().union(*days)), rel=0.05, abs=2)
 
@@ -61,7 +63,9 @@ def test_quantiles_are_within_a_percent_in_rank(spark, data_dir):
 
 def check_heavy_keys(found, counts):
     total = counts.total()
-    assert {key for key, count in counts.items() if count > 0.002 * total} <= {row[0] for row in found}
+    assert {key for key, count in counts.items() if count > 0.002 * total} <= {
+        row[0] for row in found
+    }
     for key, estimate, total_rows in found:
         assert total_rows == total and counts[key] >= 0.001 * total
         assert estimate == pytest.approx(counts[key], abs=0.001 * total)
@@ -70,12 +74,14 @@ def check_heavy_keys(found, counts):
 def test_heavy_keys_of_each_table(spark, data_dir):
     found = rows_of(approx_heavy_keys(spark, data_dir))
     for table, key in JOIN_KEYS.items():
-        counts = Counter(run_sql(f"SELECT {key} FROM {table}", data_dir)[key].drop_null().to_pylist())
+        counts = Counter(
+            run_sql(f"SELECT {key} FROM {table}", data_dir)[key].drop_null().to_pylist()
+        )
         check_heavy_keys([row[1:] for row in found if row[0] == table], counts)
 
 
 def test_heavy_keys_among_far_more_keys_than_counters(spark):
-    key = "CASE WHEN id % 3 = 0 THEN '' WHEN id % 331 = 1 THEN 'narrowly' ELSE string(id) END AS key"
+    key = "CASE WHEN id % 3 = 0 THEN '' WHEN id % 331 = 1 THEN 'just' ELSE string(id) END AS key"
     rows = spark.range(300_000).selectExpr(key)
     found = rows_of(heavy_keys(rows, "key", 0.002))
     assert len(found) == 2
@@ -89,8 +95,8 @@ def check_overlap(estimate, group, interest):
 
 
 def test_overlap_of_every_group_with_every_interest(spark, data_dir):
-    members = "SELECT category, subcategory, user_id FROM user_demographics WHERE subcategory NOTNULL"
-    groups = grouped(rows_of(run_sql(members, data_dir)))
+    members = run_sql("SELECT category, subcategory, user_id FROM user_demographics", data_dir)
+    groups = grouped(rows_of(members.drop_null()))
     interests = grouped(rows_of(defined("user_interests", data_dir).select([1, 0])))
     estimates = rows_of(approx_audience_overlap(spark, data_dir))
     assert [row[:3] for row in estimates] == [g + i for g in groups for i in interests]
@@ -99,7 +105,9 @@ def test_overlap_of_every_group_with_every_interest(spark, data_dir):
 
 
 def test_overlap_of_audiences_far_larger_than_their_sketches(spark):
-    group = spark.range(400_000).selectExpr("id AS user_id", "'a' AS category", "'b' AS subcategory")
+    group = spark.range(400_000).selectExpr(
+        "id AS user_id", "'a' AS category", "'b' AS subcategory"
+    )
     interest = spark.range(300_000, 500_000).selectExpr("id AS user_id", "'c' AS interest")
     (row,) = rows_of(sketch_overlaps(user_sketches(group), user_sketches(interest)))
     check_overlap(row[3:], set(range(400_000)), set(range(300_000, 500_000)))

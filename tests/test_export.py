@@ -28,7 +28,9 @@ def work(spark, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def export(spark, odd_dir, work):
-    return export_extract(ParquetTables(spark, odd_dir), work / "rows", work / "shards", SMALL_SHARDS)
+    return export_extract(
+        ParquetTables(spark, odd_dir), work / "rows", work / "shards", SMALL_SHARDS
+    )
 
 
 @pytest.mark.parametrize(
@@ -52,9 +54,13 @@ def test_the_files_hold_every_cell_once(export, odd_dir):
             header, *lines = csv.reader(file)
         assert tuple(header) == export.layout.names
         for line in lines:
-            cells = [(no, float(text)) for no, text in zip(export.layout.numbers[4:], line[4:]) if text]
+            cells = [
+                (no, float(text)) for no, text in zip(export.layout.numbers[4:], line[4:]) if text
+            ]
             written += [(*line[:4], *cell) for cell in cells or [(None, None)]]
-    assert sorted(written) == [pytest.approx(row) for row in rows_of(defined("profile_extract", odd_dir))]
+    assert sorted(written) == [
+        pytest.approx(row) for row in rows_of(defined("profile_extract", odd_dir))
+    ]
 
 
 def test_shards_are_equal_and_named_after_their_times(export, odd_dir):
@@ -121,5 +127,7 @@ def test_coded_files_can_be_classified_with_their_dictionary(spark, export, fold
         ("I001", "ball games", None),
     ]
     code_shards(export, codes, folder)
-    labels = demographic_labels(ExtractSet.from_folder(folder, DEFAULTS), code_dictionary(spark, codes))
+    labels = demographic_labels(
+        ExtractSet.from_folder(folder, DEFAULTS), code_dictionary(spark, codes)
+    )
     assert {row.subcategory for row in labels.collect()} == {"24-27", "75+", "man", "woman"}

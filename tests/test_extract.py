@@ -62,7 +62,9 @@ def keys(tables):
 
 @pytest.fixture(scope="module")
 def cells(keys, tables):
-    return {row.profile_id: row.cells for row in extract_rows(keys, tables, LAYOUT, DEFAULTS).collect()}
+    return {
+        row.profile_id: row.cells for row in extract_rows(keys, tables, LAYOUT, DEFAULTS).collect()
+    }
 
 
 def test_the_newest_profiles_speak_for_a_key_with_the_age_of_its_oldest(keys):
@@ -102,7 +104,9 @@ def test_the_stored_table_has_exactly_the_listed_columns(keys, tables, folder):
 def test_merging_a_day_again_changes_nothing(cells, tables, folder):
     standing = standing_extract(folder, LAYOUT)
     merge_days(standing, tables, LAYOUT, [DEFAULTS, DEFAULTS])
-    assert rows_of(LAYOUT.pack(standing.read()).select("profile_id", "cells")) == sorted(cells.items())
+    assert rows_of(
+        LAYOUT.pack(standing.read()).select("profile_id", "cells")
+    ) == sorted(cells.items())
 
 
 @pytest.mark.parametrize("other_name", ["ACME", None])

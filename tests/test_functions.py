@@ -85,16 +85,22 @@ def test_a_range_is_stamped_from_its_first_midnight(evaluate):
 
 
 def test_names_are_null_when_a_part_is(evaluate):
-    names = attribute_name(F.lit("tags"), F.lit(None)), vote_name(F.lit(None)), vote_name(F.lit("É "))
+    names = attribute_name(
+        F.lit("tags"), F.lit(None)
+    ), vote_name(F.lit(None)), vote_name(F.lit("É "))
     assert evaluate(*names) == (None, None, "votes:é ")
 
 
 def test_extracts_are_known_by_name_in_spark_and_in_listings(evaluate):
     good = "EXTRACT_20240101000000_20240115235959-2.csv"
     names = [good, good + ".tmp", good + "\n", good.lower(), "EXTRACT_2024_2024.csv"]
-    assert evaluate(*(is_extract(F.lit(name), "EXTRACT") for name in names)) == (True,) + (False,) * 4
+    assert evaluate(
+        *(is_extract(F.lit(name), "EXTRACT") for name in names)
+    ) == (True,) + (False,) * 4
     assert extract_names(names, DEFAULTS) == [good]
-    assert evaluate(*parse_extract_name(F.lit(good), "EXTRACT")) == ("20240101000000", "20240115235959")
+    assert evaluate(*parse_extract_name(F.lit(good), "EXTRACT")) == (
+        "20240101000000", "20240115235959"
+    )
 
 
 def test_the_manifest_is_dated_the_day_before_the_run():

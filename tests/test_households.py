@@ -42,7 +42,9 @@ def network(tmp_path_factory):
     links += [(draw.choice(ids[240:]), draw.choice(ids[240:])) for _ in range(130)]
     links += [(key, "between odd letters") for key in (*KEYS[6:8], ids[170])]
     ages = {key: key[-2:] for key in (ids[0], ids[100], *ids[300::7], *KEYS[6:8])}
-    ignored = [(ids[0], ids[399], "20171108"), (None, ids[0], "20200101"), ("short", "p", "20200101")]
+    ignored = [
+        (ids[0], ids[399], "20171108"), (None, ids[0], "20200101"), ("short", "p", "20200101")
+    ]
     tables = {
         "foreign_keys": [(*link, "20200101") for link in links + links[:9]] + ignored,
         "user_demographics": [(key, "age", age) for key, age in ages.items()]

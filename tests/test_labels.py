@@ -1,4 +1,4 @@
-"""The label rules, and refreshing the reporting tables. The damaged line is made up for the test."""
+"""The label rules and the reporting tables. The damaged line is made up for the test."""
 
 import pytest
 
@@ -29,7 +29,9 @@ FILES = {
     INCOMPLETE: ["USER_ID;D1;I1", "partial;1;1"],
 }
 TABLES = {
-    "code_dictionary": [("D1", "age", "a"), ("D2", "age", "b"), ("I1", "x", None), ("I2", "y", "z")],
+    "code_dictionary": [
+        ("D1", "age", "a"), ("D2", "age", "b"), ("I1", "x", None), ("I2", "y", "z")
+    ],
     "keep_list": [("I1",), ("I2",)],
     "user_demographics": [("moved", "age", "stored"), ("moved", "gender", "stored")],
     "user_categories": [("moved", "stored", None), *[("weak", "stored", None)] * 2],
@@ -69,7 +71,9 @@ def test_a_refresh_labels_users_and_reports_what_it_left_out(inbox, tables, fold
     assert rows_of(bad_lines) == [(OLD, 4, "broken", "wrong field count")]
 
 
-def test_late_files_failures_and_reruns_do_not_change_the_outcome(inbox, tables, folder, monkeypatch):
+def test_late_files_failures_and_reruns_do_not_change_the_outcome(
+    inbox, tables, folder, monkeypatch
+):
     def fail(commit):
         raise OSError("storage is gone")
 

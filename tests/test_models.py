@@ -45,7 +45,9 @@ def k_means_cost(points, seed):
 def test_predicted_votes_beat_the_brands_means(spark, large_dir):
     training, held_out = split_votes(large_dir)
     result = predict_brand_votes(spark, large_dir).toPandas()
-    assert len(result.merge(held_out, on=BALLOT).query("actual == vote")) == len(held_out) == len(result)
+    assert len(
+        result.merge(held_out, on=BALLOT).query("actual == vote")
+    ) == len(held_out) == len(result)
     baseline = result.brand_id.map(training.groupby("brand_id").vote.mean())
     errors = [np.linalg.norm(result.actual - guess) for guess in (result.predicted, baseline)]
     assert errors[0] <= 0.9 * errors[1]
@@ -125,7 +127,9 @@ def test_lookalike_scores_cover_users_of_both_tables(spark, odd_dir):
 def test_segments_are_settled_and_nearly_the_best(spark, folder):
     data_dir = sample_dir("sf0.01")
     points = score_matrix(data_dir, lambda names: names.str.fullmatch("tags:[^:]*"))
-    result = segment_profiles(spark, data_dir, out_dir=folder.path).toPandas().set_index("profile_id")
+    result = (
+        segment_profiles(spark, data_dir, out_dir=folder.path).toPandas().set_index("profile_id")
+    )
     result = result.loc[points.index]
     means = points.groupby(result.segment).mean()
     distances = squared_distances(points.to_numpy(), means.to_numpy())
@@ -145,7 +149,9 @@ def test_components_are_the_covariances_eigenvectors(request, spark, folder, tab
     covariance = points.cov().to_numpy()
     result = score_components(spark, data_dir, out_dir=folder.path).toPandas()
     axes = result.pivot(index="attribute", columns="component", values="loading").to_numpy()
-    variances, shares = result.groupby("component")[["variance", "variance_share"]].first().T.to_numpy()
+    variances, shares = result.groupby(
+        "component"
+    )[["variance", "variance_share"]].first().T.to_numpy()
 
     assert np.allclose(variances, np.linalg.eigvalsh(covariance)[::-1][:5])
     assert np.allclose(shares, variances / np.trace(covariance))

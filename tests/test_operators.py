@@ -1,4 +1,4 @@
-"""The operators that split large groups agree with the plain computation, however they are split."""
+"""The operators that split large groups agree with the plain computation."""
 
 import random
 from collections import Counter, defaultdict
@@ -43,7 +43,9 @@ def histories():
 
 @pytest.fixture(scope="module")
 def events(spark, histories):
-    return local_frame(spark, [(key, *event) for key in histories for event in histories[key]], EVENTS)
+    return local_frame(
+        spark, [(key, *event) for key in histories for event in histories[key]], EVENTS
+    )
 
 
 def random_sets(seed, owners, items):
@@ -107,7 +109,8 @@ def test_co_occurrences_over_several_tiles(spark):
         "owner",
         tile_items=3,
     )
-    assert rows_of(counted.select("a", "b", "together", "left_owners", "right_owners", "owners")) == [
+    columns = ["a", "b", "together", "left_owners", "right_owners", "owners"]
+    assert rows_of(counted.select(columns)) == [
         (a, b, count, alone[a], alone[b], len(both)) for (a, b), count in sorted(together.items())
     ]
 
@@ -127,7 +130,10 @@ def test_the_greedy_plan_is_the_same_over_several_tiles(spark, odd_dir):
 def test_correlations_stay_exact_for_small_changes_in_large_values(spark):
     draw = random.Random(4)
     left, right = (
-        {(owner, item): 1e6 + draw.random() for owner, items in sets.items() for item in sorted(items)}
+        {
+            (owner, item): 1e6 + draw.random()
+            for owner, items in sets.items() for item in sorted(items)
+        }
         for sets in (random_sets(5, range(200), "abcde"), random_sets(6, range(200), "vwxyz"))
     )
     left |= {(owner, "constant"): 0.1 for owner in range(200)}

@@ -43,6 +43,10 @@ def test_only_the_written_partitions_are_replaced(folder, pairs):
     assert rows_of(earlier) == [("007", 1), ("b", 1), ("b", 2)]
     assert (table.has_batch(5), table.has_batch(6), len(table.superseded())) == (True, False, 1)
 
+    table.compact()
+    assert rows_of(table.read()) == [("007", 1), ("b", 9), ("c", 9)]
+    assert (table.has_batch(5), len(table.superseded())) == (True, 3)
+
 
 @pytest.mark.parametrize("max_deltas", [1, 16])
 def test_keys_are_replaced_whole_whether_or_not_deltas_are_folded(folder, pairs, max_deltas):
@@ -73,7 +77,11 @@ def test_a_name_cannot_lead_out_of_its_folder(folder, name):
     ("write", "read", "text"),
     [
         (csv_files.write_wide_csv, csv_files.read_wide_csv, 'a,b,c\n"q""\\,;",, x \n'),
-        (csv_files.write_quoted_csv, csv_files.read_quoted_csv, '"a";"b";"c"\n"q""\\,;";"";" x "\n'),
+        (
+            csv_files.write_quoted_csv,
+            csv_files.read_quoted_csv,
+            '"a";"b";"c"\n"q""\\,;";"";" x "\n',
+        ),
     ],
 )
 def test_csv_dialects(spark, tmp_path, write, read, text):

@@ -56,7 +56,9 @@ def test_hourly_counts_neither_lose_nor_repeat_a_vote(after_crashes):
 def test_a_late_vote_joins_two_sessions(after_crashes):
     first = [("p", 1, 0, 1.0), ("p", 1, 2 * SESSION_GAP_MS, 0.0), ("q", 1, 0, None)]
     job = after_crashes(VoteSessions, first, [("p", 2, SESSION_GAP_MS, 1.0)], commits=2)
-    assert rows_of(job.sessions.read()) == [("p", 0, 2 * SESSION_GAP_MS, 3, 2, 2), ("q", 0, 0, 1, 0, 1)]
+    assert rows_of(job.sessions.read()) == [
+        ("p", 0, 2 * SESSION_GAP_MS, 3, 2, 2), ("q", 0, 0, 1, 0, 1)
+    ]
 
 
 def test_a_version_becomes_current_with_its_first_demographics_row(after_crashes):
