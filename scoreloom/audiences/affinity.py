@@ -59,7 +59,7 @@ def brand_affinity_by_demographic(
     """The share of each demographic group's voters who like each brand on any of their profiles."""
     tables = ParquetTables(spark, data_dir)
     opinions = materialize(
-        standing_votes(tenant_votes(tables["brand_votes"], tables["brands"], settings.tenant))
+        standing_votes(tenant_votes(tables, settings))
         .join(distinct_links(tables["foreign_keys"], settings), "profile_id")
         .groupBy(F.col("foreign_key").alias("user_id"), "brand_id")
         .agg((F.max("vote") > 0).alias("likes"))
@@ -79,9 +79,7 @@ def related_brands(
 ) -> DataFrame:
     """For each brand, the brands whose fans overlap most with its own."""
     tables = ParquetTables(spark, data_dir)
-    standing = standing_votes(
-        tenant_votes(tables["brand_votes"], tables["brands"], settings.tenant)
-    )
+    standing = standing_votes(tenant_votes(tables, settings))
     fans = materialize(standing.where(F.col("vote") > 0).select(*BALLOT))
     pairs = overlaps(fans, "profile_id").withColumn("jaccard", _jaccard())
     closest = top_per_group(pairs, ["brand_id"], [F.desc("jaccard"), "other_brand_id"], places)
@@ -106,11 +104,10 @@ def top_interests_per_profile(
         .join(splittable(totals), "attribute")
         .selectExpr("attribute", "value", "up_to / total AS percentile")
     )
-    strong = filter_threshold(topics, settings.interest_threshold).join(
-        percentiles, ["attribute", "value"]
-    )
+    strong = filter_threshold(topics, settings.interest_threshold)
+    ranked = strong.join(percentiles, ["attribute", "value"])
     order = [F.desc("percentile"), F.desc("value"), "attribute"]
-    return top_per_group(strong, ["profile_id"], order, places).select(
+    return top_per_group(ranked, ["profile_id"], order, places).select(
         "profile_id", "place", "attribute", "value", "percentile"
     )
 

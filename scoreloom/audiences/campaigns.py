@@ -143,13 +143,10 @@ def reweight_daily_audience(
     """
     tables = ParquetTables(spark, data_dir)
     scores = filter_cohort(tables["profile_scores"], settings.cohort())
-    changed = candidate_pairs(scores, tables, settings).selectExpr(
-        "foreign_key AS user_id", "true AS sampled"
-    )
+    pairs = candidate_pairs(scores, tables, settings)
+    changed = pairs.selectExpr("foreign_key AS user_id", "true AS sampled").distinct()
     labelled = tables["user_demographics"].where(F.col("category").isin("age", "gender"))
-    base = materialize(
-        age_and_gender(labelled).dropna().join(changed.distinct(), "user_id", "left")
-    )
+    base = materialize(age_and_gender(labelled).dropna().join(changed, "user_id", "left"))
     counts = base.groupBy("age", "gender").agg(F.count("*"), F.count("sampled"))
 
     strata = pd.DataFrame(

@@ -78,9 +78,10 @@ def inherit_age_labels(
 
 
 def similar_users(
-    spark: SparkSession, data_dir: str, min_interests: int = 5, threshold: Fraction = Fraction(
-        7, 10
-    )
+    spark: SparkSession,
+    data_dir: str,
+    min_interests: int = 5,
+    threshold: Fraction = Fraction(7, 10),
 ) -> DataFrame:
     """For each user, another with nearly the same interests, as duplicates have."""
     held = held_interests(ParquetTables(spark, data_dir)["user_categories"])

@@ -75,9 +75,8 @@ def topic_tree_reach(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The profiles interested in each topic, directly or through any topic below it."""
-    current = current_snapshot(
-        ParquetTables(spark, data_dir)["profile_scores"], settings, TOPIC_PREFIX
-    )
+    scores = ParquetTables(spark, data_dir)["profile_scores"]
+    current = current_snapshot(scores, settings, TOPIC_PREFIX)
     levels = F.sequence(F.lit(1), depth(F.col("attribute")) + 1)
     return (
         filter_threshold(current, settings.interest_threshold)
@@ -174,9 +173,8 @@ def approx_audience_overlap(
     """Store a sketch for each demographic group and interest, and estimate how they overlap."""
     tables = ParquetTables(spark, data_dir)
     work = work_folder(spark, "audience-sketches", out_dir)
-    members, holders = group_members(tables["user_demographics"]), held_interests(
-        tables["user_categories"]
-    )
+    members = group_members(tables["user_demographics"])
+    holders = held_interests(tables["user_categories"])
     groups, interests = run_together(
         spark,
         lambda: store(user_sketches(members), work / "groups"),

@@ -56,7 +56,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _daily(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
-    """Build, export and deliver one day's extract."""
+    """Build and export one day's extract; deliver it coded, or the coded files in --inbox."""
     report = run_day(
         spark,
         _tables(spark, args, from_database=SOURCE_TABLES),
@@ -92,6 +92,8 @@ def _reconcile(spark: SparkSession, args: argparse.Namespace, settings: Settings
     """Check a delivery against its manifest; exits with 1 if a file is missing or damaged."""
     secret = Secret.from_key_file(spark, args.key_file, settings.key_digest)
     report = materialize(reconcile(Folder(spark, args.outbox), secret, settings))
+    if report.isEmpty():
+        raise SystemExit(f"There is no manifest in {args.outbox}")
     is_sound = report.status.isin(*SOUND_STATUSES)
     _show(report.orderBy(is_sound, "enc_name"))
     return int(not report.where(~is_sound).isEmpty())
@@ -100,7 +102,7 @@ def _reconcile(spark: SparkSession, args: argparse.Namespace, settings: Settings
 def _archive(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     """Save a folder of text files as a table like extract_lines, which the file reports read."""
     inbox = Folder(spark, args.inbox)
-    read_lines(inbox, list(inbox.sizes())).write.parquet(args.save)
+    read_lines(inbox, inbox.names()).write.parquet(args.save)
 
 
 def _job(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
@@ -165,7 +167,7 @@ _OPTIONS = {
     "key-file": "file whose first line is the passphrase",
     "header-file": "header file to deliver with the extracts",
     "columns": "CSV file whose header lists the extract's columns",
-    "code-dictionary": "CSV or Parquet file of codes and their labels",
+    "code-dictionary": "CSV file, Parquet file or stored table of codes and their labels",
     "keep-list": "CSV or Parquet file of the interest codes to label",
     "database": "JDBC address of the database",
     "user": "database user",
@@ -200,9 +202,10 @@ def _parser() -> argparse.ArgumentParser:
 
     lookups, login = ["code-dictionary", "keep-list"], ["database", "user", "password-file"]
     folders = ["data", "inbox", "work"]
-    add("daily", _daily, [*folders, "outbox", "key-file", "header-file"], ["columns", *login])
+    recipient = ["outbox", "key-file"]
+    add("daily", _daily, ["data", "work", *recipient, "header-file"], ["inbox", "columns", *login])
     add("labels", _labels, folders, [*lookups, *login])
-    add("reconcile", _reconcile, ["outbox", "key-file"])
+    add("reconcile", _reconcile, recipient)
     add("archive", _archive, ["inbox", "save"])
     add("stream", _stream, folders, [*lookups, "every"]).add_argument("name", choices=STREAMS)
     job = add("job", _job, ["data"], ["inbox", "work", "save"])

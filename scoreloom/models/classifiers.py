@@ -43,18 +43,15 @@ def class_chances(users: DataFrame, label: str, folder: Folder) -> tuple[DataFra
     """
     users = materialize(users)
     is_training = F.col(label).isNotNull() & ~F.col("held_out")
-    seen = collect_bounded(
-        users.where(is_training).select(label).distinct(), _MAX_CLASSES, "classes"
-    )
-    classes = sorted(row[0] for row in seen)
+    labels = users.where(is_training).select(label).distinct()
+    classes = sorted(row[0] for row in collect_bounded(labels, _MAX_CLASSES, "classes"))
     model_folder = Folder(folder.spark, folder.next_path("model"))
     model_folder.write("classes.json", json.dumps(classes).encode())
     if len(classes) < 2:
         return users.withColumn("chances", F.array_repeat(F.lit(1.0), len(classes))), classes
 
-    featured = (
-        HashingTF(inputCol="traits", outputCol="features", numFeatures=FEATURES).transform(users)
-    )
+    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=FEATURES)
+    featured = hashing.transform(users)
     class_no = F.array_position(F.lit(classes), F.col(label)) - 1
     regression = LogisticRegression(regParam=0.05, maxIter=30, tol=1e-4)
     model = regression.fit(featured.where(is_training).select("features", class_no.alias("label")))
@@ -70,7 +67,7 @@ def predict_missing_gender(
     tables = ParquetTables(spark, data_dir)
     genders = demographic_label(tables["user_demographics"], "gender").toDF("user_id", "actual")
     users = (
-        standing_votes(tenant_votes(tables["brand_votes"], tables["brands"], settings.tenant))
+        standing_votes(tenant_votes(tables, settings))
         .join(distinct_links(tables["foreign_keys"], settings), "profile_id")
         .groupBy(F.col("foreign_key").alias("user_id"))
         .agg(F.collect_set(trait("brand_id", F.signum("vote").cast("int"))).alias("traits"))

@@ -52,9 +52,8 @@ def segment_profiles(
 
     k-means can settle in a poor optimum, so the best of several starts is kept.
     """
-    topics = current_snapshot(
-        ParquetTables(spark, data_dir)["profile_scores"], settings, TOPIC_PREFIX
-    )
+    scores = ParquetTables(spark, data_dir)["profile_scores"]
+    topics = current_snapshot(scores, settings, TOPIC_PREFIX)
     rows, features = feature_rows(topics.where(depth(F.col("attribute")) == 1))
     if not features:
         return local_frame(spark, [], _SEGMENTS)

@@ -123,8 +123,7 @@ def fit_vote_model(training: DataFrame) -> tuple[VoteModel, DataFrame]:
 
 def split_standing_votes(tables: Tables, settings: Settings) -> tuple[DataFrame, DataFrame]:
     """The standing votes on the tenant's brands: those to train on, and those held out."""
-    votes = tenant_votes(tables["brand_votes"], tables["brands"], settings.tenant)
-    standing = materialize(standing_votes(votes))
+    standing = materialize(standing_votes(tenant_votes(tables, settings)))
     is_held_out = F.col("update_id") % HOLD_OUT_EVERY == 0
     return standing.where(~is_held_out), standing.where(is_held_out)
 

@@ -64,10 +64,9 @@ def tile_pairs(left: DataFrame, right: DataFrame, owner: str, tiles: int) -> Dat
 
     Both inputs have the owner, a tile and a list. ``tiles`` is the larger of their tile counts.
     """
-    pairs = left.toDF(owner, "left_tile", "left").join(
-        right.toDF(owner, "right_tile", "right"), owner
-    )
-    pairs = pairs.select(F.expr(f"left_tile * {tiles} + right_tile AS tile_pair"), "left", "right")
+    left, right = left.toDF(owner, "left_tile", "left"), right.toDF(owner, "right_tile", "right")
+    tile_pair = (F.col("left_tile") * tiles + F.col("right_tile")).alias("tile_pair")
+    pairs = left.join(right, owner).select(tile_pair, "left", "right")
     if tiles == 1:
         return pairs
     return pairs.hint("rebalance", "tile_pair").sortWithinPartitions("tile_pair")

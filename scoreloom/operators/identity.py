@@ -40,7 +40,6 @@ def resolve_identity(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     This is an aggregate and a join rather than a window, because a placeholder key can be shared
     by millions of profiles and a window would sort them in one task.
     """
-    winners = pairs.drop("creation").join(
-        key_lifespan(pairs, by), [*by, "foreign_key", "update_id"]
-    )
+    lifespans = key_lifespan(pairs, by)
+    winners = pairs.drop("creation").join(lifespans, [*by, "foreign_key", "update_id"])
     return winners.select(*by, "foreign_key", "profile_id", "creation", "update_id")

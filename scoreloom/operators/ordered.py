@@ -103,7 +103,7 @@ def running_totals(
 ) -> DataFrame:
     """Replace columns by their running sums or running maxima within each group.
 
-    Keys are never null, and ``block`` must not fall as ``order`` rises.
+    Rows are taken by ``block``, and within a block by ``order``. Keys are never null.
     """
     blocked = rows.withColumn("_block", block)
     folds = {name: F.sum for name in sums} | {name: F.max for name in maxima}
@@ -122,9 +122,8 @@ def running_totals(
         name: F.sum(name).over(so_far) + F.coalesce(f"_carried_{name}", F.lit(0)) for name in sums
     }
     peaks = {name: F.greatest(F.max(name).over(so_far), f"_carried_{name}") for name in maxima}
-    return (
-        blocked.join(carried, [*keys, "_block"]).withColumns(totals | peaks).select(*rows.columns)
-    )
+    with_carry = blocked.join(carried, [*keys, "_block"])
+    return with_carry.withColumns(totals | peaks).select(*rows.columns)
 
 
 def number_stored_rows(stored: DataFrame, sorted_by: Sequence[str] = ()) -> tuple[DataFrame, int]:

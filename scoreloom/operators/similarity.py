@@ -11,14 +11,14 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.operators.baskets import TILE_ITEMS, Vocabulary
 from scoreloom.operators.joins import splittable
-from scoreloom.operators.merge import delete_matching, union_all
+from scoreloom.operators.merge import delete_matching
 from scoreloom.operators.moments import to_lists
-from scoreloom.operators.ordered import first_per_group
+from scoreloom.operators.ordered import first_per_group, running_totals
 from scoreloom.runtime import materialize, materialize_counted
 
 # The chance that two sets just at the threshold share no bucket; more similar ones fare better.
@@ -63,37 +63,58 @@ def similar_owners(
     twins = owners.join(sets.where("first <> last"), ["fingerprint", "size"]).select(
         "owner", twin.alias("other"), F.col("size").alias("shared"), F.lit(1.0).alias("jaccard")
     )
-    contents = baskets.join(sets.withColumnRenamed("first", "owner"), "owner")
+    contents = baskets.join(sets.selectExpr("first AS owner", "set", "size"), "owner")
+    contents = materialize(contents.select("set", "size", "tile", "items"))
     near = (
-        _near_sets(
-            materialize(contents.select("set", "size", "tile", "items")), set_count, threshold
-        )
+        _near_sets(contents, set_count, words.tiles, threshold)
         .join(sets.where("first = last").selectExpr("set", "first AS owner"), "set")
         .join(sets.selectExpr("set AS other_set", "first AS other"), "other_set")
     )
     return twins.unionByName(near.select(*twins.columns)).withColumnRenamed("owner", owner)
 
 
-def _near_sets(contents: DataFrame, set_count: int, threshold: Fraction) -> DataFrame:
+def _near_sets(contents: DataFrame, set_count: int, tiles: int, threshold: Fraction) -> DataFrame:
     """One match for each distinct set that has any among the sets in its buckets.
 
-    Each set first tries only its buckets' leaders. That settles crowds of near copies at linear
-    cost, and just the sets left over go on to try the other members.
+    Each set first tries only its buckets' leaders, which settles crowds of near copies at linear
+    cost. A set left over then tries the members with which it shares one of its rarest items. That
+    loses no match, and keeps a crowd of near misses from being compared with each other.
     """
     members = materialize(_buckets(contents, *band_layout(set_count, float(threshold))))
-    leaders = members.groupBy("bucket").agg(
-        F.min("set").alias("leader"), F.max("set").alias("rear")
-    )
-    members = materialize(members.join(splittable(leaders.where("leader <> rear")), "bucket"))
-
-    leader = F.when(F.col("set") == F.col("leader"), F.col("rear")).otherwise(F.col("leader"))
-    led = materialize(
-        _verified(members.select("set", leader.alias("other_set")), contents, threshold)
-    )
-    followers = members.where("set <> leader").selectExpr("bucket", "set AS other_set")
-    retries = delete_matching(members, led, ["set"]).join(followers, "bucket")
+    ends = members.groupBy("bucket").agg(F.min("set").alias("leader"), F.max("set").alias("rear"))
+    members = materialize(members.join(splittable(ends.where("leader <> rear")), "bucket"))
+    to_leaders = members.selectExpr("set", "IF(set = leader, rear, leader) AS other_set")
+    led = materialize(_verified(to_leaders, contents, threshold))
+
+    followers = members.where("set <> leader").join(_rare_items(contents, tiles, threshold), "set")
+    followers = materialize(followers.select("bucket", "item", "as_smaller", "set"))
+    others = followers.selectExpr("bucket", "item", "!as_smaller AS as_smaller", "set AS other_set")
+    left_over = delete_matching(followers, led, ["set"])
+    retries = left_over.join(others, ["bucket", "item", "as_smaller"])
     retried = _verified(retries.where("set <> other_set"), contents, threshold)
-    return first_per_group(union_all([led, retried]), ["set"], [F.desc("jaccard"), "other_set"])
+    return first_per_group(led.unionByName(retried), ["set"], [F.desc("jaccard"), "other_set"])
+
+
+def _rare_items(contents: DataFrame, tiles: int, threshold: Fraction) -> DataFrame:
+    """Each set's rarest items, so many that a match must have one of them among its own rarest.
+
+    Fewer are needed where the set is the smaller of the two (Xiao et al., 2008), so each set is
+    listed both ``as_smaller`` and not.
+    """
+    held = contents.withColumn("item", F.explode("items")).drop("items")
+    rarity = held.groupBy("item").agg(F.floor(F.log2(F.count("*"))).alias("commonness"))
+    ones = materialize(held.join(splittable(rarity), "item").withColumn("place", F.lit(1)))
+    rarest_first = F.col("commonness") * tiles + F.col("tile")
+    ranked = running_totals(ones, ["set"], "item", rarest_first, ["place"])
+
+    def reaches(share: Fraction) -> Column:
+        from_here_on = F.col("size") - F.col("place") + 1
+        return from_here_on * share.denominator >= F.col("size") * share.numerator
+
+    if_smaller, if_larger = reaches(2 * threshold / (1 + threshold)), reaches(threshold)
+    is_rare = F.when(F.col("as_smaller"), if_smaller).otherwise(if_larger)
+    both_ways = ranked.withColumn("as_smaller", F.explode(F.lit([False, True])))
+    return both_ways.where(is_rare).select("set", "item", "as_smaller")
 
 
 def _verified(candidates: DataFrame, contents: DataFrame, threshold: Fraction) -> DataFrame:

@@ -9,6 +9,8 @@ from scoreloom.functions.names import vote_name
 from scoreloom.operators.filters import filter_tenant
 from scoreloom.operators.joins import splittable
 from scoreloom.operators.snapshots import VERSION
+from scoreloom.settings import Settings
+from scoreloom.sources.tables import Tables
 
 BALLOT = ["profile_id", "brand_id"]
 
@@ -39,11 +41,16 @@ def brand_ids(brands: DataFrame, tenant: str) -> DataFrame:
     return filter_tenant(brands, tenant).select("brand_id").distinct()
 
 
-def tenant_votes(votes: DataFrame, brands: DataFrame, tenant: str) -> DataFrame:
-    """The votes on the tenant's brands."""
+def on_tenant_brands(votes: DataFrame, brands: DataFrame, tenant: str) -> DataFrame:
+    """Those of the given votes that are on the tenant's brands."""
     return votes.join(filter_tenant(brands, tenant), "brand_id", "left_semi")
 
 
+def tenant_votes(tables: Tables, settings: Settings) -> DataFrame:
+    """The whole log of votes on the tenant's brands."""
+    return on_tenant_brands(tables["brand_votes"], tables["brands"], settings.tenant)
+
+
 def vote_events(votes: DataFrame) -> DataFrame:
     """One row for each profile, brand and time. Votes cast at the same time are averaged."""
     return votes.groupBy(*BALLOT, "update_id").agg(F.avg("vote").alias("vote"))

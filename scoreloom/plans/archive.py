@@ -21,11 +21,10 @@ from scoreloom.runtime import (
 from scoreloom.settings import DEFAULTS, Settings
 from scoreloom.sources.csv_files import read_quoted_csv, write_quoted_csv
 from scoreloom.sources.extracts import (
-    CREATED,
-    LAST_UPDATE,
     ExtractSet,
     count_code_fields,
     extract_folder,
+    identity_columns,
     write_extracts,
 )
 from scoreloom.sources.folders import work_folder
@@ -75,7 +74,7 @@ def describe_compiled(
     """Each compiled record's user, times, number of values and highest-scoring code."""
     fields = {name: f"field_{place}" for place, name in enumerate(columns)}
     rows = read_quoted_csv(spark, path, ", ".join(f"{field} string" for field in fields.values()))
-    identity = {"user_id": settings.user_column, "created": CREATED, "last_update": LAST_UPDATE}
+    identity = identity_columns(settings)
     codes = sorted(fields.keys() - identity.values())
     texts = F.expr(f"CAST(array({', '.join(fields[code] for code in codes)}) AS array<string>)")
     valued = rows.select(
@@ -182,11 +181,9 @@ def drop_empty_columns(
         work_folder(spark, "slim-extracts", out_dir),
     )
     kept = F.col("filled") > 0
-    new_place = F.array_position("staying", F.col("code")).cast("int")
+    new_place = F.when(kept, F.array_position("staying", F.col("code"))).cast("int")
     return fill.join(slim, "file_name").select(
-        "file_name", "code", "filled", kept.alias("kept"), F.when(
-            kept, new_place
-        ).alias("new_column_no")
+        "file_name", "code", "filled", kept.alias("kept"), new_place.alias("new_column_no")
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from scoreloom.functions.names import DEMOGRAPHIC_PREFIX, VOTE_PREFIX
 from scoreloom.operators.reshape import WideLayout
 from scoreloom.plans.export import Export, export_extract
-from scoreloom.runtime import constant, local_frame, run_together
+from scoreloom.runtime import constant, local_frame
 from scoreloom.settings import DEFAULTS, Settings
 from scoreloom.sources.extracts import CREATED, LAST_UPDATE, ExtractSet, write_extracts
 from scoreloom.sources.folders import Folder, work_folder
@@ -57,8 +57,9 @@ def code_dictionary(spark: SparkSession, codes: list[Code]) -> DataFrame:
     return local_frame(spark, codes, schema).drop("position")
 
 
-def code_shards(export: Export, codes: list[Code], target: Folder) -> list[str]:
-    """Write one coded extract for each wide shard, and return their names."""
+def code_shards(export: Export, target: Folder, dictionary: Folder) -> DataFrame:
+    """Write a coded extract for each wide shard; store and return the codes' dictionary."""
+    codes = assign_codes(export.layout, export.settings)
     header = [export.settings.user_column, CREATED, LAST_UPDATE, *(code.code for code in codes)]
     positions = constant([code.position for code in codes], "array<int>")
     scores = F.transform(positions, lambda position: F.get("cells", position))
@@ -67,6 +68,7 @@ def code_shards(export: Export, codes: list[Code], target: Folder) -> list[str]:
         .join(export.shards, "file_name")
         .select(
             F.col("coded_name").alias("file_name"),
+            # The records follow the header in any order.
             F.lit(2).alias("line_no"),
             F.concat(F.array("foreign_key", "created", "last_update"), scores).alias("fields"),
         )
@@ -74,24 +76,19 @@ def code_shards(export: Export, codes: list[Code], target: Folder) -> list[str]:
     headers = export.shards.select(
         F.col("coded_name").alias("file_name"), constant(header, "array<string>").alias("columns")
     )
-    return write_extracts(headers, records, target)
+    write_extracts(headers, records, target)
+    return store(code_dictionary(target.spark, codes).hint("rebalance"), dictionary)
 
 
 def code_wide_extract(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
     """Export yesterday's shards, code them, and return the coded files' cells with their labels."""
+    tables = ParquetTables(spark, data_dir)
     work = work_folder(spark, "coding", out_dir) / settings.cohort()
-    export = export_extract(
-        ParquetTables(spark, data_dir), work / "rows", work / "shards", settings
-    )
-    codes = assign_codes(export.layout, settings)
-    dictionary, names = run_together(
-        spark,
-        lambda: store(code_dictionary(spark, codes).hint("rebalance"), work / "code_dictionary"),
-        lambda: code_shards(export, codes, work / "coded"),
-    )
-    cells = ExtractSet.from_folder(work / "coded", settings, names).cells()
+    export = export_extract(tables, work / "rows", work / "shards", settings)
+    dictionary = code_shards(export, work / "coded", work / "code_dictionary")
+    cells = ExtractSet.from_folder(work / "coded", settings).cells()
     return cells.join(dictionary, "code").select(
         "file_name", "user_id", "code", "column_name", "category", "subcategory", "value"
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions.file_names import manifest_name
 from scoreloom.operators.reshape import WideLayout
+from scoreloom.plans.coding import code_shards
 from scoreloom.plans.delivery import Delivery, Outbox
 from scoreloom.plans.export import write_named_shards
 from scoreloom.plans.extract import extract_rows
@@ -40,11 +41,12 @@ class DailyRun:
 
     Each stage leaves its result in the day's work folder and is counted from there. Results that
     exist are kept, so a failed run resumes where it stopped and a finished one changes nothing.
-    The step that codes the shards lies outside: its output is the delivery's inbox.
+    The delivery's inbox is filled by an outside tool, or with ``codes_shards`` by the run itself.
     """
 
-    def __init__(self, tables: Tables, delivery: Delivery):
+    def __init__(self, tables: Tables, delivery: Delivery, codes_shards: bool = False):
         self.tables = tables
+        self.codes_shards = codes_shards
         self.delivery = delivery
         self.settings = delivery.settings
         self.work = delivery.work / self.settings.cohort()
@@ -89,10 +91,12 @@ class DailyRun:
         return self.wide_table.read().count()
 
     def export(self) -> int:
-        """Write the shards; counts their files."""
+        """Write the shards, and code them if that is the run's task; counts the shard files."""
         wide = self.wide_table.read()
         layout = WideLayout.from_names(wide.columns)
         shards = write_named_shards(layout.pack(wide), layout, self.work / "shards", self.settings)
+        if self.codes_shards and not StoredTable(self.work / "code_dictionary").exists():
+            code_shards(shards, self.delivery.inbox, self.work / "code_dictionary")
         return len(shards.file_names())
 
     def repair(self) -> int:
@@ -120,7 +124,7 @@ def run_day(
     *,
     run_date: date,
     tenant: str,
-    inbox: str,
+    inbox: str | None,
     work: str,
     outbox: str,
     key_file: str,
@@ -133,19 +137,20 @@ def run_day(
         tables: The five source tables and ``extract_columns``.
         run_date: The day of the run; the extract covers the day before.
         tenant: The application whose profiles and brands are extracted.
-        inbox: The folder of coded extracts to deliver.
+        inbox: The folder of the day's coded extracts, or None to code the day's shards.
         work: The folder for each day's key set, wide table, shards and repaired files.
         outbox: The folder that the recipient watches.
         key_file: A file whose first line is the passphrase.
         header_file: The header file to deliver with the extracts.
         settings: The remaining rules and names.
     """
+    settings = replace(settings, run_date=run_date, tenant=tenant)
     delivery = Delivery(
-        inbox=Folder(spark, inbox),
+        inbox=Folder(spark, inbox or f"{work}/{settings.cohort()}/coded"),
         work=Folder(spark, work),
         outbox=Outbox(Folder(spark, outbox)),
         secret=Secret.from_key_file(spark, key_file, settings.key_digest),
         header_file=header_file,
-        settings=replace(settings, run_date=run_date, tenant=tenant),
+        settings=settings,
     )
-    return DailyRun(tables, delivery).run()
+    return DailyRun(tables, delivery, codes_shards=inbox is None).run()

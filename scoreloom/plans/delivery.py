@@ -113,7 +113,7 @@ def encrypt_extract_files(
     plain: Folder, encrypted: Folder, secret: Secret, settings: Settings
 ) -> dict[str, str]:
     """Encrypt each extract in ``plain`` as it is. Returns the plain names by encrypted name."""
-    names = sealed_names(extract_names(plain.sizes(), settings))
+    names = sealed_names(extract_names(plain.names(), settings))
     encrypt_files(plain, encrypted, names, secret)
     return names
 

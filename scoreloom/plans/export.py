@@ -20,7 +20,7 @@ from scoreloom.operators.sharding import (
 )
 from scoreloom.plans.extract import extract_rows
 from scoreloom.plans.keys import daily_key_set
-from scoreloom.runtime import materialize
+from scoreloom.runtime import local_frame, materialize
 from scoreloom.settings import DEFAULTS, Settings
 from scoreloom.sources.csv_files import read_wide_csv
 from scoreloom.sources.folders import Folder, work_folder
@@ -89,28 +89,31 @@ class Export:
 def write_named_shards(
     stored: DataFrame, layout: WideLayout, folder: Folder, settings: Settings
 ) -> Export:
-    """Write the packed rows of a stored table as shard files.
+    """Write the packed rows of a stored table as shard files, into a folder of their own.
 
     Rows go to shards by their place in the table, so writing the same table again gives the same
-    shards, and only those that are still missing appear.
+    shards, and only those that are still missing are written.
     """
     numbered, row_count = number_stored_rows(stored)
     plan = shard_plan(row_count, settings.shard_rows)
     sharded = with_shard_no(numbered, plan)
     shards = materialize(delivery_names(shard_bounds(sharded), settings))
+    export = Export(folder, layout, shards, settings)
+    finished = [(name,) for name in export.file_names()]
+    due = shards.join(local_frame(folder.spark, finished, "file_name string"), "file_name", "anti")
 
     identity = F.array(*(comma_field(F.col(name)) for name in IDENTITY))
     fields = F.concat(identity, F.col("cells").cast("array<string>"))
-    body = sharded.join(shards, "shard_no").select(
+    body = sharded.join(due, "shard_no").select(
         "file_name",
         (F.col("row_no") - (F.col("shard_no") - 1) * plan.size).alias("line_no"),
         F.array_join(fields, ",", "").alias("line"),
     )
-    headers = shards.select(
+    headers = due.select(
         "file_name", F.lit(0).alias("line_no"), F.lit(_header_line(layout)).alias("line")
     )
     write_named_files(body.unionByName(headers), folder)
-    return Export(folder, layout, shards, settings)
+    return export
 
 
 def export_extract(tables: Tables, staging: Folder, target: Folder, settings: Settings) -> Export:

@@ -146,7 +146,7 @@ def refresh_labels(
     The files are read once for all tables, and their bad lines go to a table in ``quarantine``.
     After a failure, run it again: finished tables are skipped and the others are still unchanged.
     """
-    listed = extract_names(inbox.sizes() if names is None else names, settings)
+    listed = extract_names(inbox.names() if names is None else names, settings)
     due = {target: unseen for target in targets if (unseen := target.unseen(listed))}
     if not due:
         return

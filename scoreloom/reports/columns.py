@@ -42,18 +42,15 @@ def column_list_drift(
     """The attributes and brands that the column list drops, and the columns that nothing fills."""
     tables = ParquetTables(spark, data_dir)
     listed = WideLayout.from_table(tables["extract_columns"]).cell_columns(spark)
-    scores = usable_scores(tables["profile_scores"], settings).withColumnRenamed(
-        "attribute", "column_name"
-    )
+    scores = usable_scores(tables["profile_scores"], settings)
     brands = distinct_brands(tables["brands"], settings.tenant).dropna()
-    votes = tables["brand_votes"].where(F.col("vote").isNotNull()).join(
-        splittable(brands), "brand_id"
-    )
+    votes = tables["brand_votes"].dropna(subset="vote").join(splittable(brands), "brand_id")
 
     # Profiles are told apart only under unlisted names, so the listed bulk shrinks in each task.
     unlisted_profile = F.when(F.col("column_no").isNull(), F.col("profile_id"))
     produced = (
-        scores.unionByName(votes, allowMissingColumns=True)
+        scores.withColumnRenamed("attribute", "column_name")
+        .unionByName(votes, allowMissingColumns=True)
         .join(listed, "column_name", "left")
         .groupBy("column_name")
         .agg(
@@ -62,9 +59,7 @@ def column_list_drift(
             F.min("update_id").alias("first_update_id"),
         )
     )
-    status = F.when(F.col("column_no").isNull(), "unlisted").when(
-        F.col("row_count").isNull(), "unfilled"
-    )
+    status = F.when(F.isnull("column_no"), "unlisted").when(F.isnull("row_count"), "unfilled")
     return (
         produced.join(listed, "column_name", "full")
         .select(

@@ -12,8 +12,7 @@ from scoreloom.operators.filters import (
     usable_scores,
 )
 from scoreloom.operators.identity import join_external_keys, join_profiles, resolve_identity
-from scoreloom.operators.joins import splittable
-from scoreloom.operators.merge import union_all
+from scoreloom.operators.merge import keep_matching, union_all
 from scoreloom.operators.snapshots import VERSION
 from scoreloom.plans.keys import candidate_pairs
 from scoreloom.runtime import materialize
@@ -32,10 +31,8 @@ def key_set_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     links = filter_valid_keys(tables["foreign_keys"], settings)
     linked = materialize(join_external_keys(in_tenant, links))
     winners = materialize(resolve_identity(linked, ["cohort"]))
-    scored = usable_scores(scores, settings).select(*VERSION).distinct()
-    extracted = winners.where(F.col("creation").isNotNull()).join(
-        splittable(scored), VERSION, "left_semi"
-    )
+    scored = usable_scores(scores, settings)
+    extracted = keep_matching(winners.dropna(subset="creation"), scored, VERSION)
 
     stages = {
         "active": active,

@@ -29,9 +29,8 @@ def demographic_label_margins(
     tables = ParquetTables(spark, data_dir)
     extracts = ExtractSet.from_lines(tables["extract_lines"], settings)
     order = demographic_precedence(settings)
-    rivals = first_per_group(
-        demographic_candidates(extracts, tables["code_dictionary"]), LABEL, order
-    )
+    candidates = demographic_candidates(extracts, tables["code_dictionary"])
+    rivals = first_per_group(candidates, LABEL, order)
 
     # A user now has at most one row for each label in the dictionary.
     contest = Window.partitionBy("user_id", "category").orderBy(*order)
@@ -76,9 +75,8 @@ def interest_label_changes(
     tables = ParquetTables(spark, data_dir)
     extracts = ExtractSet.from_lines(tables["extract_lines"], settings)
     kept = kept_codes(tables["keep_list"])
-    new = interest_labels(extracts, kept, tables["code_dictionary"]).withColumn(
-        "is_new", F.lit(True)
-    )
+    labels = interest_labels(extracts, kept, tables["code_dictionary"])
+    new = labels.withColumn("is_new", F.lit(True))
     old = tables["user_categories"].withColumn("is_new", F.lit(False))
     seen = extracts.select_by_keep_list(kept).records().withColumn("is_new", F.lit(False))
 

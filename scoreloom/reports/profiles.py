@@ -52,9 +52,7 @@ def profile_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
     # The struct lets the profiles without a tenant join as a group of their own.
     intake = F.struct("application", utc_week(F.col("creation")).alias("created_week"))
-    profiles = tables["profiles"].dropna(subset="creation").select(
-        "profile_id", intake.alias("intake")
-    )
+    profiles = tables["profiles"].dropna(subset="creation").withColumn("intake", intake)
     weeks_since = (F.datediff("week", "intake.created_week") / 7).cast("int")
     return (
         weeks.join(profiles, "profile_id")

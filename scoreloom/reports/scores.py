@@ -31,11 +31,10 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attributes added, removed, changed and unchanged from each version to the next."""
     scores = ParquetTables(spark, data_dir)["profile_scores"]
     means = named_scores(scores).groupBy(*VERSION, "attribute").agg(F.avg("value").alias("value"))
-    chain = with_previous(
-        scores.select(*VERSION).distinct(), ["profile_id"], "update_id", "update_id"
-    )
-    steps = materialize(chain.dropna())
+    versions = scores.select(*VERSION).distinct()
+    steps = materialize(with_previous(versions, ["profile_id"], "update_id", "update_id").dropna())
 
+    # Each version's cells serve twice: as the end of one step and as the start of the next.
     step = [*VERSION, "previous_update_id"]
     ends = steps.withColumn("version", F.explode(F.array("update_id", "previous_update_id")))
     is_later = F.col("version") == F.col("update_id")

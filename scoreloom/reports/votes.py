@@ -24,7 +24,7 @@ def votes_at_every_snapshot(
     change that it makes to the counts instead, and the changes are summed along the time line.
     """
     tables = ParquetTables(spark, data_dir)
-    events = vote_events(tenant_votes(tables["brand_votes"], tables["brands"], settings.tenant))
+    events = vote_events(tenant_votes(tables, settings))
     tests = {"brands_voted": "IS NOT NULL", "liked": "> 0", "disliked": "< 0"}
     changes = with_previous(events, BALLOT, "update_id", "vote").select(
         *VERSION,
@@ -42,9 +42,12 @@ def votes_at_every_snapshot(
         )
     )
     totals = running_totals(
-        time_line, ["profile_id"], "update_id", hour_block("update_id"), tests, [
-            "last_vote_update_id"
-        ]
+        time_line,
+        keys=["profile_id"],
+        order="update_id",
+        block=hour_block("update_id"),
+        sums=list(tests),
+        maxima=["last_vote_update_id"],
     )
     return totals.where("is_version").drop("is_version")
 
@@ -52,9 +55,8 @@ def votes_at_every_snapshot(
 def vote_validity_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each profile's vote on each brand as periods of validity, for point-in-time lookups."""
     events = vote_events(ParquetTables(spark, data_dir)["brand_votes"])
-    return merge_runs(events, BALLOT, "update_id", "vote").withColumnRenamed(
-        "merged", "event_count"
-    )
+    periods = merge_runs(events, BALLOT, "update_id", "vote")
+    return periods.withColumnRenamed("merged", "event_count")
 
 
 def brand_daily_standing(
@@ -66,7 +68,7 @@ def brand_daily_standing(
 ) -> DataFrame:
     """Each brand's standing likes, neutrals and dislikes at the end of each day, and new voters."""
     tables = ParquetTables(spark, data_dir)
-    votes = tenant_votes(tables["brand_votes"], tables["brands"], settings.tenant)
+    votes = tenant_votes(tables, settings)
     events = vote_events(votes.where(F.col("update_id") < midnight_ms(last_day) + DAY_MS))
 
     # Older votes count towards the first day, so a ballot has at most one row for each day shown.

@@ -21,6 +21,11 @@ LAST_UPDATE = "Last Update"
 HEADER_REPAIRS = {"Created.timestamp": CREATED, "Last.Update": LAST_UPDATE}
 
 
+def identity_columns(settings: Settings) -> dict[str, str]:
+    """The headers of the columns that are no codes, by the names that records give them."""
+    return {"user_id": settings.user_column, "created": CREATED, "last_update": LAST_UPDATE}
+
+
 def repair_headers(names: Column) -> Column:
     """A header's names with the dotted timestamp names restored."""
     repairs = constant(HEADER_REPAIRS, "map<string, string>")
@@ -50,15 +55,14 @@ class ExtractSet:
     def from_lines(cls, lines: DataFrame, settings: Settings) -> "ExtractSet":
         """The extracts in a table of lines. Files with other names are ignored."""
         lines = lines.where(is_extract(F.col("file_name"), settings.file_prefix))
-        names, columns = F.col("names"), F.col("columns")
-        no_code = [settings.user_column, CREATED, LAST_UPDATE]
+        names = F.col("names")
+        no_code = list(identity_columns(settings).values())
+        codes = F.transform("columns", lambda name: F.when(~name.isin(no_code), name))
         headers = (
             with_fields(lines.where(F.col("line_no") == 1))
             .select("file_name", F.coalesce("fields", F.array("line")).alias("names"))
             .withColumn("columns", repair_headers(names))
-            .withColumn(
-                "codes", F.transform(columns, lambda name: F.when(~name.isin(no_code), name))
-            )
+            .withColumn("codes", codes)
             .withColumn(
                 "is_usable",
                 F.array_contains(names, settings.user_column)
@@ -72,7 +76,7 @@ class ExtractSet:
         cls, folder: Folder, settings: Settings, names: Iterable[str] | None = None
     ) -> "ExtractSet":
         """The extracts in a folder, or those among ``names``. Other files are ignored."""
-        chosen = extract_names(folder.sizes() if names is None else names, settings)
+        chosen = extract_names(folder.names() if names is None else names, settings)
         return cls.from_lines(read_lines(folder, chosen), settings)
 
     def with_headers(self, headers: DataFrame) -> "ExtractSet":
@@ -99,9 +103,7 @@ class ExtractSet:
 
         ``user_id``, ``created`` and ``last_update`` are null where they are absent or missing.
         """
-        identity = {
-            "user_id": self.settings.user_column, "created": CREATED, "last_update": LAST_UPDATE
-        }
+        identity = identity_columns(self.settings)
         places = {
             alias: F.array_position("columns", name).cast("int") - 1
             for alias, name in identity.items()

@@ -46,8 +46,14 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._entry(name))
 
+    def names(self) -> list[str]:
+        """The files directly in an input folder. Its absence is a mistake, and so an error."""
+        if not self._fs.exists(self._root):
+            raise FileNotFoundError(f"There is no folder {self.path}")
+        return list(self.sizes())
+
     def sizes(self) -> dict[str, int]:
-        """The size in bytes of each file directly in the folder, by name."""
+        """The size in bytes of each file directly in the folder, if that exists yet."""
         if not self._fs.exists(self._root):
             return {}
         listing = self._fs.listStatus(self._root)

@@ -58,6 +58,8 @@ class StoredTable:
     def read(self) -> DataFrame:
         """The table as it stands now. Later changes do not affect the returned rows."""
         current = self._current()
+        if current.deltas:
+            raise TypeError(f"{self.folder.path} is updated by key; read it as a KeyedTable")
         return self._scan(current.folders, _struct(current))
 
     def overwrite(self, rows: DataFrame, batch_id: int | None = None) -> None:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from scoreloom.runtime import tune
+from scoreloom.sources.folders import Folder
+from scoreloom.sources.stored import StoredTable
 
 SCHEMAS = {
     "profiles": "profile_id string, creation bigint, application string",
@@ -35,19 +37,23 @@ class SchemaMismatch(ValueError):
 
 
 class ParquetTables(dict):
-    """The tables ``<folder>/<name>.parquet``, each opened with its declared schema on first use."""
+    """The tables ``<folder>/<name>.parquet``, each opened with its declared schema on first use.
+
+    A table that a job has stored as ``<folder>/<name>``, such as a loaded source, serves as well.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__()
         self.spark = spark
-        self.folder = folder
+        self.folder = Folder(spark, folder)
         tune(spark)
 
-    def path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
-
     def __missing__(self, name: str) -> DataFrame:
-        self[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        plain = f"{name}.parquet"
+        if self.folder.has(name) and not self.folder.has(plain):
+            self[name] = check_schema(StoredTable(self.folder / name).read(), name)
+        else:
+            self[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self.folder.file(plain))
         return self[name]
 
 
@@ -67,9 +73,11 @@ def check_schema(rows: DataFrame, name: str) -> DataFrame:
 
 
 def read_lookup(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """A hand-kept sheet, such as the code dictionary, saved as CSV with a header or as Parquet."""
+    """A lookup, such as the code dictionary: CSV with a header, Parquet, or a stored table."""
     if path.endswith(".csv"):
         rows = spark.read.csv(path, header=True, escape='"', multiLine=True)
+    elif (table := StoredTable(Folder(spark, path))).exists():
+        rows = table.read()
     else:
         rows = spark.read.parquet(path)
     return check_schema(rows.toDF(*(column.lower() for column in rows.columns)), name)

@@ -74,9 +74,8 @@ def join_pieces(staging: Folder, pieces: Mapping[str, Sequence[str]]) -> dict[st
         return name, task_files.write_piece(target, buffers)
 
     work = local_frame(staging.spark, split, "name string, paths array<string>")
-    return whole | dict(
-        task_files.for_each(work, concatenate, "name string, piece string").collect()
-    )
+    joined = task_files.for_each(work, concatenate, "name string, piece string")
+    return whole | dict(joined.collect())
 
 
 @contextmanager

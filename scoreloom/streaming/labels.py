@@ -30,9 +30,8 @@ class LabelStream(StreamJob):
     def source(self) -> DataFrame:
         self.landing.create()
         reader = self.landing.spark.readStream.format("binaryFile").schema(_FILE_LISTING)
-        return reader.load(self.landing.path).select(
-            F.substring_index("path", "/", -1).alias("name")
-        )
+        files = reader.load(self.landing.path)
+        return files.select(F.substring_index("path", "/", -1).alias("name"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         names = [file.name for file in collect_bounded(batch, MAX_FILES, "new files")]

@@ -104,9 +104,8 @@ class CurrentScores(StreamJob):
             "profile_id", "attribute", "update_id", settled(F.expr("total / rows")).alias("value")
         )
         self.current.replace(snapshot, batch_id, also_clear=newest)
-        self.totals.replace(
-            aged.where("newest IS NULL OR update_id >= newest").drop("newest"), batch_id
-        )
+        still_open = aged.where("newest IS NULL OR update_id >= newest").drop("newest")
+        self.totals.replace(still_open, batch_id)
 
 
 def stream_ingest_scores(

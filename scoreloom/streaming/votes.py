@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scoreloom.functions.times import HOUR_MS, MINUTE_MS, floor_div, utc_day
 from scoreloom.operators.merge import keep_matching, unseen_rows, within_span
 from scoreloom.operators.snapshots import VERSION
-from scoreloom.operators.votes import BALLOT, tenant_votes
+from scoreloom.operators.votes import BALLOT, on_tenant_brands
 from scoreloom.runtime import materialize
 from scoreloom.settings import DEFAULTS, Settings
 from scoreloom.sources.stored import KeyedTable, StoredTable
@@ -80,7 +80,7 @@ class HourlyVotes(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self.seen.has_batch(batch_id):
             return
-        fresh = tenant_votes(batch, self.tables["brands"], self.settings.tenant).distinct()
+        fresh = on_tenant_brands(batch, self.tables["brands"], self.settings.tenant).distinct()
         if self.seen.exists():
             fresh = unseen_rows(fresh, within_span(self.seen.read(), batch, "update_id"))
         fresh = materialize(fresh)

@@ -63,3 +63,24 @@ def test_a_folder_is_archived_line_by_line(spark, run, odd_dir, tmp_path):
     assert run("archive", options=["inbox", "save"]) == 0
     archived = ParquetTables(spark, odd_dir)["extract_lines"].toArrow()
     assert_same(spark.read.parquet(str(tmp_path / "save")), archived)
+
+
+def test_without_an_inbox_a_day_codes_its_own_shards_for_labelling(run, odd_dir, tmp_path, capsys):
+    (tmp_path / "key-file").write_text("made-up phrase\n")
+    (tmp_path / "header-file").write_text("made-up header")
+    assert run("daily", options=["data", "work", "outbox", "key-file", "header-file"]) == 0
+    day = tmp_path / "work/20240115"
+    (coded,) = day.glob("repaired/*.csv")
+    assert coded.read_bytes().count(b"\n") == 1 + defined("exported_rows", odd_dir).num_rows
+
+    inputs = f"--inbox={day}/repaired", f"--code-dictionary={day}/code_dictionary"
+    assert run("labels", *inputs, options=["data", "work"]) == 0
+    assert "users_after" in capsys.readouterr().out
+
+
+def test_a_mistyped_folder_is_an_error(run, tmp_path):
+    (tmp_path / "key-file").write_text("made-up phrase\n")
+    with pytest.raises(FileNotFoundError, match="inbox"):
+        run("labels", options=["data", "inbox", "work"])
+    with pytest.raises(SystemExit, match="no manifest"):
+        run("reconcile", options=["outbox", "key-file"])

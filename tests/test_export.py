@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from scoreloom.operators.classify import demographic_labels
 from scoreloom.operators.sharding import ShardPlan, shard_plan
-from scoreloom.plans.coding import assign_codes, code_dictionary, code_shards, code_wide_extract
+from scoreloom.plans.coding import assign_codes, code_shards, code_wide_extract
 from scoreloom.plans.export import export_extract, export_extract_shards
 from scoreloom.settings import DEFAULTS
 from scoreloom.sources.extracts import ExtractSet
@@ -120,14 +120,12 @@ def test_coded_files_carry_the_scores_unchanged(spark, odd_dir):
     assert rows_of(coded) == [pytest.approx(score) for score in sorted(scores)]
 
 
-def test_coded_files_can_be_classified_with_their_dictionary(spark, export, folder):
+def test_coded_files_can_be_classified_with_their_dictionary(export, folder):
     codes = assign_codes(export.layout, DEFAULTS)
     assert [code[:3] for code in (codes[1], codes[4])] == [
         ("D002", "age", "75+"),
         ("I001", "ball games", None),
     ]
-    code_shards(export, codes, folder)
-    labels = demographic_labels(
-        ExtractSet.from_folder(folder, DEFAULTS), code_dictionary(spark, codes)
-    )
+    dictionary = code_shards(export, folder, folder / "dictionary")
+    labels = demographic_labels(ExtractSet.from_folder(folder, DEFAULTS), dictionary)
     assert {row.subcategory for row in labels.collect()} == {"24-27", "75+", "man", "woman"}

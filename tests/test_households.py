@@ -132,14 +132,16 @@ def test_similar_users_are_true_matches_and_nearly_all_are_found(spark):
     check_matches(rows_of(similar_users(spark, sample_dir("sf0.1"))), sets)
 
 
-def test_crowds_of_copies_and_sets_at_the_threshold_over_several_tiles(spark):
+def test_crowds_of_copies_near_misses_and_sets_at_the_threshold(spark):
     draw = random.Random(5)
     sets = {f"copy-{no}": set(range(6)) for no in range(300)}
     sets |= {f"near-{no}": {*range(10, 20), 100 + no} for no in range(300)}
+    sets |= {f"miss-{no}": {*range(500, 508), 1_000 + no, 2_000 + no} for no in range(300)}
+    sets |= {f"hidden-{no}": sets[f"miss-{no}"] | {3_000 + no, 4_000 + no} for no in range(60)}
     sets |= {f"small-{no}": {1, 2, 3, 4} for no in range(2)}
     for no in range(100):
         items = draw.sample(range(20, 100), 10)
         sets |= {f"whole-{no}": set(items), f"part-{no}": set(items[:7])}
     rows = [(owner, item) for owner, items in sets.items() for item in items]
     held = local_frame(spark, rows + rows[:50], "owner string, topic int")
-    check_matches(rows_of(similar_owners(held, "owner", 5, Fraction(7, 10), tile_items=150)), sets)
+    check_matches(rows_of(similar_owners(held, "owner", 5, Fraction(7, 10), tile_items=400)), sets)
