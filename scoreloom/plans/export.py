@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoreloom.functions.arrays import array_count
 from scoreloom.functions.fields import comma_field
 from scoreloom.functions.file_names import header_name
 from scoreloom.operators.ordered import number_stored_rows
@@ -20,13 +21,18 @@ from scoreloom.operators.sharding import (
 )
 from scoreloom.plans.extract import extract_rows
 from scoreloom.plans.keys import daily_key_set
-from scoreloom.runtime import local_frame, materialize
+from scoreloom.runtime import local_frame, materialize, run_together
 from scoreloom.settings import DEFAULTS, Settings
-from scoreloom.sources.csv_files import read_wide_csv
+from scoreloom.sources.csv_files import parse_wide_fields, read_wide_csv
 from scoreloom.sources.folders import Folder, work_folder
 from scoreloom.sources.stored import StoredTable
 from scoreloom.sources.tables import ParquetTables, Tables
-from scoreloom.sources.text_files import literal_paths, source_file_name, write_named_files
+from scoreloom.sources.text_files import (
+    literal_paths,
+    scan_lines,
+    source_file_name,
+    write_named_files,
+)
 
 
 @dataclass(frozen=True)
@@ -37,6 +43,7 @@ class Export:
     layout: WideLayout
     shards: DataFrame
     settings: Settings
+    has_line_breaks: bool
 
     def file_names(self) -> list[str]:
         """The shard files that stand in the folder under their final names."""
@@ -47,18 +54,12 @@ class Export:
 
     def read(self) -> DataFrame:
         """The packed rows of the written files, with their ``file_name``. Cells stay text."""
-        cells = [f"cell_{position}" for position in range(self.layout.width)]
-        schema = ", ".join(f"{name} string" for name in [*IDENTITY, *cells])
-        paths = literal_paths(self.folder, self.file_names())
-        return read_wide_csv(self.folder.spark, paths, schema).select(
-            source_file_name().alias("file_name"),
-            *(F.coalesce(name, F.lit("")).alias(name) for name in IDENTITY),
-            F.expr(f"CAST(array({', '.join(cells)}) AS array<string>)").alias("cells"),
-        )
+        rows = self._read_as_csv() if self.has_line_breaks else self._read_as_lines()
+        return rows.fillna("", IDENTITY)
 
     def filled_cells(self) -> DataFrame:
         """Each written row's file, identity and number of ``filled_cells``."""
-        filled = F.size(F.array_compact("cells")).cast("long")
+        filled = array_count(F.array_remove("cells", ""))
         return self.read().select("file_name", *IDENTITY, filled.alias("filled_cells"))
 
     def summary(self) -> DataFrame:
@@ -85,6 +86,28 @@ class Export:
             files.agg(F.sum("cells")).scalar().alias("batch_cells"),
         )
 
+    def _read_as_lines(self) -> DataFrame:
+        """Cells are never quoted. Splitting them off is ten times faster than parsing columns."""
+        fields, width = F.col("fields"), self.layout.width
+        before_cells = F.size(fields) - width
+        identity = parse_wide_fields(
+            F.array_join(F.slice(fields, 1, before_cells), ","), _text_columns(IDENTITY)
+        )
+        return (
+            scan_lines(self.folder, self.file_names())
+            .where(F.col("line") != _header_line(self.layout))
+            .withColumn("fields", F.split("line", ","))
+            .withColumns({"identity": identity, "cells": F.slice(fields, before_cells + 1, width)})
+            .select("file_name", "identity.*", "cells")
+        )
+
+    def _read_as_csv(self) -> DataFrame:
+        cells = [f"cell_{position}" for position in range(self.layout.width)]
+        paths = literal_paths(self.folder, self.file_names())
+        rows = read_wide_csv(self.folder.spark, paths, _text_columns([*IDENTITY, *cells]))
+        texts = F.transform(F.array(*cells), lambda cell: F.coalesce(cell, F.lit("")))
+        return rows.select(source_file_name().alias("file_name"), *IDENTITY, texts.alias("cells"))
+
 
 def write_named_shards(
     stored: DataFrame, layout: WideLayout, folder: Folder, settings: Settings
@@ -94,11 +117,16 @@ def write_named_shards(
     Rows go to shards by their place in the table, so writing the same table again gives the same
     shards, and only those that are still missing are written.
     """
-    numbered, row_count = number_stored_rows(stored)
+    broken = stored.where(F.concat("foreign_key", "profile_id").contains("\n"))
+    (numbered, row_count), has_line_breaks = run_together(
+        folder.spark,
+        lambda: number_stored_rows(stored),
+        lambda: "\n" in _header_line(layout) or broken.count() > 0,
+    )
     plan = shard_plan(row_count, settings.shard_rows)
     sharded = with_shard_no(numbered, plan)
     shards = materialize(delivery_names(shard_bounds(sharded), settings))
-    export = Export(folder, layout, shards, settings)
+    export = Export(folder, layout, shards, settings, has_line_breaks)
     finished = [(name,) for name in export.file_names()]
     due = shards.join(local_frame(folder.spark, finished, "file_name string"), "file_name", "anti")
 
@@ -138,6 +166,10 @@ def export_extract_shards(
     return export_extract(tables, work / "rows", work / "shards", settings).summary()
 
 
+def _text_columns(names: list[str]) -> str:
+    return ", ".join(f"{name} string" for name in names)
+
+
 def _header_line(layout: WideLayout) -> str:
     line = io.StringIO()
     csv.writer(line).writerow(layout.names)

@@ -30,7 +30,6 @@ def current_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attributes added, removed, changed and unchanged from each version to the next."""
     scores = ParquetTables(spark, data_dir)["profile_scores"]
-    means = named_scores(scores).groupBy(*VERSION, "attribute").agg(F.avg("value").alias("value"))
     versions = scores.select(*VERSION).distinct()
     steps = materialize(with_previous(versions, ["profile_id"], "update_id", "update_id").dropna())
 
@@ -40,12 +39,13 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     is_later = F.col("version") == F.col("update_id")
     now, before = F.col("now"), F.col("before")
     counts = (
-        means.withColumnRenamed("update_id", "version")
+        named_scores(scores)
+        .withColumnRenamed("update_id", "version")
         .join(ends, ["profile_id", "version"])
         .groupBy(*step, "attribute")
         .agg(
-            F.max(F.when(is_later, F.col("value"))).alias("now"),
-            F.max(F.when(~is_later, F.col("value"))).alias("before"),
+            F.avg(F.when(is_later, F.col("value"))).alias("now"),
+            F.avg(F.when(~is_later, F.col("value"))).alias("before"),
         )
         .groupBy(*step)
         .agg(

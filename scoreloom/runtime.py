@@ -23,7 +23,9 @@ TUNING = {
     # Split a hot join key even where an aggregation on that key follows. By default Spark keeps
     # it in one task to save a shuffle, the wrong trade with demo profiles and placeholder keys.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Scores and extract lines shrink some fiftyfold on disk, so even a small input is worth sharing
+    # A hot key's rows compress so well that they are many long before they are large.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # A megabyte of scores is a quarter of a million rows, so even a small input is worth sharing
     # out among idle cores. Large inputs are split as usual.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",

@@ -7,7 +7,8 @@ missing values empty.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scoreloom.runtime import local_frame
 from scoreloom.sources.tables import SCHEMAS
@@ -36,6 +37,11 @@ def read_wide_csv(spark: SparkSession, paths: str | Sequence[str], schema: str)
     return spark.read.options(**_DIALECT).csv(paths, schema, multiLine=True, mode="FAILFAST")
 
 
+def parse_wide_fields(text: Column, schema: str) -> Column:
+    """Comma-separated fields as a struct."""
+    return F.from_csv(text, schema, _DIALECT)
+
+
 def read_quoted_csv(spark: SparkSession, paths: str | Sequence[str], schema: str) -> DataFrame:
     """Read semicolon-separated files by position. A line that does not fit is an error."""
     return spark.read.options(**_DIALECT).csv(paths, schema, sep=";", mode="FAILFAST")

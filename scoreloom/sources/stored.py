@@ -38,7 +38,8 @@ class StoredTable:
         self.folder = folder
         self.partition_by = list(partition_by)
         self._commits = folder / "commits"
-        self._version = len(self._commits.glob("*.json"))
+        numbers = (int(name.removesuffix(".json")) for name in self._commits.glob("*.json"))
+        self._version = max(numbers, default=0)
 
     @property
     def version(self) -> int:
@@ -145,13 +146,18 @@ class KeyedTable(StoredTable):
         base = self._scan(current.folders, _struct(current))
         if not current.deltas:
             return base
-        marked = _struct(current).add("_version", "long").add("_is_row", "boolean")
-        deltas = newest = self._scan(current.deltas, marked)
+        deltas = newest = self._scan(current.deltas, _delta_struct(current))
         if len(current.deltas) > 1:
             versions = deltas.groupBy(*self.keys).agg(F.max("_version").alias("_version"))
             newest = deltas.join(versions, [*self.keys, "_version"], "left_semi")
-        rows = newest.where("_is_row").drop("_version", "_is_row")
-        return delete_matching(base, deltas, self.keys).unionByName(rows)
+        return delete_matching(base, deltas, self.keys).unionByName(_delta_rows(newest))
+
+    def last_written(self) -> DataFrame:
+        """The rows of the keys that the last change wrote: all rows, if it made a new base."""
+        current = self._current()
+        if not current.deltas:
+            return self.read()
+        return _delta_rows(self._scan(current.deltas[-1:], _delta_struct(current)))
 
     def with_stored(self, rows: DataFrame, time_key: str | None = None) -> DataFrame:
         """``rows`` together with the stored rows of the same keys, in the columns of ``rows``.
@@ -197,3 +203,12 @@ def store(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) ->
 
 def _struct(commit: Commit) -> StructType:
     return StructType.fromJson(json.loads(commit.schema))
+
+
+def _delta_struct(commit: Commit) -> StructType:
+    """Deltas also carry their version, and have a stub that is no row for each cleared key."""
+    return _struct(commit).add("_version", "long").add("_is_row", "boolean")
+
+
+def _delta_rows(delta: DataFrame) -> DataFrame:
+    return delta.where("_is_row").drop("_version", "_is_row")

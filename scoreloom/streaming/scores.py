@@ -78,34 +78,34 @@ class CurrentScores(StreamJob):
         return KeyedTable(self.folder / "current", ["profile_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if self.totals.has_batch(batch_id):
+        if not self.totals.has_batch(batch_id):
+            self.totals.replace(self._new_totals(batch), batch_id)
+        if self.current.has_batch(batch_id):
             return
+        changed = self.totals.last_written().where("is_current")
+        snapshot = changed.where(F.col("attribute").isNotNull()).select(
+            "profile_id", "attribute", "update_id", settled(F.expr("total / rows")).alias("value")
+        )
+        self.current.replace(snapshot, batch_id, also_clear=changed.select("profile_id").distinct())
+
+    def _new_totals(self, batch: DataFrame) -> DataFrame:
+        """The totals of a batch's profiles. Unusable rows count under a null attribute."""
         is_usable = F.col("value").isNotNull() & ~in_family(self.settings.private_family)
-        rows = batch.select(
+        arrived = batch.select(
             *VERSION,
             F.when(is_usable, attribute_name()).alias("attribute"),
             F.col("value").alias("total"),
             F.lit(1).alias("rows"),
-            in_family(self.settings.trigger_family).alias("triggers"),
+            in_family(self.settings.trigger_family).alias("is_current"),
         )
-        totals = materialize(
-            self.totals.with_stored(rows)
-            .groupBy(*VERSION, "attribute")
-            .agg(
-                F.sum("total").alias("total"),
-                F.sum("rows").alias("rows"),
-                F.bool_or("triggers").alias("triggers"),
-            )
-        )
-        newest = materialize(latest_update(totals.where("triggers")).toDF("profile_id", "newest"))
-        aged = totals.join(newest, "profile_id", "left")
-
-        snapshot = aged.where("update_id = newest AND attribute IS NOT NULL").select(
-            "profile_id", "attribute", "update_id", settled(F.expr("total / rows")).alias("value")
+        rows = self.totals.with_stored(arrived)
+        newest = materialize(latest_update(rows.where("is_current")).toDF("profile_id", "newest"))
+        return (
+            rows.join(newest, "profile_id", "left")
+            .where("newest IS NULL OR update_id >= newest")
+            .groupBy(*VERSION, "attribute", F.expr("update_id <=> newest").alias("is_current"))
+            .agg(F.sum("total").alias("total"), F.sum("rows").alias("rows"))
         )
-        self.current.replace(snapshot, batch_id, also_clear=newest)
-        still_open = aged.where("newest IS NULL OR update_id >= newest").drop("newest")
-        self.totals.replace(still_open, batch_id)
 
 
 def stream_ingest_scores(

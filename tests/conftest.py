@@ -16,8 +16,6 @@ def spark():
         "local[*]",
         **{
             "spark.driver.memory": "4g",
-            # Tests are too short for the JVM's optimising compiler to pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": 8,
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.ui.showConsoleProgress": False,

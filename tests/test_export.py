@@ -9,12 +9,15 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from scoreloom.operators.classify import demographic_labels
+from scoreloom.operators.reshape import IDENTITY, WideLayout
 from scoreloom.operators.sharding import ShardPlan, shard_plan
 from scoreloom.plans.coding import assign_codes, code_shards, code_wide_extract
-from scoreloom.plans.export import export_extract, export_extract_shards
+from scoreloom.plans.export import export_extract, export_extract_shards, write_named_shards
+from scoreloom.runtime import local_frame
 from scoreloom.settings import DEFAULTS
 from scoreloom.sources.extracts import ExtractSet
 from scoreloom.sources.folders import Folder
+from scoreloom.sources.stored import store
 from scoreloom.sources.tables import ParquetTables
 from tests.support import assert_same, defined, file_states, local_path, rows_of
 
@@ -104,6 +107,16 @@ def test_a_restart_keeps_finished_shards_and_ignores_later_source_changes(
     assert_same(resumed.filled_cells().drop("file_name"), defined("exported_rows", odd_dir))
 
 
+@pytest.mark.parametrize("key", ["two\nlines\r\n", "#return\r"])
+def test_keys_with_line_ends_come_back_unchanged(spark, folder, key):
+    layout = WideLayout.from_names(["Key", "Profile", "Created", "Updated", "tags:x"])
+    row = (key, "", "2024-01-01 00:00:00", "2024-01-15 12:00:00", [None])
+    schema = ", ".join([*(f"{name} string" for name in IDENTITY), "cells array<double>"])
+    stored = store(local_frame(spark, [row], schema), folder / "rows")
+    (written,) = rows_of(write_named_shards(stored, layout, folder, DEFAULTS).read())
+    assert written[1:] == (*row[:4], [""])
+
+
 def test_no_rows_give_no_shards(spark, empty_dir, tmp_path):
     assert export_extract_shards(spark, empty_dir, out_dir=str(tmp_path)).count() == 0
     assert not list(Path(tmp_path).rglob("*.csv"))

@@ -1,4 +1,4 @@
-"""The models, judged on held-out data or against the exact computation."""
+"""The models, checked on held-out data or against the exact computation."""
 
 import numpy as np
 import pandas as pd
@@ -124,6 +124,17 @@ def test_lookalike_scores_cover_users_of_both_tables(spark, odd_dir):
     assert all(0 <= user.score <= 1 for user in users)
 
 
+def test_fewer_distinct_profiles_than_segments_are_fitted_exactly(spark, tmp_path):
+    topics = [("a", "x", 1.0), ("a", "x", 1.0), ("b", "x", 1.0), ("b", "y", 0.0), ("c", "y", -2.0)]
+    topics += [("c", None, 1.0), ("deep", "x:y", 1.0), ("blank", "x", None)]
+    scores = [(profile, 1, "20240115", "tags", *score) for profile, *score in topics]
+    scores += [(profile, 1, "20240115", "demographics", None, None) for profile, _, _ in topics]
+    data_dir = write_tables(tmp_path, {"profile_scores": scores})
+    a, b, c = segment_profiles(spark, data_dir).orderBy("profile_id").collect()
+    assert a.segment == b.segment != c.segment
+    assert [(row.topic_count, row.distance) for row in (a, b, c)] == [(1, 0), (2, 0), (1, 0)]
+
+
 def test_segments_are_settled_and_nearly_the_best(spark, folder):
     data_dir = sample_dir("sf0.01")
     points = score_matrix(data_dir, lambda names: names.str.fullmatch("tags:[^:]*"))
