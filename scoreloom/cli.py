@@ -6,6 +6,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import fields
 from datetime import UTC, date, datetime
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,6 +40,25 @@ STREAMS = {
     "labels": LabelStream,
 }
 
+_OPTIONS = {
+    "data": "folder of the input tables, each <name>.parquet",
+    "inbox": "folder of incoming files",
+    "work": "folder for the tables and files that the command keeps",
+    "outbox": "folder that the recipient watches",
+    "key-file": "file whose first line is the passphrase",
+    "header-file": "header file to deliver with the extracts",
+    "columns": "CSV file whose header lists the extract's columns",
+    "code-dictionary": "CSV file, Parquet file or stored table of codes and their labels",
+    "keep-list": "CSV or Parquet file of the interest codes to label",
+    "database": "JDBC address of the database",
+    "user": "database user",
+    "password-file": "file whose first line is the database password",
+    "save": "new Parquet folder for the result; a job writes CSV if it ends in .csv",
+    "every": "time between batches, such as '5 minutes'",
+}
+
+_PARSERS = {int: int, float: float, Fraction: Fraction, date: date.fromisoformat, type(None): str}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, and return the process's exit status."""
@@ -115,6 +135,11 @@ def _job(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> N
             if parameter not in taken:
                 raise SystemExit(f"{args.name} takes no --{option}")
             options[parameter] = path
+    for name, _, text in (assignment.partition("=") for assignment in args.set):
+        parse = _PARSERS.get(type(taken[name].default)) if name in taken else None
+        if parse is None:
+            raise SystemExit(f"{args.name} has no simple parameter {name!r}")
+        options[name] = parse(text)
     result = job(spark, args.data, **options)
     if args.save is None:
         _show(result)
@@ -159,24 +184,6 @@ def _show(result: DataFrame) -> None:
     result.show(50, truncate=70)
 
 
-_OPTIONS = {
-    "data": "folder of the input tables, each <name>.parquet",
-    "inbox": "folder of incoming files",
-    "work": "folder for the tables and files that the command keeps",
-    "outbox": "folder that the recipient watches",
-    "key-file": "file whose first line is the passphrase",
-    "header-file": "header file to deliver with the extracts",
-    "columns": "CSV file whose header lists the extract's columns",
-    "code-dictionary": "CSV file, Parquet file or stored table of codes and their labels",
-    "keep-list": "CSV or Parquet file of the interest codes to label",
-    "database": "JDBC address of the database",
-    "user": "database user",
-    "password-file": "file whose first line is the database password",
-    "save": "new Parquet folder for the result; a job writes CSV if it ends in .csv",
-    "every": "time between batches, such as '5 minutes'",
-}
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="scoreloom", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -210,4 +217,5 @@ def _parser() -> argparse.ArgumentParser:
     add("stream", _stream, folders, [*lookups, "every"]).add_argument("name", choices=STREAMS)
     job = add("job", _job, ["data"], ["inbox", "work", "save"])
     job.add_argument("name", choices=jobs(), metavar="name", help="see the command 'list'")
+    job.add_argument("--set", action="append", default=[], help="a parameter, such as days=14")
     return parser

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,8 +35,10 @@ from scoreloom.sources.tables import ParquetTables
 
 def common_columns(extracts: ExtractSet) -> list[str]:
     """All columns of the usable files: those of the first file by name, then as they turn up."""
+    first_files = extracts.files.groupBy("layout").agg(F.min("file_name").alias("file_name"))
     first_seen = (
-        extracts.headers.where("is_usable")
+        extracts.layouts.where("is_usable")
+        .join(first_files, "layout")
         .select("file_name", F.posexplode("columns").alias("place", "name"))
         .groupBy("name")
         .agg(F.min(F.struct("file_name", "place")).alias("first"))
@@ -49,7 +52,7 @@ def aligned_to(extracts: ExtractSet, columns: Sequence[str]) -> ExtractSet:
     """The same files, with ``places`` telling where each of ``columns`` is in a file's header."""
     wanted = constant(list(columns), "array<string>")
     places = F.transform(wanted, lambda name: F.array_position("columns", name).cast("int") - 1)
-    return extracts.with_headers(extracts.headers.withColumn("places", places))
+    return replace(extracts, layouts=extracts.layouts.withColumn("places", places))
 
 
 def spread(records: DataFrame, columns: Sequence[str], *extra: str) -> DataFrame:
@@ -110,7 +113,7 @@ def latest_records(extracts: ExtractSet) -> DataFrame:
     )
     chosen = first_per_group(index, ["user_id"], newest_first).join(counts, "user_id")
     lines = extracts.lines.join(chosen.drop("user_id", "last_update"), ["file_name", "line_no"])
-    return ExtractSet(lines, extracts.headers, extracts.settings).records()
+    return replace(extracts, lines=lines).records()
 
 
 def code_fill(extracts: ExtractSet) -> DataFrame:
@@ -169,20 +172,22 @@ def drop_empty_columns(
     extracts = ExtractSet.from_lines(ParquetTables(spark, data_dir)["extract_lines"], settings)
     fill = materialize(code_fill(extracts))
     empty_codes = F.collect_list(F.when(F.col("filled") == 0, F.col("code"))).alias("empty")
-    slim = materialize(
-        extracts.headers.join(fill.groupBy("file_name").agg(empty_codes), "file_name")
-        .withColumn("stays", F.transform("names", lambda name: ~F.array_contains("empty", name)))
-        .withColumn("staying", F.array_except("names", "empty"))
+    stays = F.transform("names", lambda name: ~F.array_contains("empty", name)).alias("stays")
+    files = materialize(
+        fill.groupBy("file_name")
+        .agg(empty_codes)
+        .join(extracts.headers, "file_name")
+        .select("file_name", "layout", stays, F.array_except("names", "empty").alias("staying"))
     )
     staying_fields = F.filter("fields", lambda _, place: F.get("stays", place))
     write_extracts(
-        slim.select("file_name", F.col("staying").alias("columns")),
-        extracts.with_headers(slim).records().withColumn("fields", staying_fields),
+        files.select("file_name", F.col("staying").alias("columns")),
+        replace(extracts, files=files).records().withColumn("fields", staying_fields),
         work_folder(spark, "slim-extracts", out_dir),
     )
     kept = F.col("filled") > 0
     new_place = F.when(kept, F.array_position("staying", F.col("code"))).cast("int")
-    return fill.join(slim, "file_name").select(
+    return fill.join(files, "file_name").select(
         "file_name", "code", "filled", kept.alias("kept"), new_place.alias("new_column_no")
     )
 

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,7 +65,7 @@ class LabelTable(ABC):
     def take_in(self, extracts: ExtractSet, names: Iterable[str]) -> None:
         """Store the named files' labels in one atomic change, and then note the files as done."""
         files = self._listing(names)
-        batch = extracts.with_headers(extracts.headers.join(files, "file_name", "left_semi"))
+        batch = replace(extracts, files=extracts.files.join(files, "file_name", "left_semi"))
         labels = self.classify(batch).withColumnRenamed("file_name", "source_file")
         self.rows.replace(self._unless_outdated(labels, extracts.settings.file_prefix))
         self.ledger.append(files.hint("rebalance"))
@@ -183,7 +184,7 @@ def category_counts(before: DataFrame, after: DataFrame) -> DataFrame:
 def append_label_history(history: StoredTable, extracts: ExtractSet, lookups: Tables) -> None:
     """Append the interest labels of each file that is not yet a ``source_file`` of the history."""
     appended = history.read().select(F.col("source_file").alias("file_name"))
-    new_files = extracts.with_headers(delete_matching(extracts.headers, appended, ["file_name"]))
+    new_files = replace(extracts, files=delete_matching(extracts.files, appended, ["file_name"]))
     kept = kept_codes(lookups["keep_list"])
     labels = interest_labels_by_file(new_files, kept, lookups["code_dictionary"])
     history.append(labels.withColumnRenamed("file_name", "source_file"))

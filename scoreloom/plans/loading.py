@@ -10,7 +10,7 @@ from scoreloom.operators.filters import in_family
 from scoreloom.operators.joins import splittable
 from scoreloom.operators.merge import repeat_rows, union_all
 from scoreloom.operators.snapshots import VERSION, join_snapshot
-from scoreloom.runtime import materialize, run_together, tune
+from scoreloom.runtime import materialize, run_together, session_setting, tune
 from scoreloom.settings import DEFAULTS, Settings
 from scoreloom.sources.folders import Folder, work_folder
 from scoreloom.sources.stored import store
@@ -80,8 +80,10 @@ def reachable_versions(versions: DataFrame) -> DataFrame:
 def load_source_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the source tables, quarantining unfit rows, and count the rows of each status."""
     tune(spark)
-    as_stored = {name: spark.read.parquet(f"{data_dir}/{name}.parquet") for name in SOURCE_TABLES}
-    return load_sources(as_stored, work_folder(spark, "sources", out_dir))
+    # A table that is already divided by cohort would otherwise get numbers for its days.
+    with session_setting(spark, "spark.sql.sources.partitionColumnTypeInference.enabled", "false"):
+        found = {name: spark.read.parquet(f"{data_dir}/{name}.parquet") for name in SOURCE_TABLES}
+    return load_sources(found, work_folder(spark, "sources", out_dir))
 
 
 def compact_score_history(

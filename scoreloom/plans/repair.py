@@ -26,7 +26,7 @@ from scoreloom.sources.text_files import scan_lines
 def manifest_count(extracts: ExtractSet) -> DataFrame:
     """Each file's ``entry_count``: its distinct users, a missing one counting once, plus one."""
     users = extracts.records().select("file_name", "user_id").distinct().select("file_name")
-    one_more = extracts.headers.select("file_name")
+    one_more = extracts.files.select("file_name")
     return users.unionByName(one_more).groupBy("file_name").agg(F.count("*").alias("entry_count"))
 
 
@@ -34,7 +34,7 @@ def build_manifest(extracts: ExtractSet) -> list[str]:
     """The manifest's lines: one for each file, and a last one for the delivery's header file."""
     settings = extracts.settings
     start, end = parse_extract_name(F.col("file_name"), settings.file_prefix)
-    span = batch_bounds(extracts.headers.select(start.alias("start"), end.alias("end")))
+    span = batch_bounds(extracts.files.select(start.alias("start"), end.alias("end")))
     header = header_name(F.col("start"), F.col("end"), settings)
     entries = manifest_count(extracts).select(
         F.lit(False).alias("is_last"),

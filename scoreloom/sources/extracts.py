@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,7 @@ def repair_headers(names: Column) -> Column:
     return F.transform(names, lambda name: F.coalesce(F.try_element_at(repairs, name), name))
 
 
+@dataclass(frozen=True)
 class ExtractSet:
     """A set of coded extracts, parsed lazily.
 
@@ -40,36 +42,41 @@ class ExtractSet:
     lacks the user column or names a column twice. *Codes* are the columns other than the user and
     the two timestamps.
 
+    Headers are long and files are many, but most files share a header. Each distinct one is kept
+    once, so that what the lines are joined with stays small and the lines need not be shuffled.
+
     Attributes:
         lines: ``file_name``, ``line_no`` and ``line`` of the files.
-        headers: For each ``file_name``, the array ``names`` as written, the repaired ``columns``,
+        files: Each ``file_name`` with the ``layout`` of its header.
+        layouts: For each ``layout``, the array ``names`` as written, the repaired ``columns``,
             ``codes`` (the columns again, but null where one is no code) and ``is_usable``.
+
+    Narrowing ``files`` or ``layouts`` narrows the set, and columns added to them reach its lines.
     """
 
-    def __init__(self, lines: DataFrame, headers: DataFrame, settings: Settings):
-        self.lines = lines
-        self.headers = headers
-        self.settings = settings
+    lines: DataFrame
+    files: DataFrame
+    layouts: DataFrame
+    settings: Settings
 
     @classmethod
     def from_lines(cls, lines: DataFrame, settings: Settings) -> "ExtractSet":
         """The extracts in a table of lines. Files with other names are ignored."""
         lines = lines.where(is_extract(F.col("file_name"), settings.file_prefix))
-        names = F.col("names")
+        first_lines = lines.where(F.col("line_no") == 1).select("file_name", "line")
+        first_lines = materialize(first_lines.withColumn("layout", F.unhex(F.sha2("line", 256))))
+
         no_code = list(identity_columns(settings).values())
         codes = F.transform("columns", lambda name: F.when(~name.isin(no_code), name))
-        headers = (
-            with_fields(lines.where(F.col("line_no") == 1))
-            .select("file_name", F.coalesce("fields", F.array("line")).alias("names"))
-            .withColumn("columns", repair_headers(names))
+        all_differ = F.size(F.array_distinct("names")) == F.size("names")
+        layouts = (
+            with_fields(first_lines.select("layout", "line").distinct())
+            .select("layout", F.coalesce("fields", F.array("line")).alias("names"))
+            .withColumn("columns", repair_headers(F.col("names")))
             .withColumn("codes", codes)
-            .withColumn(
-                "is_usable",
-                F.array_contains(names, settings.user_column)
-                & (F.size(F.array_distinct(names)) == F.size(names)),
-            )
+            .withColumn("is_usable", F.array_contains("names", settings.user_column) & all_differ)
         )
-        return cls(lines, materialize(headers), settings)
+        return cls(lines, first_lines.drop("line"), materialize(layouts), settings)
 
     @classmethod
     def from_folder(
@@ -79,14 +86,15 @@ class ExtractSet:
         chosen = extract_names(folder.names() if names is None else names, settings)
         return cls.from_lines(read_lines(folder, chosen), settings)
 
-    def with_headers(self, headers: DataFrame) -> "ExtractSet":
-        """The files in a narrowed or extended ``headers``, whose columns their lines get."""
-        return ExtractSet(self.lines, headers, self.settings)
+    @property
+    def headers(self) -> DataFrame:
+        """Each ``file_name`` with the columns of its layout."""
+        return self.files.join(self.layouts, "layout")
 
     def select_codes(self, wanted: Callable[[Column], Column]) -> "ExtractSet":
         """The same files, with only the codes for which ``wanted(code)`` holds."""
         codes = F.transform("codes", lambda code: F.when(wanted(code), code))
-        return self.with_headers(self.headers.withColumn("codes", codes))
+        return replace(self, layouts=self.layouts.withColumn("codes", codes))
 
     def select_by_prefix(self, prefix: str) -> "ExtractSet":
         """The same files, with only the codes that begin with ``prefix``."""
@@ -95,7 +103,7 @@ class ExtractSet:
     def select_by_keep_list(self, kept: Sequence[str]) -> "ExtractSet":
         """The files that have all kept codes, with only those codes."""
         listed = constant(list(kept), "array<string>")
-        complete = self.with_headers(self.headers.where(F.size(absent_codes(kept)) == 0))
+        complete = replace(self, layouts=self.layouts.where(F.size(absent_codes(kept)) == 0))
         return complete.select_codes(lambda code: F.array_contains(listed, code))
 
     def body(self) -> DataFrame:
@@ -115,7 +123,8 @@ class ExtractSet:
         )
         return (
             self.lines.where(F.col("line_no") > 1)
-            .join(self.headers.withColumns(places), "file_name")
+            .join(self.files, "file_name")
+            .join(self.layouts.withColumns(places), "layout")
             .transform(with_fields)
             .withColumns({alias: text_or_null(F.get("fields", alias)) for alias in identity})
             .withColumn("reason", reason)
@@ -159,7 +168,7 @@ def extract_names(names: Iterable[str], settings: Settings) -> list[str]:
 
 
 def absent_codes(kept: Sequence[str]) -> Column:
-    """For a row of ``ExtractSet.headers``, the kept codes that the file lacks."""
+    """The kept codes that a layout lacks."""
     return F.array_except(constant(list(kept), "array<string>"), "names")
 
 

@@ -15,8 +15,8 @@ from scoreloom.runtime import local_frame, materialize
 from scoreloom.sources import task_files
 from scoreloom.sources.folders import Folder
 
-# A longer file is sorted and written by several tasks, each taking this many lines.
-PIECE_LINES = 100_000
+# Each task sorts and writes at most this many lines of a file. A usual shard is a single piece.
+PIECE_LINES = 32_000
 
 
 def literal_paths(folder: Folder, names: Iterable[str]) -> list[str]:

@@ -16,6 +16,9 @@ from scoreloom.sources.tables import SCHEMAS, ParquetTables, Tables
 
 REPLAY_BATCHES = 3
 
+# Where in the landing folder the batches of a replay wait for their turn.
+_WAITING = "_replay"
+
 
 class StreamJob(ABC):
     """A stream from landing folders into stored tables.
@@ -67,33 +70,35 @@ class StreamJob(ABC):
         Rows are dealt out in turn, so the batches are equally large and in no order of time. The
         job stops after each batch and resumes from its saved progress.
         """
-        with self.landing.staging() as hidden:
-            staging = self.landing / hidden
-
-            def deal_out(name: str) -> None:
-                rows = self.tables[name]
-                dealt = rows.withColumn("batch", F.monotonically_increasing_id() % batches)
-                dealt.write.partitionBy("batch").parquet(staging.file(name))
-                # An empty table lands as one empty file, so that the job creates its tables.
-                if not staging.glob(f"{name}/batch=*"):
-                    rows.write.parquet(staging.file(f"{name}/batch=0"))
-
-            run_together(staging.spark, *(partial(deal_out, name) for name in self.inputs))
-            for batch in range(batches):
-                for dealt in staging.glob(f"*/batch={batch}"):
-                    self.landing.rename(f"{hidden}/{dealt}", dealt.replace("batch=", "replay-"))
-                self.catch_up()
+        if not self.landing.has(_WAITING):
+            with self.landing.staging() as hidden:
+                staging = self.landing / hidden
+                deals = (partial(self._deal_out, name, staging, batches) for name in self.inputs)
+                run_together(staging.spark, *deals)
+                self.landing.rename(hidden, _WAITING)
+        for batch in range(batches):
+            for dealt in (self.landing / _WAITING).glob(f"*/batch={batch}"):
+                self.landing.rename(f"{_WAITING}/{dealt}", dealt.replace("batch=", "replay-"))
+            self.catch_up()
 
     @classmethod
     def replayed(
         cls, spark: SparkSession, data_dir: str, settings: Settings, out_dir: str | None
     ) -> Self:
-        """A new job, after the tables in ``data_dir`` have been replayed through it."""
+        """The job, after the tables in ``data_dir`` have been replayed through it."""
         work = work_folder(spark, "stream", out_dir)
         job = cls(work / "landing", work, ParquetTables(spark, data_dir), settings)
         job.replay()
         return job
 
+    def _deal_out(self, name: str, target: Folder, batches: int) -> None:
+        rows = self.tables[name]
+        dealt = rows.withColumn("batch", F.monotonically_increasing_id() % batches)
+        dealt.write.partitionBy("batch").parquet(target.file(name))
+        # An empty table lands as one empty file, so that the job still creates its tables.
+        if not target.glob(f"{name}/batch=*"):
+            rows.write.parquet(target.file(f"{name}/batch=0"))
+
     def _apply_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
         with temporary_scratch(self.folder.spark):
             self.apply(batch, batch_id)

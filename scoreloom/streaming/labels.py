@@ -1,6 +1,7 @@
 """Classifying coded extracts as they land in a folder."""
 
 from functools import cached_property
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,12 +41,12 @@ class LabelStream(StreamJob):
     def replay(self, batches: int = REPLAY_BATCHES) -> None:
         """Land the archived files in several batches, newest first, as they decide most labels."""
         with staged_files(self.tables["extract_lines"], self.landing) as staged:
-            extracts = extract_names(staged, self.settings)
-            names = [*reversed(extracts), *(staged.keys() - set(extracts))]
+            due = staged.keys() - self.landing.sizes().keys()
+            extracts = extract_names(due, self.settings)
+            names = [*reversed(extracts), *due.difference(extracts)]
             size = max(1, len(extracts) // batches)
-            for batch in range(batches):
-                end = None if batch == batches - 1 else (batch + 1) * size
-                for name in names[batch * size : end]:
+            for start, end in pairwise([*range(0, batches * size, size), None]):
+                for name in names[start:end]:
                     self.landing.rename(staged[name], name)
                 self.catch_up()
 

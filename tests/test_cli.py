@@ -27,8 +27,9 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert "profile_extract: Write yesterday's wide table" in capsys.readouterr().out
 
 
-def test_a_job_takes_the_run_date_and_saves_its_result(spark, run, odd_dir, tmp_path):
-    assert run("job", "changed_keys", options=["data", "save"], run_date="2024-01-15") == 0
+def test_a_job_takes_its_parameters_and_saves_its_result(spark, run, odd_dir, tmp_path):
+    command = "job", "catch_up_keys", "--set", "days=1"
+    assert run(*command, options=["data", "save"], run_date="2024-01-15") == 0
     key_sets = defined("daily_key_sets", odd_dir)
     expected = key_sets.filter([cohort == "20240114" for cohort in key_sets["cohort"].to_pylist()])
     assert_same(spark.read.parquet(str(tmp_path / "save")), expected.drop_columns("cohort"))

@@ -7,8 +7,14 @@ from scoreloom.runtime import local_frame
 from scoreloom.sources.stored import StoredTable
 from scoreloom.sources.tables import SCHEMAS
 from scoreloom.streaming.scores import CurrentScores
-from scoreloom.streaming.votes import SESSION_GAP_MS, CurrentVotes, HourlyVotes, VoteSessions
-from tests.support import rows_of
+from scoreloom.streaming.votes import (
+    SESSION_GAP_MS,
+    CurrentVotes,
+    HourlyVotes,
+    VoteSessions,
+    stream_current_votes,
+)
+from tests.support import assert_same, defined, rows_of
 
 
 @pytest.fixture
@@ -47,6 +53,14 @@ def test_no_vote_counts_twice(after_crashes):
     assert rows_of(job.votes.read()) == [("p", 1, 20, 1.0, 2, 3)]
 
 
+@pytest.mark.usefixtures("after_crashes")
+def test_a_crashed_replay_resumes(spark, odd_dir, folder):
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        stream_current_votes(spark, odd_dir, out_dir=folder.path)
+    votes = stream_current_votes(spark, odd_dir, out_dir=folder.path)
+    assert_same(votes, defined("stream_current_votes", odd_dir))
+
+
 def test_hourly_counts_neither_lose_nor_repeat_a_vote(after_crashes):
     first, second = [("p", 1, 5, None)], [("p", 1, 5, None), ("q", 1, 6, 1.0)]
     job = after_crashes(HourlyVotes, first, second, commits=2)
