@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.operators.joins import splittable
+from scoreloom.operators.merge import delete_matching, union_all
 from scoreloom.runtime import materialize, materialize_counted
 
 BLOCK_EDGES = 1_000_000
@@ -74,13 +75,30 @@ def nearest_sources(
         "block", F.pmod(F.xxhash64("component", part), F.lit(blocks))
     )
 
-    best = materialize(seeds.select("node", "distance", "source"))
-    settled = _improvements(placed.where("parts = 1"), best)
-    split, unsettled = materialize_counted(placed.where("parts > 1"))
-    while unsettled:
-        improved, unsettled = materialize_counted(_improvements(split, best))
-        best = materialize(_closest(best.unionByName(improved)))
-    return _closest(best.unionByName(settled))
+    seeds = materialize(seeds.select("node", "distance", "source"))
+    whole = _improvements(placed.where("parts = 1"), seeds)
+    return _closest(union_all([seeds, whole, *_across_blocks(placed.where("parts > 1"), seeds)]))
+
+
+def _across_blocks(placed: DataFrame, paths: DataFrame) -> Iterator[DataFrame]:
+    """The improved paths of one pass after another, over ever fewer edges.
+
+    A node nearer than all that a pass improved is final, and its neighbours have heard of it. It
+    leaves the search with its edges.
+    """
+    while True:
+        placed, open_edges = materialize_counted(placed.select("block", "a", "b"))
+        if open_edges == 0:
+            return
+        improved = materialize(_improvements(placed, paths))
+        (horizon,) = improved.agg(F.min("distance")).first()
+        if horizon is None:
+            return
+        yield improved
+        final = paths.where(F.col("distance") < horizon)
+        for end in "ab":
+            placed = delete_matching(placed, final.withColumnRenamed("node", end), [end])
+        paths = materialize(_closest(paths.where(F.col("distance") >= horizon).union(improved)))
 
 
 def _closest(paths: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ class LabelTable(ABC):
     def __init__(self, folder: Folder, lookups: Tables):
         self.folder = folder
         self.lookups = lookups
-        self.rows = KeyedTable(folder / "labels", self.keys)
+        self.rows = KeyedTable(folder, self.keys)
         self.ledger = StoredTable(folder / "files")
 
     @abstractmethod

@@ -31,7 +31,7 @@ TUNING = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
-# Settings that only a new session can take. Both of the latter shorten the planning of long jobs.
+# Settings that only a new session can take. The last two shorten the planning of long jobs.
 _AT_START = {
     "spark.ui.enabled": False,
     "spark.sql.codegen.cache.maxEntries": 2_000,
@@ -120,7 +120,7 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
 
 
 def local_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
-    """A DataFrame of metadata rows. It goes through Arrow, so Spark knows its exact size."""
+    """A DataFrame of metadata rows. It goes through Arrow, so Spark knows that it is small."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -10,7 +10,7 @@ import json
 import uuid
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, replace
 from itertools import chain
 
 from pyspark.sql import DataFrame
@@ -23,92 +23,121 @@ from scoreloom.sources.folders import Folder
 
 @dataclass(frozen=True)
 class Commit:
-    """One state of a table. ``batch_id`` is the last streaming batch that it contains."""
+    """One state of a table. Version 0 is the state before the table exists.
 
-    schema: str
-    folders: list[str]
-    deltas: list[str] = field(default_factory=list)
+    ``batch_id`` is the last streaming batch that the table contains.
+    """
+
+    version: int = 0
+    schema: str = ""
+    partition_by: Sequence[str] = ()
+    keys: Sequence[str] = ()
+    folders: Sequence[str] = ()
+    deltas: Sequence[str] = ()
     batch_id: int | None = None
 
+    def struct(self) -> StructType:
+        return StructType.fromJson(json.loads(self.schema))
+
 
 class StoredTable:
     """A table that is overwritten or appended to, optionally divided by some columns."""
 
+    keys: Sequence[str] = ()
+
     def __init__(self, folder: Folder, partition_by: Sequence[str] = ()):
         self.folder = folder
-        self.partition_by = list(partition_by)
         self._commits = folder / "commits"
-        numbers = (int(name.removesuffix(".json")) for name in self._commits.glob("*.json"))
-        self._version = max(numbers, default=0)
+        names = self._commits.glob("*.json")
+        self._latest = self._load(names[-1]) if names else Commit(partition_by=list(partition_by))
+        self.partition_by = self._latest.partition_by
 
     @property
-    def version(self) -> int:
-        """How many changes the table has seen."""
-        while self._commits.has(f"{self._version + 1:08d}.json"):
-            self._version += 1
-        return self._version
+    def state(self) -> Commit:
+        """The latest commit."""
+        while self._commits.has(name := _commit_name(self._latest.version + 1)):
+            self._latest = self._load(name)
+        return self._latest
 
     def exists(self) -> bool:
-        return self.version > 0
+        return self.state.version > 0
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a streaming batch is in the table already and must not be applied again."""
-        last = self._current().batch_id if self.exists() else None
+        last = self.state.batch_id
         return last is not None and batch_id <= last
 
     def read(self) -> DataFrame:
         """The table as it stands now. Later changes do not affect the returned rows."""
-        current = self._current()
-        if current.deltas:
-            raise TypeError(f"{self.folder.path} is updated by key; read it as a KeyedTable")
-        return self._scan(current.folders, _struct(current))
+        state = self.state
+        if state.version == 0:
+            raise FileNotFoundError(f"There is no table at {self.folder.path}")
+        base = self._scan(state.folders, state.struct())
+        if not state.deltas:
+            return base
+        deltas = newest = self._scan_deltas(state, state.deltas)
+        if len(state.deltas) > 1:
+            versions = deltas.groupBy(*state.keys).agg(F.max("_version").alias("_version"))
+            newest = deltas.join(versions, [*state.keys, "_version"], "left_semi")
+        return delete_matching(base, deltas, state.keys).unionByName(_delta_rows(newest))
 
     def overwrite(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self.publish(Commit(rows.schema.json(), self._write(rows), batch_id=batch_id))
+        draft = self._draft(batch_id)
+        self.publish(
+            replace(draft, schema=rows.schema.json(), folders=[self._write(rows)], deltas=())
+        )
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add ``rows`` without touching the stored data."""
-        stored = self._current().folders if self.exists() else []
-        self.publish(Commit(rows.schema.json(), stored + self._write(rows), batch_id=batch_id))
+        draft = self._draft(batch_id)
+        if draft.keys:
+            raise TypeError("Rows enter a keyed table through replace().")
+        folders = [*draft.folders, self._write(rows)]
+        self.publish(replace(draft, schema=rows.schema.json(), folders=folders))
 
     def overwrite_partitions(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Replace the partitions in which ``rows`` has data, and keep the others."""
         if not self.partition_by:
             raise ValueError(f"{self.folder.path} is not partitioned")
-        stored = self._by_partition(self._current().folders if self.exists() else [])
-        latest = stored | self._by_partition(self._write(rows))
-        self.publish(Commit(rows.schema.json(), list(chain(*latest.values())), batch_id=batch_id))
+        draft = self._draft(batch_id)
+        partitions = self._by_partition(draft.folders) | self._by_partition([self._write(rows)])
+        folders = list(chain.from_iterable(partitions.values()))
+        self.publish(replace(draft, schema=rows.schema.json(), folders=folders))
 
     def compact(self) -> None:
         """Rewrite the table as few, well-sized files; appends and deltas leave many small ones."""
         self.overwrite(self.read().hint("rebalance"))
 
     def publish(self, commit: Commit) -> None:
-        """The single step by which written data becomes visible."""
-        if commit.batch_id is None and self.exists():
-            commit = replace(commit, batch_id=self._current().batch_id)
-        self._commits.write(f"{self.version + 1:08d}.json", json.dumps(asdict(commit)).encode())
+        """The single step that makes written data visible. It fails if another writer was first."""
+        self._commits.write(_commit_name(commit.version), json.dumps(asdict(commit)).encode())
 
     def superseded(self) -> list[str]:
-        """The data folders that the table no longer uses, for a retention job to remove."""
-        current = self._current()
-        in_use = {folder.split("/")[1] for folder in current.folders + current.deltas}
+        """The data folders that the table does not use, for a retention job to remove."""
+        state = self.state
+        in_use = {folder.split("/")[1] for folder in (*state.folders, *state.deltas)}
         written = self.folder.glob("data/write=*")
         return [self.folder.file(name) for name in written if name.split("/")[1] not in in_use]
 
-    def _current(self) -> Commit:
-        if not self.exists():
-            raise FileNotFoundError(f"There is no table at {self.folder.path}")
-        return Commit(**json.loads(self._commits.read(f"{self._version:08d}.json")))
+    def _load(self, name: str) -> Commit:
+        return Commit(**json.loads(self._commits.read(name)))
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _draft(self, batch_id: int | None) -> Commit:
+        """The next commit, so far with the same data."""
+        state = self.state
+        batch_id = state.batch_id if batch_id is None else batch_id
+        return replace(
+            state, version=state.version + 1, keys=state.keys or self.keys, batch_id=batch_id
+        )
+
+    def _write(self, rows: DataFrame) -> str:
         name = f"data/write={uuid.uuid4().hex}"
         if self.partition_by:
             # This merges small partitions into few files and spreads a large one over many.
             rows = rows.hint("rebalance", *self.partition_by)
         rows.write.partitionBy(*self.partition_by).parquet(self.folder.file(name))
-        return [name]
+        return name
 
     def _by_partition(self, folders: Sequence[str]) -> dict[str, list[str]]:
         """The folders of each partition. A commit lists whole writes or single partitions."""
@@ -128,6 +157,9 @@ class StoredTable:
         reader = reader.option("basePath", self.folder.file("data"))
         return reader.parquet(*paths).select(schema.names)
 
+    def _scan_deltas(self, state: Commit, deltas: Sequence[str]) -> DataFrame:
+        return self._scan(deltas, state.struct().add("_version", "long").add("_is_row", "boolean"))
+
 
 class KeyedTable(StoredTable):
     """A table whose rows are replaced key by key. Keys are never null.
@@ -141,23 +173,25 @@ class KeyedTable(StoredTable):
         self.keys = list(keys)
         self.max_deltas = max_deltas
 
-    def read(self) -> DataFrame:
-        current = self._current()
-        base = self._scan(current.folders, _struct(current))
-        if not current.deltas:
-            return base
-        deltas = newest = self._scan(current.deltas, _delta_struct(current))
-        if len(current.deltas) > 1:
-            versions = deltas.groupBy(*self.keys).agg(F.max("_version").alias("_version"))
-            newest = deltas.join(versions, [*self.keys, "_version"], "left_semi")
-        return delete_matching(base, deltas, self.keys).unionByName(_delta_rows(newest))
+    def replace(
+        self, rows: DataFrame, batch_id: int | None = None, also_clear: DataFrame | None = None
+    ) -> None:
+        """Give each key of ``rows`` exactly these rows; with one row per key this is an upsert.
 
-    def last_written(self) -> DataFrame:
-        """The rows of the keys that the last change wrote: all rows, if it made a new base."""
-        current = self._current()
-        if not current.deltas:
-            return self.read()
-        return _delta_rows(self._scan(current.deltas[-1:], _delta_struct(current)))
+        The keys in ``also_clear`` lose their stored rows even if they get no new ones.
+        """
+        draft = self._draft(batch_id)
+        if draft.version == 1:
+            self.overwrite(rows, batch_id)
+        elif len(draft.deltas) >= self.max_deltas:
+            self.overwrite(replace_by_key(self.read(), rows, self.keys, also_clear), batch_id)
+        else:
+            delta = rows.withColumn("_is_row", F.lit(True))
+            if also_clear is not None:
+                stubs = also_clear.select(*self.keys, F.lit(False).alias("_is_row"))
+                delta = delta.unionByName(stubs, allowMissingColumns=True)
+            written = self._write(delta.withColumn("_version", F.lit(draft.version).cast("long")))
+            self.publish(replace(draft, deltas=[*draft.deltas, written]))
 
     def with_stored(self, rows: DataFrame, time_key: str | None = None) -> DataFrame:
         """``rows`` together with the stored rows of the same keys, in the columns of ``rows``.
@@ -169,29 +203,12 @@ class KeyedTable(StoredTable):
         stored = within_span(self.read(), rows, time_key) if time_key else self.read()
         return rows.unionByName(keep_matching(stored, rows, self.keys).select(rows.columns))
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        raise TypeError("Rows enter a keyed table through replace().")
-
-    def replace(
-        self, rows: DataFrame, batch_id: int | None = None, also_clear: DataFrame | None = None
-    ) -> None:
-        """Give each key of ``rows`` exactly these rows; with one row per key this is an upsert.
-
-        The keys in ``also_clear`` lose their stored rows even if they get no new ones.
-        """
-        if not self.exists():
-            self.overwrite(rows, batch_id)
-            return
-        current = self._current()
-        if len(current.deltas) >= self.max_deltas:
-            self.overwrite(replace_by_key(self.read(), rows, self.keys, also_clear), batch_id)
-            return
-        delta = rows.withColumn("_is_row", F.lit(True))
-        if also_clear is not None:
-            cleared = also_clear.select(*self.keys, F.lit(False).alias("_is_row"))
-            delta = delta.unionByName(cleared, allowMissingColumns=True)
-        written = self._write(delta.withColumn("_version", F.lit(self.version + 1).cast("long")))
-        self.publish(Commit(current.schema, current.folders, current.deltas + written, batch_id))
+    def last_written(self) -> DataFrame:
+        """The rows of the keys that the last change wrote: all rows, if it made a new base."""
+        state = self.state
+        if not state.deltas:
+            return self.read()
+        return _delta_rows(self._scan_deltas(state, state.deltas[-1:]))
 
 
 def store(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -201,14 +218,10 @@ def store(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) ->
     return table.read()
 
 
-def _struct(commit: Commit) -> StructType:
-    return StructType.fromJson(json.loads(commit.schema))
-
-
-def _delta_struct(commit: Commit) -> StructType:
-    """Deltas also carry their version, and have a stub that is no row for each cleared key."""
-    return _struct(commit).add("_version", "long").add("_is_row", "boolean")
+def _commit_name(version: int) -> str:
+    return f"{version:08d}.json"
 
 
 def _delta_rows(delta: DataFrame) -> DataFrame:
+    """A delta without its version and without the stubs that stand for cleared keys."""
     return delta.where("_is_row").drop("_version", "_is_row")

@@ -88,9 +88,11 @@ def test_components_that_span_many_blocks(spark):
 
 
 def test_paths_that_span_many_blocks(spark):
-    edges = [("hub", f"spoke-{no}") for no in range(40)]
-    edges += [(f"spoke-{no}", f"tip-{no}") for no in range(40)] + [("apart", "alone")]
-    seeds = [("tip-7", 0, "b"), ("spoke-9", 1, "a"), ("tip-9", 5, "c")]
+    draw = random.Random(4)
+    edges = [("hub", f"spoke-{no}") for no in range(40)] + [("apart", "alone")]
+    edges += [(f"spoke-{no}", f"tip-{no}") for no in range(12)]
+    edges += [(f"tip-{draw.randrange(60)}", f"tip-{draw.randrange(60)}") for _ in range(70)]
+    seeds = [("tip-7", 0, "b"), ("spoke-9", 1, "a"), ("tip-9", 5, "c"), ("tip-40", 3, "a")]
     neighbours, offers = neighbours_of(edges), defaultdict(list)
     for start, head_start, source in seeds:
         for node, distance in distances_from(start, neighbours).items():

@@ -12,8 +12,8 @@ from scoreloom.runtime import local_frame
 from scoreloom.settings import DEFAULTS
 from scoreloom.sources.extracts import ExtractSet
 from scoreloom.sources.folders import Folder
-from scoreloom.sources.stored import KeyedTable, StoredTable
-from scoreloom.sources.tables import SCHEMAS
+from scoreloom.sources.stored import StoredTable
+from scoreloom.sources.tables import SCHEMAS, ParquetTables
 from tests.support import rows_of
 
 OLD, NEW, INCOMPLETE = (f"EXTRACT_20240101000000_2024011{day}000000.csv" for day in (3, 4, 5))
@@ -66,8 +66,10 @@ def test_a_refresh_labels_users_and_reports_what_it_left_out(inbox, tables, fold
     demographics, interests = open_label_tables(folder, tables)
     refresh_labels(inbox, [demographics, interests], folder / "bad", DEFAULTS)
     assert rows_of(all_labels([demographics, interests])) == REFRESHED
+    as_input = ParquetTables(folder.spark, folder.path)["user_categories"]
+    assert rows_of(as_input) == rows_of(interests.read())
     assert rows_of(interests.rejections.read()) == [(INCOMPLETE, ["I2"])]
-    bad_lines = KeyedTable(folder / "bad", ["file_name"]).read()
+    bad_lines = StoredTable(folder / "bad").read()
     assert rows_of(bad_lines) == [(OLD, 4, "broken", "wrong field count")]
 
 
@@ -90,9 +92,9 @@ def test_late_files_failures_and_reruns_do_not_change_the_outcome(
     refresh_labels(inbox, targets, folder / "bad", DEFAULTS)
     assert rows_of(all_labels(targets)) == REFRESHED
 
-    versions = [target.rows.version for target in targets]
+    versions = [target.rows.state.version for target in targets]
     refresh_labels(inbox, targets, folder / "bad", DEFAULTS)
-    assert [target.rows.version for target in targets] == versions
+    assert [target.rows.state.version for target in targets] == versions
 
 
 def test_a_file_enters_the_history_once(spark, inbox, tables, folder):

@@ -33,13 +33,25 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, folder, pairs):
     assert rows_of(StoredTable(folder).read()) == [("a", 1)]
 
 
+def test_of_two_writers_the_slower_one_fails(folder, pairs, monkeypatch):
+    def overtaken(commit):
+        StoredTable(folder).append(pairs(("faster", 1)))
+        StoredTable.publish(table, commit)
+
+    table = StoredTable(folder)
+    monkeypatch.setattr(table, "publish", overtaken)
+    with pytest.raises(FileExistsError):
+        table.append(pairs(("slower", 1)))
+    assert rows_of(table.read()) == [("faster", 1)]
+
+
 def test_only_the_written_partitions_are_replaced(folder, pairs):
     table = StoredTable(folder, ["key"])
     table.append(pairs(("007", 1), ("b", 1)))
     table.append(pairs(("b", 2)), batch_id=4)
     earlier = table.read()
     table.overwrite_partitions(pairs(("b", 9), ("c", 9)), batch_id=5)
-    assert rows_of(table.read()) == [("007", 1), ("b", 9), ("c", 9)]
+    assert rows_of(StoredTable(folder).read()) == [("007", 1), ("b", 9), ("c", 9)]
     assert rows_of(earlier) == [("007", 1), ("b", 1), ("b", 2)]
     assert (table.has_batch(5), table.has_batch(6), len(table.superseded())) == (True, False, 1)
 
