@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.catalog import jobs
 from scoreloom.plans.daily import run_day
-from scoreloom.plans.database import replace_interests, upsert_demographics
+from scoreloom.plans.database import refresh_database_labels
 from scoreloom.plans.labels import all_labels, category_counts, open_label_tables, refresh_labels
 from scoreloom.plans.receipt import SOUND_STATUSES, reconcile
 from scoreloom.runtime import build_session, materialize
@@ -22,7 +22,6 @@ from scoreloom.sources.database import Database, DatabaseTables
 from scoreloom.sources.encrypted_files import Secret
 from scoreloom.sources.extracts import ExtractSet
 from scoreloom.sources.folders import Folder, first_line, temporary_scratch
-from scoreloom.sources.stored import StoredTable
 from scoreloom.sources.tables import SOURCE_TABLES, ParquetTables, Tables, read_lookup
 from scoreloom.sources.text_files import read_lines
 from scoreloom.streaming.labels import LabelStream
@@ -97,10 +96,7 @@ def _labels(spark: SparkSession, args: argparse.Namespace, settings: Settings) -
     tables, inbox, work = _tables(spark, args), Folder(spark, args.inbox), Folder(spark, args.work)
     if args.database:
         database, extracts = _database(spark, args), ExtractSet.from_folder(inbox, settings)
-        StoredTable(work / "bad_lines").overwrite(extracts.bad_lines())
-        outcomes = upsert_demographics(database, extracts, tables, args.slices)
-        replace_interests(database, extracts, tables, args.slices)
-        _show(outcomes.groupBy("category", "outcome").count())
+        _show(refresh_database_labels(database, extracts, tables, work, args.slices))
         return
     targets = open_label_tables(work, tables)
     before = all_labels(targets)
