@@ -148,7 +148,8 @@ def refresh_labels(
     After a failure, run it again: finished tables are skipped and the others are still unchanged.
     """
     listed = extract_names(inbox.names() if names is None else names, settings)
-    due = {target: unseen for target in targets if (unseen := target.unseen(listed))}
+    unseen = run_together(inbox.spark, *(partial(target.unseen, listed) for target in targets))
+    due = {target: files for target, files in zip(targets, unseen) if files}
     if not due:
         return
     extracts = ExtractSet.from_folder(inbox, settings, set().union(*due.values()))
