@@ -13,7 +13,7 @@ def attribute_name(parent: Column | str = "parent_name", name: Column | str = "n
     return F.concat(parent, F.lit(":"), name)
 
 
-def vote_name(brand_name: Column | str = "name") -> Column:
+def vote_name(brand_name: Column | str) -> Column:
     """The extract column that holds the votes on a brand."""
     return F.concat(F.lit(VOTE_PREFIX), F.lower(brand_name))
 

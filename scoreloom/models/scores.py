@@ -50,7 +50,8 @@ def segment_profiles(
 ) -> DataFrame:
     """Cluster profiles by their top-level topic scores, and store each segment's mean scores.
 
-    k-means can settle in a poor optimum, so the best of several starts is kept.
+    k-means can settle in a poor optimum, so the best of several starts is kept. Later profiles can
+    be placed with ``assign_segments``.
     """
     scores = ParquetTables(spark, data_dir)["profile_scores"]
     topics = current_snapshot(scores, settings, TOPIC_PREFIX)
@@ -82,6 +83,23 @@ def segment_profiles(
     )
 
 
+def assign_segments(current: DataFrame, means: DataFrame) -> DataFrame:
+    """Give each profile in some current scores the ``segment`` whose stored means are nearest.
+
+    Of a profile's squared distance to a segment, only the segment's own squares and the products
+    with the profile's scores differ between segments, so missing scores need no rows.
+    """
+    squares = materialize(means.groupBy("segment").agg(F.expr("sum(mean * mean) AS squares")))
+    return (
+        current.join(means, "attribute")
+        .groupBy("profile_id", "segment")
+        .agg(F.sum(F.col("value") * F.col("mean")).alias("products"))
+        .join(squares, "segment")
+        .groupBy("profile_id")
+        .agg(F.min_by("segment", F.expr("squares - 2 * products")).alias("segment"))
+    )
+
+
 def covariance(rows: DataFrame, width: int) -> tuple[int, np.ndarray, np.ndarray]:
     """The number of rows, their mean and their sample covariance matrix, from a single pass."""
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions.names import vote_name
 from scoreloom.operators.filters import filter_tenant
-from scoreloom.operators.joins import splittable
 from scoreloom.operators.snapshots import VERSION
+from scoreloom.runtime import materialize
 from scoreloom.settings import Settings
 from scoreloom.sources.tables import Tables
 
@@ -25,15 +25,20 @@ def distinct_brands(brands: DataFrame, tenant: str) -> DataFrame:
     Raises:
         AmbiguousBrand: If an id has several names, whether or not anyone voted on it.
     """
-    names = filter_tenant(brands, tenant).select("brand_id", "name")
-    either_end = (F.min(F.struct("name")).alias("lowest"), F.max(F.struct("name")).alias("highest"))
-    clash = names.groupBy("brand_id").agg(*either_end).where("lowest <> highest").first()
-    if clash:
+    # As a struct, a null name counts as a name.
+    name = F.struct("name")
+    names = materialize(
+        filter_tenant(brands, tenant)
+        .groupBy("brand_id")
+        .agg(F.min(name).alias("lowest"), F.max(name).alias("highest"))
+        .withColumn("column_name", vote_name("lowest.name"))
+    )
+    if clash := names.where("lowest <> highest").first():
         raise AmbiguousBrand(
             f"Brand {clash.brand_id} of {tenant!r} is named both "
             f"{clash.lowest.name!r} and {clash.highest.name!r}"
         )
-    return names.distinct().select("brand_id", vote_name().alias("column_name"))
+    return names.select("brand_id", "column_name")
 
 
 def brand_ids(brands: DataFrame, tenant: str) -> DataFrame:
@@ -91,7 +96,7 @@ def vote_totals_as_of(versions: DataFrame, votes: DataFrame) -> DataFrame:
 
 def label_votes(votes: DataFrame, keys: DataFrame, brands: DataFrame) -> DataFrame:
     """Give each version's votes to the keys at that version, with the columns of ``brands``."""
-    return votes.join(splittable(brands), "brand_id").join(keys, VERSION)
+    return votes.join(brands, "brand_id").join(keys, VERSION)
 
 
 def _votes_until(versions: DataFrame, votes: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.operators.filters import usable_scores
-from scoreloom.operators.joins import splittable
 from scoreloom.operators.reshape import WideLayout
 from scoreloom.operators.votes import distinct_brands
 from scoreloom.plans.extract import extract_rows
@@ -44,7 +43,7 @@ def column_list_drift(
     listed = WideLayout.from_table(tables["extract_columns"]).cell_columns(spark)
     scores = usable_scores(tables["profile_scores"], settings)
     brands = distinct_brands(tables["brands"], settings.tenant).dropna()
-    votes = tables["brand_votes"].dropna(subset="vote").join(splittable(brands), "brand_id")
+    votes = tables["brand_votes"].dropna(subset="vote").join(brands, "brand_id")
 
     # Profiles are told apart only under unlisted names, so the listed bulk shrinks in each task.
     unlisted_profile = F.when(F.col("column_no").isNull(), F.col("profile_id"))

@@ -6,8 +6,9 @@ import pytest
 from pyspark.ml.classification import LogisticRegressionModel
 
 from scoreloom.models.classifiers import lookalike_audience, predict_missing_gender
-from scoreloom.models.scores import score_components, segment_profiles
+from scoreloom.models.scores import assign_segments, score_components, segment_profiles
 from scoreloom.models.votes import predict_brand_votes, recommend_brands
+from scoreloom.reports.scores import current_scores
 from scoreloom.sources.stored import StoredTable
 from tests.odd_tables import odd_tables, write_tables
 from tests.support import defined, run_sql, sample_dir
@@ -151,6 +152,9 @@ def test_segments_are_settled_and_nearly_the_best(spark, folder):
     stored = StoredTable(folder).read().toPandas()
     assert np.allclose(stored.pivot(index="segment", columns="attribute", values="mean"), means)
 
+    placed = assign_segments(current_scores(spark, data_dir), StoredTable(folder).read())
+    assert dict(placed.collect()) == dict(zip(points.index, distances.argmin(1)))
+
 
 @pytest.mark.parametrize("tables", ["odd_dir", "small_dir"])
 def test_components_are_the_covariances_eigenvectors(request, spark, folder, tables):
