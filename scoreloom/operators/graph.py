@@ -1,4 +1,4 @@
-"""Connected components and shortest paths over undirected edges ``a``, ``b`` between text nodes.
+"""Connected components and shortest paths over undirected edges ``a``, ``b``.
 
 Following one hop per Spark job would need as many jobs as the longest chain has links. Here each
 task settles a bounded block of edges completely, and Spark only reconciles the nodes that blocks
@@ -31,13 +31,13 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
     gets in different blocks are connected, and form the much smaller graph of the next pass. Roots
     are picked by a hash that changes from pass to pass, so no order of ids can slow this down.
     """
-    levels = []
+    levels, node_type = [], dict(edges.dtypes)["a"]
     for pass_no in count():
         ranked = edges.select("a", "b", *(F.xxhash64(end, F.lit(pass_no)) for end in "ab"))
         roots = materialize(
             ranked.toDF("a", "b", "rank_a", "rank_b").mapInArrow(
                 lambda batches: map(_collapse, _blocks(batches, block_edges)),
-                "node string, root string, rank long",
+                f"node {node_type}, root {node_type}, rank long",
             )
         )
         chosen = roots.groupBy("node").agg(F.min(F.struct("rank", "root")).root.alias("component"))
@@ -80,6 +80,16 @@ def nearest_sources(
     return _closest(union_all([seeds, whole, *_across_blocks(placed.where("parts > 1"), seeds)]))
 
 
+def lowest_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """Within one task: for each node from 0, the lowest node that the edges connect it to."""
+    root = np.arange(nodes)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _across_blocks(placed: DataFrame, paths: DataFrame) -> Iterator[DataFrame]:
     """The improved paths of one pass after another, over ever fewer edges.
 
@@ -138,12 +148,7 @@ def _collapse(block: pa.Table) -> pa.RecordBatch:
     ranks[ends.indices.to_numpy()] = _both_ends(block, "rank_").to_numpy()
     by_rank = np.argsort(ranks)
     a, b = np.argsort(by_rank)[ends.indices.to_numpy()].reshape(2, -1)
-
-    root = np.arange(len(ranks))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
+    root = lowest_connected(a, b, len(ranks))
     nodes = ends.dictionary.take(by_rank)
     return pa.record_batch({"node": nodes, "root": nodes.take(root), "rank": ranks[by_rank][root]})
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreloom.functions.times import HOUR_MS, floor_div
-from scoreloom.runtime import MAX_FILES, collect_bounded, local_frame, materialize
+from scoreloom.runtime import materialize
 
 
 def hour_block(time: str) -> Column:
@@ -139,17 +139,14 @@ def number_stored_rows(stored: DataFrame, sorted_by: Sequence[str] = ()) -> tupl
     files = located.groupBy("_file").agg(
         F.count("*").alias("rows"), F.min(F.struct(*sorted_by, "_file")).alias("start")
     )
-    offsets, total = [], 0
-    for file in sorted(collect_bounded(files, MAX_FILES, "files"), key=lambda file: file.start):
-        offsets.append((file["_file"], total))
-        total += file.rows
-    before = local_frame(stored.sparkSession, offsets, "_file string, _before bigint")
+    so_far = F.sum("rows").over(Window.orderBy("start"))
+    before = materialize(files.select("_file", (so_far - F.col("rows")).alias("_before")))
     numbered = located.join(before, "_file").withColumn("row_no", F.expr("_before + _place + 1"))
-    return numbered.drop("_file", "_place", "_before"), total
+    return numbered.drop("_file", "_place", "_before"), stored.count()
 
 
 def number_rows(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
-    """Number all rows from 1 in the order of non-null columns, by a parallel sort."""
+    """Number all rows from 1 in the order of some columns, by a parallel sort."""
     return number_stored_rows(materialize(rows.orderBy(*order)), order)
 
 

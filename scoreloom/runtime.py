@@ -29,6 +29,10 @@ TUNING = {
     # out among idle cores. Large inputs are split as usual.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A Python task holds several working copies of a batch, outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+    # Trust the order of a table that was written in sorted buckets, instead of sorting it again.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
 }
 
 # Settings that only a new session can take. The last two shorten the planning of long jobs.
