@@ -21,11 +21,6 @@ def keep_matching(target: DataFrame, wanted: DataFrame, keys: Sequence[str]) ->
     return target.join(distinct_keys(wanted, keys), list(keys), "left_semi").select(target["*"])
 
 
-def within_span(target: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The rows of ``target`` within a batch's range of a column, as a filter that scans can use."""
-    return target.where(F.col(column).between(*batch.agg(F.min(column), F.max(column)).first()))
-
-
 def delete_matching(target: DataFrame, doomed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``target`` without the rows whose key occurs in ``doomed``."""
     return target.join(distinct_keys(doomed, keys), list(keys), "left_anti").select(target["*"])

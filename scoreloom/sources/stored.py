@@ -2,54 +2,69 @@
 
 Plain Parquet cannot be updated in place. Every change here writes a new folder and then publishes
 a small numbered commit file that lists the folders in force. Readers see a change wholly or not at
-all, and a job that stops midway leaves the table as it was. Nothing is ever deleted. A table has
-one writer at a time.
+all, and a job that stops midway leaves the table as it was. A table has one writer at a time.
 """
 
 import json
+import math
 import uuid
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, replace
-from itertools import chain
+from itertools import accumulate, chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from scoreloom.operators.merge import delete_matching, keep_matching, replace_by_key, within_span
+from scoreloom.operators.merge import delete_matching, keep_matching
 from scoreloom.sources.folders import Folder
 
+_BUCKET = "key_bucket"
+
 
 @dataclass(frozen=True)
 class Commit:
     """One state of a table. Version 0 is the state before the table exists.
 
-    ``batch_id`` is the last streaming batch that the table contains.
+    ``batch_id`` is the last streaming batch that the table contains. The fields from ``keys`` on
+    are those of a ``KeyedTable``; ``newest`` is the delta of its last change, even if folded.
     """
 
     version: int = 0
     schema: str = ""
     partition_by: Sequence[str] = ()
-    keys: Sequence[str] = ()
     folders: Sequence[str] = ()
-    deltas: Sequence[str] = ()
     batch_id: int | None = None
+    keys: Sequence[str] = ()
+    deltas: Sequence[str] = ()
+    newest: Sequence[str] | None = None
+    bucket_by: str = ""
+    buckets: int = 1
 
     def struct(self) -> StructType:
         return StructType.fromJson(json.loads(self.schema))
 
 
 class StoredTable:
-    """A table that is overwritten or appended to, optionally divided by some columns."""
+    """A table that is overwritten or appended to, optionally divided by some columns.
 
-    keys: Sequence[str] = ()
+    Its files are sorted by ``sort_by``, so that scans can skip by those columns. Where appends have
+    left more than ``max_folders`` in a partition, the smaller ones are merged.
+    """
 
-    def __init__(self, folder: Folder, partition_by: Sequence[str] = ()):
-        self.folder = folder
+    def __init__(
+        self,
+        folder: Folder,
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+        max_folders: int = 8,
+    ):
+        self.folder, self.sort_by, self.max_folders = folder, sort_by, max_folders
         self._commits = folder / "commits"
         names = self._commits.glob("*.json")
         self._latest = self._load(names[-1]) if names else Commit(partition_by=list(partition_by))
+        self._own_writes: set[str] = set()
         self.partition_by = self._latest.partition_by
 
     @property
@@ -69,56 +84,54 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table as it stands now. Later changes do not affect the returned rows."""
-        state = self.state
-        if state.version == 0:
+        if not self.exists():
             raise FileNotFoundError(f"There is no table at {self.folder.path}")
-        base = self._scan(state.folders, state.struct())
-        if not state.deltas:
-            return base
-        deltas = newest = self._scan_deltas(state, state.deltas)
-        if len(state.deltas) > 1:
-            versions = deltas.groupBy(*state.keys).agg(F.max("_version").alias("_version"))
-            newest = deltas.join(versions, [*state.keys, "_version"], "left_semi")
-        return delete_matching(base, deltas, state.keys).unionByName(_delta_rows(newest))
+        return self._rows(self.state)
 
     def overwrite(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows`` the whole table."""
-        draft = self._draft(batch_id)
-        self.publish(
-            replace(draft, schema=rows.schema.json(), folders=[self._write(rows)], deltas=())
-        )
+        self.publish(self._rewritten(self._draft(batch_id), rows))
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add ``rows`` without touching the stored data."""
-        draft = self._draft(batch_id)
+        """Add ``rows``."""
+        draft = replace(self._draft(batch_id), schema=rows.schema.json())
         if draft.keys:
             raise TypeError("Rows enter a keyed table through replace().")
-        folders = [*draft.folders, self._write(rows)]
-        self.publish(replace(draft, schema=rows.schema.json(), folders=folders))
-
-    def overwrite_partitions(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Replace the partitions in which ``rows`` has data, and keep the others."""
-        if not self.partition_by:
-            raise ValueError(f"{self.folder.path} is not partitioned")
-        draft = self._draft(batch_id)
-        partitions = self._by_partition(draft.folders) | self._by_partition([self._write(rows)])
-        folders = list(chain.from_iterable(partitions.values()))
-        self.publish(replace(draft, schema=rows.schema.json(), folders=folders))
+        folders = [*draft.folders, *self._write(draft, rows)]
+        crowded = (own for own in _by_partition(folders).values() if len(own) > self.max_folders)
+        if small := set(chain.from_iterable(map(self._worth_merging, crowded))):
+            merged = self._write(draft, self._scan(sorted(small), draft.struct()).hint("rebalance"))
+            folders = [*(folder for folder in folders if folder not in small), *merged]
+        self.publish(replace(draft, folders=folders))
 
     def compact(self) -> None:
         """Rewrite the table as few, well-sized files; appends and deltas leave many small ones."""
         self.overwrite(self.read().hint("rebalance"))
 
     def publish(self, commit: Commit) -> None:
-        """The single step that makes written data visible. It fails if another writer was first."""
+        """The single step that makes written data visible. It fails if the version is taken."""
         self._commits.write(_commit_name(commit.version), json.dumps(asdict(commit)).encode())
 
     def superseded(self) -> list[str]:
-        """The data folders that the table does not use, for a retention job to remove."""
+        """The paths of the data folders that the table does not use any more."""
         state = self.state
-        in_use = {folder.split("/")[1] for folder in (*state.folders, *state.deltas)}
-        written = self.folder.glob("data/write=*")
-        return [self.folder.file(name) for name in written if name.split("/")[1] not in in_use]
+        in_use = {*state.folders, *state.deltas, *(state.newest or ())}
+        partly = {"/".join(folder.split("/")[:2]) for folder in in_use} - in_use
+        whole = set(self.folder.glob("data/write=*")) - partly
+        parts = chain.from_iterable(self._partitions_of(state, write) for write in partly)
+        return sorted(self.folder.file(name) for name in {*whole, *parts} - in_use)
+
+    def discard_superseded(self) -> list[str]:
+        """Remove the superseded folders that this very object wrote, and return the others.
+
+        Rows read before the last change are then gone. What earlier runs wrote is never removed
+        here; that is left to whoever keeps the storage.
+        """
+        for path in self.superseded():
+            name = path.removeprefix(f"{self.folder.path}/")
+            if "/".join(name.split("/")[:2]) in self._own_writes:
+                self.folder.remove_own(name)
+        return self.superseded()
 
     def _load(self, name: str) -> Commit:
         return Commit(**json.loads(self._commits.read(name)))
@@ -127,27 +140,44 @@ class StoredTable:
         """The next commit, so far with the same data."""
         state = self.state
         batch_id = state.batch_id if batch_id is None else batch_id
-        return replace(
-            state, version=state.version + 1, keys=state.keys or self.keys, batch_id=batch_id
-        )
-
-    def _write(self, rows: DataFrame) -> str:
-        name = f"data/write={uuid.uuid4().hex}"
-        if self.partition_by:
+        return replace(state, version=state.version + 1, batch_id=batch_id)
+
+    def _rewritten(self, draft: Commit, rows: DataFrame) -> Commit:
+        folders = self._write(draft, rows)
+        return replace(draft, schema=rows.schema.json(), folders=folders, deltas=(), newest=None)
+
+    def _write(self, draft: Commit, rows: DataFrame) -> list[str]:
+        """Write a new folder. Returns its partitions, or itself if the table is undivided."""
+        name, divisions = f"data/write={uuid.uuid4().hex}", _divisions(draft)
+        if draft.buckets > 1:
+            rows = rows.withColumn(_BUCKET, _bucket(draft))
+        if divisions:
             # This merges small partitions into few files and spreads a large one over many.
-            rows = rows.hint("rebalance", *self.partition_by)
-        rows.write.partitionBy(*self.partition_by).parquet(self.folder.file(name))
-        return name
-
-    def _by_partition(self, folders: Sequence[str]) -> dict[str, list[str]]:
-        """The folders of each partition. A commit lists whole writes or single partitions."""
-        every_partition = "/".join(f"{column}=*" for column in self.partition_by)
-        found = defaultdict(list)
-        for folder in folders:
-            is_whole = folder.count("/") == 1
-            for leaf in self.folder.glob(f"{folder}/{every_partition}") if is_whole else [folder]:
-                found[leaf.split("/", 2)[2]].append(leaf)
-        return found
+            rows = rows.hint("rebalance", *divisions)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*divisions, *self.sort_by)
+        self._own_writes.add(name)
+        rows.write.partitionBy(*divisions).parquet(self.folder.file(name))
+        return self._partitions_of(draft, name)
+
+    def _partitions_of(self, state: Commit, write: str) -> list[str]:
+        return self.folder.glob("/".join([write, *(f"{name}=*" for name in _divisions(state))]))
+
+    def _worth_merging(self, folders: Sequence[str]) -> Sequence[str]:
+        """The smallest folders, up to the last that is no larger than all before it together."""
+        sizes, names = zip(*sorted((self.folder.bytes_in(name), name) for name in folders))
+        outweighed = [no for no, total in enumerate(accumulate(sizes)) if 2 * sizes[no] <= total]
+        return names[: max([1, *outweighed]) + 1]
+
+    def _rows(self, state: Commit) -> DataFrame:
+        base = self._scan(state.folders, state.struct())
+        if not state.deltas:
+            return base
+        deltas = newest = self._scan_deltas(state, state.deltas)
+        if any(len(layers) > 1 for layers in _by_partition(state.deltas).values()):
+            versions = deltas.groupBy(*state.keys).agg(F.max("_version").alias("_version"))
+            newest = deltas.join(versions, [*state.keys, "_version"], "left_semi")
+        return delete_matching(base, deltas, state.keys).unionByName(_delta_rows(newest))
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         reader = self.folder.spark.read.schema(schema)
@@ -164,14 +194,24 @@ class StoredTable:
 class KeyedTable(StoredTable):
     """A table whose rows are replaced key by key. Keys are never null.
 
-    A replacement writes only the rows of its own keys, as a delta that readers lay over the base.
-    Once there are ``max_deltas``, the next replacement folds them all into a new base.
+    Rows are hashed into buckets by ``bucket_by``, a SQL expression of the keys that defaults to the
+    first. A replacement writes only the rows of its own keys, as deltas that readers lay over their
+    buckets. A bucket with more than ``max_deltas`` is folded, and no other is touched. Whenever the
+    buckets average over ``bucket_bytes``, the table is divided anew into four times as many.
     """
 
-    def __init__(self, folder: Folder, keys: Sequence[str], max_deltas: int = 16):
-        super().__init__(folder)
-        self.keys = list(keys)
-        self.max_deltas = max_deltas
+    def __init__(
+        self,
+        folder: Folder,
+        keys: Sequence[str],
+        max_deltas: int = 8,
+        bucket_by: str | None = None,
+        bucket_bytes: int = 1 << 30,
+        sort_by: Sequence[str] = (),
+    ):
+        super().__init__(folder, sort_by=sort_by)
+        self.keys, self.max_deltas = list(keys), max_deltas
+        self.bucket_by, self.bucket_bytes = bucket_by or f"`{keys[0]}`", bucket_bytes
 
     def replace(
         self, rows: DataFrame, batch_id: int | None = None, also_clear: DataFrame | None = None
@@ -180,35 +220,67 @@ class KeyedTable(StoredTable):
 
         The keys in ``also_clear`` lose their stored rows even if they get no new ones.
         """
-        draft = self._draft(batch_id)
-        if draft.version == 1:
+        if not self.exists():
             self.overwrite(rows, batch_id)
-        elif len(draft.deltas) >= self.max_deltas:
-            self.overwrite(replace_by_key(self.read(), rows, self.keys, also_clear), batch_id)
-        else:
-            delta = rows.withColumn("_is_row", F.lit(True))
-            if also_clear is not None:
-                stubs = also_clear.select(*self.keys, F.lit(False).alias("_is_row"))
-                delta = delta.unionByName(stubs, allowMissingColumns=True)
-            written = self._write(delta.withColumn("_version", F.lit(draft.version).cast("long")))
-            self.publish(replace(draft, deltas=[*draft.deltas, written]))
-
-    def with_stored(self, rows: DataFrame, time_key: str | None = None) -> DataFrame:
-        """``rows`` together with the stored rows of the same keys, in the columns of ``rows``.
-
-        If one of the keys is a time, naming it limits the search to the span of ``rows``.
-        """
+            return
+        draft = self._draft(batch_id)
+        delta = rows.withColumn("_is_row", F.lit(True))
+        if also_clear is not None:
+            stubs = also_clear.select(*self.keys, F.lit(False).alias("_is_row"))
+            delta = delta.unionByName(stubs, allowMissingColumns=True)
+        newest = self._write(draft, delta.withColumn("_version", F.lit(draft.version).cast("long")))
+        draft = self._folded(replace(draft, deltas=[*draft.deltas, *newest]))
+        self.publish(replace(draft, newest=newest))
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of just the buckets that ``rows`` fall in."""
+        state = self.state
+        if state.buckets == 1:
+            return self.read()
+        touched = rows.select(_bucket(state)).distinct().collect()
+        return self._rows(_only(state, {f"{_BUCKET}={no}" for (no,) in touched}))
+
+    def with_stored(self, rows: DataFrame) -> DataFrame:
+        """``rows`` together with the stored rows of the same keys, in the columns of ``rows``."""
         if not self.exists():
             return rows
-        stored = within_span(self.read(), rows, time_key) if time_key else self.read()
-        return rows.unionByName(keep_matching(stored, rows, self.keys).select(rows.columns))
+        stored = keep_matching(self.read_near(rows), rows, self.keys)
+        return rows.unionByName(stored.select(rows.columns))
 
     def last_written(self) -> DataFrame:
-        """The rows of the keys that the last change wrote: all rows, if it made a new base."""
+        """The rows of the keys that the last change wrote: all rows, if it was an overwrite."""
         state = self.state
-        if not state.deltas:
+        if state.newest is None:
             return self.read()
-        return _delta_rows(self._scan_deltas(state, state.deltas[-1:]))
+        return _delta_rows(self._scan_deltas(state, state.newest))
+
+    def _draft(self, batch_id: int | None) -> Commit:
+        draft = super()._draft(batch_id)
+        return replace(
+            draft, keys=draft.keys or self.keys, bucket_by=draft.bucket_by or self.bucket_by
+        )
+
+    def _rewritten(self, draft: Commit, rows: DataFrame) -> Commit:
+        written = super()._rewritten(draft, rows)
+        return self._regrown(written, written.folders)
+
+    def _folded(self, draft: Commit) -> Commit:
+        layers = _by_partition(draft.deltas)
+        due = {bucket for bucket in layers if len(layers[bucket]) > self.max_deltas}
+        if not due:
+            return draft
+        bases = self._write(draft, self._rows(_only(draft, due)).hint("rebalance"))
+        others = _only(draft, (layers.keys() | _by_partition(draft.folders).keys()) - due)
+        return self._regrown(replace(others, folders=[*others.folders, *bases]), bases)
+
+    def _regrown(self, draft: Commit, written: Sequence[str]) -> Commit:
+        """The table in more buckets, if it has outgrown those that it has."""
+        if all(self.folder.bytes_in(folder) <= self.bucket_bytes for folder in written):
+            return draft
+        needed = sum(map(self.folder.bytes_in, draft.folders)) / self.bucket_bytes
+        if needed <= draft.buckets:
+            return draft
+        return super()._rewritten(replace(draft, buckets=4 * math.ceil(needed)), self._rows(draft))
 
 
 def store(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -222,6 +294,34 @@ def _commit_name(version: int) -> str:
     return f"{version:08d}.json"
 
 
+def _bucket(state: Commit) -> Column:
+    return F.expr(f"pmod(xxhash64(string({state.bucket_by})), {state.buckets})")
+
+
+def _divisions(state: Commit) -> Sequence[str]:
+    return [_BUCKET] if state.buckets > 1 else state.partition_by
+
+
+def _partition(folder: str) -> str:
+    return "/".join(folder.split("/")[2:])
+
+
+def _by_partition(folders: Sequence[str]) -> dict[str, list[str]]:
+    found = defaultdict(list)
+    for folder in folders:
+        found[_partition(folder)].append(folder)
+    return found
+
+
+def _only(state: Commit, partitions: Collection[str]) -> Commit:
+    """A state narrowed to some of its partitions or buckets."""
+    return replace(
+        state,
+        folders=[folder for folder in state.folders if _partition(folder) in partitions],
+        deltas=[folder for folder in state.deltas if _partition(folder) in partitions],
+    )
+
+
 def _delta_rows(delta: DataFrame) -> DataFrame:
     """A delta without its version and without the stubs that stand for cleared keys."""
     return delta.where("_is_row").drop("_version", "_is_row")

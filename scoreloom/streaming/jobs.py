@@ -1,5 +1,6 @@
 """What all streaming jobs share, and the replay of a stored table through one of them."""
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from functools import partial
@@ -12,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from scoreloom.runtime import run_together
 from scoreloom.settings import DEFAULTS, Settings
 from scoreloom.sources.folders import Folder, temporary_scratch, work_folder
+from scoreloom.sources.stored import StoredTable
 from scoreloom.sources.tables import SCHEMAS, ParquetTables, Tables
 
 REPLAY_BATCHES = 3
@@ -27,9 +29,14 @@ class StreamJob(ABC):
         inputs: The tables whose new rows arrive, as Parquet files under ``<landing>/<table>``.
         folder: Holds the job's tables and its saved progress, which belong together.
         tables: The tables that stand still.
+        batch_bytes: How much input a batch takes. The rest of a backlog waits for later batches.
+        keeps_history: If false, each batch begins by discarding the superseded folders that this
+            run wrote, so a reader of the tables has the time of one batch to finish.
     """
 
     inputs: Sequence[str]
+    batch_bytes = 32 << 30
+    keeps_history = True
 
     def __init__(
         self, landing: Folder, folder: Folder, tables: Tables, settings: Settings = DEFAULTS
@@ -53,8 +60,22 @@ class StreamJob(ABC):
         inbox = self.landing / name
         inbox.create()
         reader = inbox.spark.readStream.schema(SCHEMAS[name])
+        reader = reader.option("maxBytesPerTrigger", self.batch_bytes)
         return reader.parquet(inbox.path, recursiveFileLookup=True)
 
+    def stored_tables(self) -> list[StoredTable]:
+        """The tables that the job has opened so far."""
+        return [value for value in vars(self).values() if isinstance(value, StoredTable)]
+
+    def check_progress(self) -> None:
+        """Fail if the saved progress is not that with which the tables were filled.
+
+        The tables know their batches by number. With new progress the numbers start again, and new
+        rows would pass for applied.
+        """
+        stream_id = json.loads(self.folder.read("progress/metadata"))["id"]
+        self.folder.bind("stream.json", {"saved progress": stream_id, "job": type(self).__name__})
+
     def start(self, **trigger) -> StreamingQuery:
         """Start from the saved progress, with a trigger such as ``processingTime="5 minutes"``."""
         writer = self.source().writeStream.foreachBatch(self._apply_and_tidy).trigger(**trigger)
@@ -100,5 +121,8 @@ class StreamJob(ABC):
             rows.write.parquet(target.file(f"{name}/batch=0"))
 
     def _apply_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        self.check_progress()
+        for table in [] if self.keeps_history else self.stored_tables():
+            table.discard_superseded()
         with temporary_scratch(self.folder.spark):
             self.apply(batch, batch_id)

@@ -1,15 +1,15 @@
 """Classifying coded extracts as they land in a folder."""
 
 from functools import cached_property
-from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scoreloom.functions.file_names import is_extract, recency
 from scoreloom.plans.labels import LabelTable, all_labels, open_label_tables, refresh_labels
-from scoreloom.runtime import MAX_FILES, collect_bounded
+from scoreloom.runtime import materialize
 from scoreloom.settings import DEFAULTS, Settings
-from scoreloom.sources.extracts import extract_names
+from scoreloom.sources.stored import StoredTable
 from scoreloom.sources.text_files import staged_files
 from scoreloom.streaming.jobs import REPLAY_BATCHES, StreamJob
 
@@ -31,23 +31,26 @@ class LabelStream(StreamJob):
     def source(self) -> DataFrame:
         self.landing.create()
         reader = self.landing.spark.readStream.format("binaryFile").schema(_FILE_LISTING)
-        files = reader.load(self.landing.path)
-        return files.select(F.substring_index("path", "/", -1).alias("name"))
+        files = reader.load(self.landing.path, maxBytesPerTrigger=self.batch_bytes)
+        return files.select(F.substring_index("path", "/", -1).alias("file_name"))
+
+    def stored_tables(self) -> list[StoredTable]:
+        return [table for target in self.targets for table in (target.rows, target.ledger)]
+
+    def check_progress(self) -> None:
+        """Any progress will do, since the tables know their files and not their batches."""
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        names = [file.name for file in collect_bounded(batch, MAX_FILES, "new files")]
-        refresh_labels(self.landing, self.targets, self.folder / "bad_lines", self.settings, names)
+        refresh_labels(self.landing, self.targets, self.folder / "bad_lines", self.settings, batch)
 
     def replay(self, batches: int = REPLAY_BATCHES) -> None:
         """Land the archived files in several batches, newest first, as they decide most labels."""
+        name, prefix = F.col("file_name"), self.settings.file_prefix
+        by_age = Window.partitionBy(is_extract(name, prefix)).orderBy(recency(name, prefix).desc())
         with staged_files(self.tables["extract_lines"], self.landing) as staged:
-            due = staged.keys() - self.landing.sizes().keys()
-            extracts = extract_names(due, self.settings)
-            names = [*reversed(extracts), *due.difference(extracts)]
-            size = max(1, len(extracts) // batches)
-            for start, end in pairwise([*range(0, batches * size, size), None]):
-                for name in names[start:end]:
-                    self.landing.rename(staged[name], name)
+            dealt = materialize(staged.withColumn("batch", F.ntile(batches).over(by_age)))
+            for batch in range(1, batches + 1):
+                self.landing.adopt(dealt.where(F.col("batch") == batch))
                 self.catch_up()
 
 

@@ -9,37 +9,46 @@ from scoreloom.functions.names import attribute_name
 from scoreloom.functions.times import cohort_date, utc_day
 from scoreloom.operators.filters import in_family
 from scoreloom.operators.identity import latest_update, resolve_identity
+from scoreloom.operators.joins import look_up
 from scoreloom.operators.merge import unseen_rows
 from scoreloom.operators.snapshots import VERSION, settled
+from scoreloom.operators.spans import in_spans, time_spans
 from scoreloom.plans.keys import candidate_pairs
-from scoreloom.runtime import collect_bounded, materialize
+from scoreloom.runtime import materialize, run_together
 from scoreloom.settings import DEFAULTS, Settings
 from scoreloom.sources.stored import KeyedTable, StoredTable
 from scoreloom.streaming.jobs import StreamJob
 
-_MAX_DAYS = 100_000
-
 
 class ScoreIngest(StreamJob):
-    """Appends each distinct score row once to ``scores``, a table divided by cohort."""
+    """Appends each distinct score row once to ``scores``, a table divided by cohort.
+
+    A batch looks for its copies only in its own cohorts, and there only at its own times.
+    """
 
     inputs = ("profile_scores",)
 
     @cached_property
     def scores(self) -> StoredTable:
-        return StoredTable(self.folder / "scores", ["cohort"])
+        return StoredTable(self.folder / "scores", ["cohort"], sort_by=["update_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self.scores.has_batch(batch_id):
             return
         rows = batch.distinct()
         if self.scores.exists():
-            rows = unseen_rows(rows, _same_cohorts(self.scores, batch))
+            days, spans = run_together(
+                self.folder.spark,
+                batch.select("cohort").distinct().collect,
+                lambda: time_spans(batch, "update_id"),
+            )
+            nearby = F.col("cohort").isin([day for (day,) in days]) & in_spans("update_id", spans)
+            rows = unseen_rows(rows, self.scores.read().where(nearby))
         self.scores.append(rows, batch_id)
 
 
 class KeySets(StreamJob):
-    """Keeps every day's key set in ``keys``, rewriting only the days that a batch touches.
+    """Keeps every day's key set in ``keys``, rewriting only the keys that a batch touches.
 
     A stored winner carries its key's earliest creation, so resolving the stored winners together
     with a batch's candidates gives the same result as resolving all candidates at once.
@@ -48,16 +57,15 @@ class KeySets(StreamJob):
     inputs = ("profile_scores",)
 
     @cached_property
-    def keys(self) -> StoredTable:
-        return StoredTable(self.folder / "keys", ["cohort"])
+    def keys(self) -> KeyedTable:
+        return KeyedTable(self.folder / "keys", ["cohort", "foreign_key"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self.keys.has_batch(batch_id):
             return
         pairs = materialize(candidate_pairs(batch, self.tables, self.settings, ["cohort"]))
-        if self.keys.exists():
-            pairs = pairs.unionByName(_same_cohorts(self.keys, pairs))
-        self.keys.overwrite_partitions(resolve_identity(pairs, ["cohort"]).distinct(), batch_id)
+        winners = resolve_identity(self.keys.with_stored(pairs), ["cohort"])
+        self.keys.replace(winners.distinct(), batch_id)
 
 
 class CurrentScores(StreamJob):
@@ -101,7 +109,7 @@ class CurrentScores(StreamJob):
         rows = self.totals.with_stored(arrived)
         newest = materialize(latest_update(rows.where("is_current")).toDF("profile_id", "newest"))
         return (
-            rows.join(newest, "profile_id", "left")
+            look_up(rows, newest, ["profile_id"], "left", counted_in=batch)
             .where("newest IS NULL OR update_id >= newest")
             .groupBy(*VERSION, "attribute", F.expr("update_id <=> newest").alias("is_current"))
             .agg(F.sum("total").alias("total"), F.sum("rows").alias("rows"))
@@ -144,9 +152,3 @@ def stream_current_scores(
         F.min(F.struct(-F.col("value"), "attribute")).attribute.alias("top_attribute"),
         F.max("value").alias("top_value"),
     )
-
-
-def _same_cohorts(table: StoredTable, rows: DataFrame) -> DataFrame:
-    """The stored rows of just those cohorts that occur in ``rows``."""
-    days = collect_bounded(rows.select("cohort").distinct(), _MAX_DAYS, "cohorts")
-    return table.read().where(F.col("cohort").isin([day.cohort for day in days]))

@@ -5,9 +5,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scoreloom.functions.times import HOUR_MS, MINUTE_MS, floor_div, utc_day
-from scoreloom.operators.merge import keep_matching, unseen_rows, within_span
+from scoreloom.functions.arrays import array_count
+from scoreloom.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, floor_div, utc_day
+from scoreloom.operators.merge import keep_matching, unseen_rows
+from scoreloom.operators.ordered import running_totals
 from scoreloom.operators.snapshots import VERSION
+from scoreloom.operators.spans import in_spans, time_spans
 from scoreloom.operators.votes import BALLOT, on_tenant_brands
 from scoreloom.runtime import materialize
 from scoreloom.settings import DEFAULTS, Settings
@@ -58,7 +61,7 @@ class CurrentVotes(StreamJob):
 class HourlyVotes(StreamJob):
     """Counts the distinct votes on each of the tenant's brands by hour, in ``hours``.
 
-    ``seen`` logs the votes counted so far. A batch consults only its own time span of that log.
+    ``seen`` logs the votes counted so far. A batch consults only its own times in that log.
     """
 
     inputs = ("brand_votes",)
@@ -71,18 +74,20 @@ class HourlyVotes(StreamJob):
 
     @cached_property
     def seen(self) -> StoredTable:
-        return StoredTable(self.folder / "seen")
+        return StoredTable(self.folder / "seen", sort_by=["update_id"])
 
     @cached_property
     def hours(self) -> KeyedTable:
-        return KeyedTable(self.folder / "hours", ["brand_id", "window_start"])
+        day = f"window_start div {DAY_MS}"
+        return KeyedTable(self.folder / "hours", ["brand_id", "window_start"], bucket_by=day)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self.seen.has_batch(batch_id):
             return
         fresh = on_tenant_brands(batch, self.tables["brands"], self.settings.tenant).distinct()
         if self.seen.exists():
-            fresh = unseen_rows(fresh, within_span(self.seen.read(), batch, "update_id"))
+            nearby = in_spans("update_id", time_spans(batch, "update_id"))
+            fresh = unseen_rows(fresh, self.seen.read().where(nearby))
         fresh = materialize(fresh)
 
         if not self.hours.has_batch(batch_id):
@@ -91,7 +96,7 @@ class HourlyVotes(StreamJob):
                 (floor_div(F.col("update_id"), HOUR_MS) * HOUR_MS).alias("window_start"),
                 *(F.expr(f"IF({test}, 1, 0)").alias(kind) for kind, test in self._KINDS.items()),
             )
-            by_hour = self.hours.with_stored(rows, "window_start").groupBy(*self.hours.keys)
+            by_hour = self.hours.with_stored(rows).groupBy(*self.hours.keys)
             counts = by_hour.agg(*(F.sum(kind).alias(kind) for kind in self._KINDS))
             self.hours.replace(counts, batch_id)
         self.seen.append(fresh, batch_id)
@@ -100,35 +105,40 @@ class HourlyVotes(StreamJob):
 class VoteSessions(StreamJob):
     """Groups each profile's votes into ``sessions``, which a late vote may still join together.
 
-    Time is cut into slots as long as the gap that ends a session, so a slot never holds two
-    sessions. ``slots`` sums up the votes by slot and brand, and a profile's sessions follow from at
-    most 48 slots a day, however many votes it casts.
+    A session is stored with its set of brands, so that sessions can be merged. A batch sums up its
+    votes in slots as long as the gap that ends a session, which never hold two sessions. It merges
+    these with the stored sessions on the same days, and leaves all others alone.
     """
 
     inputs = ("brand_votes",)
 
-    @cached_property
-    def slots(self) -> StoredTable:
-        return StoredTable(self.folder / "slots")
-
     @cached_property
     def sessions(self) -> KeyedTable:
-        return KeyedTable(self.folder / "sessions", ["profile_id"])
+        return KeyedTable(self.folder / "sessions", ["profile_id", "first_update_id"])
+
+    def read(self) -> DataFrame:
+        """The sessions, each with its ``brand_count``."""
+        return self.sessions.read().withColumn("brand_count", array_count("brands")).drop("brands")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self.sessions.has_batch(batch_id):
             return
-        if not self.slots.has_batch(batch_id):
-            slot = floor_div(F.col("update_id"), SESSION_GAP_MS).alias("slot")
-            summed = batch.groupBy("profile_id", slot, "brand_id").agg(
-                F.min("update_id").alias("first"),
-                F.max("update_id").alias("last"),
-                F.count("*").alias("vote_rows"),
-                F.count_if(F.col("vote") > 0).alias("likes"),
-            )
-            self.slots.append(summed, batch_id)
-        slots = materialize(keep_matching(self.slots.read(), batch, ["profile_id"]))
-        self.sessions.replace(_sessions(slots), batch_id)
+        slot = floor_div(F.col("update_id"), SESSION_GAP_MS).alias("slot")
+        pieces = batch.groupBy("profile_id", slot).agg(
+            F.min("update_id").alias("first_update_id"),
+            F.max("update_id").alias("last_update_id"),
+            F.count("*").alias("vote_rows"),
+            F.count_if(F.col("vote") > 0).alias("likes"),
+            F.collect_set("brand_id").alias("brands"),
+        )
+        pieces, touched = pieces.drop("slot"), None
+        if self.sessions.exists():
+            stored = _with_days(self.sessions.read_near(batch))
+            days = batch.select("profile_id", floor_div(F.col("update_id"), DAY_MS).alias("day"))
+            touched = keep_matching(stored, days, ["profile_id", "day"]).drop("day").distinct()
+            touched = materialize(touched)
+            pieces = pieces.unionByName(touched)
+        self.sessions.replace(_merged(materialize(pieces)), batch_id, also_clear=touched)
 
 
 class AnswerLags(StreamJob):
@@ -143,7 +153,8 @@ class AnswerLags(StreamJob):
 
     @cached_property
     def moments(self) -> KeyedTable:
-        return KeyedTable(self.folder / "moments", ["profile_id", "slot"])
+        hour = f"slot div {HOUR_MS // ANSWER_WITHIN_MS}"
+        return KeyedTable(self.folder / "moments", ["profile_id", "slot"], bucket_by=hour)
 
     def source(self) -> DataFrame:
         votes = self.arrivals("brand_votes").selectExpr(*VERSION, "true AS is_vote")
@@ -160,7 +171,7 @@ class AnswerLags(StreamJob):
         next_version = F.min(F.when(~is_vote, F.col("update_id"))).over(from_the_end)
         wait = next_version - F.col("update_id")
         lag = F.when(is_vote & (wait <= ANSWER_WITHIN_MS), wait)
-        whole_slots = self.moments.with_stored(filed, "slot").distinct()
+        whole_slots = self.moments.with_stored(filed).distinct()
         self.moments.replace(whole_slots.withColumn("lag", lag), batch_id)
 
 
@@ -185,7 +196,7 @@ def stream_vote_sessions(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
     """Stream the vote log into each profile's voting sessions, and return the sessions."""
-    return VoteSessions.replayed(spark, data_dir, settings, out_dir).sessions.read()
+    return VoteSessions.replayed(spark, data_dir, settings, out_dir).read()
 
 
 def stream_vote_to_score_lag(
@@ -205,24 +216,40 @@ def stream_vote_to_score_lag(
     )
 
 
-def _sessions(slots: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy("profile_id").orderBy("slot")
-    after_gap = F.col("first") - F.lag("last").over(in_order) > SESSION_GAP_MS
-    numbers = (
-        slots.groupBy("profile_id", "slot")
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
-        .withColumn("after_gap", after_gap)
-        .select("profile_id", "slot", F.count_if("after_gap").over(in_order).alias("session"))
+def _with_days(sessions: DataFrame) -> DataFrame:
+    """Each session once for every ``day`` on which a vote could join it."""
+    first = floor_div(F.col("first_update_id") - SESSION_GAP_MS, DAY_MS)
+    last = floor_div(F.col("last_update_id") + SESSION_GAP_MS, DAY_MS)
+    return sessions.withColumn("day", F.explode(F.sequence(first, last)))
+
+
+def _merged(pieces: DataFrame) -> DataFrame:
+    """Join the pieces of sessions that overlap or lie within the gap of each other.
+
+    A piece is open from its first vote until the gap after its last has passed. A session starts
+    wherever no earlier piece is open. No task sorts more than one day of a profile.
+    """
+    opens = F.struct(F.col("first_update_id").alias("time"), F.lit(1).alias("step"))
+    closes = F.struct((F.col("last_update_id") + SESSION_GAP_MS + 1).alias("time"), F.lit(-1).alias("step"))
+    moments = (
+        pieces.select("profile_id", F.inline(F.array(opens, closes)))
+        .groupBy("profile_id", "time")
+        .agg(F.sum("step").alias("open"), F.count_if(F.col("step") > 0).alias("opening"))
     )
+    day = floor_div(F.col("time"), DAY_MS)
+    moments = running_totals(moments, ["profile_id"], "time", day, ["open"]).where("opening > 0")
+    starts = materialize(moments.withColumn("session", F.expr("IF(open = opening, time, NULL)")))
+    sessions = running_totals(starts, ["profile_id"], "time", day, [], ["session"])
+    sessions = sessions.selectExpr("profile_id", "time AS first_update_id", "session")
+    # Each brand of a piece becomes a row, of which the first carries the piece's counts.
     return (
-        slots.join(numbers, ["profile_id", "slot"])
-        .groupBy("profile_id", "session")
+        pieces.join(sessions, ["profile_id", "first_update_id"])
+        .select("*", F.posexplode("brands").alias("no", "brand_id"))
+        .groupBy("profile_id", F.col("session").alias("first_update_id"))
         .agg(
-            F.min("first").alias("first_update_id"),
-            F.max("last").alias("last_update_id"),
-            F.sum("vote_rows").alias("vote_rows"),
-            F.sum("likes").alias("likes"),
-            F.count_distinct("brand_id").alias("brand_count"),
+            F.max("last_update_id").alias("last_update_id"),
+            F.expr("sum(vote_rows) FILTER (WHERE no = 0) AS vote_rows"),
+            F.expr("sum(likes) FILTER (WHERE no = 0) AS likes"),
+            F.collect_set("brand_id").alias("brands"),
         )
-        .drop("session")
     )

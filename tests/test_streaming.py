@@ -3,12 +3,15 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from scoreloom.functions.times import DAY_MS
+from scoreloom.operators.spans import time_spans
 from scoreloom.runtime import local_frame
 from scoreloom.sources.stored import StoredTable
 from scoreloom.sources.tables import SCHEMAS
-from scoreloom.streaming.scores import CurrentScores
+from scoreloom.streaming.scores import CurrentScores, KeySets, ScoreIngest
 from scoreloom.streaming.votes import (
     SESSION_GAP_MS,
+    AnswerLags,
     CurrentVotes,
     HourlyVotes,
     VoteSessions,
@@ -16,11 +19,27 @@ from scoreloom.streaming.votes import (
 )
 from tests.support import assert_same, defined, rows_of
 
+KEY = "k" * 16
+STANDING = {
+    "brands": [(1, "Acme", "main")],
+    "profiles": [("p", 1, "main"), ("q", 2, "main")],
+    "foreign_keys": [(KEY, "p", "20200101"), (KEY, "q", "20200101")],
+}
+
+
+def score(profile, version, family, value, cohort="20240115"):
+    return profile, version, cohort, family, "x", value
+
+
+def land(folder, name, batch, rows):
+    frame = local_frame(folder.spark, rows, SCHEMAS[name]).coalesce(1)
+    frame.write.parquet(folder.file(f"landing/{name}/{batch}"))
+
 
 @pytest.fixture
 def after_crashes(spark, folder, monkeypatch):
     """Run two batches through a job; in the second, it crashes right after each of its commits."""
-    tables = {"brands": local_frame(spark, [(1, "Acme", "main")], SCHEMAS["brands"])}
+    tables = {name: local_frame(spark, rows, SCHEMAS[name]) for name, rows in STANDING.items()}
     publish, crashed = StoredTable.publish, set()
 
     def publish_and_crash(table, commit):
@@ -33,10 +52,9 @@ def after_crashes(spark, folder, monkeypatch):
         def restarted():
             return kind(folder / "landing", folder, tables)
 
-        (name,) = kind.inputs
-        local_frame(spark, first, SCHEMAS[name]).write.parquet(folder.file(f"landing/{name}/1"))
+        land(folder, kind.inputs[0], 1, first)
         restarted().catch_up()
-        local_frame(spark, second, SCHEMAS[name]).write.parquet(folder.file(f"landing/{name}/2"))
+        land(folder, kind.inputs[-1], 2, second)
         for _ in range(commits):
             with pytest.raises(StreamingQueryException, match="power cut"):
                 restarted().catch_up()
@@ -67,18 +85,59 @@ def test_hourly_counts_neither_lose_nor_repeat_a_vote(after_crashes):
     assert rows_of(job.hours.read()) == [(1, 0, 1, 0, 0, 1)]
 
 
-def test_a_late_vote_joins_two_sessions(after_crashes):
-    first = [("p", 1, 0, 1.0), ("p", 1, 2 * SESSION_GAP_MS, 0.0), ("q", 1, 0, None)]
-    job = after_crashes(VoteSessions, first, [("p", 2, SESSION_GAP_MS, 1.0)], commits=2)
-    assert rows_of(job.sessions.read()) == [
-        ("p", 0, 2 * SESSION_GAP_MS, 3, 2, 2), ("q", 0, 0, 1, 0, 1)
+def test_a_late_vote_joins_two_sessions_and_leaves_other_days_alone(after_crashes):
+    first = [("p", 1, -1, 1.0), ("p", 1, 2 * SESSION_GAP_MS - 1, 0.0), ("q", 1, 0, None)]
+    first += [("p", 1, 9 * DAY_MS, None)]
+    job = after_crashes(VoteSessions, first, [("p", 2, SESSION_GAP_MS - 1, 1.0)], commits=1)
+    assert rows_of(job.read()) == [
+        ("p", -1, 2 * SESSION_GAP_MS - 1, 3, 2, 2),
+        ("p", 9 * DAY_MS, 9 * DAY_MS, 1, 0, 1),
+        ("q", 0, 0, 1, 0, 1),
     ]
+    assert job.sessions.last_written().count() == 1
 
 
-def test_a_version_becomes_current_with_its_first_demographics_row(after_crashes):
-    def score(profile, version, family, value):
-        return profile, version, "20240115", family, "x", value
+def test_a_row_sent_again_is_stored_once(after_crashes):
+    first = [score("p", 1, "tags", None), score("p", 90 * DAY_MS, "tags", 0.5)]
+    other = [score("p", 1, "tags", 0.5), score("p", 1, "tags", None, "20240116")]
+    job = after_crashes(ScoreIngest, first, first + other * 2, commits=1)
+    assert rows_of(job.scores.read()) == [first[0], *other, first[1]]
+
+
+def test_an_overtaken_profile_leaves_the_key_set_but_not_its_age(after_crashes):
+    first = [score("p", 5, "demographics", 1.0), score("p", 5, "demographics", 1.0, "20240114")]
+    job = after_crashes(KeySets, first, [score("q", 6, "demographics", None)], commits=1)
+    assert rows_of(job.keys.read()) == [("20240114", KEY, "p", 1, 5), ("20240115", KEY, "q", 1, 6)]
+
 
+def test_votes_are_answered_by_scores_of_a_later_batch(after_crashes):
+    votes = [("p", 1, 0, 1.0), ("p", 1, 1, None), ("p", 2, 1, 1.0), ("p", 1, 600_002, 1.0)]
+    job = after_crashes(AnswerLags, votes, [score("p", 600_001, "tags", None)], commits=1)
+    lags = job.moments.read().where("is_vote").select("update_id", "lag")
+    assert rows_of(lags) == [(0, None), (1, 600_000), (600_002, None)]
+
+
+def test_a_backlog_is_taken_in_bounded_batches_and_lost_progress_is_an_error(folder):
+    job = CurrentVotes(folder / "landing", folder, {})
+    job.batch_bytes = 1
+    for batch in (1, 2):
+        land(folder, "brand_votes", batch, [("p", batch, 20, 1.0)])
+    job.catch_up()
+    assert (job.votes.state.batch_id, job.votes.read().count()) == (1, 2)
+
+    folder.rename("progress", "lost")
+    with pytest.raises(StreamingQueryException, match="began with other saved progress"):
+        job.catch_up()
+
+
+def test_one_late_row_does_not_widen_the_search_to_the_time_between(spark):
+    times = spark.range(500 * DAY_MS, 503 * DAY_MS, 600_000).union(spark.range(7, 8))
+    spans = time_spans(times, "id")
+    assert spans[0] == (7, 7) and spans[1][0] == 500 * DAY_MS and len(spans) < 30
+    assert all(any(low <= time <= high for low, high in spans) for (time,) in times.collect())
+
+
+def test_a_version_becomes_current_with_its_first_demographics_row(after_crashes):
     first = [score("p", 1, "demographics", 1.0), score("p", 2, "tags", 0.25)]
     first += [score("emptied", 1, "demographics", 1.0)]
     second = [score("p", 2, "demographics", None), score("p", 2, "tags", 0.75)]
