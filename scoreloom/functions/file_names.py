@@ -1,7 +1,6 @@
 """The names of the files in a delivery. Most carry the time range of their rows."""
 
 import re
-from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ MANIFEST_ENDING = "_000000_001.txt"
 
 
 def extract_pattern(prefix: str) -> str:
-    """The regular expression, valid in Python and Java, for ``<prefix>_<start>_<end>*.csv``."""
+    """The regular expression for ``<prefix>_<start>_<end>*.csv``."""
     return rf"(?s)\A{re.escape(prefix)}_([0-9]{{14}})_([0-9]{{14}}).*\.csv(?!.)"
 
 
@@ -69,11 +68,6 @@ def encrypted_name(file_name: Column) -> Column:
     return F.replace(file_name, F.lit(".csv"), F.lit(".enc"))
 
 
-def sealed_names(plain_names: Iterable[str]) -> dict[str, str]:
-    """The names of plain extracts, by their ``encrypted_name``."""
-    return {name.replace(".csv", ".enc"): name for name in plain_names}
-
-
 def manifest_line(entry_name: Column, count: Column) -> Column:
     """One line of the manifest."""
     return F.concat_ws(";", entry_name, count.cast("string"))

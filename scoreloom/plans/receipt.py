@@ -1,13 +1,10 @@
 """Checking a delivery as its recipient would: from the folder and the passphrase alone."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.functions.file_names import MANIFEST_ENDING, header_stem
+from scoreloom.functions.file_names import MANIFEST_ENDING, is_header
 from scoreloom.plans.repair import read_manifests
-from scoreloom.runtime import MAX_FILES, collect_bounded, local_frame
 from scoreloom.settings import Settings
 from scoreloom.sources.encrypted_files import Secret, decrypt_files
 from scoreloom.sources.extracts import ExtractSet
@@ -16,26 +13,31 @@ from scoreloom.sources.text_files import scan_lines
 
 SOUND_STATUSES = ("match", "repeated_users")
 
-# Appended to an encrypted file's name to name its decrypted copy.
+# Appended to an encrypted file's name, so that its decrypted copy counts as an extract.
 _DECRYPTED = ".csv"
 
 
 def describe_outbox(folder: Folder, secret: Secret, settings: Settings) -> DataFrame:
     """Each file in an outbox with its ``kind``, its ``line_count`` and its ``manifest_count``."""
-    kinds = {name: _kind(name, settings) for name in folder.sizes()}
-    manifests = [name for name, kind in kinds.items() if kind == "manifest"]
-    plain, readable = _decrypt(folder, (name for name in kinds if kinds[name] == "data"), secret)
-    lines = scan_lines(plain, readable).select(_encrypted_name().alias("file_name"))
-    counts = (
-        lines.unionByName(scan_lines(folder, manifests).select("file_name"))
-        .groupBy("file_name")
-        .agg(F.count("*").alias("line_count"))
+    files = folder.files().withColumn("kind", _kind(settings))
+    manifests = files.where("kind = 'manifest'").drop("kind")
+    counts = _line_counts(_decrypted(files.where("kind = 'data'"), secret).union(manifests))
+    entries = read_manifests(manifests, settings).selectExpr(
+        "entry_name AS file_name", "entry_count AS manifest_count"
     )
-    entries = read_manifests(folder, manifests, settings).select(
-        F.col("entry_name").alias("file_name"), F.col("entry_count").alias("manifest_count")
+    kinds = files.select("file_name", "kind")
+    return kinds.join(counts, "file_name", "left").join(entries, "file_name", "left")
+
+
+def describe_manifests(folder: Folder, secret: Secret, settings: Settings) -> DataFrame:
+    """Each entry of each manifest in an outbox, a data file with its decrypted ``line_count``."""
+    files = folder.files().withColumn("kind", _kind(settings))
+    counts = _line_counts(_decrypted(files.where("kind = 'data'"), secret))
+    return (
+        read_manifests(files.where("kind = 'manifest'"), settings)
+        .join(counts.withColumnRenamed("file_name", "entry_name"), "entry_name", "left")
+        .select("manifest_name", "entry_name", "entry_count", "is_last", "line_count")
     )
-    files = local_frame(folder.spark, list(kinds.items()), "file_name string, kind string")
-    return files.join(counts, "file_name", "left").join(entries, "file_name", "left")
 
 
 def reconcile(folder: Folder, secret: Secret, settings: Settings) -> DataFrame:
@@ -44,60 +46,57 @@ def reconcile(folder: Folder, secret: Secret, settings: Settings) -> DataFrame:
     ``status`` is ``missing``, ``unreadable``, ``match``, ``repeated_users`` (the manifest counts
     distinct users, so repeated ones explain the extra lines) or ``mismatch``.
     """
-    present = list(folder.sizes())
-    manifests = [name for name in present if _kind(name, settings) == "manifest"]
+    present = folder.files()
     entries = (
-        read_manifests(folder, manifests, settings)
+        read_manifests(present.where(_kind(settings) == "manifest"), settings)
         .where(~F.col("is_last"))
-        .select(F.col("entry_name").alias("enc_name"), F.col("entry_count").alias("manifest_count"))
+        .selectExpr("entry_name AS file_name", "entry_count AS manifest_count")
     )
-    listed = [row.enc_name for row in collect_bounded(entries, MAX_FILES, "manifest entries")]
-    plain, readable = _decrypt(folder, listed, secret)
-
-    extracts = ExtractSet.from_folder(plain, settings)
-    lines = scan_lines(plain, readable).groupBy(_encrypted_name().alias("enc_name")).count()
+    plain = _decrypted(present.join(entries, "file_name", "left_semi"), secret)
+    as_extracts = plain.withColumn("file_name", F.concat("file_name", F.lit(_DECRYPTED)))
     users = (
-        extracts.records()
-        .groupBy(_encrypted_name().alias("enc_name"))
+        ExtractSet.from_files(as_extracts, settings)
+        .records()
+        .groupBy(F.left("file_name", F.length("file_name") - len(_DECRYPTED)).alias("file_name"))
         .agg(F.count_distinct(F.struct("user_id")).alias("users"))
     )
-    decrypted = set(readable)
-    files = local_frame(
-        folder.spark,
-        [(name, name + _DECRYPTED in decrypted) for name in present],
-        "enc_name string, is_readable boolean",
-    )
+    is_readable = F.col("is_readable").isNotNull()
     status = (
-        F.when(F.col("is_readable").isNull(), "missing")
-        .when(~F.col("is_readable"), "unreadable")
+        F.when(F.col("size").isNull(), "missing")
+        .when(~is_readable, "unreadable")
         .when(F.col("line_count") == F.col("manifest_count"), "match")
         .when(F.col("distinct_users") + 1 == F.col("manifest_count"), "repeated_users")
         .otherwise("mismatch")
     )
     return (
-        entries.join(files, "enc_name", "left")
-        .join(lines, "enc_name", "left")
-        .join(users, "enc_name", "left")
-        .withColumn("line_count", F.when(F.col("is_readable"), F.coalesce("count", F.lit(0))))
-        .withColumn("distinct_users", F.when(F.col("is_readable"), F.coalesce("users", F.lit(0))))
-        .select(
-            "enc_name", "manifest_count", "line_count", "distinct_users", status.alias("status")
-        )
+        entries.join(present, "file_name", "left")
+        .join(plain.selectExpr("file_name", "true AS is_readable"), "file_name", "left")
+        .join(_line_counts(plain), "file_name", "left")
+        .join(users, "file_name", "left")
+        .withColumn("line_count", F.when(is_readable, F.coalesce("line_count", F.lit(0))))
+        .withColumn("distinct_users", F.when(is_readable, F.coalesce("users", F.lit(0))))
+        .withColumns({"enc_name": F.col("file_name"), "status": status})
+        .select("enc_name", "manifest_count", "line_count", "distinct_users", "status")
     )
 
 
-def _kind(name: str, settings: Settings) -> str:
-    if name.startswith(settings.file_prefix) and name.endswith(MANIFEST_ENDING):
-        return "manifest"
-    if name.startswith(settings.file_prefix) and name.endswith(".enc"):
-        return "header" if name.startswith(header_stem(settings)) else "data"
-    return "stray"
+def _kind(settings: Settings) -> Column:
+    name = F.col("file_name")
+    return (
+        F.when(~name.startswith(settings.file_prefix), "stray")
+        .when(name.endswith(MANIFEST_ENDING), "manifest")
+        .when(~name.endswith(".enc"), "stray")
+        .when(is_header(name, settings), "header")
+        .otherwise("data")
+    )
 
 
-def _decrypt(folder: Folder, names: Iterable[str], secret: Secret) -> tuple[Folder, list[str]]:
-    plain = work_folder(folder.spark, "decrypted")
-    return plain, decrypt_files(folder, plain, {name + _DECRYPTED: name for name in names}, secret)
+def _decrypted(files: DataFrame, secret: Secret) -> DataFrame:
+    """Decrypted copies of those of the files that can be read, under the same names."""
+    plain = work_folder(files.sparkSession, "decrypted")
+    decrypt_files(files, plain, secret)
+    return plain.files()
 
 
-def _encrypted_name() -> Column:
-    return F.left("file_name", F.length("file_name") - len(_DECRYPTED))
+def _line_counts(files: DataFrame) -> DataFrame:
+    return scan_lines(files).groupBy("file_name").agg(F.count("*").alias("line_count"))

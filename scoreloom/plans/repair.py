@@ -1,10 +1,9 @@
 """Repairing the coded extracts and listing them in the delivery's manifest."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scoreloom.functions.fields import quoted_line
 from scoreloom.functions.file_names import (
     encrypted_name,
     header_name,
@@ -14,13 +13,13 @@ from scoreloom.functions.file_names import (
     parse_extract_name,
 )
 from scoreloom.operators.sharding import batch_bounds
-from scoreloom.runtime import MAX_FILES, collect_bounded, run_together
+from scoreloom.runtime import run_together
 from scoreloom.settings import DEFAULTS, Settings
-from scoreloom.sources.extracts import ExtractSet, extract_folder, write_extracts
-from scoreloom.sources.folders import Folder, work_folder
+from scoreloom.sources.extracts import ExtractSet, extract_folder
+from scoreloom.sources.folders import Folder, day_folder, work_folder
 from scoreloom.sources.stored import StoredTable
 from scoreloom.sources.tables import ParquetTables
-from scoreloom.sources.text_files import scan_lines
+from scoreloom.sources.text_files import scan_lines, write_named_files
 
 
 def manifest_count(extracts: ExtractSet) -> DataFrame:
@@ -30,7 +29,7 @@ def manifest_count(extracts: ExtractSet) -> DataFrame:
     return users.unionByName(one_more).groupBy("file_name").agg(F.count("*").alias("entry_count"))
 
 
-def build_manifest(extracts: ExtractSet) -> list[str]:
+def build_manifest(extracts: ExtractSet) -> DataFrame:
     """The manifest's lines: one for each file, and a last one for the delivery's header file."""
     settings = extracts.settings
     start, end = parse_extract_name(F.col("file_name"), settings.file_prefix)
@@ -41,34 +40,45 @@ def build_manifest(extracts: ExtractSet) -> list[str]:
         manifest_line(encrypted_name(F.col("file_name")), F.col("entry_count")).alias("line"),
     )
     last = span.select(F.lit(True), manifest_line(header, F.lit(settings.header_count)))
-    return [row.line for row in sorted(collect_bounded(entries.union(last), MAX_FILES, "files"))]
+    return entries.union(last).select(
+        F.lit(manifest_name(settings)).alias("file_name"),
+        F.lit(0).alias("split"),
+        F.row_number().over(Window.orderBy("is_last", "line")).alias("line_no"),
+        "line",
+    )
+
 
+def repaired_lines(extracts: ExtractSet) -> DataFrame:
+    """The repaired header and the records of each file of a folder, still in their splits."""
+    is_header_line = F.col("line_no") == 1
+    record = quoted_line(F.col("fields"), blank_missing=True)
+    line = F.when(is_header_line, quoted_line(F.col("columns"))).otherwise(record)
+    kept = extracts.judged().where(is_header_line | F.col("reason").isNull())
+    return kept.select("file_name", "split", "line_no", line.alias("line"))
 
-def repair_extracts(
-    inbox: Folder, repaired: Folder, quarantine: Folder, settings: Settings
-) -> None:
-    """Rewrite the extracts in ``inbox`` with sound headers and records only, and list them.
 
-    The manifest is written into ``repaired`` last and marks the step as done. Bad lines go to a
-    table in ``quarantine``. Without extracts there is no manifest.
+def repair_extracts(extracts: ExtractSet, repaired: Folder, quarantine: Folder) -> None:
+    """Rewrite extract files with sound headers and records only, and list them.
+
+    The manifest appears in ``repaired`` last and marks the step as done. Bad lines go to a table
+    in ``quarantine``. Without extracts there is no manifest.
     """
-    if repaired.has(manifest_name(settings)):
-        return
-    extracts = ExtractSet.from_folder(inbox, settings)
-    lines, _, _ = run_together(
-        inbox.spark,
-        lambda: build_manifest(extracts),
-        lambda: write_extracts(extracts.headers, extracts.records(), repaired),
-        lambda: StoredTable(quarantine).overwrite(extracts.bad_lines()),
-    )
-    if lines:
-        repaired.write(manifest_name(settings), "".join(f"{line}\n" for line in lines).encode())
+    manifest = manifest_name(extracts.settings)
+    with repaired.staging() as hidden:
+        run_together(
+            repaired.spark,
+            lambda: write_named_files(build_manifest(extracts), repaired / hidden),
+            lambda: write_named_files(repaired_lines(extracts), repaired),
+            lambda: StoredTable(quarantine).overwrite(extracts.bad_lines()),
+        )
+        if repaired.has(f"{hidden}/{manifest}"):
+            repaired.adopt_one(repaired.file(f"{hidden}/{manifest}"), manifest)
 
 
-def read_manifests(folder: Folder, names: Sequence[str], settings: Settings) -> DataFrame:
-    """The entries of those of the named manifests that exist."""
+def read_manifests(files: DataFrame, settings: Settings) -> DataFrame:
+    """The entries of some manifest files."""
     entry_name = F.regexp_replace("line", ";[^;]*$", "")
-    return scan_lines(folder, [name for name in names if folder.has(name)]).select(
+    return scan_lines(files).select(
         entry_name.alias("entry_name"),
         F.substring_index("line", ";", -1).try_cast("long").alias("entry_count"),
         "line",
@@ -77,6 +87,12 @@ def read_manifests(folder: Folder, names: Sequence[str], settings: Settings) ->
     )
 
 
+def read_manifest(folder: Folder, settings: Settings) -> DataFrame:
+    """The entries of the day's manifest, if the folder has one."""
+    own = folder.files().where(F.col("file_name") == manifest_name(settings))
+    return read_manifests(own, settings)
+
+
 def repair_and_manifest(
     spark: SparkSession,
     data_dir: str,
@@ -85,7 +101,7 @@ def repair_and_manifest(
     extract_dir: str | None = None,
 ) -> DataFrame:
     """Repair the extract files, and return the lines of their manifest."""
-    work = work_folder(spark, "repair", out_dir) / settings.cohort()
+    work = day_folder(work_folder(spark, "repair", out_dir), settings)
     inbox = extract_folder(spark, ParquetTables(spark, data_dir), extract_dir)
-    repair_extracts(inbox, work / "repaired", work / "bad_lines", settings)
-    return read_manifests(work / "repaired", [manifest_name(settings)], settings)
+    repair_extracts(ExtractSet.from_folder(inbox, settings), work / "repaired", work / "bad_lines")
+    return read_manifest(work / "repaired", settings)

@@ -42,10 +42,11 @@ _AT_START = {
     "spark.python.sql.dataFrameDebugging.enabled": False,
 }
 
-# Upper bounds on the metadata that a job holds in local memory.
+# The most columns that a file or table may have. Their names are held in local memory.
 MAX_COLUMNS = 50_000
-MAX_FILES = 5_000_000
 
+# Scratch data is read only by the job that has just written it, so it needs no success marker.
+_SCRATCH_WRITE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 _CONCURRENT_ACTIONS = 8
 _scratch_root: ContextVar[str | None] = ContextVar("scratch_root", default=None)
 
@@ -105,7 +106,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     the rows, and broadcasts them in later joins only if that size allows it.
     """
     path = scratch_dir(rows.sparkSession, "stage")
-    rows.write.parquet(path)
+    rows.write.options(**_SCRATCH_WRITE).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -115,8 +116,15 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, stored.count()
 
 
+def is_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark knows these rows to be so few that it would broadcast them by itself."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(size)) <= limit
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
-    """Fetch metadata, such as column or file names, and fail rather than exceed ``limit`` rows."""
+    """Fetch metadata, such as column names, and fail rather than exceed ``limit`` rows."""
     fetched = rows.take(limit + 1)
     if len(fetched) > limit:
         raise TooManyRows(f"Expected at most {limit:,} {what}.")

@@ -5,12 +5,11 @@ results, so a file may be of any size.
 """
 
 import os
-from collections import defaultdict
-from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import NamedTuple
+from functools import partial
 
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scoreloom.functions.cipher import (
     BLOCK_BYTES,
@@ -21,15 +20,19 @@ from scoreloom.functions.cipher import (
     derive_key,
     encrypt_chunk,
 )
-from scoreloom.runtime import local_frame
+from scoreloom.runtime import materialize
+from scoreloom.sources import task_files
 from scoreloom.sources.folders import Folder, first_line
 from scoreloom.sources.task_files import for_each, read_range, write_piece
-from scoreloom.sources.text_files import join_pieces
+from scoreloom.sources.text_files import in_order
 
 # A multiple of the cipher's block size. A shard of the usual 20,000 rows is a single chunk.
 CHUNK_BYTES = 32 << 20
 
+_CHUNKS_PER_JOB = 4
 _CIPHER_INPUT = "data binary, key binary, iv binary, is_last boolean"
+# How far a file's encryption has come. None of this is secret, so it may be stored between jobs.
+_CHAIN = "file_name string, path string, size long, salt binary, tail binary, pieces array<string>"
 
 
 @dataclass(frozen=True)
@@ -52,119 +55,87 @@ class Secret:
 
 
 def encrypt_files(
-    source: Folder,
-    target: Folder,
-    names: Mapping[str, str],
-    secret: Secret,
-    chunk_bytes: int = CHUNK_BYTES,
+    files: DataFrame, target: Folder, secret: Secret, chunk_bytes: int = CHUNK_BYTES
 ) -> None:
-    """Encrypt files, each with a fresh salt. ``names`` maps new names to names in ``source``.
+    """Encrypt the file at each ``path``, with a fresh salt, as ``file_name`` in ``target``.
 
-    In CBC a chunk depends on the one before, so each pass takes the next chunk of every unfinished
-    file. No file gets its name unless all succeed, and those already in ``target`` are kept.
+    In CBC a chunk depends on the one before. The first job takes every file's first chunk, and each
+    later job carries the longer files through several more. No file gets its name unless all
+    succeed, and those already in ``target`` are kept.
     """
-    sizes = source.sizes()
-    absent = sorted(set(names.values()) - sizes.keys())
-    if absent:
-        raise FileNotFoundError(f"Cannot encrypt {', '.join(absent)}: not in {source.path}")
-    chunks = {}
-    for name in sorted(names.keys() - target.sizes().keys()):
-        salt = os.urandom(SALT_BYTES)
-        key, iv = derive_key(secret.passphrase, salt, secret.digest)
-        path, size = source.file(names[name]), sizes[names[name]]
-        chunks[name] = _PlainChunk(name, path, size, 0, MAGIC + salt, key, iv)
-
-    pieces = defaultdict(list)
+    chains, steps = files.select("file_name", "path", "size"), 1
+    has_more = F.size("pieces").cast("long") * chunk_bytes < F.col("size")
     with target.staging() as hidden:
-        while chunks:
-            for name, piece, tail in _seal(list(chunks.values()), target / hidden, chunk_bytes):
-                pieces[name].append(piece)
-                done = chunks.pop(name)
-                if (offset := done.offset + chunk_bytes) < done.size:
-                    chunks[name] = done._replace(offset=offset, preamble=b"", iv=bytes(tail))
-        for name, piece in join_pieces(target / hidden, pieces).items():
-            target.rename(f"{hidden}/{piece}", name)
+        advance = partial(_advance, target.path, target.file(hidden), secret, chunk_bytes)
+        while steps:
+            chains = task_files.spread(chains, "file_name")
+            for _ in range(steps):
+                plain = for_each(chains, partial(advance, True), f"{_CHAIN}, {_CIPHER_INPUT}")
+                sealed = encrypt_chunk(plain.data, plain.key, plain.iv, plain.is_last)
+                chains = plain.withColumn("sealed", sealed).drop("data", "key", "iv", "is_last")
+            chains = materialize(for_each(chains, partial(advance, False), _CHAIN))
+            steps = _CHUNKS_PER_JOB if chains.where(has_more).count() else 0
+        target.adopt(task_files.spread(chains, "file_name"))
 
 
 def decrypt_files(
-    source: Folder,
-    target: Folder,
-    names: Mapping[str, str],
-    secret: Secret,
-    chunk_bytes: int = CHUNK_BYTES,
-) -> list[str]:
-    """Decrypt files, all chunks at once. ``names`` maps new names to names in ``source``.
+    files: DataFrame, target: Folder, secret: Secret, chunk_bytes: int = CHUNK_BYTES
+) -> None:
+    """Decrypt the file at each ``path`` as ``file_name`` in ``target``, all chunks at once.
 
-    Returns the new names of those that decrypted; absent and damaged files are passed over.
+    Damaged files are passed over.
     """
-    sizes = source.sizes()
-    chunks = [
-        (name, source.file(sealed), offset, offset + chunk_bytes >= sizes[sealed])
-        for name, sealed in names.items()
-        if sealed in sizes and sizes[sealed] % BLOCK_BYTES == 0
-        for offset in range(PREAMBLE_BYTES, sizes[sealed], chunk_bytes)
-    ]
-    pieces = defaultdict(list)
-    with target.staging() as hidden:
-        for name, _, piece in sorted(_unseal(chunks, target / hidden, secret, chunk_bytes)):
-            pieces[name].append(piece)
-        readable = {name: parts for name, parts in pieces.items() if None not in parts}
-        for name, piece in join_pieces(target / hidden, readable).items():
-            target.rename(f"{hidden}/{piece}", name)
-    return sorted(readable)
-
-
-class _PlainChunk(NamedTuple):
-    name: str
-    path: str
-    size: int
-    offset: int
-    preamble: bytes
-    key: bytes
-    iv: bytes
-
-
-def _seal(chunks: list[_PlainChunk], staging: Folder, chunk_bytes: int) -> list[Row]:
-    """Encrypt each chunk into a piece; report its file, the piece and the last cipher block."""
-    pieces_path = staging.path
-
-    def load(name, path, size, offset, preamble, key, iv):
-        is_last = offset + chunk_bytes >= size
-        return name, preamble, read_range(path, offset, chunk_bytes), key, iv, is_last
-
-    def save(name, preamble, data):
-        return name, write_piece(pieces_path, [preamble, data]), data[-BLOCK_BYTES:]
-
-    work = local_frame(
-        staging.spark,
-        chunks,
-        "name string, path string, size long, offset long, preamble binary, key binary, iv binary",
-    )
-    plain = for_each(work, load, f"name string, preamble binary, {_CIPHER_INPUT}")
-    cipher = encrypt_chunk(plain.data, plain.key, plain.iv, plain.is_last)
-    sealed = plain.select("name", "preamble", cipher.alias("data"))
-    return for_each(sealed, save, "name string, piece string, tail binary").collect()
-
-
-def _unseal(chunks: list[tuple], staging: Folder, secret: Secret, chunk_bytes: int) -> list[Row]:
-    """Decrypt each chunk into a piece; report its file, its offset and the piece, if it has one."""
-    pieces_path, passphrase, digest = staging.path, secret.passphrase, secret.digest
-
-    def load(name, path, offset, is_last):
+
+    def load(file_name: str, path: str, size: int, offset: int) -> tuple:
         preamble = read_range(path, 0, PREAMBLE_BYTES)
-        key, iv = derive_key(passphrase, preamble[len(MAGIC) :], digest)
+        key, iv = derive_key(secret.passphrase, preamble[len(MAGIC) :], secret.digest)
         if offset > PREAMBLE_BYTES:
             iv = read_range(path, offset - BLOCK_BYTES, BLOCK_BYTES)
         data = read_range(path, offset, chunk_bytes) if preamble.startswith(MAGIC) else None
-        return name, offset, data, key, iv, is_last
-
-    def save(name, offset, data):
-        return name, offset, None if data is None else write_piece(pieces_path, [data])
+        return file_name, offset, data, key, iv, offset + chunk_bytes >= size
 
-    work = local_frame(
-        staging.spark, chunks, "name string, path string, offset long, is_last boolean"
-    )
-    sealed = for_each(work, load, f"name string, offset long, {_CIPHER_INPUT}")
+    size = F.col("size")
+    whole = files.where((size % BLOCK_BYTES == 0) & (size > PREAMBLE_BYTES))
+    chunks = task_files.chunks(whole["file_name", "path", "size"], chunk_bytes, PREAMBLE_BYTES)
+    sealed = for_each(chunks, load, f"file_name string, offset long, {_CIPHER_INPUT}")
     text = decrypt_chunk(sealed.data, sealed.key, sealed.iv, sealed.is_last)
-    plain = sealed.select("name", "offset", text.alias("data"))
-    return for_each(plain, save, "name string, offset long, piece string").collect()
+    plain = sealed.select("file_name", "offset", text.alias("data"))
+    with target.staging() as hidden:
+        staging = target.file(hidden)
+
+        def save(file_name: str, offset: int, data: bytes | None) -> tuple:
+            return file_name, offset, None if data is None else write_piece(staging, [data])
+
+        pieces = for_each(plain, save, "file_name string, offset long, piece string")
+        target.adopt(in_order(pieces, "offset").where(F.forall("pieces", F.isnotnull)))
+
+
+def _advance(
+    target: str,
+    staging: str,
+    secret: Secret,
+    chunk_bytes: int,
+    loads_next: bool,
+    *,
+    file_name: str,
+    path: str,
+    size: int,
+    salt: bytes | None = None,
+    tail: bytes | None = None,
+    pieces: list[str] | None = None,
+    sealed: bytes | None = None,
+) -> tuple | None:
+    """Write a file's newly ``sealed`` chunk as a piece, and load its next chunk if asked to."""
+    if salt is None and task_files.look_up(task_files.inside(target, file_name)).is_file:
+        return None
+    salt, pieces = salt or os.urandom(SALT_BYTES), pieces or []
+    if sealed is not None:
+        preamble = b"" if pieces else MAGIC + salt
+        pieces, tail = [*pieces, write_piece(staging, [preamble, sealed])], sealed[-BLOCK_BYTES:]
+    chain = file_name, path, size, salt, tail, pieces
+    if not loads_next:
+        return chain
+    offset = len(pieces) * chunk_bytes
+    data = read_range(path, offset, chunk_bytes) if offset < size or not pieces else None
+    key, iv = derive_key(secret.passphrase, salt, secret.digest)
+    return *chain, data, key, tail or iv, offset + chunk_bytes >= size

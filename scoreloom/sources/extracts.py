@@ -1,19 +1,21 @@
 """Coded extracts: quoted, semicolon-separated files in which each file has its own header."""
 
-import re
-from collections.abc import Callable, Iterable, Sequence
+import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.functions.fields import is_number, quoted_line, text_or_null, with_fields
-from scoreloom.functions.file_names import extract_pattern, is_extract
-from scoreloom.runtime import constant, materialize
+from scoreloom.functions.file_names import is_extract
+from scoreloom.runtime import constant, materialize, run_together
 from scoreloom.settings import Settings
 from scoreloom.sources.folders import Folder, work_folder
 from scoreloom.sources.tables import Tables
-from scoreloom.sources.text_files import read_lines, write_named_files
+from scoreloom.sources.text_files import SPLIT_BYTES, number_lines, scan_lines, write_named_files
+
+log = logging.getLogger(__name__)
 
 CREATED = "Created timestamp"
 LAST_UPDATE = "Last Update"
@@ -35,7 +37,7 @@ def repair_headers(names: Column) -> Column:
 
 @dataclass(frozen=True)
 class ExtractSet:
-    """A set of coded extracts, parsed lazily.
+    """A set of coded extracts.
 
     Line 1 of a file is its header. A *record* is a later line with closed quotes and as many
     fields as the header; all other later lines are *bad*, and so are all lines under a header that
@@ -46,7 +48,8 @@ class ExtractSet:
     once, so that what the lines are joined with stays small and the lines need not be shuffled.
 
     Attributes:
-        lines: ``file_name``, ``line_no`` and ``line`` of the files.
+        lines: ``file_name``, ``line_no`` and ``line`` of the files. Lines read from a folder are
+            stored with their ``fields``, so that each is split only once.
         files: Each ``file_name`` with the ``layout`` of its header.
         layouts: For each ``layout``, the array ``names`` as written, the repaired ``columns``,
             ``codes`` (the columns again, but null where one is no code) and ``is_usable``.
@@ -62,29 +65,32 @@ class ExtractSet:
     @classmethod
     def from_lines(cls, lines: DataFrame, settings: Settings) -> "ExtractSet":
         """The extracts in a table of lines. Files with other names are ignored."""
-        lines = lines.where(is_extract(F.col("file_name"), settings.file_prefix))
-        first_lines = lines.where(F.col("line_no") == 1).select("file_name", "line")
-        first_lines = materialize(first_lines.withColumn("layout", F.unhex(F.sha2("line", 256))))
-
-        no_code = list(identity_columns(settings).values())
-        codes = F.transform("columns", lambda name: F.when(~name.isin(no_code), name))
-        all_differ = F.size(F.array_distinct("names")) == F.size("names")
-        layouts = (
-            with_fields(first_lines.select("layout", "line").distinct())
-            .select("layout", F.coalesce("fields", F.array("line")).alias("names"))
-            .withColumn("columns", repair_headers(F.col("names")))
-            .withColumn("codes", codes)
-            .withColumn("is_usable", F.array_contains("names", settings.user_column) & all_differ)
-        )
-        return cls(lines, first_lines.drop("line"), materialize(layouts), settings)
+        lines = extract_files(lines, settings)
+        return cls(lines, *_files_and_layouts(lines.where("line_no = 1"), settings), settings)
 
     @classmethod
-    def from_folder(
-        cls, folder: Folder, settings: Settings, names: Iterable[str] | None = None
+    def from_folder(cls, folder: Folder, settings: Settings) -> "ExtractSet":
+        """The extracts in a folder. Other files are ignored."""
+        return cls.from_files(folder.require().files(), settings)
+
+    @classmethod
+    def from_files(
+        cls, files: DataFrame, settings: Settings, split_bytes: int = SPLIT_BYTES
     ) -> "ExtractSet":
-        """The extracts in a folder, or those among ``names``. Other files are ignored."""
-        chosen = extract_names(folder.names() if names is None else names, settings)
-        return cls.from_lines(read_lines(folder, chosen), settings)
+        """The extracts in a listing of files. Other files are ignored."""
+        parsed = with_fields(scan_lines(extract_files(files, settings), split_bytes))
+        # Nearly every line is just its fields in quotes, and need not be stored beside them.
+        rebuilt = quoted_line(F.col("fields"))
+        stored = materialize(parsed.withColumn("line", F.nullif("line", rebuilt)))
+        stored = stored.withColumn("line", F.coalesce("line", rebuilt))
+        first_lines = stored.where("split = 0 AND place = 0")
+        lines, headers, _ = run_together(
+            files.sparkSession,
+            lambda: number_lines(stored),
+            lambda: _files_and_layouts(first_lines, settings),
+            lambda: _warn_of_stray_bytes(first_lines),
+        )
+        return cls(lines, *headers, settings)
 
     @property
     def headers(self) -> DataFrame:
@@ -106,8 +112,8 @@ class ExtractSet:
         complete = replace(self, layouts=self.layouts.where(F.size(absent_codes(kept)) == 0))
         return complete.select_codes(lambda code: F.array_contains(listed, code))
 
-    def body(self) -> DataFrame:
-        """The lines after the headers, with ``fields`` and the ``reason`` why a line is bad.
+    def judged(self) -> DataFrame:
+        """All lines with their ``fields``, and the ``reason`` why a line after the header is bad.
 
         ``user_id``, ``created`` and ``last_update`` are null where they are absent or missing.
         """
@@ -121,15 +127,18 @@ class ExtractSet:
             .when(F.col("fields").isNull(), "unclosed quote")
             .when(F.size("fields") != F.size("codes"), "wrong field count")
         )
+        lines = self.lines.join(self.files, "file_name")
+        lines = lines.join(self.layouts.withColumns(places), "layout")
         return (
-            self.lines.where(F.col("line_no") > 1)
-            .join(self.files, "file_name")
-            .join(self.layouts.withColumns(places), "layout")
-            .transform(with_fields)
+            (lines if "fields" in lines.columns else with_fields(lines))
             .withColumns({alias: text_or_null(F.get("fields", alias)) for alias in identity})
             .withColumn("reason", reason)
         )
 
+    def body(self) -> DataFrame:
+        """The lines of ``judged`` after the headers."""
+        return self.judged().where(F.col("line_no") > 1)
+
     def records(self) -> DataFrame:
         """The good lines of ``body``, repeats included."""
         return self.body().where(F.col("reason").isNull()).drop("reason", "line")
@@ -160,11 +169,9 @@ class ExtractSet:
         return self.cells().where(F.col("user_id").isNotNull())
 
 
-def extract_names(names: Iterable[str], settings: Settings) -> list[str]:
-    """The names of coded extracts among ``names``, from oldest to newest."""
-    pattern = re.compile(extract_pattern(settings.file_prefix))
-    by_end_stamp = sorted((match[2], name) for name in names if (match := pattern.match(name)))
-    return [name for _, name in by_end_stamp]
+def extract_files(rows: DataFrame, settings: Settings) -> DataFrame:
+    """The rows whose ``file_name`` is that of a coded extract."""
+    return rows.where(is_extract(F.col("file_name"), settings.file_prefix))
 
 
 def absent_codes(kept: Sequence[str]) -> Column:
@@ -181,7 +188,7 @@ def count_code_fields(test: Callable[[Column], Column]) -> Column:
     return F.size(F.filter("fields", counts)).cast("long")
 
 
-def write_extracts(headers: DataFrame, records: DataFrame, folder: Folder) -> list[str]:
+def write_extracts(headers: DataFrame, records: DataFrame, folder: Folder) -> None:
     """Write coded extracts, with every field quoted and missing values left empty.
 
     ``headers`` has ``file_name`` and ``columns``; ``records`` has ``file_name``, ``fields`` and a
@@ -193,7 +200,7 @@ def write_extracts(headers: DataFrame, records: DataFrame, folder: Folder) -> li
     body = records.select(
         "file_name", "line_no", quoted_line(F.col("fields"), blank_missing=True).alias("line")
     )
-    return write_named_files(body.unionByName(first_lines), folder)
+    write_named_files(body.unionByName(first_lines), folder)
 
 
 def extract_folder(spark: SparkSession, tables: Tables, path: str | None = None) -> Folder:
@@ -202,3 +209,34 @@ def extract_folder(spark: SparkSession, tables: Tables, path: str | None = None)
     if path is None:
         write_named_files(tables["extract_lines"], folder)
     return folder
+
+
+def _files_and_layouts(first_lines: DataFrame, settings: Settings) -> list[DataFrame]:
+    marked = first_lines.select("file_name", "line", F.unhex(F.sha2("line", 256)).alias("layout"))
+    no_code = list(identity_columns(settings).values())
+    codes = F.transform("columns", lambda name: F.when(~name.isin(no_code), name))
+    all_differ = F.size(F.array_distinct("names")) == F.size("names")
+
+    def layouts() -> DataFrame:
+        return materialize(
+            with_fields(marked.select("layout", "line").distinct())
+            .select("layout", F.coalesce("fields", F.array("line")).alias("names"))
+            .withColumn("columns", repair_headers(F.col("names")))
+            .withColumn("codes", codes)
+            .withColumn("is_usable", F.array_contains("names", settings.user_column) & all_differ)
+        )
+
+    return run_together(marked.sparkSession, lambda: materialize(marked.drop("line")), layouts)
+
+
+def _warn_of_stray_bytes(first_lines: DataFrame) -> None:
+    line = F.col("line")
+    unclean = first_lines.where(line.startswith("\ufeff") | line.endswith("\r"))
+    files, example = unclean.agg(F.count("*"), F.min("file_name")).first()
+    if files:
+        log.warning(
+            "%d files, such as %s, have CRLF line ends or a byte-order mark, and lose their last "
+            "or first column. Normalize them first.",
+            files,
+            example,
+        )

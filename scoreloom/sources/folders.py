@@ -1,17 +1,32 @@
-"""Listing, renaming and small marker files, on any file system that Spark can reach."""
+"""Folders on shared storage: their files as DataFrames, and their small marker files."""
 
+import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import asdict
 from itertools import count
+from urllib.parse import quote
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.runtime import scratch_dir, scratch_under, shared_root
+from scoreloom.settings import Settings
+from scoreloom.sources import task_files
+
+FILE_LISTING = "file_name string, path string, size long, modified long"
+
+# These settings decide only labels, which keep their own record of the rules that made them.
+_LABEL_SETTINGS = ("interest_threshold",)
+
+
+class WorkMismatch(RuntimeError):
+    """A folder holds work that something else began, and that this run must not continue."""
 
 
 class Folder:
-    """A folder on shared storage. Bulk data never passes through this class."""
+    """A folder on shared storage. Whatever grows with the data is left to tasks."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -28,9 +43,7 @@ class Folder:
 
     def file(self, name: str) -> str:
         """The full path of an entry. A name may not lead out of the folder."""
-        if any(part in ("", ".", "..") for part in name.split("/")):
-            raise ValueError(f"{name!r} does not name a file inside {self.path}")
-        return f"{self.path}/{name}"
+        return task_files.inside(self.path, name)
 
     def next_path(self, stem: str) -> str:
         """The first free path of ``<stem>-1``, ``<stem>-2``..., so earlier output stays."""
@@ -43,21 +56,64 @@ class Folder:
         if not self._fs.mkdirs(self._root):
             raise OSError(f"Could not create {self.path}")
 
+    def exists(self) -> bool:
+        return self._fs.exists(self._root)
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._entry(name))
 
-    def names(self) -> list[str]:
-        """The files directly in an input folder. Its absence is a mistake, and so an error."""
-        if not self._fs.exists(self._root):
+    def require(self) -> "Folder":
+        """This folder as an input, whose absence is a mistake and so an error."""
+        if not self.exists():
             raise FileNotFoundError(f"There is no folder {self.path}")
-        return list(self.sizes())
-
-    def sizes(self) -> dict[str, int]:
-        """The size in bytes of each file directly in the folder, if that exists yet."""
-        if not self._fs.exists(self._root):
-            return {}
-        listing = self._fs.listStatus(self._root)
-        return {entry.getPath().getName(): entry.getLen() for entry in listing if entry.isFile()}
+        return self
+
+    def files(self, named: DataFrame | None = None) -> DataFrame:
+        """The ``FILE_LISTING`` of the files directly in the folder, if that exists yet.
+
+        With ``named``, only its ``file_name``s are looked up. Tasks do the looking, anew whenever
+        the result is computed. ``modified`` is in nanoseconds.
+        """
+        root = self.path
+
+        def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for names in (batch["file_name"].to_pylist() for batch in batches):
+                asked = (task_files.look_up(task_files.inside(root, name)) for name in names)
+                found = task_files.entries(root) if names == [None] else asked
+                rows = [
+                    (info.base_name, f"{root}/{info.base_name}", info.size, info.mtime_ns)
+                    for info in found
+                    if info.is_file
+                ]
+                if rows:
+                    columns = list(map(list, zip(*rows)))
+                    yield pa.record_batch(columns, ["file_name", "path", "size", "modified"])
+
+        if named is None:
+            # Spark cannot tell the size of this seed, so it takes nothing made from it for small.
+            seed = self.spark.sparkContext.parallelize([(None,)], 1)
+            named = self.spark.createDataFrame(seed, "file_name string")
+        return named.select("file_name").mapInArrow(describe, FILE_LISTING)
+
+    def adopt(self, staged: DataFrame) -> None:
+        """Have tasks join the ``pieces`` of each ``file_name`` and give the file that name.
+
+        A file that is there already stays untouched; if its content differs, that is an error.
+        """
+        root = self.path
+
+        def name(file_name: str, pieces: list[str]) -> None:
+            task_files.give_name(pieces, task_files.inside(root, file_name))
+
+        task_files.do_each(staged.select("file_name", "pieces"), name)
+
+    def adopt_one(self, path: str, name: str) -> None:
+        """Do as ``adopt`` for a single whole file, without a Spark job."""
+        task_files.give_name([path], self.file(name))
+
+    def bytes_in(self, name: str) -> int:
+        """The size of all files under an entry."""
+        return self._fs.getContentSummary(self._entry(name)).getLength()
 
     def glob(self, pattern: str) -> list[str]:
         """The sorted relative paths of the entries that match a glob pattern."""
@@ -83,7 +139,7 @@ class Folder:
             stream.close()
 
     def write(self, name: str, content: bytes) -> None:
-        """Create a small file. It appears whole or not at all, and never replaces another."""
+        """Create a small file under a name that is still free. It appears whole or not at all."""
         draft = f".{uuid.uuid4().hex}.draft"
         stream = self._fs.create(self._entry(draft), False)
         try:
@@ -92,6 +148,23 @@ class Folder:
             stream.close()
         self.rename(draft, name)
 
+    def bind(self, name: str, facts: Mapping[str, object]) -> None:
+        """Note in a small file what the folder's work is made from, or check that it still is.
+
+        Raises:
+            WorkMismatch: If the file has other facts.
+        """
+        text = json.dumps(facts, default=str, indent=1)
+        if not self.has(name):
+            self.write(name, text.encode())
+        noted, current = json.loads(self.read(name)), json.loads(text)
+        if changed := [fact for fact in current if noted.get(fact) != current[fact]]:
+            raise WorkMismatch(f"The work in {self.path} began with other {', '.join(changed)}")
+
+    def remove_own(self, name: str) -> None:
+        """Remove an entry that the caller has made itself, in this run, under a fresh name."""
+        self._fs.delete(self._entry(name), True)
+
     @contextmanager
     def staging(self) -> Iterator[str]:
         """The name of a new hidden subfolder for unfinished files, which is removed afterwards."""
@@ -100,13 +173,18 @@ class Folder:
         try:
             yield name
         finally:
-            self._fs.delete(self._entry(name), True)
+            self.remove_own(name)
+
+
+def read_small_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    parent, _, name = Folder(spark, path).path.rpartition("/")
+    return Folder(spark, f"{parent}/").read(name)
 
 
 def first_line(spark: SparkSession, path: str) -> bytes:
     """The first line of a small file, such as one that holds a passphrase."""
-    parent, _, name = Folder(spark, path).path.rpartition("/")
-    return Folder(spark, f"{parent}/").read(name).partition(b"\n")[0]
+    return read_small_file(spark, path).partition(b"\n")[0]
 
 
 def work_folder(spark: SparkSession, purpose: str, path: str | None = None) -> Folder:
@@ -114,6 +192,18 @@ def work_folder(spark: SparkSession, purpose: str, path: str | None = None) -> F
     return Folder(spark, path or scratch_dir(spark, purpose))
 
 
+def day_folder(work: Folder, settings: Settings) -> Folder:
+    """The part of a work folder for one tenant and day. It resumes only with the same settings."""
+    day = work / f"{quote(settings.tenant, safe='')}/{settings.cohort()}"
+    day.bind("settings.json", run_facts(settings))
+    return day
+
+
+def run_facts(settings: Settings) -> dict[str, object]:
+    """The settings that decide what a day's extract and delivery hold."""
+    return {name: value for name, value in asdict(settings).items() if name not in _LABEL_SETTINGS}
+
+
 @contextmanager
 def temporary_scratch(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch data that a block makes when it ends. Its DataFrames end with it."""

@@ -23,6 +23,7 @@ SCHEMAS = {
     "extract_lines": "file_name string, line_no bigint, line string",
     "code_dictionary": "code string, category string, subcategory string",
     "keep_list": "code string",
+    "code_columns": "code string, column_name string",
     "user_demographics": "user_id string, category string, subcategory string",
     "user_categories": "user_id string, category string, subcategory string",
 }
@@ -57,6 +58,11 @@ class ParquetTables(dict):
         return self[name]
 
 
+def column_names(name: str) -> list[str]:
+    """The declared columns of a table."""
+    return StructType.fromDDL(SCHEMAS[name]).names
+
+
 def check_schema(rows: DataFrame, name: str) -> DataFrame:
     """The declared columns of table ``name``. Fails if one is missing or has another type."""
     found = dict(rows.dtypes)

@@ -1,12 +1,14 @@
-"""Raw bytes of files, read and written by tasks. Spark has no sink of its own for them."""
+"""Files as tasks list, read, write and name them. Spark has no sink of its own for named files."""
 
 import hashlib
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain
 
 import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -26,11 +28,30 @@ def _locate(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return file_system, f"{root.rstrip('/')}/{inner}"
 
 
+def inside(folder: str, name: str) -> str:
+    """The path of a folder's entry. A name may not lead out of the folder."""
+    if any(part in ("", ".", "..") for part in name.split("/")):
+        raise ValueError(f"{name!r} does not name a file inside {folder}")
+    return f"{folder}/{name}"
+
+
+def look_up(path: str) -> pyarrow.fs.FileInfo:
+    """What the storage knows of a path, which need not exist."""
+    file_system, location = _locate(path)
+    return file_system.get_file_info(location)
+
+
+def entries(folder: str) -> list[pyarrow.fs.FileInfo]:
+    """What lies directly in a folder, if that exists."""
+    file_system, location = _locate(folder)
+    return file_system.get_file_info(pyarrow.fs.FileSelector(location, allow_not_found=True))
+
+
 def read_range(path: str, offset: int, length: int) -> bytes:
     """Up to ``length`` bytes of a file, from ``offset`` on."""
     file_system, location = _locate(path)
     with file_system.open_input_file(location) as source:
-        return source.read_at(length, offset)
+        return source.read_at(min(length, max(source.size() - offset, 0)), offset)
 
 
 def stream(path: str) -> Iterator[bytes]:
@@ -49,33 +70,73 @@ def write(path: str, buffers: Iterable[bytes]) -> int:
 
 
 def write_piece(folder: str, buffers: Iterable[bytes]) -> str:
-    """Write a file under a fresh name and return that name.
+    """Write a file under a fresh name and return its path.
 
-    Two attempts at one task thus never touch the same file, and only the name reported by the
+    Two attempts at one task thus never touch the same file, and only the path reported by the
     attempt that succeeded is ever used.
     """
-    name = f"piece-{uuid.uuid4().hex}"
-    write(f"{folder}/{name}", buffers)
-    return name
+    path = f"{folder}/piece-{uuid.uuid4().hex}"
+    write(path, buffers)
+    return path
 
 
-def size_and_sha256(path: str) -> tuple[int, str]:
-    """A file's length in bytes and its SHA-256 digest in hex."""
-    size, digest = 0, hashlib.sha256()
-    for buffer in stream(path):
-        size += len(buffer)
+def sha256(*paths: str) -> str:
+    """The SHA-256 digest, in hex, of some files' content end to end."""
+    digest = hashlib.sha256()
+    for buffer in chain.from_iterable(map(stream, paths)):
         digest.update(buffer)
-    return size, digest.hexdigest()
+    return digest.hexdigest()
+
+
+def is_there(target: str, sources: Sequence[str]) -> bool:
+    """Whether ``target`` exists. It is an error if it does, but not with the sources' content."""
+    found = look_up(target)
+    if found.is_file:
+        is_same_size = found.size == sum(look_up(source).size for source in sources)
+        if not is_same_size or sha256(target) != sha256(*sources):
+            raise FileExistsError(f"{target} exists already, with other content")
+    return found.is_file
 
 
-def for_each(items: DataFrame, action: Callable[..., Sequence], schema: str) -> DataFrame:
-    """Call ``action`` in a task with the columns of each file or chunk; it returns one row."""
+def give_name(pieces: Sequence[str], target: str) -> None:
+    """Make one whole file of some pieces, unless it is there. An attempt may be repeated."""
+    was_moved = not look_up(pieces[0]).is_file and look_up(target).is_file
+    if was_moved or is_there(target, pieces):
+        return
+    whole = pieces[0]
+    if len(pieces) > 1:
+        whole = write_piece(whole.rpartition("/")[0], chain.from_iterable(map(stream, pieces)))
+    file_system, location = _locate(target)
+    if look_up(target.rpartition("/")[0]).type == pyarrow.fs.FileType.NotFound:
+        file_system.create_dir(location.rpartition("/")[0])
+    file_system.move(_locate(whole)[1], location)
+
+
+def spread(items: DataFrame, *keys: str) -> DataFrame:
+    """Share out a list of work among all cores. Spark would judge it too small to be worth that."""
+    return items.repartition(items.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
+def chunks(files: DataFrame, chunk_bytes: int, skip: int = 0) -> DataFrame:
+    """Each file with the ``offset`` of each of its chunks, at least one, shared out among tasks."""
+    last = F.greatest(F.col("size") - 1, F.lit(skip))
+    offsets = F.explode(F.sequence(F.lit(skip).cast("long"), last, F.lit(chunk_bytes)))
+    return spread(files.withColumn("offset", offsets), "file_name", "offset")
+
+
+def for_each(items: DataFrame, action: Callable[..., Sequence | None], schema: str) -> DataFrame:
+    """Call ``action`` in a task with the columns of each file or chunk; it returns a row or None."""
     result = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for position in range(batch.num_rows):
-                values = action(**batch.slice(position, 1).to_pylist()[0])
-                yield pa.record_batch([[value] for value in values], schema=result)
+                if (values := action(**batch.slice(position, 1).to_pylist()[0])) is not None:
+                    yield pa.record_batch([[value] for value in values], schema=result)
 
     return items.mapInArrow(run, schema)
+
+
+def do_each(items: DataFrame, action: Callable[..., None]) -> None:
+    """Call ``action`` in a task with the columns of each row, now."""
+    for_each(items, action, "nothing int").write.format("noop").mode("append").save()

@@ -1,116 +1,142 @@
-"""Folders of named text files as DataFrames of ``file_name``, ``line_no`` and ``line``."""
+"""Folders of named text files as DataFrames of ``file_name``, ``line_no`` and ``line``.
 
-import re
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+A line ends at a line feed, and keeps every other byte: a carriage return and a byte-order mark too.
+The files to read are a DataFrame, as ``Folder.files`` gives it, so there may be any number of them.
+"""
+
+from collections.abc import Iterator
 from contextlib import contextmanager
-from itertools import chain
-from urllib.parse import unquote
+from itertools import groupby, pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreloom.functions.times import floor_div
-from scoreloom.runtime import local_frame, materialize
+from scoreloom.runtime import materialize
 from scoreloom.sources import task_files
 from scoreloom.sources.folders import Folder
 
 # Each task sorts and writes at most this many lines of a file. A usual shard is a single piece.
 PIECE_LINES = 32_000
+# A task reads this much of a file at a time. A usual shard is a single split.
+SPLIT_BYTES = 32 << 20
 
+_LINES_PER_BATCH = 4_096
 
-def literal_paths(folder: Folder, names: Iterable[str]) -> list[str]:
-    """Paths for Spark's readers, which would take brackets and the like for glob patterns."""
-    return [re.sub(r"([*?\[\]{}\\])", r"\\\1", folder.file(name)) for name in names]
 
+def scan_lines(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """``file_name`` and ``line`` of some files, read in parallel splits.
 
-def source_file_name() -> Column:
-    """The name of the file that a scanned row came from. Spark reports it percent-encoded."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    Each line also has the number of its ``split``, its ``place`` there, both from 0, and that
+    split's number of lines as ``split_lines``.
+    """
 
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for split in (split for batch in batches for split in batch.to_pylist()):
+            lines = _lines_starting_in(split["path"], split["offset"], split_bytes)
+            columns = {
+                "file_name": pa.repeat(split["file_name"], len(lines)),
+                "split": np.full(len(lines), split["offset"] // split_bytes),
+                "place": np.arange(len(lines)),
+                "split_lines": np.full(len(lines), len(lines)),
+                "line": lines.view(pa.string()),
+            }
+            yield from pa.table(columns).to_batches(_LINES_PER_BATCH)
 
-def scan_lines(folder: Folder, names: Sequence[str]) -> DataFrame:
-    """``file_name`` and ``line`` of the named files, and the byte offset of the ``split``."""
-    return folder.spark.read.text(literal_paths(folder, names), lineSep="\n").select(
-        source_file_name().alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.col("value").alias("line"),
-    )
+    splits = task_files.chunks(files.select("file_name", "path", "size"), split_bytes)
+    schema = "file_name string, split long, place long, split_lines long, line string"
+    return splits.mapInArrow(read, schema)
 
 
-def read_lines(folder: Folder, names: Sequence[str]) -> DataFrame:
-    """The lines of the named files, numbered from 1 within each file.
+def number_lines(scanned: DataFrame) -> DataFrame:
+    """Put ``line_no``, from 1 in each file, in place of the places of stored ``scan_lines``.
 
-    Large files are read in parallel splits. A line's number is its place in its split plus the
-    lines of the splits before it, so only one row for each split is shuffled.
+    Only one row for each split is shuffled.
     """
-    serial = F.monotonically_increasing_id()
-    scanned = materialize(scan_lines(folder, names).withColumn("serial", serial))
-    lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split"))
-    splits = (
-        scanned.groupBy("file_name", "split")
-        .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
-        .select("file_name", "split", (lines_so_far - F.col("last_serial")).alias("shift"))
-    )
-    return scanned.join(materialize(splits), ["file_name", "split"]).select(
-        "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line"
+    so_far = F.sum("split_lines").over(Window.partitionBy("file_name").orderBy("split"))
+    splits = scanned.where("place = 0").select(
+        "file_name", "split", (so_far - F.col("split_lines")).alias("before")
     )
+    numbered = scanned.join(materialize(splits), ["file_name", "split"])
+    line_no = F.expr("before + place + 1")
+    return numbered.withColumn("line_no", line_no).drop("before", "place", "split_lines")
 
 
-def join_pieces(staging: Folder, pieces: Mapping[str, Sequence[str]]) -> dict[str, str]:
-    """One staged file for each name. Tasks stream several pieces into one, in the given order."""
-    whole = {name: parts[0] for name, parts in pieces.items() if len(parts) == 1}
-    split = [
-        (name, [staging.file(part) for part in parts])
-        for name, parts in pieces.items()
-        if len(parts) > 1
-    ]
-    if not split:
-        return whole
-    target = staging.path
+def read_lines(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """The lines of some files, numbered from 1 within each file."""
+    scanned = materialize(scan_lines(files, split_bytes))
+    return number_lines(scanned).select("file_name", "line_no", "line")
 
-    def concatenate(name: str, paths: list[str]) -> tuple[str, str]:
-        buffers = chain.from_iterable(task_files.stream(path) for path in paths)
-        return name, task_files.write_piece(target, buffers)
 
-    work = local_frame(staging.spark, split, "name string, paths array<string>")
-    joined = task_files.for_each(work, concatenate, "name string, piece string")
-    return whole | dict(joined.collect())
+def in_order(pieces: DataFrame, order: str) -> DataFrame:
+    """Each ``file_name`` with the list of its ``pieces``, from a row for each ``piece``."""
+    listed = F.sort_array(F.collect_list(F.struct(order, "piece"))).piece
+    return task_files.spread(pieces, "file_name").groupBy("file_name").agg(listed.alias("pieces"))
 
 
 @contextmanager
 def staged_files(
     lines: DataFrame, folder: Folder, piece_lines: int = PIECE_LINES
-) -> Iterator[dict[str, str]]:
-    """Write each file out of sight, and yield where in ``folder`` each one waits for its name."""
+) -> Iterator[DataFrame]:
+    """Yield each ``file_name`` with its ``pieces``, which get written out of sight in ``folder``.
+
+    Lines that still have the ``split`` they were read in lie together already, and are written
+    where they are. Others are first shuffled into pieces of ``piece_lines``.
+    """
+    if "split" not in lines.columns:
+        lines = lines.withColumn("split", floor_div(F.col("line_no"), piece_lines))
+        lines = lines.repartition("file_name", "split")
+    ordered = lines.sortWithinPartitions("file_name", "line_no").select(
+        "file_name", "split", "line_no", F.concat("line", F.lit("\n")).cast("binary").alias("line")
+    )
     with folder.staging() as hidden:
-        staging = folder / hidden
-        (
-            lines.withColumn("piece", floor_div(F.col("line_no"), piece_lines))
-            .repartition("file_name", "piece")
-            .sortWithinPartitions("file_name", "piece", "line_no")
-            .select("file_name", "piece", "line")
-            .write.partitionBy("file_name", "piece")
-            .option("maxRecordsPerFile", 0)
-            .text(staging.file("text"), compression="none", lineSep="\n")
-        )
-        numbered = defaultdict(dict)
-        for path in staging.glob("text/file_name=*/piece=*/part-*"):
-            name, piece = (unquote(part.partition("=")[2]) for part in path.split("/")[1:3])
-            numbered[name][int(piece)] = path
-        pieces = {name: [paths[no] for no in sorted(paths)] for name, paths in numbered.items()}
-        yield {name: f"{hidden}/{path}" for name, path in join_pieces(staging, pieces).items()}
-
-
-def write_named_files(
-    lines: DataFrame, folder: Folder, piece_lines: int = PIECE_LINES
-) -> list[str]:
-    """Write one file for each ``file_name``, in ``line_no`` order, and return the names.
+        staging = folder.file(hidden)
+
+        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for (name, _), runs in groupby(_runs(batches), key=lambda run: run[0]):
+                parts = [part for _, part in runs]
+                texts = (b"".join(part["line"].drop_null().to_numpy(False)) for part in parts)
+                piece = task_files.write_piece(staging, texts)
+                first = parts[0]["line_no"][0].as_py()
+                yield pa.record_batch({"file_name": [name], "first": [first], "piece": [piece]})
+
+        written = ordered.mapInArrow(write, "file_name string, first long, piece string")
+        yield in_order(written, "first")
+
+
+def write_named_files(lines: DataFrame, folder: Folder, piece_lines: int = PIECE_LINES) -> None:
+    """Write one file for each ``file_name``, in ``line_no`` order.
 
-    A file gets its name only when it is complete. One that has its name already is therefore
-    finished and stays untouched, so a stopped job can simply be run again.
+    A file gets its name only when it is complete. One that is there already stays untouched if its
+    content is the same, so a stopped job can simply be run again; other content is an error.
     """
     with staged_files(lines, folder, piece_lines) as staged:
-        for name in sorted(staged.keys() - folder.sizes().keys()):
-            folder.rename(staged[name], name)
-        return sorted(staged)
+        folder.adopt(staged)
+
+
+def _lines_starting_in(path: str, offset: int, length: int) -> pa.Array:
+    """The lines that start in a range of bytes. The last may end beyond it."""
+    start = max(offset - 1, 0)
+    data = task_files.read_range(path, start, offset + length - start)
+    parts = [data.partition(b"\n")[2] if offset else data]
+    if not parts[0]:
+        return pa.array([], pa.binary())
+    end, step = start + len(data), 1 << 16
+    while not parts[-1].endswith(b"\n") and (more := task_files.read_range(path, end, step)):
+        parts.append(b"".join(more.partition(b"\n")[:2]))
+        end, step = end + step, 2 * step
+    text = pa.array([b"".join(parts).removesuffix(b"\n")])
+    return pc.split_pattern(text, b"\n").flatten()
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """Cut batches into runs of one file and split, each with these two."""
+    for batch in (batch for batch in batches if batch.num_rows):
+        names, splits = batch["file_name"], batch["split"]
+        changes = pc.or_(*(pc.not_equal(key[1:], key[:-1]) for key in (names, splits)))
+        starts = [0, *(np.flatnonzero(changes.to_numpy(False)) + 1)]
+        for start, end in pairwise([*starts, batch.num_rows]):
+            yield (names[start].as_py(), splits[start].as_py()), batch[start:end]

@@ -155,6 +155,13 @@ def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
             (None, "notes", None),
         ],
         "keep_list": [("I001",), ("I001",), ("I002",), ("I003",), (None,)],
+        "code_columns": [
+            *zip(["D002", "D001", "D003", "D004", "I001"], names),
+            ("I002", "votes:acme"),
+            ("I003", "Foreign Key"),
+            ("d005", names[0]),
+            ("I006", None),
+        ],
         "user_demographics": [
             (user, category, pick(labels))
             for user in users

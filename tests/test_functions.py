@@ -12,7 +12,7 @@ from scoreloom.functions.names import attribute_name, vote_name
 from scoreloom.functions.times import format_epoch_ms, range_stamps, utc_week
 from scoreloom.runtime import local_frame
 from scoreloom.settings import DEFAULTS, Settings
-from scoreloom.sources.extracts import extract_names
+from scoreloom.sources.extracts import extract_files
 
 
 @pytest.fixture
@@ -91,13 +91,15 @@ def test_names_are_null_when_a_part_is(evaluate):
     assert evaluate(*names) == (None, None, "votes:é ")
 
 
-def test_extracts_are_known_by_name_in_spark_and_in_listings(evaluate):
+def test_extracts_are_known_by_name_in_spark_and_in_listings(evaluate, folder):
     good = "EXTRACT_20240101000000_20240115235959-2.csv"
     names = [good, good + ".tmp", good + "\n", good.lower(), "EXTRACT_2024_2024.csv"]
     assert evaluate(
         *(is_extract(F.lit(name), "EXTRACT") for name in names)
     ) == (True,) + (False,) * 4
-    assert extract_names(names, DEFAULTS) == [good]
+    for name in names:
+        folder.write(name, b"")
+    assert [file.file_name for file in extract_files(folder.files(), DEFAULTS).collect()] == [good]
     assert evaluate(*parse_extract_name(F.lit(good), "EXTRACT")) == (
         "20240101000000", "20240115235959"
     )

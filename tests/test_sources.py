@@ -1,5 +1,7 @@
 """Stored tables, named files, CSV dialects, schemas and scratch space."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +11,6 @@ from scoreloom.runtime import (
     local_frame,
     materialize,
     run_together,
-    session_setting,
     shared_root,
 )
 from scoreloom.sources import csv_files
@@ -45,19 +46,63 @@ def test_of_two_writers_the_slower_one_fails(folder, pairs, monkeypatch):
     assert rows_of(table.read()) == [("faster", 1)]
 
 
-def test_only_the_written_partitions_are_replaced(folder, pairs):
-    table = StoredTable(folder, ["key"])
+def test_appends_are_merged_only_where_they_pile_up(folder, pairs):
+    table = StoredTable(folder, ["key"], max_folders=2)
     table.append(pairs(("007", 1), ("b", 1)))
     table.append(pairs(("b", 2)), batch_id=4)
-    earlier = table.read()
-    table.overwrite_partitions(pairs(("b", 9), ("c", 9)), batch_id=5)
-    assert rows_of(StoredTable(folder).read()) == [("007", 1), ("b", 9), ("c", 9)]
-    assert rows_of(earlier) == [("007", 1), ("b", 1), ("b", 2)]
-    assert (table.has_batch(5), table.has_batch(6), len(table.superseded())) == (True, False, 1)
+    earlier, untouched = table.read(), table.state.folders[0]
+    table.append(pairs(("b", 9), ("c", 9)), batch_id=5)
+    rows = [("007", 1), ("b", 1), ("b", 2), ("b", 9), ("c", 9)]
+    assert rows_of(StoredTable(folder).read()) == rows
+    assert rows_of(earlier) == rows[:3]
+    assert untouched in table.state.folders and len(table.state.folders) == 3
+    assert (table.has_batch(5), table.has_batch(6), len(table.superseded())) == (True, False, 3)
 
     table.compact()
-    assert rows_of(table.read()) == [("007", 1), ("b", 9), ("c", 9)]
-    assert (table.has_batch(5), len(table.superseded())) == (True, 3)
+    assert rows_of(table.read()) == rows
+    assert (table.has_batch(5), len(table.superseded())) == (True, 4)
+
+
+def test_a_one_key_change_reads_and_rewrites_only_its_bucket(spark, folder, pairs):
+    table = KeyedTable(folder, ["key"], max_deltas=1, bucket_bytes=200_000)
+    table.replace(spark.range(50_000).selectExpr("string(id) AS key", "id AS value"))
+    before = table.state
+    assert before.buckets == len(before.folders) >= 8
+    for value in (-1, -2):
+        change = table.with_stored(pairs(("7", value)))
+        assert len({path.split("/")[-2] for path in change.inputFiles()}) == 1
+        table.replace(change)
+        assert rows_of(table.last_written()) == [("7", each) for each in [*range(value, 0), 7]]
+    assert not table.state.deltas and len(set(before.folders) - set(table.state.folders)) == 1
+    assert table.discard_superseded() == []
+    assert StoredTable(folder).read().count() == 50_002
+
+
+def test_folders_stay_few_over_fifty_batches(spark, folder, pairs):
+    log, keyed = StoredTable(folder / "log"), KeyedTable(folder / "keyed", ["key"])
+
+    def most_folders(table, change) -> int:
+        counts = []
+        for batch in range(50):
+            change(pairs((str(batch % 20), batch)), batch)
+            table.discard_superseded()
+            counts.append(len(table.folder.glob("data/*")))
+        return max(counts)
+
+    jobs = [partial(most_folders, log, log.append), partial(most_folders, keyed, keyed.replace)]
+    assert max(run_together(spark, *jobs)) <= 9
+    assert sorted(value for _, value in rows_of(log.read())) == list(range(50))
+    assert sorted(value for _, value in rows_of(keyed.read())) == list(range(30, 50))
+
+
+def test_folders_of_an_earlier_run_are_listed_but_never_removed(folder, pairs):
+    StoredTable(folder).overwrite(pairs(("earlier", 1)))
+    table = StoredTable(folder)
+    earlier = table.read()
+    for value in (2, 3):
+        table.overwrite(pairs(("own", value)))
+    assert (len(table.superseded()), len(table.discard_superseded())) == (2, 1)
+    assert rows_of(earlier) == [("earlier", 1)]
 
 
 @pytest.mark.parametrize("max_deltas", [1, 16])
@@ -70,13 +115,30 @@ def test_keys_are_replaced_whole_whether_or_not_deltas_are_folded(folder, pairs,
 
 
 def test_long_files_keep_their_order_across_pieces_and_splits(spark, folder, tmp_path):
-    lengths = {"long [é] 5%+.txt": 2_000, "short.txt": 2}
+    lengths = {"long [é] 5%+:.txt": 2_000, "short.txt": 2}
     lines = [(name, no, "x" * (no % 7)) for name in lengths for no in range(1, lengths[name] + 1)]
     frame = local_frame(spark, lines[::-1], "file_name string, line_no bigint, line string")
-    assert write_named_files(frame, folder, piece_lines=170) == list(lengths)
-    assert sorted(file_states(tmp_path)) == list(lengths)
-    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "1000"):
-        assert rows_of(read_lines(folder, list(lengths))) == lines
+    write_named_files(frame, folder, piece_lines=170)
+    written = file_states(tmp_path)
+    assert sorted(written) == list(lengths)
+    assert rows_of(read_lines(folder.files(), split_bytes=1_000)) == lines
+
+    write_named_files(frame, folder)
+    with pytest.raises(Exception, match="exists already, with other content"):
+        write_named_files(frame.where("line_no > 1"), folder)
+    assert file_states(tmp_path) == written
+
+
+@pytest.mark.parametrize("split_bytes", [1, 3, 100_000])
+def test_every_line_is_read_once_wherever_the_splits_fall(folder, split_bytes):
+    files = {"empty": "", "blank": "\n\n", "open end": "ab\n\ncdé\r\nf", "long": "x" * 300 + "\ny\n"}
+    for name, text in files.items():
+        folder.write(name, text.encode())
+    assert rows_of(read_lines(folder.files(), split_bytes)) == sorted(
+        (name, no, line)
+        for name, text in files.items()
+        for no, line in enumerate(text.removesuffix("\n").split("\n") if text else [], start=1)
+    )
 
 
 @pytest.mark.parametrize("name", ["../outside", "/absolute", "a//b", ""])
