@@ -17,8 +17,8 @@ LABEL = ["user_id", "category", "subcategory"]
 
 def kept_codes(keep_list: DataFrame) -> list[str]:
     """The interest codes to label. They are column names, and so few."""
-    codes = keep_list.select("code").dropna()
-    return sorted({row.code for row in collect_bounded(codes, MAX_COLUMNS, "kept codes")})
+    codes = keep_list.select("code").dropna().distinct()
+    return sorted(row.code for row in collect_bounded(codes, MAX_COLUMNS, "kept codes"))
 
 
 def join_dictionary(cells: DataFrame, dictionary: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
 """Coding the wide shards: the step between the export and the delivery.
 
-The recipient does not see attribute names. Each demographic column becomes a code ``D001``,
-``D002``... and each interest or topic column a code ``I001``..., in the order of the column list.
-Scores pass unchanged; the profile id and the votes stay behind.
+The recipient does not see attribute names, only codes. A hand-kept sheet may say which column each
+code stands for. Without one, each demographic column becomes a code ``D001``, ``D002``... and each
+interest or topic column a code ``I001``..., in the order of the column list. Scores pass
+unchanged; the profile id and the columns without a code stay behind.
 """
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +15,10 @@ from pyspark.sql import functions as F
 from scoreloom.functions.names import DEMOGRAPHIC_PREFIX, VOTE_PREFIX
 from scoreloom.operators.reshape import WideLayout
 from scoreloom.plans.export import Export, export_extract
-from scoreloom.runtime import constant, local_frame
+from scoreloom.runtime import MAX_COLUMNS, collect_bounded, constant, local_frame
 from scoreloom.settings import DEFAULTS, Settings
 from scoreloom.sources.extracts import CREATED, LAST_UPDATE, ExtractSet, write_extracts
-from scoreloom.sources.folders import Folder, work_folder
+from scoreloom.sources.folders import Folder, day_folder, work_folder
 from scoreloom.sources.stored import store
 from scoreloom.sources.tables import ParquetTables
 
@@ -57,19 +59,17 @@ def code_dictionary(spark: SparkSession, codes: list[Code]) -> DataFrame:
     return local_frame(spark, codes, schema).drop("position")
 
 
-def code_shards(export: Export, target: Folder, dictionary: Folder) -> DataFrame:
-    """Write a coded extract for each wide shard; store and return the codes' dictionary."""
-    codes = assign_codes(export.layout, export.settings)
-    header = [export.settings.user_column, CREATED, LAST_UPDATE, *(code.code for code in codes)]
-    positions = constant([code.position for code in codes], "array<int>")
-    scores = F.transform(positions, lambda position: F.get("cells", position))
+def write_coded(export: Export, positions: Mapping[str, int | None], target: Folder) -> None:
+    """Write a coded extract for each wide shard. A code without a cell position stays empty."""
+    header = [export.settings.user_column, CREATED, LAST_UPDATE, *positions]
+    places = constant(list(positions.values()), "array<int>")
+    scores = F.transform(places, lambda position: F.get("cells", position))
     records = (
-        export.read()
+        export.read_in_order()
         .join(export.shards, "file_name")
         .select(
             F.col("coded_name").alias("file_name"),
-            # The records follow the header in any order.
-            F.lit(2).alias("line_no"),
+            "line_no",
             F.concat(F.array("foreign_key", "created", "last_update"), scores).alias("fields"),
         )
     )
@@ -77,15 +77,33 @@ def code_shards(export: Export, target: Folder, dictionary: Folder) -> DataFrame
         F.col("coded_name").alias("file_name"), constant(header, "array<string>").alias("columns")
     )
     write_extracts(headers, records, target)
+
+
+def code_shards(export: Export, target: Folder, dictionary: Folder) -> DataFrame:
+    """Code the shards with codes of their own; store and return the codes' dictionary."""
+    codes = assign_codes(export.layout, export.settings)
+    write_coded(export, {code.code: code.position for code in codes}, target)
     return store(code_dictionary(target.spark, codes).hint("rebalance"), dictionary)
 
 
+def code_shards_by_sheet(export: Export, code_columns: DataFrame, target: Folder) -> None:
+    """Code the shards with every ``code`` of a sheet, in text order.
+
+    A code whose ``column_name`` is no score or vote column stays empty. It is not left out, since a
+    file that lacks a kept code would give no interest labels at all.
+    """
+    sheet = code_columns.select("code", "column_name").dropna(subset="code").distinct()
+    columns = dict(collect_bounded(sheet, MAX_COLUMNS, "codes"))
+    position = {name: position for position, name in enumerate(export.layout.cell_names)}
+    write_coded(export, {code: position.get(columns[code]) for code in sorted(columns)}, target)
+
+
 def code_wide_extract(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
     """Export yesterday's shards, code them, and return the coded files' cells with their labels."""
     tables = ParquetTables(spark, data_dir)
-    work = work_folder(spark, "coding", out_dir) / settings.cohort()
+    work = day_folder(work_folder(spark, "coding", out_dir), settings)
     export = export_extract(tables, work / "rows", work / "shards", settings)
     dictionary = code_shards(export, work / "coded", work / "code_dictionary")
     cells = ExtractSet.from_folder(work / "coded", settings).cells()

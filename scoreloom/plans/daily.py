@@ -1,32 +1,34 @@
-"""The daily run: key set, wide extract, shard files and delivery, in that order."""
+"""The daily run: key set, wide extract, shard files, delivery and labels, in that order."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreloom.functions.file_names import manifest_name
 from scoreloom.operators.reshape import WideLayout
-from scoreloom.plans.coding import code_shards
+from scoreloom.plans.coding import code_shards, code_shards_by_sheet
 from scoreloom.plans.delivery import Delivery, Outbox
-from scoreloom.plans.export import write_named_shards
+from scoreloom.plans.export import Export, write_named_shards
 from scoreloom.plans.extract import extract_rows
 from scoreloom.plans.keys import daily_key_set
-from scoreloom.plans.repair import read_manifests
-from scoreloom.runtime import local_frame
+from scoreloom.plans.labels import LabelTable, refresh_labels
+from scoreloom.plans.repair import read_manifest
+from scoreloom.runtime import local_frame, materialize
 from scoreloom.settings import DEFAULTS, Settings
 from scoreloom.sources.encrypted_files import Secret
-from scoreloom.sources.extracts import extract_names
-from scoreloom.sources.folders import Folder
+from scoreloom.sources.extracts import extract_files
+from scoreloom.sources.folders import Folder, day_folder
 from scoreloom.sources.stored import StoredTable
 from scoreloom.sources.tables import Tables
 from scoreloom.sources.text_files import scan_lines
 
 log = logging.getLogger(__name__)
 
+_CODED = "coded.done"
+
 
 class StageFailed(RuntimeError):
     """A stage of the daily run failed, and no later stage has run."""
@@ -39,17 +41,29 @@ class StageFailed(RuntimeError):
 class DailyRun:
     """One day's work, for the run date and tenant in the delivery's settings.
 
-    Each stage leaves its result in the day's work folder and is counted from there. Results that
-    exist are kept, so a failed run resumes where it stopped and a finished one changes nothing.
-    The delivery's inbox is filled by an outside tool, or with ``codes_shards`` by the run itself.
+    Each stage leaves its result in the tenant's work folder for the day and is counted from there.
+    Results that exist are kept, so a failed run resumes where it stopped and a finished one changes
+    nothing. Resuming with other settings is an error.
+
+    The delivery's inbox is filled by an outside tool, or with ``codes_shards`` by the run itself:
+    by the sheet ``code_columns`` if one is given. Any ``targets`` take in the delivered files.
     """
 
-    def __init__(self, tables: Tables, delivery: Delivery, codes_shards: bool = False):
+    def __init__(
+        self,
+        tables: Tables,
+        delivery: Delivery,
+        codes_shards: bool = False,
+        code_columns: DataFrame | None = None,
+        targets: Sequence[LabelTable] = (),
+    ):
         self.tables = tables
         self.codes_shards = codes_shards
+        self.code_columns = code_columns
+        self.targets = targets
         self.delivery = delivery
         self.settings = delivery.settings
-        self.work = delivery.work / self.settings.cohort()
+        self.work = delivery.day
         self.key_table = StoredTable(self.work / "keys")
         self.wide_table = StoredTable(self.work / "extract")
 
@@ -67,6 +81,8 @@ class DailyRun:
             "manifest": self.manifest,
             "publish": self.publish,
         }
+        if self.targets:
+            stages["labels"] = self.labels
         report = []
         for stage_no, (stage, step) in enumerate(stages.items(), start=1):
             try:
@@ -87,6 +103,9 @@ class DailyRun:
         if not self.wide_table.exists():
             layout = WideLayout.from_table(self.tables["extract_columns"])
             rows = extract_rows(self.key_table.read(), self.tables, layout, self.settings)
+            if self.codes_shards:
+                # Which file holds a record can decide labels, so that must not be left to chance.
+                rows = materialize(rows).orderBy("foreign_key", "profile_id")
             self.wide_table.overwrite(layout.conform(rows))
         return self.wide_table.read().count()
 
@@ -95,27 +114,38 @@ class DailyRun:
         wide = self.wide_table.read()
         layout = WideLayout.from_names(wide.columns)
         shards = write_named_shards(layout.pack(wide), layout, self.work / "shards", self.settings)
-        if self.codes_shards and not StoredTable(self.work / "code_dictionary").exists():
-            code_shards(shards, self.delivery.inbox, self.work / "code_dictionary")
-        return len(shards.file_names())
+        if self.codes_shards and not self.work.has(_CODED):
+            self._code(shards)
+        return shards.files().count()
 
     def repair(self) -> int:
         """Write the repaired files and the manifest; counts the records in the files."""
         self.delivery.repair()
-        names = extract_names(self.delivery.repaired.sizes(), self.settings)
-        return scan_lines(self.delivery.repaired, names).count() - len(names)
+        lines = scan_lines(extract_files(self.delivery.repaired.files(), self.settings))
+        return lines.where("split > 0 OR place > 0").count()
 
     def manifest(self) -> int:
         """Read the manifest back; adds up its counts."""
-        entries = read_manifests(
-            self.delivery.repaired, [manifest_name(self.settings)], self.settings
-        )
+        entries = read_manifest(self.delivery.repaired, self.settings)
         return entries.agg(F.sum("entry_count")).first()[0] or 0
 
     def publish(self) -> int:
         """Encrypt and publish; counts the files in the outbox."""
         self.delivery.publish()
-        return len(self.delivery.outbox.folder.sizes())
+        return self.delivery.outbox.folder.files().count()
+
+    def labels(self) -> int:
+        """Apply the repaired files to the reporting tables; counts the tables' rows."""
+        quarantine = self.work / "label_bad_lines"
+        refresh_labels(self.delivery.repaired, self.targets, quarantine, self.settings)
+        return sum(target.read().count() for target in self.targets)
+
+    def _code(self, shards: Export) -> None:
+        if self.code_columns is None:
+            code_shards(shards, self.delivery.inbox, self.work / "code_dictionary")
+        else:
+            code_shards_by_sheet(shards, self.code_columns, self.delivery.inbox)
+        self.work.write(_CODED, b"")
 
 
 def run_day(
@@ -129,6 +159,8 @@ def run_day(
     outbox: str,
     key_file: str,
     header_file: str,
+    code_columns: DataFrame | None = None,
+    targets: Sequence[LabelTable] = (),
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Do one day's work from the source tables to the outbox, and report each stage's count.
@@ -142,15 +174,18 @@ def run_day(
         outbox: The folder that the recipient watches.
         key_file: A file whose first line is the passphrase.
         header_file: The header file to deliver with the extracts.
+        code_columns: The sheet by which the shards are coded; without it they get new codes.
+        targets: Reporting tables, with their lookups, to refresh from the delivered files.
         settings: The remaining rules and names.
     """
     settings = replace(settings, run_date=run_date, tenant=tenant)
+    coded = day_folder(Folder(spark, work), settings) / "coded"
     delivery = Delivery(
-        inbox=Folder(spark, inbox or f"{work}/{settings.cohort()}/coded"),
+        inbox=Folder(spark, inbox) if inbox else coded,
         work=Folder(spark, work),
         outbox=Outbox(Folder(spark, outbox)),
         secret=Secret.from_key_file(spark, key_file, settings.key_digest),
         header_file=header_file,
         settings=settings,
     )
-    return DailyRun(tables, delivery, codes_shards=inbox is None).run()
+    return DailyRun(tables, delivery, inbox is None, code_columns, targets).run()

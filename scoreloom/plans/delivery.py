@@ -1,22 +1,26 @@
 """Delivering coded extracts: repair, count, encrypt and publish them to the recipient's outbox."""
 
-from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from scoreloom.functions.cipher import MAGIC, SALT_BYTES
-from scoreloom.functions.file_names import manifest_name, sealed_names
-from scoreloom.plans.repair import repair_extracts
-from scoreloom.runtime import local_frame
+from scoreloom.functions.file_names import encrypted_name, manifest_name
+from scoreloom.plans.repair import read_manifest, repair_extracts
 from scoreloom.settings import Settings
 from scoreloom.sources import task_files
 from scoreloom.sources.encrypted_files import Secret, decrypt_files, encrypt_files
-from scoreloom.sources.extracts import extract_names
-from scoreloom.sources.folders import Folder, work_folder
+from scoreloom.sources.extracts import ExtractSet, extract_files
+from scoreloom.sources.folders import FILE_LISTING, Folder, day_folder, work_folder
 
 UNFINISHED = ".tmp"
 
+# A day's record of its files has the first name until its manifest is out, and then the second.
+_CHOSEN, _DELIVERED = "chosen_files", "delivered_files"
+_RECORD = f"{FILE_LISTING}, sha256 string"
+
 
 class Outbox:
     """The folder that the recipient watches. A file gets its name only when it is whole."""
@@ -24,45 +28,62 @@ class Outbox:
     def __init__(self, folder: Folder):
         self.folder = folder
 
-    def publish(self, files: Mapping[str, str]) -> None:
-        """Publish the files at the given paths under the given names, in that order.
+    def publish(self, files: DataFrame, manifest: str) -> None:
+        """Publish each ``path`` under its ``file_name``, and then the manifest at the given path.
+
+        A file that is published already stays untouched, and a half-written one is replaced. If a
+        name is taken by other content, this fails before anything new is published.
+        """
+        target = self.folder.file(manifest.rpartition("/")[2])
+        if task_files.is_there(target, [manifest]):
+            return
+        self.folder.create()
+        self.release(self.upload(task_files.spread(files, "file_name")))
+        task_files.write(target + UNFINISHED, task_files.stream(manifest))
+        self.release_manifest(manifest.rpartition("/")[2])
+
+    def upload(self, files: DataFrame) -> DataFrame:
+        """The ``file_name`` of each file that is due, once a task has copied it in unfinished.
 
-        Files that are already published stay untouched, and a half-written one is replaced.
+        The shuffle between the two steps lets no copy begin until all names are checked.
         """
-        published = self.folder.sizes()
-        due = {name: path for name, path in files.items() if name not in published}
-        if due:
-            self.upload(due)
-        for name in due:
-            self.release(name)
+        root, schema = self.folder.path, "file_name string, path string"
 
-    def upload(self, files: Mapping[str, str]) -> None:
-        """Have tasks copy the files in under their unfinished names, and check their sizes."""
+        def unless_there(file_name: str, path: str) -> tuple | None:
+            is_there = task_files.is_there(task_files.inside(root, file_name), [path])
+            return None if is_there else (file_name, path)
 
-        def copy(name: str, source: str, target: str) -> tuple[str, int]:
-            return name, task_files.write(target, task_files.stream(source))
+        def copy(file_name: str, path: str) -> list[str]:
+            draft = task_files.inside(root, file_name + UNFINISHED)
+            if task_files.write(draft, task_files.stream(path)) != task_files.look_up(draft).size:
+                raise OSError(f"{draft} did not arrive whole")
+            return [file_name]
 
-        self.folder.create()
-        copies = [(name, path, self.folder.file(name + UNFINISHED)) for name, path in files.items()]
-        work = local_frame(self.folder.spark, copies, "name string, source string, target string")
-        sent = task_files.for_each(work, copy, "name string, size long").collect()
-        arrived = self.folder.sizes()
-        incomplete = [name for name, size in sent if arrived.get(name + UNFINISHED) != size]
-        if incomplete:
-            raise OSError(f"Incomplete in {self.folder.path}: {', '.join(incomplete)}")
-
-    def release(self, name: str) -> None:
-        """Give an uploaded file its final name."""
+        due = task_files.for_each(files.select("file_name", "path"), unless_there, schema)
+        return task_files.for_each(task_files.spread(due, "file_name"), copy, "file_name string")
+
+    def release(self, uploaded: DataFrame) -> None:
+        """Give uploaded files their final names. The shuffle waits for all uploads first."""
+        draft = F.concat(F.lit(f"{self.folder.path}/"), "file_name", F.lit(UNFINISHED))
+        waiting = task_files.spread(uploaded, "file_name")
+        self.folder.adopt(waiting.withColumn("pieces", F.array(draft)))
+
+    def release_manifest(self, name: str) -> None:
+        """Give the uploaded manifest its final name, which completes the delivery."""
         self.folder.rename(name + UNFINISHED, name)
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """One day's delivery. Each step skips what an earlier run has finished.
+    """One day's delivery of the inbox files that no earlier day has delivered.
+
+    Each step skips what an earlier run has finished. Files that arrive once the day's manifest is
+    made wait for the next day. A delivered name that returns with other content is an error.
 
     Attributes:
         inbox: The coded extracts to deliver. They are only read.
-        work: Holds, for each day, the repaired plain files, the encrypted files and the bad lines.
+        work: Holds, for each tenant and day, the record of the files taken, the repaired plain
+            files, the encrypted files and the bad lines.
         outbox: Where the recipient picks up the files.
         secret: The passphrase shared with the recipient.
         header_file: The path of the header file, which is passed on unchanged.
@@ -75,68 +96,95 @@ class Delivery:
     header_file: str
     settings: Settings
 
+    @cached_property
+    def day(self) -> Folder:
+        """The tenant's work folder for the day."""
+        return day_folder(self.work, self.settings)
+
     @property
     def repaired(self) -> Folder:
         """The plain files, which stay outside the outbox for classification, and the manifest."""
-        return self._day_folder("repaired")
+        return self.day / "repaired"
 
     def run(self) -> None:
         self.repair()
         self.publish()
 
     def repair(self) -> None:
-        """Write the repaired files and the manifest."""
-        repair_extracts(self.inbox, self.repaired, self._day_folder("bad_lines"), self.settings)
+        """Choose the day's files, and write them repaired with their manifest."""
+        if self.day.has(_CHOSEN) or self.day.has(_DELIVERED):
+            return
+        with self.day.staging() as hidden:
+            record = f"{hidden}/files"
+            self._new_files().write.parquet(self.day.file(record))
+            files = self.day.spark.read.schema(_RECORD).parquet(self.day.file(record))
+            extracts = ExtractSet.from_files(files, self.settings)
+            repair_extracts(extracts, self.repaired, self.day / "bad_lines")
+            if self.repaired.has(manifest_name(self.settings)):
+                self.day.rename(record, _CHOSEN)
 
     def publish(self) -> None:
         """Encrypt all data files, then publish them, the header file and lastly the manifest.
 
         A recipient who sees the manifest can thus rely on everything that it lists.
         """
-        manifest, repaired = manifest_name(self.settings), self.repaired
-        if not repaired.has(manifest):
+        if not (self.day.has(_CHOSEN) or self.day.has(_DELIVERED)):
             return
-        encrypted = self._day_folder("encrypted")
-        data_files = encrypt_extract_files(repaired, encrypted, self.secret, self.settings)
-        header = repaired.read(manifest).splitlines()[-1].decode().rpartition(";")[0]
-        self.outbox.publish(
-            {name: encrypted.file(name) for name in data_files}
-            | {header: Folder(self.work.spark, self.header_file).path}
-            | {manifest: repaired.file(manifest)}
+        encrypted = self.day / "encrypted"
+        encrypt_extract_files(self.repaired, encrypted, self.secret, self.settings)
+        header = F.lit(Folder(self.work.spark, self.header_file).path)
+        data = F.concat(F.lit(f"{encrypted.path}/"), "entry_name")
+        listed = read_manifest(self.repaired, self.settings).select(
+            F.col("entry_name").alias("file_name"),
+            F.when(F.col("is_last"), header).otherwise(data).alias("path"),
         )
+        self.outbox.publish(listed, self.repaired.file(manifest_name(self.settings)))
+        if self.day.has(_CHOSEN):
+            self.day.rename(_CHOSEN, _DELIVERED)
 
-    def _day_folder(self, name: str) -> Folder:
-        return self.work / f"{self.settings.cohort()}/{name}"
+    def _new_files(self) -> DataFrame:
+        """The inbox files not yet delivered, with their digest. Untouched old ones are not read."""
+        files = extract_files(self.inbox.require().files(), self.settings)
+        tenant = Folder(self.day.spark, self.day.path.rpartition("/")[0])
+        records = [tenant.file(name) for name in tenant.glob(f"*/{_DELIVERED}")]
+        if records:
+            delivered = tenant.spark.read.schema(_RECORD).parquet(*records)
+            touched = files.join(delivered, ["file_name", "size", "modified"], "left_anti")
+            files = touched.join(delivered.select("file_name", "sha256"), "file_name", "left")
+
+        def examine(file_name, path, size, modified, sha256=None) -> tuple | None:
+            digest = task_files.sha256(path)
+            if sha256 not in (None, digest):
+                raise FileExistsError(f"{file_name} was delivered before with other content")
+            return None if sha256 else (file_name, path, size, modified, digest)
+
+        return task_files.for_each(task_files.spread(files, "file_name"), examine, _RECORD)
 
 
 def encrypt_extract_files(
     plain: Folder, encrypted: Folder, secret: Secret, settings: Settings
-) -> dict[str, str]:
-    """Encrypt each extract in ``plain`` as it is. Returns the plain names by encrypted name."""
-    names = sealed_names(extract_names(plain.names(), settings))
-    encrypt_files(plain, encrypted, names, secret)
-    return names
+) -> DataFrame:
+    """Encrypt each extract in ``plain`` as it is. Returns the plain files under their new names."""
+    files = extract_files(plain.require().files(), settings)
+    renamed = files.withColumn("file_name", encrypted_name(F.col("file_name")))
+    encrypt_files(renamed, encrypted, secret)
+    return renamed
 
 
-def encryption_report(
-    plain: Folder, encrypted: Folder, names: Mapping[str, str], secret: Secret
-) -> DataFrame:
+def encryption_report(plain_files: DataFrame, encrypted: Folder, secret: Secret) -> DataFrame:
     """Sizes, salt and digests of encrypted files, with each one decrypted again as proof."""
-    proofs = work_folder(plain.spark, "decrypted")
-    decrypt_files(encrypted, proofs, {name: name for name in names}, secret)
-    sizes = plain.sizes()
+    proofs = work_folder(encrypted.spark, "decrypted")
+    decrypt_files(encrypted.files(), proofs, secret)
+    sealed_root, proof_root = encrypted.path, proofs.path
 
-    def inspect(enc_name: str, plain_bytes: int, path: str, proof: str) -> tuple:
-        enc_bytes, enc_digest = task_files.size_and_sha256(path)
+    def inspect(file_name: str, size: int) -> tuple:
+        path = task_files.inside(sealed_root, file_name)
         salt = task_files.read_range(path, len(MAGIC), SALT_BYTES)
-        _, plain_digest = task_files.size_and_sha256(proof)
-        return enc_name, plain_bytes, enc_bytes, salt.hex(), enc_digest, plain_digest
+        digests = map(task_files.sha256, [path, task_files.inside(proof_root, file_name)])
+        return file_name, size, task_files.look_up(path).size, salt.hex(), *digests
 
-    files = [(name, sizes[names[name]], encrypted.file(name), proofs.file(name)) for name in names]
     return task_files.for_each(
-        local_frame(
-            plain.spark, files, "enc_name string, plain_bytes long, path string, proof string"
-        ),
+        task_files.spread(plain_files.select("file_name", "size"), "file_name"),
         inspect,
         "enc_name string, plain_bytes long, enc_bytes long, "
         "salt_hex string, enc_sha256 string, decrypted_sha256 string",

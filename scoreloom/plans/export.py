@@ -2,6 +2,7 @@
 
 import csv
 import io
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,18 +22,13 @@ from scoreloom.operators.sharding import (
 )
 from scoreloom.plans.extract import extract_rows
 from scoreloom.plans.keys import daily_key_set
-from scoreloom.runtime import local_frame, materialize, run_together
+from scoreloom.runtime import materialize, run_together
 from scoreloom.settings import DEFAULTS, Settings
 from scoreloom.sources.csv_files import parse_wide_fields, read_wide_csv
-from scoreloom.sources.folders import Folder, work_folder
+from scoreloom.sources.folders import Folder, WorkMismatch, day_folder, run_facts, work_folder
 from scoreloom.sources.stored import StoredTable
 from scoreloom.sources.tables import ParquetTables, Tables
-from scoreloom.sources.text_files import (
-    literal_paths,
-    scan_lines,
-    source_file_name,
-    write_named_files,
-)
+from scoreloom.sources.text_files import SPLIT_BYTES, scan_lines, write_named_files
 
 
 @dataclass(frozen=True)
@@ -45,15 +41,16 @@ class Export:
     settings: Settings
     has_line_breaks: bool
 
-    def file_names(self) -> list[str]:
+    def files(self) -> DataFrame:
         """The shard files that stand in the folder under their final names."""
-        stem = f"{self.settings.wide_stem}-"
-        return [
-            name for name in self.folder.sizes() if name.startswith(stem) and name.endswith(".csv")
-        ]
+        return _shard_files(self.folder, self.settings)
 
     def read(self) -> DataFrame:
         """The packed rows of the written files, with their ``file_name``. Cells stay text."""
+        return self.read_in_order().drop("line_no")
+
+    def read_in_order(self) -> DataFrame:
+        """The same rows with a ``line_no`` that rises within a file from 2, though with gaps."""
         rows = self._read_as_csv() if self.has_line_breaks else self._read_as_lines()
         return rows.fillna("", IDENTITY)
 
@@ -94,19 +91,27 @@ class Export:
             F.array_join(F.slice(fields, 1, before_cells), ","), _text_columns(IDENTITY)
         )
         return (
-            scan_lines(self.folder, self.file_names())
+            scan_lines(self.files())
             .where(F.col("line") != _header_line(self.layout))
             .withColumn("fields", F.split("line", ","))
             .withColumns({"identity": identity, "cells": F.slice(fields, before_cells + 1, width)})
-            .select("file_name", "identity.*", "cells")
+            .withColumn("line_no", F.col("split") * SPLIT_BYTES + F.col("place") + 1)
+            .select("file_name", "identity.*", "cells", "line_no")
         )
 
     def _read_as_csv(self) -> DataFrame:
         cells = [f"cell_{position}" for position in range(self.layout.width)]
-        paths = literal_paths(self.folder, self.file_names())
+        stem = re.sub(r"([*?\[\]{}\\])", r"\\\1", self.folder.file(self.settings.wide_stem))
+        paths = [] if self.shards.isEmpty() else [f"{stem}-*.csv"]
         rows = read_wide_csv(self.folder.spark, paths, _text_columns([*IDENTITY, *cells]))
-        texts = F.transform(F.array(*cells), lambda cell: F.coalesce(cell, F.lit("")))
-        return rows.select(source_file_name().alias("file_name"), *IDENTITY, texts.alias("cells"))
+        # Spark reports a file's name percent-encoded.
+        name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+        return rows.select(
+            name.alias("file_name"),
+            *IDENTITY,
+            F.transform(F.array(*cells), lambda cell: F.coalesce(cell, F.lit(""))).alias("cells"),
+            (F.monotonically_increasing_id() + 2).alias("line_no"),
+        )
 
 
 def write_named_shards(
@@ -120,15 +125,14 @@ def write_named_shards(
     broken = stored.where(F.concat("foreign_key", "profile_id").contains("\n"))
     (numbered, row_count), has_line_breaks = run_together(
         folder.spark,
-        lambda: number_stored_rows(stored),
+        lambda: number_stored_rows(stored, ["foreign_key", "profile_id"]),
         lambda: "\n" in _header_line(layout) or broken.count() > 0,
     )
     plan = shard_plan(row_count, settings.shard_rows)
     sharded = with_shard_no(numbered, plan)
     shards = materialize(delivery_names(shard_bounds(sharded), settings))
     export = Export(folder, layout, shards, settings, has_line_breaks)
-    finished = [(name,) for name in export.file_names()]
-    due = shards.join(local_frame(folder.spark, finished, "file_name string"), "file_name", "anti")
+    due = shards.join(export.files(), "file_name", "left_anti") if folder.exists() else shards
 
     identity = F.array(*(comma_field(F.col(name)) for name in IDENTITY))
     fields = F.concat(identity, F.col("cells").cast("array<string>"))
@@ -149,10 +153,17 @@ def export_extract(tables: Tables, staging: Folder, target: Folder, settings: Se
 
     The rows are first fixed in a table in ``staging``. A restart continues from that table, so it
     neither loses nor doubles a customer even if the sources have moved on in between.
+
+    Raises:
+        WorkMismatch: If the settings or the columns are not those that the export began with, or
+            if ``target`` has shards of other rows.
     """
     layout = WideLayout.from_table(tables["extract_columns"])
+    staging.bind("plan.json", run_facts(settings) | {"columns": layout.names})
     rows = StoredTable(staging)
     if not rows.exists():
+        if target.exists() and not _shard_files(target, settings).isEmpty():
+            raise WorkMismatch(f"{target.path} holds the shards of another export")
         rows.overwrite(extract_rows(daily_key_set(tables, settings), tables, layout, settings))
     return write_named_shards(rows.read(), layout, target, settings)
 
@@ -162,10 +173,15 @@ def export_extract_shards(
 ) -> DataFrame:
     """Write yesterday's extract as shard files, and describe each file."""
     tables = ParquetTables(spark, data_dir)
-    work = work_folder(spark, "export", out_dir) / settings.cohort()
+    work = day_folder(work_folder(spark, "export", out_dir), settings)
     return export_extract(tables, work / "rows", work / "shards", settings).summary()
 
 
+def _shard_files(folder: Folder, settings: Settings) -> DataFrame:
+    name = F.col("file_name")
+    return folder.files().where(name.startswith(f"{settings.wide_stem}-") & name.endswith(".csv"))
+
+
 def _text_columns(names: list[str]) -> str:
     return ", ".join(f"{name} string" for name in names)
 

@@ -1,7 +1,9 @@
 """Keeping the two reporting tables of user labels up to date from the coded extracts."""
 
+import hashlib
+import logging
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -19,19 +21,25 @@ from scoreloom.operators.classify import (
 )
 from scoreloom.operators.filters import filter_tenant, filter_valid_keys
 from scoreloom.operators.merge import delete_matching, distinct_keys, union_all
-from scoreloom.runtime import MAX_FILES, collect_bounded, local_frame, materialize, run_together
+from scoreloom.runtime import materialize, materialize_counted, run_together
 from scoreloom.settings import DEFAULTS, Settings
-from scoreloom.sources.extracts import ExtractSet, extract_folder, extract_names
+from scoreloom.sources.extracts import ExtractSet, extract_files, extract_folder
 from scoreloom.sources.folders import Folder, work_folder
 from scoreloom.sources.stored import KeyedTable, StoredTable
 from scoreloom.sources.tables import ParquetTables, Tables
 
+log = logging.getLogger(__name__)
+
+_LEDGER = ["file_name", "size", "modified", "rules"]
+
 
 class LabelTable(ABC):
     """A reporting table of labels, with a ledger of the extract files it has taken in.
 
-    Each stored label remembers its ``source_file`` and never gives way to an older file. Files may
-    therefore come in any order, and taking one in twice is harmless.
+    Each stored label remembers its ``source_file`` and a digest of the ``rules`` that made it: the
+    lookups and settings. Under the same rules it never gives way to an older file, so files may
+    come in any order, and taking one in twice is harmless. When the rules or a known file change,
+    all files in the folder are applied afresh.
     """
 
     name: str
@@ -41,51 +49,72 @@ class LabelTable(ABC):
         self.folder = folder
         self.lookups = lookups
         self.rows = KeyedTable(folder, self.keys)
-        self.ledger = StoredTable(folder / "files")
+        self.ledger = KeyedTable(folder / "files", ["file_name"])
 
     @abstractmethod
     def classify(self, extracts: ExtractSet) -> DataFrame:
         """The labels that a batch of files gives, each with its ``file_name``."""
 
+    @abstractmethod
+    def own_rules(self, settings: Settings) -> list:
+        """What decides this table's labels, beside the files and the dictionary."""
+
+    def rules(self, settings: Settings) -> str:
+        """A digest of all that decides which labels a file gives."""
+        entry = F.xxhash64(F.to_json(F.struct("code", "category", "subcategory")))
+        dictionary = self.lookups["code_dictionary"].agg(F.sum(entry.cast("decimal(38, 0)")))
+        facts = [*dictionary.first(), settings.user_column, *self.own_rules(settings)]
+        return hashlib.sha256(repr(facts).encode()).hexdigest()[:16]
+
     def start_from(self, rows: DataFrame) -> None:
         """Create the table as a copy of ``rows``, unless it exists."""
         if not self.rows.exists():
-            self.rows.overwrite(_without_source(rows))
+            self.rows.overwrite(_without_source(rows).withColumn("rules", F.col("source_file")))
 
     def read(self) -> DataFrame:
         return self.rows.read().select(*LABEL)
 
-    def unseen(self, names: Sequence[str]) -> set[str]:
-        """Those of the named files that the table has not taken in."""
+    def due(self, files: DataFrame, settings: Settings) -> DataFrame | None:
+        """Those of the listed files that must be applied, or None if the table is up to date."""
         if not self.ledger.exists():
-            return set(names)
-        new = delete_matching(self._listing(names), self.ledger.read(), ["file_name"])
-        return {row.file_name for row in collect_bounded(new, MAX_FILES, "files")}
-
-    def take_in(self, extracts: ExtractSet, names: Iterable[str]) -> None:
-        """Store the named files' labels in one atomic change, and then note the files as done."""
-        files = self._listing(names)
+            return files
+        ledger = self.ledger.read()
+        offered = files.withColumn("rules", F.lit(self.rules(settings)))
+        unseen, count = materialize_counted(delete_matching(offered, ledger, _LEDGER).drop("rules"))
+        if count == 0:
+            return None
+        return unseen if unseen.join(ledger, "file_name", "left_semi").isEmpty() else files
+
+    def take_in(self, extracts: ExtractSet, files: DataFrame, rules: str) -> None:
+        """Store the listed files' labels in one atomic change, and then note the files as done."""
         batch = replace(extracts, files=extracts.files.join(files, "file_name", "left_semi"))
         labels = self.classify(batch).withColumnRenamed("file_name", "source_file")
-        self.rows.replace(self._unless_outdated(labels, extracts.settings.file_prefix))
-        self.ledger.append(files.hint("rebalance"))
-
-    def keep_users(self, users: DataFrame) -> None:
-        """Rewrite the table with only the rows of ``users``."""
+        labels = labels.withColumn("rules", F.lit(rules))
+        # A table that still has its first rows has none from a file.
+        if self.rows.state.version > 1 or self.ledger.exists():
+            labels = self._unless_outdated(labels, files, extracts.settings.file_prefix)
+        self.rows.replace(labels)
+        self.ledger.replace(files.withColumn("rules", F.lit(rules)).select(*_LEDGER))
+
+    def keep_users(self, users: DataFrame) -> list[str]:
+        """Rewrite the table with only the rows of ``users``, and discard this run's older files.
+
+        Returns the folders of earlier runs that still hold other users' rows.
+        """
         self.rows.overwrite(self.rows.read().join(users, "user_id", "left_semi"))
-
-    def _unless_outdated(self, labels: DataFrame, prefix: str) -> DataFrame:
-        if not self.rows.exists():
-            return labels
-        from_files = self.rows.read().where(F.col("source_file").isNotNull())
-        stored = distinct_keys(from_files, [*self.keys, "source_file"]).alias("old")
-        same_key = [F.col(f"new.{key}") == F.col(f"old.{key}") for key in self.keys]
+        return self.rows.discard_superseded()
+
+    def _unless_outdated(self, labels: DataFrame, files: DataFrame, prefix: str) -> DataFrame:
+        """The labels whose key has none, under the same rules, from a newer file of another batch."""
+        labels, same = materialize(labels), [*self.keys, "rules"]
+        from_files = self.rows.read_near(labels).where(F.col("source_file").isNotNull())
+        applied = files.selectExpr("file_name AS source_file")
+        from_others = delete_matching(from_files, applied, ["source_file"])
+        stored = distinct_keys(from_others, [*same, "source_file"]).alias("old")
+        same_key = [F.col(f"new.{key}") == F.col(f"old.{key}") for key in same]
         new, old = (recency(F.col(f"{side}.source_file"), prefix) for side in ("new", "old"))
         return labels.alias("new").join(stored, [*same_key, new < old], "left_anti")
 
-    def _listing(self, names: Iterable[str]) -> DataFrame:
-        return local_frame(self.folder.spark, [(name,) for name in names], "file_name string")
-
 
 class DemographicTable(LabelTable):
     """One label for each user and category. New labels are upserted."""
@@ -96,6 +125,9 @@ class DemographicTable(LabelTable):
     def classify(self, extracts: ExtractSet) -> DataFrame:
         return demographic_labels(extracts, self.lookups["code_dictionary"])
 
+    def own_rules(self, settings: Settings) -> list:
+        return [settings.demographic_prefix]
+
 
 class InterestTable(LabelTable):
     """Any number of labels for each user. A user's new labels replace all their old ones.
@@ -113,13 +145,17 @@ class InterestTable(LabelTable):
 
     def classify(self, extracts: ExtractSet) -> DataFrame:
         kept = kept_codes(self.lookups["keep_list"])
+        rejected = rejected_files(extracts, kept)
         labels, _ = run_together(
             self.folder.spark,
             lambda: interest_labels(extracts, kept, self.lookups["code_dictionary"]),
-            lambda: self.rejections.replace(rejected_files(extracts, kept)),
+            lambda: self.rejections.replace(rejected, also_clear=extracts.files),
         )
         return labels
 
+    def own_rules(self, settings: Settings) -> list:
+        return [settings.interest_threshold, *kept_codes(self.lookups["keep_list"])]
+
 
 BOTH_TABLES = (DemographicTable, InterestTable)
 
@@ -140,21 +176,32 @@ def refresh_labels(
     targets: Sequence[LabelTable],
     quarantine: Folder,
     settings: Settings,
-    names: Iterable[str] | None = None,
+    named: DataFrame | None = None,
 ) -> None:
-    """Apply the extracts in ``inbox``, or the named ones, to each table that has not seen them.
+    """Apply the extracts in ``inbox``, or the ``file_name``s in ``named``, where they are due.
 
     The files are read once for all tables, and their bad lines go to a table in ``quarantine``.
     After a failure, run it again: finished tables are skipped and the others are still unchanged.
     """
-    listed = extract_names(inbox.names() if names is None else names, settings)
-    unseen = run_together(inbox.spark, *(partial(target.unseen, listed) for target in targets))
-    due = {target: files for target, files in zip(targets, unseen) if files}
+    spark = inbox.spark
+    listed = materialize(extract_files(inbox.require().files(named), settings))
+    found = run_together(spark, *(partial(target.due, listed, settings) for target in targets))
+    due = {target: files for target, files in zip(targets, found) if files is not None}
     if not due:
         return
-    extracts = ExtractSet.from_folder(inbox, settings, set().union(*due.values()))
-    KeyedTable(quarantine, ["file_name"]).replace(extracts.bad_lines())
-    run_together(inbox.spark, *(partial(target.take_in, extracts, due[target]) for target in due))
+    if all(files is not listed for files in due.values()):
+        listed = union_all(list(due.values())).distinct()
+
+    def read_files() -> ExtractSet:
+        extracts = ExtractSet.from_files(listed, settings)
+        KeyedTable(quarantine, ["file_name"]).replace(extracts.bad_lines(), also_clear=listed)
+        return extracts
+
+    digests = (partial(target.rules, settings) for target in due)
+    extracts, *rules = run_together(spark, read_files, *digests)
+    run_together(
+        spark, *(partial(each.take_in, extracts, due[each], own) for each, own in zip(due, rules))
+    )
 
 
 def all_labels(targets: Sequence[LabelTable]) -> DataFrame:
@@ -164,6 +211,17 @@ def all_labels(targets: Sequence[LabelTable]) -> DataFrame:
     )
 
 
+def labels_from(targets: Sequence[LabelTable], files: DataFrame) -> DataFrame:
+    """``all_labels``, with whether one of the listed files gave the row as ``refreshed``."""
+    rows = union_all(
+        [target.rows.read().withColumn("table_name", F.lit(target.name)) for target in targets]
+    )
+    sources = materialize(files.selectExpr("file_name AS source_file", "true AS refreshed"))
+    from_files = rows.where(F.col("source_file").isNotNull()).join(sources, "source_file", "left")
+    marked = union_all([from_files, rows.where(F.col("source_file").isNull())])
+    return marked.select("table_name", *LABEL, F.col("refreshed").isNotNull().alias("refreshed"))
+
+
 def category_counts(before: DataFrame, after: DataFrame) -> DataFrame:
     """Rows and users of each table and category in two states of ``all_labels``."""
     sides = before.withColumn("is_after", F.lit(False)).unionByName(
@@ -257,15 +315,21 @@ def append_interest_labels(
 def purge_unlinked_users(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
-    """Delete the users without a valid link from both tables, and account for each user's rows."""
+    """Delete the users without a valid link from both tables, and account for each user's rows.
+
+    No file that this run wrote keeps such a user's labels. Folders of earlier runs that do are
+    logged, for whoever keeps the storage to remove.
+    """
     tables = ParquetTables(spark, data_dir)
     targets, linked = run_together(
         spark,
         lambda: open_label_tables(work_folder(spark, "labels", out_dir), tables),
         lambda: materialize(linked_users(tables, settings)),
     )
-    before = all_labels(targets).select("user_id")
-    run_together(spark, *(partial(target.keep_users, linked) for target in targets))
+    before = materialize(all_labels(targets).select("user_id"))
+    for left in run_together(spark, *(partial(target.keep_users, linked) for target in targets)):
+        for path in left:
+            log.warning("%s is superseded, but still holds purged users", path)
 
     left_in = F.col("table_name")
     counts = (

@@ -8,16 +8,18 @@ import random
 import shutil
 import subprocess
 from dataclasses import replace
+from datetime import date
 
 import pytest
 
 from scoreloom.plans.daily import DailyRun, StageFailed
 from scoreloom.plans.delivery import Delivery, Outbox, encrypt_extract_files, encryption_report
-from scoreloom.plans.receipt import describe_outbox, reconcile
+from scoreloom.plans.receipt import describe_manifests, describe_outbox, reconcile
+from scoreloom.runtime import local_frame
 from scoreloom.settings import DEFAULTS
 from scoreloom.sources.encrypted_files import Secret, decrypt_files, encrypt_files
 from scoreloom.sources.extracts import extract_folder
-from scoreloom.sources.folders import Folder
+from scoreloom.sources.folders import Folder, WorkMismatch
 from scoreloom.sources.stored import StoredTable
 from scoreloom.sources.tables import ParquetTables
 from tests.support import assert_same, defined, file_states, local_path, rows_of
@@ -55,7 +57,7 @@ def test_repair_rewrites_records_and_counts_distinct_users(folder):
         b"EXTRACT_20240115000000_20240115120000.enc;4\n"
         b"EXTRACT_PROFILE_HEADER_20240115000000_20240115120000.enc;1399\n"
     )
-    bad_lines = StoredTable(folder / "20240115/bad_lines").read()
+    bad_lines = StoredTable(folder / "main/20240115/bad_lines").read()
     assert rows_of(bad_lines) == [(NAME, 4, '"cut off', "unclosed quote")]
 
 
@@ -63,13 +65,13 @@ def test_repair_rewrites_records_and_counts_distinct_users(folder):
 @pytest.mark.parametrize("digest", ["sha256", "md5"])
 def test_openssl_decrypts_files_of_any_number_of_chunks(folder, digest):
     contents = {
-        f"{size}.bin": random.Random(size).randbytes(size) for size in (0, 1, 16, 64, 65, 150)
+        f"{size}.bin": random.Random(size).randbytes(size) for size in (0, 1, 16, 64, 65, 150, 400)
     }
     for name, content in contents.items():
         folder.write(name, content)
-    names, secret = {name: name for name in contents}, replace(SECRET, digest=digest)
-    encrypt_files(folder, folder / "sealed", names, secret, chunk_bytes=64)
-    decrypt_files(folder / "sealed", folder / "opened", names, secret, chunk_bytes=32)
+    secret = replace(SECRET, digest=digest)
+    encrypt_files(folder.files(), folder / "sealed", secret, chunk_bytes=64)
+    decrypt_files((folder / "sealed").files(), folder / "opened", secret, chunk_bytes=32)
 
     command = ["openssl", "enc", "-d", "-aes-256-cbc", "-md", digest, "-k", SECRET.passphrase]
     sealed = {name: (folder / "sealed").read(name) for name in contents}
@@ -81,9 +83,11 @@ def test_openssl_decrypts_files_of_any_number_of_chunks(folder, digest):
 
 def test_nothing_is_encrypted_unless_everything_can_be(folder):
     folder.write("here", b"text")
-    with pytest.raises(FileNotFoundError, match="gone"):
-        encrypt_files(folder, folder / "sealed", {"a": "here", "b": "gone"}, SECRET)
-    assert (folder / "sealed").sizes() == {}
+    files = [(name, folder.file(name), 4) for name in ("here", "gone")]
+    files = local_frame(folder.spark, files, "file_name string, path string, size long")
+    with pytest.raises(Exception, match="FileNotFoundError.*gone"):
+        encrypt_files(files, folder / "sealed", SECRET)
+    assert (folder / "sealed").files().count() == 0
 
 
 def test_the_passphrase_is_a_key_files_first_line_and_is_never_shown(spark, folder):
@@ -96,7 +100,7 @@ def test_the_passphrase_is_a_key_files_first_line_and_is_never_shown(spark, fold
 def test_the_encryption_report_describes_the_written_files(folder):
     folder.write(NAME, b"x" * 40)
     names = encrypt_extract_files(folder, folder / "sealed", SECRET, DEFAULTS)
-    ((name, *report),) = encryption_report(folder, folder / "sealed", names, SECRET).collect()
+    ((name, *report),) = encryption_report(names, folder / "sealed", SECRET).collect()
     sealed = (folder / "sealed").read(name)
     digests = [hashlib.sha256(content).hexdigest() for content in (sealed, b"x" * 40)]
     assert report == [40, 64, sealed[8:16].hex(), *digests]
@@ -132,28 +136,31 @@ def test_damage_is_reported_file_by_file(delivered, folder, tmp_path):
 
 
 def test_a_restart_publishes_each_file_once_and_the_manifest_last(delivered, folder, tmp_path):
-    released = []
+    first, second = delivered.outbox.folder.glob("*.enc")[:2]
 
-    class BreaksOnce(Outbox):
-        def release(self, name):
-            released.append(name)
-            if len(released) == 2:
-                (tmp_path / f"{name}.tmp").write_bytes(b"half")
-                raise OSError("connection lost")
-            super().release(name)
+    class BreaksOff(Outbox):
+        def release(self, uploaded):
+            super().release(uploaded.where(uploaded.file_name == first))
+            (tmp_path / f"{second}.tmp").write_bytes(b"half")
+            raise OSError("connection lost")
+
+    class ChecksOrder(Outbox):
+        def release_manifest(self, name):
+            assert self.folder.glob("*.tmp") == [f"{MANIFEST}.tmp"]
+            super().release_manifest(name)
 
-    delivery = replace(delivered, outbox=BreaksOnce(folder))
     with pytest.raises(OSError, match="connection lost"):
-        delivery.run()
-    first = file_states(tmp_path)[released[0]]
+        replace(delivered, outbox=BreaksOff(folder)).run()
+    stopped = file_states(tmp_path)
+    assert [name for name in stopped if not name.endswith(".tmp")] == [first]
+    delivery = replace(delivered, outbox=ChecksOrder(folder))
     delivery.run()
     finished = file_states(tmp_path)
     delivery.run()
 
     assert file_states(tmp_path) == finished
-    assert finished[released[0]] == first
-    assert released[-1] == MANIFEST
-    assert len(released) == len(finished) + 1
+    assert finished[first] == stopped[first]
+    assert sorted(finished) == delivered.outbox.folder.glob("*")
     assert all(folder.read(name) == delivered.outbox.folder.read(name) for name in finished)
 
 
@@ -163,7 +170,40 @@ def test_the_daily_run_stops_at_a_failure_and_resumes(spark, delivered, odd_dir,
     tables["brands"] = tables["brands"].replace("other", "main")
     with pytest.raises(StageFailed, match="stage 2, 'extract'"):
         DailyRun(tables, delivery).run()
-    assert not folder.has("outbox") and not folder.has("20240115/shards")
+    assert not folder.has("outbox") and not folder.has("main/20240115/shards")
 
     report = DailyRun(ParquetTables(spark, odd_dir), delivery).run()
     assert_same(report, defined("daily_stage_counts", odd_dir))
+
+
+def test_one_inbox_serves_day_after_day_and_a_changed_file_is_refused(folder, tmp_path):
+    def deliver(day: int, work: str = "") -> None:
+        settings = replace(DEFAULTS, run_date=date(2024, 1, day))
+        replace(delivery, settings=settings, work=Folder(folder.spark, tmp_path / work)).run()
+
+    later = NAME.replace("0115", "0116")
+    delivery = delivery_from(folder / "inbox", folder)
+    delivery.inbox.write(NAME, b"USER_ID\na\n")
+    deliver(16)
+    (tmp_path / "inbox" / NAME).touch()
+    delivery.inbox.write(later, b"USER_ID\nb\nb\n")
+    deliver(17)
+    deliver(18)
+    entries = describe_manifests(delivery.outbox.folder, SECRET, DEFAULTS).where("NOT is_last")
+    assert rows_of(entries) == [
+        (MANIFEST, NAME.replace(".csv", ".enc"), 2, False, 2),
+        (MANIFEST.replace("0115", "0116"), later.replace(".csv", ".enc"), 2, False, 3),
+    ]
+
+    published = file_states(tmp_path / "outbox")
+    (tmp_path / "inbox" / NAME).write_bytes(b"USER_ID\na\nb\nc\n")
+    with pytest.raises(Exception, match="was delivered before with other content"):
+        deliver(19)
+    with pytest.raises(Exception, match="exists already, with other content"):
+        deliver(19, work="without the record")
+    assert file_states(tmp_path / "outbox") == published
+
+
+def test_a_day_resumes_only_with_the_settings_that_it_began_with(delivered):
+    with pytest.raises(WorkMismatch, match="header_count"):
+        replace(delivered, settings=replace(DEFAULTS, header_count=7)).run()

@@ -13,10 +13,10 @@ from scoreloom.operators.reshape import IDENTITY, WideLayout
 from scoreloom.operators.sharding import ShardPlan, shard_plan
 from scoreloom.plans.coding import assign_codes, code_shards, code_wide_extract
 from scoreloom.plans.export import export_extract, export_extract_shards, write_named_shards
-from scoreloom.runtime import local_frame
+from scoreloom.runtime import local_frame, materialize
 from scoreloom.settings import DEFAULTS
 from scoreloom.sources.extracts import ExtractSet
-from scoreloom.sources.folders import Folder
+from scoreloom.sources.folders import Folder, WorkMismatch
 from scoreloom.sources.stored import store
 from scoreloom.sources.tables import ParquetTables
 from tests.support import assert_same, defined, file_states, local_path, rows_of
@@ -90,10 +90,9 @@ def test_a_restart_keeps_finished_shards_and_ignores_later_source_changes(
     spark, export, work, odd_dir, empty_dir, folder, tmp_path
 ):
     class FailsAfterTwoFiles(Folder):
-        def rename(self, name, new_name):
-            if len(self.sizes()) == 2:
-                raise OSError("storage is gone")
-            super().rename(name, new_name)
+        def adopt(self, staged):
+            super().adopt(materialize(staged).limit(2))
+            raise OSError("storage is gone")
 
     tables = ParquetTables(spark, empty_dir)
     tables["extract_columns"] = ParquetTables(spark, odd_dir)["extract_columns"]
@@ -107,6 +106,22 @@ def test_a_restart_keeps_finished_shards_and_ignores_later_source_changes(
     assert_same(resumed.filled_cells().drop("file_name"), defined("exported_rows", odd_dir))
 
 
+def test_an_export_is_not_resumed_with_another_plan_or_other_rows(spark, export, work, odd_dir):
+    tables, written = ParquetTables(spark, odd_dir), file_states(local_path(export.folder))
+    for change in ({"shard_rows": 10}, {"tenant": "other"}):
+        with pytest.raises(WorkMismatch, match="".join(change)):
+            export_extract(tables, work / "rows", export.folder, replace(SMALL_SHARDS, **change))
+    with pytest.raises(WorkMismatch, match="another export"):
+        export_extract(tables, work / "other rows", export.folder, SMALL_SHARDS)
+    assert file_states(local_path(export.folder)) == written
+
+
+def test_a_second_tenant_never_gets_the_first_ones_customers(spark, odd_dir, folder):
+    assert export_extract_shards(spark, odd_dir, DEFAULTS, folder.path).count() == 1
+    other = replace(DEFAULTS, tenant="../main")
+    assert export_extract_shards(spark, odd_dir, other, folder.path).count() == 0
+
+
 @pytest.mark.parametrize("key", ["two\nlines\r\n", "#return\r"])
 def test_keys_with_line_ends_come_back_unchanged(spark, folder, key):
     layout = WideLayout.from_names(["Key", "Profile", "Created", "Updated", "tags:x"])

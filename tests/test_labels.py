@@ -1,11 +1,17 @@
 """The label rules and the reporting tables. The damaged line is made up for the test."""
 
+from dataclasses import replace
+
+import pyarrow.parquet as pq
 import pytest
 
+from scoreloom.operators.classify import kept_codes
 from scoreloom.plans.labels import (
+    InterestTable,
     all_labels,
     append_label_history,
     open_label_tables,
+    purge_unlinked_users,
     refresh_labels,
 )
 from scoreloom.runtime import local_frame
@@ -14,6 +20,7 @@ from scoreloom.sources.extracts import ExtractSet
 from scoreloom.sources.folders import Folder
 from scoreloom.sources.stored import StoredTable
 from scoreloom.sources.tables import SCHEMAS, ParquetTables
+from tests.odd_tables import write_tables
 from tests.support import rows_of
 
 OLD, NEW, INCOMPLETE = (f"EXTRACT_20240101000000_2024011{day}000000.csv" for day in (3, 4, 5))
@@ -80,7 +87,8 @@ def test_late_files_failures_and_reruns_do_not_change_the_outcome(
         raise OSError("storage is gone")
 
     targets = open_label_tables(folder, tables)
-    refresh_labels(inbox, targets, folder / "bad", DEFAULTS, [NEW, INCOMPLETE])
+    newer = local_frame(folder.spark, [(NEW,), (INCOMPLETE,)], "file_name string")
+    refresh_labels(inbox, targets, folder / "bad", DEFAULTS, newer)
     before_failure = rows_of(targets[1].read())
     monkeypatch.setattr(targets[1].rows, "publish", fail)
     with pytest.raises(OSError, match="storage is gone"):
@@ -88,7 +96,8 @@ def test_late_files_failures_and_reruns_do_not_change_the_outcome(
 
     targets = open_label_tables(folder, tables)
     assert rows_of(targets[1].read()) == before_failure
-    assert [target.unseen(list(FILES)) for target in targets] == [set(), {OLD}]
+    finished, stopped = (target.due(inbox.files(), DEFAULTS) for target in targets)
+    assert finished is None and rows_of(stopped.select("file_name")) == [(OLD,)]
     refresh_labels(inbox, targets, folder / "bad", DEFAULTS)
     assert rows_of(all_labels(targets)) == REFRESHED
 
@@ -108,3 +117,41 @@ def test_a_file_enters_the_history_once(spark, inbox, tables, folder):
         ("moved", "y", "z", NEW),
         ("only-old", "y", "z", OLD),
     ]
+
+
+def test_files_are_applied_again_when_the_rules_or_a_file_change(spark, tables, folder, tmp_path):
+    def labels(threshold: float = 0.1, **changed) -> tuple[list, int]:
+        sheets = {name: local_frame(spark, rows, SCHEMAS[name]) for name, rows in changed.items()}
+        (target,) = open_label_tables(folder, tables | sheets, [InterestTable])
+        settings = replace(DEFAULTS, interest_threshold=threshold)
+        refresh_labels(folder / "inbox", [target], folder / "bad", settings)
+        own = target.read().where("user_id = 'u'").select("category")
+        return [category for (category,) in rows_of(own)], target.rejections.read().count()
+
+    (folder / "inbox").write(OLD, b"USER_ID;I1;I2\nu;0.5;0\n")
+    (folder / "inbox").write(NEW, b"USER_ID;I1;I2\nu;0;0.2\n")
+    assert labels(keep_list=[("I1",), ("mistyped",)]) == ([], 2)
+    assert labels() == (["y"], 0)
+    assert labels(threshold=0.4) == (["x"], 0)
+    renamed = [("I1", "first", None), ("I2", "second", None)]
+    assert labels(code_dictionary=renamed) == (["second"], 0)
+    (tmp_path / "inbox" / NEW).write_bytes(b"USER_ID;I1;I2\nu;0;0.0\n")
+    assert labels(code_dictionary=renamed) == (["first"], 0)
+
+
+def test_a_purged_user_is_in_no_file_of_the_tables(spark, tmp_path):
+    linked = "k" * 16
+    rows = {
+        "profiles": [("p", 0, "main"), ("q", 0, "other")],
+        "foreign_keys": [(linked, "p", "20171109"), (linked, "p", "20171109"), ("g" * 16, "q", "2020")],
+        "user_demographics": [(linked, "age", "a"), ("g" * 16, "age", "a")],
+        "user_categories": [("g" * 16, "x", None)] * 2,
+    }
+    report = purge_unlinked_users(spark, write_tables(tmp_path, rows), out_dir=f"{tmp_path}/out")
+    assert rows_of(report) == [("g" * 16, False, 0, 0, 3), (linked, True, 1, 0, 0)]
+    files = [pq.ParquetFile(path).read() for path in tmp_path.glob("out/**/*.parquet")]
+    assert [user for file in files for user in file["user_id"].to_pylist()] == [linked]
+
+
+def test_a_keep_list_may_repeat_a_code_any_number_of_times(spark):
+    assert kept_codes(spark.range(50_001).selectExpr("'I1' AS code")) == ["I1"]
