@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scoreloom.audiences.users import demographic_label, held_interests
 from scoreloom.operators.filters import distinct_links
 from scoreloom.operators.graph import connected_components, nearest_sources
-from scoreloom.operators.joins import splittable
+from scoreloom.operators.joins import look_up
 from scoreloom.operators.similarity import similar_owners
 from scoreloom.runtime import materialize
 from scoreloom.settings import DEFAULTS, Settings
@@ -23,7 +23,7 @@ def identity_clusters(
 
     # Tying each key's profiles to its lowest one leaves the many unshared keys out of the graph.
     anchors = materialize(links.groupBy("foreign_key").agg(F.min("profile_id").alias("anchor")))
-    tied = links.join(anchors, "foreign_key")
+    tied = look_up(links, anchors, ["foreign_key"])
     edges = tied.where("profile_id <> anchor").selectExpr("profile_id AS a", "anchor AS b")
     components = connected_components(edges).withColumnRenamed("node", "profile_id")
 
@@ -38,7 +38,7 @@ def identity_clusters(
         F.count("*").alias("cluster_profiles"),
         F.sum("keys").alias("cluster_keys"),
     )
-    return members.join(splittable(clusters), "component").drop("component", "keys")
+    return look_up(members, clusters, ["component"]).drop("component", "keys")
 
 
 def inherit_age_labels(

@@ -1,9 +1,18 @@
 """Joins on keys of which a single one may hold a large share of the rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from scoreloom.runtime import is_broadcast, materialize, materialize_counted
 
 _MORE_THAN_ANY_PARTITION_COUNT = 2**24
 
+# Hot keys are told from a sample. It steers only how rows are joined, never which.
+_SAMPLE_SHARE = 0.01
+_LEAST_HOT_ROWS = 5_000
+
 
 def splittable(side: DataFrame) -> DataFrame:
     """Prepare a join input that was just grouped or joined by the join's key.
@@ -14,3 +23,38 @@ def splittable(side: DataFrame) -> DataFrame:
     Spark forget how the input is partitioned. It is still broadcast if it turns out small.
     """
     return side.coalesce(_MORE_THAN_ANY_PARTITION_COUNT)
+
+
+def look_up(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    counted_in: DataFrame | None = None,
+) -> DataFrame:
+    """Join rows with a lookup that has each key at most once; ``how`` is inner, left or left_semi.
+
+    Spark judges skew by bytes, and so overlooks a key whose rows are many but alike. Here a key is
+    hot if it has more rows than a shuffle partition should get. Its rows are not shuffled at all:
+    they stay in the tasks that read them, and its lookup row is broadcast. The keys are counted in
+    ``rows``, or in ``counted_in`` if that has the same keys and is cheaper to read.
+    """
+    keys, counted = list(keys), rows if counted_in is None else counted_in
+    if is_broadcast(lookup) or is_broadcast(counted):
+        return rows.join(splittable(lookup), keys, how)
+    hot, found = materialize_counted(_hot_keys(counted, keys))
+    if not found:
+        return rows.join(splittable(lookup), keys, how)
+    hot, lookup = F.broadcast(hot), materialize(lookup)
+    hot_lookup = F.broadcast(lookup.join(hot, keys, "left_semi"))
+    in_place = rows.join(hot, keys, "left_semi").join(hot_lookup, keys, how)
+    return rows.join(hot, keys, "left_anti").join(lookup, keys, how).union(in_place)
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys with more than a partition's share of the rows, so fewer than the partitions."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = materialize(rows.select(*keys).sample(_SAMPLE_SHARE, seed=0).groupBy(*keys).count())
+    share = counts.agg(F.sum("count")).scalar() / partitions
+    limit = F.greatest(share, F.lit(_LEAST_HOT_ROWS * _SAMPLE_SHARE))
+    return counts.where(F.col("count") > limit).select(*keys)

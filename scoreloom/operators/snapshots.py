@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from scoreloom.functions.names import DEMOGRAPHIC_PREFIX
 from scoreloom.operators.filters import include_family, named_scores, usable_scores
 from scoreloom.operators.identity import latest_update
-from scoreloom.operators.joins import splittable
+from scoreloom.operators.joins import look_up
 from scoreloom.operators.ordered import first_per_group
 from scoreloom.settings import Settings
 
@@ -14,8 +14,8 @@ VERSION = ["profile_id", "update_id"]
 
 
 def join_snapshot(scores: DataFrame, versions: DataFrame) -> DataFrame:
-    """The score rows of exactly the given versions, in whichever cohort they were stored."""
-    return scores.join(splittable(versions.select(*VERSION)), VERSION, "left_semi")
+    """The score rows of exactly the given distinct versions, in whichever cohort they lie."""
+    return look_up(scores, versions.select(*VERSION), VERSION, "left_semi")
 
 
 def settled(mean: Column) -> Column:

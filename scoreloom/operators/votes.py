@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreloom.functions.names import vote_name
 from scoreloom.operators.filters import filter_tenant
+from scoreloom.operators.joins import look_up
 from scoreloom.operators.snapshots import VERSION
 from scoreloom.runtime import materialize
 from scoreloom.settings import Settings
@@ -67,19 +68,16 @@ def standing_votes(votes: DataFrame) -> DataFrame:
     return last.where(F.col("vote").isNotNull())
 
 
-def latest_vote_version(versions: DataFrame, votes: DataFrame) -> DataFrame:
-    """For each score version and brand, the time of the last vote that is not after the version."""
-    return (
-        _votes_until(versions, votes)
-        .groupBy(*VERSION, "brand_id")
-        .agg(F.max("vote_update_id").alias("vote_update_id"))
-    )
-
-
 def votes_as_of(versions: DataFrame, votes: DataFrame) -> DataFrame:
-    """The vote rows in force at each score version: a backward as-of join that keeps ties."""
-    timed = votes.withColumnRenamed("update_id", "vote_update_id")
-    return timed.join(latest_vote_version(versions, votes), [*BALLOT, "vote_update_id"])
+    """The vote rows in force at each score version: a backward as-of join that keeps ties.
+
+    Equal rows come once, with their number of ``copies``. Each task keeps only its own latest rows
+    before they are shuffled, so a long log does no harm.
+    """
+    counted = _votes_until(versions, votes).groupBy(*VERSION, "brand_id", "vote_update_id", "vote")
+    latest_first = Window.partitionBy(*VERSION, "brand_id").orderBy(F.desc("vote_update_id"))
+    ranked = counted.agg(F.count("*").alias("copies"), F.rank().over(latest_first).alias("place"))
+    return ranked.where("place = 1").drop("place")
 
 
 def vote_totals_as_of(versions: DataFrame, votes: DataFrame) -> DataFrame:
@@ -95,16 +93,25 @@ def vote_totals_as_of(versions: DataFrame, votes: DataFrame) -> DataFrame:
 
 
 def label_votes(votes: DataFrame, keys: DataFrame, brands: DataFrame) -> DataFrame:
-    """Give each version's votes to the keys at that version, with the columns of ``brands``."""
-    return votes.join(brands, "brand_id").join(keys, VERSION)
+    """Give each version's votes to the keys at that version, with the columns of ``brands``.
+
+    A version's votes travel as one list, no longer than its votes in force. A profile that very
+    many keys share is thus a hot key on one side only, which ``look_up`` can leave in place.
+    """
+    named = votes.join(brands, "brand_id")
+    vote = F.struct(*(name for name in named.columns if name not in VERSION))
+    lists = named.groupBy(*VERSION).agg(F.collect_list(vote).alias("votes"))
+    return look_up(keys, lists, VERSION).select(*keys.columns, F.inline("votes"))
 
 
 def _votes_until(versions: DataFrame, votes: DataFrame) -> DataFrame:
     """Pair versions with their profile's earlier votes; meant for a few versions per profile."""
+    times = versions.groupBy("profile_id").agg(F.collect_set("update_id").alias("versions"))
     return (
-        votes.withColumnRenamed("update_id", "vote_update_id")
-        .join(versions.select(*VERSION).distinct(), "profile_id")
+        look_up(votes.withColumnRenamed("update_id", "vote_update_id"), times, ["profile_id"])
+        .withColumn("update_id", F.explode("versions"))
         .where(F.col("vote_update_id") <= F.col("update_id"))
+        .drop("versions")
     )
 
 

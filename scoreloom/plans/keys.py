@@ -18,7 +18,8 @@ from scoreloom.operators.identity import (
     latest_update,
     resolve_identity,
 )
-from scoreloom.operators.joins import splittable
+from scoreloom.operators.joins import look_up
+from scoreloom.operators.merge import distinct_keys, keep_matching
 from scoreloom.operators.ordered import number_rows
 from scoreloom.operators.sharding import delivery_names, shard_bounds, shard_plan, with_shard_no
 from scoreloom.runtime import materialize
@@ -48,18 +49,25 @@ def daily_key_set(tables: Tables, settings: Settings, days: int = 1) -> DataFram
     return key_set(scores, tables, settings)
 
 
-def add_backfill_keys(tables: Tables, settings: Settings) -> DataFrame:
+def requested_history(tables: Tables) -> DataFrame:
+    """All score rows of the profiles linked to a requested key, fetched in one scan."""
+    profiles = materialize(_requested_links(tables).select("profile_id").distinct())
+    return materialize(look_up(tables["profile_scores"], profiles, ["profile_id"], "left_semi"))
+
+
+def add_backfill_keys(tables: Tables, history: DataFrame, settings: Settings) -> DataFrame:
     """Yesterday's key set together with the keys that the recipient asked for again.
 
     A requested key bypasses the rules on day, family, tenant and link, and brings its profiles at
-    their very latest version. The added column ``requested`` marks such keys.
+    their very latest version in ``history``, the ``requested_history``. The added column
+    ``requested`` marks such keys.
     """
-    scores = tables["profile_scores"]
-    requests = splittable(tables["backfill_requests"].distinct())
-    links = tables["foreign_keys"].join(requests, "foreign_key", "left_semi")
-    requested = join_external_keys(join_profiles(latest_update(scores), tables["profiles"]), links)
-    daily = candidate_pairs(filter_cohort(scores, settings.cohort()), tables, settings)
-    keys = resolve_identity(materialize(daily.unionByName(requested).distinct()))
+    latest = join_profiles(latest_update(history), tables["profiles"])
+    requested = join_external_keys(latest, _requested_links(tables))
+    scores = filter_cohort(tables["profile_scores"], settings.cohort())
+    pairs = candidate_pairs(scores, tables, settings).unionByName(requested)
+    keys = resolve_identity(materialize(pairs.distinct()))
+    requests = distinct_keys(tables["backfill_requests"], ["foreign_key"])
     marked = keys.join(requests.withColumn("requested", F.lit(True)), "foreign_key", "left")
     return marked.fillna({"requested": False})
 
@@ -81,7 +89,8 @@ def catch_up_keys(
 
 def backfill_keys(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Yesterday's key set plus the requested keys at their latest version."""
-    return add_backfill_keys(ParquetTables(spark, data_dir), settings)
+    tables = ParquetTables(spark, data_dir)
+    return add_backfill_keys(tables, requested_history(tables), settings)
 
 
 def assign_shards(
@@ -97,3 +106,7 @@ def assign_shards(
     return named.selectExpr(
         "foreign_key", "profile_id", "row_no", "shard_no", "coded_name AS file_name"
     )
+
+
+def _requested_links(tables: Tables) -> DataFrame:
+    return keep_matching(tables["foreign_keys"], tables["backfill_requests"], ["foreign_key"])

@@ -74,7 +74,7 @@ def reachable_versions(versions: DataFrame) -> DataFrame:
     """The versions that some day's extract, or a backfill, can still pick."""
     newest = F.max("update_id").alias("update_id")
     daily = versions.where("triggers").groupBy("cohort", "profile_id").agg(newest).drop("cohort")
-    return daily.unionByName(versions.groupBy("profile_id").agg(newest))
+    return daily.unionByName(versions.groupBy("profile_id").agg(newest)).distinct()
 
 
 def load_source_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

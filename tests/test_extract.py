@@ -5,7 +5,7 @@ import pytest
 from scoreloom.operators.reshape import WideLayout
 from scoreloom.operators.votes import AmbiguousBrand, distinct_brands
 from scoreloom.plans.extract import extract_rows, merge_days, standing_extract, store_extract
-from scoreloom.plans.keys import candidate_pairs, daily_key_set
+from scoreloom.plans.keys import candidate_pairs, daily_key_set, requested_history
 from scoreloom.runtime import local_frame, materialize
 from scoreloom.settings import DEFAULTS
 from scoreloom.sources.stored import StoredTable
@@ -124,3 +124,9 @@ def test_the_score_history_is_narrowed_at_the_scan(keys, tables):
     reading = plan_of(extract_rows(keys, tables, LAYOUT, DEFAULTS))
     assert "GreaterThanOrEqual(update_id,200), LessThanOrEqual(update_id,200)" in reading
     assert not any(step in reading for step in ("Python", "Window", "NestedLoop", "Cartesian"))
+
+
+def test_a_backfill_narrows_the_history_before_it_aggregates(spark, tables):
+    requests = local_frame(spark, [(key("moved"),)], SCHEMAS["backfill_requests"])
+    asked = {name: tables[name] for name in SCHEMAS} | {"backfill_requests": requests}
+    assert [row[0] for row in rows_of(requested_history(asked))] == ["newer", "older"]
