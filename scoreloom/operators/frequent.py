@@ -1,54 +1,19 @@
-"""Frequent keys in one pass, without shuffling the infrequent ones."""
+"""Keys that hold an outsized share of a table's rows."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.runtime import materialize
-
 
 def heavy_keys(rows: DataFrame, key: str, share: float) -> DataFrame:
-    """The non-null text keys that hold more than ``share`` of the rows, and perhaps a few near it.
+    """The non-null keys that hold more than ``share`` of the rows.
 
-    Each task keeps a fixed number of counters (Misra and Gries, 1982), which undercount a key by
-    at most a quarter of ``share``. Returns ``key_value``, ``estimated_rows`` and ``total_rows``.
+    Each task counts its own rows first, so a hot key crosses the network once per task. Returns
+    ``key_value``, ``estimated_rows`` and ``total_rows``; both counts are in fact exact.
     """
-    slack = share / 4
-    counters = int(np.ceil(1 / slack))
-
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema({"key_value": pa.string(), "rows": pa.int64()})
-        kept, total = schema.empty_table(), 0
-        for batch in batches:
-            total += batch.num_rows
-            arrived = pa.table(pc.value_counts(batch[0]).flatten(), schema=schema)
-            kept = _strongest(pa.concat_tables([kept, arrived]), counters)
-        yield from kept.to_batches()
-        yield pa.record_batch([[None], [total]], schema=schema)
-
-    estimates = materialize(
-        rows.select(key)
-        .dropna()
-        .mapInArrow(summarise, "key_value string, rows long")
-        .groupBy("key_value")
-        .agg(F.sum("rows").alias("estimated_rows"))
-    )
-    total_rows = estimates.where(F.col("key_value").isNull()).select("estimated_rows").scalar()
+    keyed = rows.select(F.col(key).alias("key_value")).dropna()
     return (
-        estimates.dropna()
-        .withColumn("total_rows", total_rows)
-        .where(F.col("estimated_rows") > (share - slack) * F.col("total_rows"))
+        keyed.groupBy("key_value")
+        .agg(F.count("*").alias("estimated_rows"))
+        .withColumn("total_rows", keyed.agg(F.count("*")).scalar())
+        .where(F.col("estimated_rows") > share * F.col("total_rows"))
     )
-
-
-def _strongest(counts: pa.Table, counters: int) -> pa.Table:
-    """Add up equal keys, then lower all counts alike until at most ``counters`` stay above zero."""
-    summed = counts.group_by("key_value", use_threads=False).aggregate([("rows", "sum")])
-    rows = summed["rows_sum"].to_numpy()
-    if len(rows) > counters:
-        rows = rows - np.partition(rows, -counters - 1)[-counters - 1]
-    return pa.table([summed["key_value"], rows], schema=counts.schema).filter(rows > 0)

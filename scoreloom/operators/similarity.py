@@ -1,12 +1,11 @@
 """Finding, for each owner of a set of items, another owner with nearly the same set.
 
-Equal sets are matched by a fingerprint and then count as one. The distinct sets are hashed into
-buckets by MinHash bands (Broder, 1997), in which similar sets meet with high probability. Every
-match is verified on the sets themselves.
+The search is exact at every size. Equal sets are matched by a fingerprint and then count as one.
+Each distinct set first tries the leaders of a few MinHash buckets (Broder, 1997), which settles
+crowds of near copies at linear cost. A set left over is compared, in blocks of bounded size, with
+the sets of a like size with which it shares one of its rarest items.
 """
 
-import math
-from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -14,157 +13,145 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.operators.baskets import TILE_ITEMS, Vocabulary
+from scoreloom.operators.baskets import Vocabulary, list_rows
 from scoreloom.operators.joins import splittable
 from scoreloom.operators.merge import delete_matching
-from scoreloom.operators.moments import to_lists
-from scoreloom.operators.ordered import first_per_group, running_totals
-from scoreloom.runtime import materialize, materialize_counted
+from scoreloom.operators.ordered import first_per_group
+from scoreloom.runtime import materialize
 
-# The chance that two sets just at the threshold share no bucket; more similar ones fare better.
-MISS_CHANCE = 0.01
-
-_MIN_BANDS = 48
-_UNRELATED_SIMILARITY = 1 / 6
-_SIGNATURE_ROWS = 256
-
-
-def band_layout(set_count: int, threshold: float) -> tuple[int, int]:
-    """The number of bands, and of hashes in a band, that keep chance meetings to a few per set."""
-    hashes = max(2, math.ceil(math.log(max(set_count, 2), 1 / _UNRELATED_SIMILARITY)))
-    return max(_MIN_BANDS, math.ceil(-math.log(MISS_CHANCE) / threshold**hashes)), hashes
+_BANDS, _HASHES_PER_BAND = 4, 3
+_ITEMS_AT_ONCE = 2_048
+# A block holds fewer sets than usual if they average more items than this.
+_USUAL_SET_ITEMS = 500
+_GROUP = ["item", "size_class", "seeker_is_smaller"]
 
 
 def similar_owners(
-    rows: DataFrame, owner: str, min_items: int, threshold: Fraction, tile_items: int = TILE_ITEMS
+    rows: DataFrame, owner: str, min_items: int, threshold: Fraction, block_sets: int = 1_500
 ) -> DataFrame:
-    """One ``other`` owner whose set has at least ``threshold`` Jaccard similarity, if one is found.
+    """One ``other`` owner whose set has at least ``threshold`` Jaccard similarity, if there is one.
 
     An item is a row's columns other than ``owner``. Only sets of ``min_items`` or more take part.
     Returns ``owner``, ``other``, the number of ``shared`` items and ``jaccard``.
     """
-    words = Vocabulary.of(rows.drop(owner), tile_items)
-    baskets = materialize(words.baskets(words.encode(rows), owner).toDF("owner", "tile", "items"))
-
-    # The fingerprint has 128 bits, and does not depend on the order of tiles or items.
-    halves = (F.bit_xor(F.xxhash64(F.lit(half), F.sort_array("items"))) for half in (0, 1))
-    owners = materialize(
-        baskets.groupBy("owner")
-        .agg(F.sum(F.size("items")).alias("size"), F.array(*halves).alias("fingerprint"))
-        .where(F.col("size") >= min_items)
+    held = Vocabulary.of(rows.drop(owner)).encode(rows)
+    baskets = held.groupBy(F.col(owner).alias("owner")).agg(F.sort_array(F.collect_set("item")))
+    baskets = baskets.toDF("owner", "items").where(F.size("items") >= min_items)
+    fingerprint = F.array(*(F.xxhash64(F.lit(half), "items") for half in (0, 1)))
+    owners = materialize(baskets.withColumn("fingerprint", fingerprint))
+    ends = owners.groupBy("fingerprint").agg(F.min("owner").alias("first"), F.max("owner").alias("last"))
+    owners = materialize(owners.join(splittable(ends), "fingerprint").drop("fingerprint"))
+
+    twins = owners.where("first <> last").selectExpr(
+        "owner", "IF(owner = first, last, first) AS other", "bigint(size(items)) AS shared", "1D AS jaccard"
     )
-    sets, set_count = materialize_counted(
-        owners.groupBy("fingerprint", "size")
-        .agg(F.min("owner").alias("first"), F.max("owner").alias("last"))
-        .withColumn("set", F.monotonically_increasing_id())
+    sets = owners.where("owner = first").selectExpr("owner", "items", "first = last AS is_alone")
+    led = materialize(_leaders_matches(sets, threshold))
+    searched = _searched(delete_matching(sets.where("is_alone"), led, ["owner"]), sets, threshold, block_sets)
+    near = first_per_group(led.union(searched), ["owner"], [F.desc("jaccard"), "other"])
+    return twins.union(near).withColumnRenamed("owner", owner)
+
+
+def _leaders_matches(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The matches of sets without a twin among the first and last sets of their buckets."""
+
+    def min_hash(seed: int) -> Column:
+        return F.array_min(F.transform("items", lambda item: F.xxhash64(F.lit(seed), item)))
+
+    seeds = np.arange(_BANDS * _HASHES_PER_BAND).reshape(_BANDS, -1).tolist()
+    buckets = F.explode(F.array(*(F.xxhash64(*map(min_hash, band)) for band in seeds)))
+    members = materialize(sets.select("owner", "is_alone", buckets.alias("bucket")))
+    ends = members.groupBy("bucket").agg(F.min("owner").alias("first"), F.max("owner").alias("last"))
+    shared = F.size(F.array_intersect("items", "other_items")).cast("long")
+    combined = F.size("items") + F.size("other_items") - F.col("shared")
+    return (
+        members.where("is_alone")
+        .join(splittable(ends.where("first <> last")), "bucket")
+        .selectExpr("owner", "IF(owner = first, last, first) AS other")
+        .distinct()
+        .join(sets, "owner")
+        .join(sets.selectExpr("owner AS other", "items AS other_items"), "other")
+        .withColumn("shared", shared)
+        .where(F.col("shared") * threshold.denominator >= combined * threshold.numerator)
+        .select("owner", "other", "shared", (F.col("shared") / combined).alias("jaccard"))
     )
 
-    twin = F.when(F.col("owner") == F.col("first"), F.col("last")).otherwise(F.col("first"))
-    twins = owners.join(sets.where("first <> last"), ["fingerprint", "size"]).select(
-        "owner", twin.alias("other"), F.col("size").alias("shared"), F.lit(1.0).alias("jaccard")
+
+def _searched(
+    seekers: DataFrame, sets: DataFrame, threshold: Fraction, block_sets: int
+) -> DataFrame:
+    """Each seeker's best match in each pair of blocks. A large group is split, and never cut."""
+    rare = materialize(_rare_items(sets, threshold))
+    asking = rare.join(seekers, "owner", "left_semi").withColumn("is_seeker", F.lit(True))
+    sides = asking.union(rare.withColumn("is_seeker", F.lit(False)))
+    sides = materialize(sides.withColumn("seeker_is_smaller", F.expr("as_smaller = is_seeker")))
+
+    load = F.greatest(F.col("size") / _USUAL_SET_ITEMS, F.lit(1)) / block_sets
+    blocks = sides.groupBy(*_GROUP).agg(
+        F.ceil(F.sum(F.when(F.col("is_seeker"), load))).alias("seeker_blocks"),
+        F.ceil(F.sum(F.when(~F.col("is_seeker"), load))).alias("other_blocks"),
     )
-    contents = baskets.join(sets.selectExpr("first AS owner", "set", "size"), "owner")
-    contents = materialize(contents.select("set", "size", "tile", "items"))
-    near = (
-        _near_sets(contents, set_count, words.tiles, threshold)
-        .join(sets.where("first = last").selectExpr("set", "first AS owner"), "set")
-        .join(sets.selectExpr("set AS other_set", "first AS other"), "other_set")
+    own = F.expr("pmod(xxhash64(owner), IF(is_seeker, seeker_blocks, other_blocks))")
+    facing = F.explode(F.expr("sequence(0, IF(is_seeker, other_blocks, seeker_blocks) - 1)"))
+    return (
+        sides.join(sets.select("owner", "items"), "owner")
+        .join(splittable(blocks.dropna()), _GROUP)
+        .withColumns({"own": own, "facing": facing})
+        .withColumn("pair", F.expr("IF(is_seeker, array(own, facing), array(facing, own))"))
+        .groupBy(*_GROUP, "pair")
+        .applyInArrow(
+            lambda block: _best_matches(block, threshold),
+            "owner string, other string, shared long, jaccard double",
+        )
     )
-    return twins.unionByName(near.select(*twins.columns)).withColumnRenamed("owner", owner)
 
 
-def _near_sets(contents: DataFrame, set_count: int, tiles: int, threshold: Fraction) -> DataFrame:
-    """One match for each distinct set that has any among the sets in its buckets.
-
-    Each set first tries only its buckets' leaders, which settles crowds of near copies at linear
-    cost. A set left over then tries the members with which it shares one of its rarest items. That
-    loses no match, and keeps a crowd of near misses from being compared with each other.
-    """
-    members = materialize(_buckets(contents, *band_layout(set_count, float(threshold))))
-    ends = members.groupBy("bucket").agg(F.min("set").alias("leader"), F.max("set").alias("rear"))
-    members = materialize(members.join(splittable(ends.where("leader <> rear")), "bucket"))
-    to_leaders = members.selectExpr("set", "IF(set = leader, rear, leader) AS other_set")
-    led = materialize(_verified(to_leaders, contents, threshold))
-
-    followers = members.where("set <> leader").join(_rare_items(contents, tiles, threshold), "set")
-    followers = materialize(followers.select("bucket", "item", "as_smaller", "set"))
-    others = followers.selectExpr("bucket", "item", "!as_smaller AS as_smaller", "set AS other_set")
-    left_over = delete_matching(followers, led, ["set"])
-    retries = left_over.join(others, ["bucket", "item", "as_smaller"])
-    retried = _verified(retries.where("set <> other_set"), contents, threshold)
-    return first_per_group(led.unionByName(retried), ["set"], [F.desc("jaccard"), "other_set"])
-
-
-def _rare_items(contents: DataFrame, tiles: int, threshold: Fraction) -> DataFrame:
+def _rare_items(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Each set's rarest items, so many that a match must have one of them among its own rarest.
 
     Fewer are needed where the set is the smaller of the two (Xiao et al., 2008), so each set is
-    listed both ``as_smaller`` and not.
+    listed both ``as_smaller`` and not. ``size_class`` is one that the smaller set may have.
     """
-    held = contents.withColumn("item", F.explode("items")).drop("items")
-    rarity = held.groupBy("item").agg(F.floor(F.log2(F.count("*"))).alias("commonness"))
-    ones = materialize(held.join(splittable(rarity), "item").withColumn("place", F.lit(1)))
-    rarest_first = F.col("commonness") * tiles + F.col("tile")
-    ranked = running_totals(ones, ["set"], "item", rarest_first, ["place"])
+    held = sets.select("owner", F.explode("items").alias("item"))
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "item"))).item
+    ranked = held.join(splittable(held.groupBy("item").count()), "item").groupBy("owner")
+    ranked = ranked.agg(F.count("*").alias("size"), by_rarity.alias("items"))
 
-    def reaches(share: Fraction) -> Column:
-        from_here_on = F.col("size") - F.col("place") + 1
-        return from_here_on * share.denominator >= F.col("size") * share.numerator
+    def least(share: Fraction) -> Column:
+        return F.expr(f"(size * {share.numerator} - 1) div {share.denominator} + 1")
 
-    if_smaller, if_larger = reaches(2 * threshold / (1 + threshold)), reaches(threshold)
-    is_rare = F.when(F.col("as_smaller"), if_smaller).otherwise(if_larger)
-    both_ways = ranked.withColumn("as_smaller", F.explode(F.lit([False, True])))
-    return both_ways.where(is_rare).select("set", "item", "as_smaller")
+    def size_class(size: Column) -> Column:
+        return F.floor(2 * F.log2(size))
 
-
-def _verified(candidates: DataFrame, contents: DataFrame, threshold: Fraction) -> DataFrame:
-    others = contents.toDF("other_set", "other_size", "tile", "other_items")
-    combined = F.col("size") + F.col("other_size") - F.col("shared")
-    return (
-        candidates.select("set", "other_set")
-        .distinct()
-        .join(contents, "set")
-        .join(others, ["other_set", "tile"])
-        .groupBy("set", "other_set", "size", "other_size")
-        .agg(F.sum(F.size(F.array_intersect("items", "other_items"))).alias("shared"))
-        .where(F.col("shared") * threshold.denominator >= combined * threshold.numerator)
-        .select("set", "other_set", "shared", (F.col("shared") / combined).alias("jaccard"))
-    )
-
-
-def _buckets(contents: DataFrame, bands: int, hashes: int) -> DataFrame:
-    """One ``bucket`` for each set and band."""
-    multipliers = np.random.default_rng(0).integers(2**64, size=bands * hashes, dtype=np.uint64) | 1
-
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, _SIGNATURE_ROWS):
-                part = batch.slice(start, _SIGNATURE_ROWS)
-                signatures = _min_hashes(part["items"], multipliers)
-                yield pa.record_batch({"set": part["set"], "signature": to_lists(signatures)})
-
-    scrambled = contents.select(
-        "set", F.transform("items", lambda item: F.xxhash64(item)).alias("items")
-    )
-    by_tile = F.collect_list("signature")
-    lowest = F.reduce(
-        F.slice(by_tile, 2, F.size(by_tile)),
-        by_tile[0],
-        lambda so_far, tile: F.zip_with(so_far, tile, lambda a, b: F.least(a, b)),
-    )
-    band = F.slice("signature", F.col("band") * hashes + 1, hashes)
+    as_smaller, size = F.col("as_smaller"), F.col("size")
+    overlap = F.when(as_smaller, least(2 * threshold / (1 + threshold))).otherwise(least(threshold))
+    smallest = F.when(as_smaller, size).otherwise(least(threshold))
     return (
-        scrambled.mapInArrow(sign, "set long, signature array<int>")
-        .groupBy("set")
-        .agg(lowest.alias("signature"))
-        .withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
-        .select("set", F.xxhash64("band", band).alias("bucket"))
+        ranked.withColumn("as_smaller", F.explode(F.lit([False, True])))
+        .withColumn("item", F.explode(F.slice("items", 1, (size - overlap + 1).cast("int"))))
+        .withColumn("size_class", F.explode(F.sequence(size_class(smallest), size_class(size))))
+        .drop("items")
     )
 
 
-def _min_hashes(lists: pa.ListArray, multipliers: np.ndarray) -> np.ndarray:
-    """For each non-empty list and each multiply-shift hash, the lowest hash of its items."""
-    items = lists.flatten().to_numpy().view(np.uint64)
-    hashed = (items[:, None] * multipliers >> np.uint64(33)).astype(np.int32)
-    offsets = lists.offsets.to_numpy()
-    return np.minimum.reduceat(hashed, offsets[:-1] - offsets[0])
+def _best_matches(block: pa.Table, threshold: Fraction) -> pa.Table:
+    """The overlaps of a block's seekers with its other sets, as a product of 0/1 matrices."""
+    lists, owners = block["items"].combine_chunks(), block["owner"].combine_chunks()
+    is_seeker, rows = block["is_seeker"].to_numpy(), list_rows(lists)
+    items, columns = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    shared = 0
+    for first in range(0, len(items), _ITEMS_AT_ONCE):
+        held = np.zeros((len(lists), min(len(items) - first, _ITEMS_AT_ONCE)), np.float32)
+        inside = (columns >= first) & (columns < first + _ITEMS_AT_ONCE)
+        held[rows[inside], columns[inside] - first] = 1
+        shared += (held[is_seeker] @ held[~is_seeker].T).astype(np.int64)
+
+    sizes, names = lists.value_lengths().to_numpy(), owners.dictionary_encode().indices.to_numpy()
+    combined = sizes[is_seeker, None] + sizes[~is_seeker] - shared
+    is_match = shared * threshold.denominator >= combined * threshold.numerator
+    is_match &= names[is_seeker, None] != names[~is_seeker]
+    found = np.flatnonzero(is_match.any(axis=1))
+    best = found, (is_match[found] * shared[found] / combined[found]).argmax(axis=1)
+    matched = [owners.filter(is_seeker).take(found), owners.filter(~is_seeker).take(best[1])]
+    columns = [*matched, shared[best], shared[best] / combined[best]]
+    return pa.table(columns, ["owner", "other", "shared", "jaccard"])

@@ -16,7 +16,7 @@ from scoreloom.audiences.sizing import (
 from scoreloom.operators.frequent import heavy_keys
 from scoreloom.reports.profiles import JOIN_KEYS, approx_heavy_keys, flag_shared_profiles
 from scoreloom.reports.scores import PERCENTS, approx_score_quantiles
-from tests.support import defined, rows_of, run_sql, sample_dir
+from tests.support import defined, plan_of, rows_of, run_sql, sample_dir
 
 
 @pytest.fixture(params=["odd", "sample"])
@@ -85,6 +85,7 @@ def test_heavy_keys_among_far_more_keys_than_counters(spark):
     rows = spark.range(300_000).selectExpr(key)
     found = rows_of(heavy_keys(rows, "key", 0.002))
     assert len(found) == 2
+    assert not any(step in plan_of(heavy_keys(rows, "key", 0.002)) for step in ("Python", "Arrow"))
     check_heavy_keys(found, Counter(rows.toArrow()["key"].to_pylist()))
 
 

@@ -106,7 +106,7 @@ def test_paths_that_span_many_blocks(spark):
 
 
 def check_matches(matches, sets):
-    """All matches are true, all twins are found, and so are 95% of all who have a match."""
+    """All matches are true, and everyone who has a match is found."""
     sets = {owner: items for owner, items in sets.items() if len(items) >= 5}
     for owner, other, shared, jaccard in matches:
         assert owner != other and shared == len(sets[owner] & sets[other])
@@ -123,11 +123,10 @@ def check_matches(matches, sets):
         if np.sum(shared == combined) > 1:
             twinned.add(owner)
     found = {match[0] for match in matches}
-    assert twinned <= found
-    assert len(matches) == len(found) >= 0.95 * len(matched) > len(twinned)
+    assert twinned < found == matched and len(matches) == len(found)
 
 
-def test_similar_users_are_true_matches_and_nearly_all_are_found(spark):
+def test_similar_users_are_true_matches_and_all_are_found(spark):
     sets = defaultdict(set)
     for user, interest in rows_of(defined("user_interests", sample_dir("sf0.1"))):
         sets[user].add(interest)
@@ -146,4 +145,4 @@ def test_crowds_of_copies_near_misses_and_sets_at_the_threshold(spark):
         sets |= {f"whole-{no}": set(items), f"part-{no}": set(items[:7])}
     rows = [(owner, item) for owner, items in sets.items() for item in items]
     held = local_frame(spark, rows + rows[:50], "owner string, topic int")
-    check_matches(rows_of(similar_owners(held, "owner", 5, Fraction(7, 10), tile_items=400)), sets)
+    check_matches(rows_of(similar_owners(held, "owner", 5, Fraction(7, 10), block_sets=100)), sets)
