@@ -2,7 +2,9 @@
 
 import json
 from collections.abc import Sequence
+from dataclasses import dataclass
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -13,7 +15,7 @@ from scoreloom.audiences.users import demographic_label, group_members, held_cat
 from scoreloom.operators.filters import distinct_links
 from scoreloom.operators.merge import union_all
 from scoreloom.operators.votes import standing_votes, tenant_votes
-from scoreloom.runtime import collect_bounded, constant, materialize
+from scoreloom.runtime import constant, materialize
 from scoreloom.settings import DEFAULTS, Settings
 from scoreloom.sources.folders import Folder, work_folder
 from scoreloom.sources.tables import ParquetTables
@@ -22,7 +24,8 @@ FEATURES = 2**13
 
 # Traits are folded into this many values, which bounds the list of even the busiest user.
 _TRAIT_VALUES = 2**18
-_MAX_CLASSES = 100
+# Labels rarer than the commonest so many, such as stray spellings, share one further class.
+_OWN_CLASSES = 15
 
 
 def is_held_out(user_id: Column | str = "user_id") -> Column:
@@ -35,29 +38,67 @@ def trait(*parts: Column | str) -> Column:
     return F.pmod(F.hash(*parts), F.lit(_TRAIT_VALUES))
 
 
+@dataclass(frozen=True)
+class TraitClassifier:
+    """A model from a list of ``traits`` to the chance of each of ``labels``.
+
+    The class of the rare labels is named after its commonest, which has ``last_share`` of it. With
+    fewer than two labels there is nothing to learn, and no ``pipeline``.
+    """
+
+    labels: Sequence
+    last_share: float
+    pipeline: PipelineModel | None
+
+    @classmethod
+    def fit(cls, users: DataFrame, label: str) -> "TraitClassifier":
+        """Train on all given users that have a label."""
+        labelled = users.where(F.col(label).isNotNull())
+        commonest = labelled.groupBy(label).count().orderBy(F.desc("count"), label)
+        counts = dict(commonest.take(_OWN_CLASSES + 1))
+        if len(counts) < 2:
+            return cls(list(counts), 1.0, None)
+        *own, last = counts
+        place = F.array_position(F.lit(own), F.col(label))
+        examples = labelled.withColumn("label", F.when(place > 0, place - 1).otherwise(len(own)))
+        hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=FEATURES)
+        regression = LogisticRegression(regParam=0.05, maxIter=30, tol=1e-4)
+        pipeline = Pipeline(stages=[hashing, regression]).fit(examples.select("traits", "label"))
+        in_last_class = labelled.count() - sum(map(counts.get, own))
+        return cls(list(counts), counts[last] / in_last_class, pipeline)
+
+    @classmethod
+    def load(cls, folder: Folder) -> "TraitClassifier":
+        """The model that ``save`` has left in a folder."""
+        pipeline = PipelineModel.load(folder.file("pipeline")) if folder.has("pipeline") else None
+        return cls(**json.loads(folder.read("labels.json")), pipeline=pipeline)
+
+    def save(self, folder: Folder) -> None:
+        """Store the whole model, its hashing included, in a new folder."""
+        if self.pipeline:
+            self.pipeline.save(folder.file("pipeline"))
+        labels = {"labels": self.labels, "last_share": self.last_share}
+        folder.write("labels.json", json.dumps(labels).encode())
+
+    def with_chances(self, users: DataFrame) -> DataFrame:
+        """Add ``chances``, the probability of each label in order."""
+        shares = constant([1.0] * (len(self.labels) - 1) + [self.last_share], "array<double>")
+        if self.pipeline is None:
+            return users.withColumn("chances", F.slice(shares, 1, len(self.labels)))
+        chances = F.zip_with(vector_to_array(F.col("probability")), shares, lambda a, b: a * b)
+        return self.pipeline.transform(users).select(*users.columns, chances.alias("chances"))
+
+
 def class_chances(users: DataFrame, label: str, folder: Folder) -> tuple[DataFrame, Sequence]:
     """Train on the labelled users who are not ``held_out``, store the model, and apply it to all.
 
-    ``users`` has a list of ``traits``. Returns them with ``chances``, the probability of each
-    class, and the classes in that order. Without any training label there are no classes.
+    ``users`` has a list of ``traits``. Returns them with ``chances``, and the labels in that order.
+    Without any training label there are none.
     """
     users = materialize(users)
-    is_training = F.col(label).isNotNull() & ~F.col("held_out")
-    labels = users.where(is_training).select(label).distinct()
-    classes = sorted(row[0] for row in collect_bounded(labels, _MAX_CLASSES, "classes"))
-    model_folder = Folder(folder.spark, folder.next_path("model"))
-    model_folder.write("classes.json", json.dumps(classes).encode())
-    if len(classes) < 2:
-        return users.withColumn("chances", F.array_repeat(F.lit(1.0), len(classes))), classes
-
-    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=FEATURES)
-    featured = hashing.transform(users)
-    class_no = F.array_position(F.lit(classes), F.col(label)) - 1
-    regression = LogisticRegression(regParam=0.05, maxIter=30, tol=1e-4)
-    model = regression.fit(featured.where(is_training).select("features", class_no.alias("label")))
-    model.save(model_folder.file("regression"))
-    scored = model.transform(featured).withColumn("chances", vector_to_array(F.col("probability")))
-    return scored.select(*users.columns, "chances"), classes
+    model = TraitClassifier.fit(users.where(~F.col("held_out")), label)
+    model.save(Folder(folder.spark, folder.next_path("model")))
+    return model.with_chances(users), model.labels
 
 
 def predict_missing_gender(

@@ -1,25 +1,31 @@
-"""Structure in the current scores: audience segments and principal components."""
+"""Structure in the current scores: audience segments and principal components.
 
-from collections.abc import Sequence
+Features are numbered in a table and rows stay sparse, so there may be any number of features.
+"""
+
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from scoreloom.functions.arrays import array_sum
 from scoreloom.functions.names import TOPIC_PREFIX, depth
-from scoreloom.operators.moments import MAX_MATRIX_COLUMNS, sum_of_matrices, to_dense
-from scoreloom.operators.reshape import dense_cells, sparse_cells
+from scoreloom.operators.baskets import list_rows
+from scoreloom.operators.moments import sum_of_matrices, to_lists
+from scoreloom.operators.ordered import number_rows
+from scoreloom.operators.reshape import sparse_cells
 from scoreloom.operators.snapshots import current_snapshot
-from scoreloom.runtime import collect_bounded, constant, local_frame, materialize, run_together
+from scoreloom.runtime import local_frame, materialize, materialize_counted, run_together, scratch_dir
 from scoreloom.settings import DEFAULTS, Settings
 from scoreloom.sources.folders import work_folder
-from scoreloom.sources.stored import StoredTable
+from scoreloom.sources.stored import StoredTable, store
 from scoreloom.sources.tables import ParquetTables
 
 _LOADINGS = (
@@ -27,17 +33,21 @@ _LOADINGS = (
 )
 _SEGMENTS = "profile_id string, topic_count bigint, segment int, distance double"
 
+# Each pass over the rows multiplies this many directions, and so many blocks of them are kept.
+_BLOCK_DIRECTIONS, _KEPT_BLOCKS = 64, 6
+_TOLERANCE = 1e-9
 
-def feature_rows(current: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Each profile's scores as a list ``cells``, and the attribute at each position."""
-    current = materialize(current.select("profile_id", "attribute", "value"))
-    found = collect_bounded(current.select("attribute").distinct(), MAX_MATRIX_COLUMNS, "features")
-    features = sorted(row.attribute for row in found)
-    positions = local_frame(
-        current.sparkSession, list(enumerate(features)), "position int, attribute string"
-    )
-    rows = current.join(positions, "attribute").groupBy("profile_id")
-    return materialize(rows.agg(sparse_cells().alias("cells"))), features
+
+def number_features(scores: DataFrame) -> tuple[DataFrame, int]:
+    """Each distinct ``attribute`` with its ``position`` from 0, and how many there are."""
+    numbered, width = number_rows(scores.select("attribute").distinct(), ["attribute"])
+    return materialize(numbered.selectExpr("attribute", "int(row_no - 1) AS position")), width
+
+
+def sparse_rows(scores: DataFrame, features: DataFrame) -> DataFrame:
+    """Each profile's scores as a list ``cells``, in order of position."""
+    by_profile = scores.join(features, "attribute").groupBy("profile_id")
+    return by_profile.agg(F.sort_array(sparse_cells()).alias("cells"))
 
 
 def segment_profiles(
@@ -55,16 +65,11 @@ def segment_profiles(
     """
     scores = ParquetTables(spark, data_dir)["profile_scores"]
     topics = current_snapshot(scores, settings, TOPIC_PREFIX)
-    rows, features = feature_rows(topics.where(depth(F.col("attribute")) == 1))
-    if not features:
+    topics = materialize(topics.where(depth(F.col("attribute")) == 1))
+    features, width = number_features(topics)
+    if not width:
         return local_frame(spark, [], _SEGMENTS)
-    points = materialize(
-        rows.select(
-            "profile_id",
-            F.size("cells").cast("long").alias("topic_count"),
-            F.transform(dense_cells(F.col("cells"), len(features)), F.zeroifnull).alias("point"),
-        )
-    ).withColumn("features", array_to_vector(F.col("point")))
+    points = _as_vectors(sparse_rows(topics, features), width)
 
     attempts = (KMeans(k=segments, seed=seed, maxIter=100, tol=0.005) for seed in range(starts))
     fitted = run_together(spark, *(partial(attempt.fit, points) for attempt in attempts))
@@ -72,14 +77,24 @@ def segment_profiles(
     assigned = model.transform(points).withColumnRenamed("prediction", "segment")
 
     mean = vector_to_array(Summarizer.mean(F.col("features")))
-    means = materialize(assigned.groupBy("segment").agg(mean.alias("mean")))
-    named = means.withColumn("attribute", constant(features, "array<string>"))
-    by_attribute = named.select("segment", F.inline(F.arrays_zip("attribute", "mean")))
-    StoredTable(work_folder(spark, "segment-means", out_dir)).overwrite(by_attribute)
-
-    squares = F.zip_with("point", "mean", lambda own, mean: (own - mean) * (own - mean))
-    return assigned.join(means, "segment").select(
-        "profile_id", "topic_count", "segment", array_sum(squares).alias("distance")
+    means = (
+        assigned.groupBy("segment")
+        .agg(mean.alias("mean"))
+        .select("segment", F.posexplode("mean").alias("position", "mean"))
+        .join(features, "position")
+    )
+    means = store(means["segment", "attribute", "mean"], work_folder(spark, "segment-means", out_dir))
+
+    # A profile without scores would be the mean's squares away, and each score corrects that.
+    squares = means.groupBy("segment").agg(F.expr("sum(mean * mean) AS squares"))
+    return (
+        topics.join(assigned, "profile_id")
+        .join(means, ["segment", "attribute"])
+        .groupBy("profile_id", "segment")
+        .agg(F.count("*").alias("topic_count"), F.expr("sum(value * (value - 2 * mean)) AS change"))
+        .join(materialize(squares), "segment")
+        .withColumn("distance", F.expr("greatest(squares + change, 0)"))
+        .select("profile_id", "topic_count", "segment", "distance")
     )
 
 
@@ -100,18 +115,38 @@ def assign_segments(current: DataFrame, means: DataFrame) -> DataFrame:
     )
 
 
-def covariance(rows: DataFrame, width: int) -> tuple[int, np.ndarray, np.ndarray]:
-    """The number of rows, their mean and their sample covariance matrix, from a single pass."""
+def gram_product(rows: DataFrame, directions: np.ndarray) -> np.ndarray:
+    """The Gram matrix of sparse rows times some directions, in one pass that never forms it."""
 
-    def gram(batch: pa.RecordBatch) -> np.ndarray:
-        values, _ = to_dense(batch["cells"], width + 1)
-        values[:, width] = 1
-        return values.T @ values
+    def product(batch: pa.RecordBatch) -> np.ndarray:
+        cells, row = batch["cells"].flatten(), list_rows(batch["cells"])
+        position, value = cells.field("position").to_numpy(), cells.field("value").to_numpy()
+        along = (np.bincount(row, value * direction[position]) for direction in directions.T)
+        return np.stack([np.bincount(position, value * each[row], len(directions)) for each in along], 1)
 
-    sums = sum_of_matrices(rows.select("cells"), gram, (width + 1, width + 1))
-    count = int(np.rint(sums[width, width]))
-    mean = sums[width, :width] / max(count, 1)
-    return count, mean, (sums[:width, :width] - count * np.outer(mean, mean)) / max(count - 1, 1)
+    return sum_of_matrices(rows.select("cells"), product, directions.shape)
+
+
+def leading_eigenvectors(
+    multiply: Callable[[np.ndarray], np.ndarray], width: int, wanted: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The largest eigenvalues of a symmetric matrix and their vectors, by block Krylov iteration.
+
+    The matrix is known only by ``multiply``, and memory is linear in its width.
+    """
+    block = min(max(_BLOCK_DIRECTIONS, 2 * wanted), width)
+    new = np.linalg.qr(np.random.default_rng(0).normal(size=(width, block))).Q
+    basis = images = np.empty((width, 0))
+    while new.size:
+        basis, images = np.hstack([basis, new]), np.hstack([images, multiply(new)])
+        values, mix = np.linalg.eigh(basis.T @ images)
+        values, mix = values[::-1], mix[:, ::-1][:, : block * _KEPT_BLOCKS]
+        basis, images = basis @ mix, images @ mix
+        misses = images[:, :block] - basis @ (basis.T @ images[:, :block])
+        if np.abs(misses[:, :wanted]).max() <= _TOLERANCE * max(values[0], 1e-3):
+            break
+        new = np.linalg.qr(np.hstack([basis, misses])).Q[:, basis.shape[1] :]
+    return np.maximum(values[:wanted], 0), basis[:, :wanted]
 
 
 def score_components(
@@ -125,30 +160,46 @@ def score_components(
     tables = ParquetTables(spark, data_dir)
     listed = tables["extract_columns"].selectExpr("column_name AS attribute")
     current = current_snapshot(tables["profile_scores"], settings)
-    rows, features = feature_rows(current.join(listed, "attribute", "left_semi"))
-    count, mean, matrix = covariance(rows, len(features))
+    scores = materialize(current.join(listed, "attribute", "left_semi"))
+    features, width = number_features(scores)
+    rows, count = materialize_counted(sparse_rows(scores, features))
     if count < 2:
         return local_frame(spark, [], _LOADINGS)
 
-    variances, vectors = np.linalg.eigh(matrix)
-    variances, axes = np.maximum(variances[::-1][:components], 0), vectors.T[::-1][:components]
+    sums = scores.join(features, "attribute").groupBy("position")
+    sums = sums.agg(F.sum("value"), F.expr("sum(value * value)")).toArrow().sort_by("position")
+    mean = sums[1].to_numpy() / count
+    total = float(sums[2].to_numpy().sum() - count * mean @ mean) / (count - 1)
+
+    def covariance_times(directions: np.ndarray) -> np.ndarray:
+        centring = count * np.outer(mean, mean @ directions)
+        return (gram_product(rows, directions) - centring) / (count - 1)
+
+    variances, axes = leading_eigenvectors(covariance_times, width, components)
+    by_position = pa.table({"position": np.arange(width), "loadings": to_lists(axes)})
+    loadings = materialize(features.join(spark.createDataFrame(by_position), "position"))
     coordinates = (
-        (_along(axis) - float(axis @ mean)).alias(f"component_{number}")
-        for number, axis in enumerate(axes, start=1)
+        (F.sum(F.col("value") * F.col("loadings")[no]) - centre).alias(f"component_{no + 1}")
+        for no, centre in enumerate((mean @ axes).tolist())
     )
     table = StoredTable(work_folder(spark, "score-coordinates", out_dir))
-    table.overwrite(rows.select("profile_id", *coordinates))
-
-    total = float(np.trace(matrix))
-    loadings = [
-        (number, attribute, variance, variance / total if total > 0 else None, loading)
-        for number, (variance, axis) in enumerate(zip(variances, axes), start=1)
-        for attribute, loading in zip(features, axis)
-    ]
-    return local_frame(spark, loadings, _LOADINGS)
+    table.overwrite(scores.join(loadings, "attribute").groupBy("profile_id").agg(*coordinates))
+
+    variance = F.get(F.lit(variances.tolist()), "no")
+    return loadings.select("attribute", F.posexplode("loadings").alias("no", "loading")).select(
+        (F.col("no") + 1).alias("component"),
+        "attribute",
+        variance.alias("variance"),
+        F.try_divide(variance, F.lit(max(total, 0.0))).alias("variance_share"),
+        "loading",
+    )
 
 
-def _along(axis: Sequence[float]) -> Column:
-    """The dot product of a row's ``cells`` with an axis."""
-    weights = constant([float(weight) for weight in axis], "array<double>")
-    return array_sum(F.transform("cells", lambda cell: cell.value * F.get(weights, cell.position)))
+def _as_vectors(rows: DataFrame, width: int) -> DataFrame:
+    """Sparse rows as MLlib's ``features``: written as Parquet stores vectors, and read as such."""
+    spark, path = rows.sparkSession, scratch_dir(rows.sparkSession, "vectors")
+    parts = F.struct(F.lit(0), F.lit(width), "cells.position", "cells.value")
+    stored_form = "struct<type: tinyint, size: int, indices: array<int>, values: array<double>>"
+    rows.select("profile_id", parts.cast(stored_form).alias("features")).write.parquet(path)
+    schema = StructType().add("profile_id", "string").add("features", VectorUDT())
+    return spark.read.schema(schema).parquet(path)

@@ -1,24 +1,36 @@
 """Predicting brand votes from a profile's other votes, with a linear factor model.
 
 A vote is the brand's mean vote, plus the profile's taste times the brand's factors, plus noise.
-Alternating least squares would bring all voters of a brand into one task, again and again. With
-few brands and very many profiles it is enough to measure, in one pass, how the votes on any two
-brands vary together. The factors follow from that, and each profile's taste from its own votes.
+The model is a table with one row for each brand, fitted by expectation-maximisation (Tipping and
+Bishop, 1999). Tasks infer their profiles' tastes and pass on only sums by brand, so the voters of
+a popular brand never meet in one task, and there may be any number of brands.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.functions.arrays import array_sum
-from scoreloom.operators.moments import MAX_MATRIX_COLUMNS, sum_of_matrices, to_dense, to_lists
+from scoreloom.operators.baskets import list_rows
+from scoreloom.operators.merge import union_all
+from scoreloom.operators.moments import (
+    sum_of_lists,
+    sum_of_matrices,
+    sums_by,
+    to_dense,
+    to_lists,
+    to_matrix,
+)
+from scoreloom.operators.ordered import top_per_group
 from scoreloom.operators.reshape import sparse_cells
 from scoreloom.operators.votes import BALLOT, standing_votes, tenant_votes
-from scoreloom.runtime import collect_bounded, local_frame, materialize
+from scoreloom.runtime import local_frame, materialize
 from scoreloom.settings import DEFAULTS, Settings
 from scoreloom.sources.folders import work_folder
 from scoreloom.sources.stored import store
@@ -28,97 +40,107 @@ from scoreloom.sources.tables import ParquetTables, Tables
 HOLD_OUT_EVERY = 5
 
 _FACTORS = 8
-_FITTING_STEPS = 30
-# How strongly factors are drawn towards zero, in the weight of that many common voters.
+# How strongly factors are drawn towards zero, in the weight of that many voters.
 _SHRINKAGE = 50.0
 _LEAST_NOISE_SHARE = 0.1
 
-_MODEL = "brand_id long, mean double, factors array<double>, noise double, overall_mean double"
+# The fit starts from the covariances among the most voted brands, which saves it many passes.
+_SEED_BRANDS = 512
+_SEED_STEPS = 30
+
+_TILE_BRANDS = 2_000
+_PROFILES_AT_ONCE = 1_024
 
 
 @dataclass(frozen=True)
 class VoteModel:
-    """The mean vote and factors of each brand that has training votes, in order of position."""
+    """``brands`` has the ``mean`` vote and the ``factors`` of each brand with training votes."""
 
-    brand_ids: np.ndarray
-    means: np.ndarray
-    factors: np.ndarray
+    brands: DataFrame
     noise: float
     overall_mean: float
 
-    def to_table(self, spark: SparkSession) -> DataFrame:
-        """The model with one row for each brand."""
-        brands = zip(self.brand_ids, self.means, self.factors)
-        return local_frame(
-            spark, [(*brand, self.noise, self.overall_mean) for brand in brands], _MODEL
+    def to_table(self) -> DataFrame:
+        """The whole model, with one row for each brand."""
+        return self.brands.withColumns(
+            {"noise": F.lit(self.noise), "overall_mean": F.lit(self.overall_mean)}
         )
 
-    def tastes(self, ballots: DataFrame) -> DataFrame:
-        """Each profile's most likely ``taste``, given its deviations from the brands' means."""
+    def tastes(self, votes: DataFrame) -> DataFrame:
+        """Each profile's most likely ``taste``, and the brands that it has ``voted`` on."""
+        noise = self.noise
 
         def infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                taste = _ridge(*to_dense(batch["cells"], len(self.means)), self.factors, self.noise)
-                yield pa.record_batch({"profile_id": batch["profile_id"], "taste": to_lists(taste)})
-
-        return ballots.mapInArrow(infer, "profile_id string, taste array<double>")
-
-    def recommend(self, ballots: DataFrame, places: int) -> DataFrame:
-        """Of the brands that each profile has not voted on, those with the best prediction."""
-
-        def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                deviations, voted = to_dense(batch["cells"], len(self.means))
-                tastes = _ridge(deviations, voted, self.factors, self.noise)
-                scores = np.where(voted > 0, -np.inf, self.means + tastes @ self.factors.T)
-                best = np.argsort(-scores, axis=1, kind="stable")[:, :places]
-                row, place = np.nonzero(np.isfinite(np.take_along_axis(scores, best, axis=1)))
-                yield pa.record_batch(
-                    {
-                        "profile_id": batch["profile_id"].take(row),
-                        "place": (place + 1).astype(np.int32),
-                        "brand_id": self.brand_ids[best[row, place]],
-                        "score": scores[row, best[row, place]],
-                    }
+            for ballots in _slices(batches):
+                taste = to_lists(_posterior(ballots, noise)[0])
+                yield ballots.select(["profile_id", "voted"]).append_column("taste", taste)
+
+        ballots = self._ballots(votes).withColumn("voted", F.col("votes.brand_id"))
+        return ballots.mapInArrow(infer, "profile_id string, voted array<long>, taste array<double>")
+
+    def improved(self, votes: DataFrame) -> "VoteModel":
+        """The model after one pass: each brand's votes regressed on its voters' tastes."""
+        noise = self.noise
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for ballots in _slices(batches):
+                tastes, doubts = _posterior(ballots, noise)
+                squares = (doubts + tastes[:, :, None] * tastes[:, None, :]).reshape(len(tastes), -1)
+                cast, voter = ballots["votes"].flatten(), list_rows(ballots["votes"])
+                ids, brand = np.unique(cast.field("brand_id").to_numpy(), return_inverse=True)
+                products = tastes[voter] * cast.field("deviation").to_numpy()[:, None]
+                sums = sums_by(brand, np.hstack([products, squares[voter]]), len(ids))
+                yield pa.record_batch({"brand_id": ids, "sums": to_lists(sums)})
+
+        @F.arrow_udf("array<double>")
+        def regress(sums: pa.Array) -> pa.Array:
+            products, squares = np.hsplit(to_matrix(sums), [_FACTORS])
+            normal = squares.reshape(-1, _FACTORS, _FACTORS) + noise * _SHRINKAGE * np.eye(_FACTORS)
+            return to_lists(np.linalg.solve(normal, products[..., None])[..., 0])
+
+        parts = self._ballots(votes).mapInArrow(add_up, "brand_id long, sums array<double>")
+        pooled = parts.groupBy("brand_id").agg(sum_of_lists("sums").alias("sums"))
+        brands = self.brands.join(pooled, "brand_id").withColumn("factors", regress("sums"))
+        return VoteModel(materialize(brands.drop("sums")), noise, self.overall_mean)
+
+    def recommend(self, votes: DataFrame, places: int) -> DataFrame:
+        """Of the brands that each profile has not voted on, those with the best prediction.
+
+        The tasks rank one tile of brands at a time, and only each tile's best go on.
+        """
+        tastes, tiles = materialize(self.tastes(votes)), self.brands.count() // _TILE_BRANDS + 1
+        tile_no = F.pmod(F.xxhash64("brand_id"), F.lit(tiles))
+        best = union_all(
+            [
+                tastes.mapInArrow(
+                    partial(_best_of, self.brands.where(tile_no == no).toArrow(), places),
+                    "profile_id string, brand_id long, score double",
                 )
+                for no in range(tiles)
+            ]
+        )
+        ranked = top_per_group(best, ["profile_id"], [F.desc("score"), "brand_id"], places)
+        return ranked.select("profile_id", "place", "brand_id", "score")
 
-        return ballots.mapInArrow(rank, "profile_id string, place int, brand_id long, score double")
-
-
-def fit_vote_model(training: DataFrame) -> tuple[VoteModel, DataFrame]:
-    """Learn from standing votes. Also returns each profile's deviations, as ``cells``."""
-    by_brand = training.groupBy("brand_id").agg(
-        F.avg("vote").alias("mean"), F.count("*").alias("votes")
-    )
-    brands = sorted(collect_bounded(by_brand, MAX_MATRIX_COLUMNS, "brands"))
-    width = len(brands)
-    positions = local_frame(
-        training.sparkSession,
-        [(position, brand.brand_id, brand.mean) for position, brand in enumerate(brands)],
-        "position int, brand_id long, mean double",
-    )
-    ballots = materialize(
-        training.join(positions, "brand_id")
-        .withColumn("value", F.col("vote") - F.col("mean"))
-        .groupBy("profile_id")
-        .agg(sparse_cells().alias("cells"))
-    )
+    def _ballots(self, votes: DataFrame) -> DataFrame:
+        vote = F.struct("brand_id", F.expr("vote - mean AS deviation"), "factors")
+        by_profile = votes.join(self.brands, "brand_id").groupBy("profile_id")
+        return by_profile.agg(F.collect_list(vote).alias("votes"))
 
-    def products(batch: pa.RecordBatch) -> np.ndarray:
-        deviations, voted = to_dense(batch["cells"], width)
-        return np.vstack([deviations.T @ deviations, voted.T @ voted])
 
-    sums = sum_of_matrices(ballots.select("cells"), products, (2 * width, width))
-    factors, noise = _factorise(sums[:width], sums[width:])
-    total = sum(brand.mean * brand.votes for brand in brands)
-    model = VoteModel(
-        brand_ids=np.array([brand.brand_id for brand in brands], dtype=np.int64),
-        means=np.array([brand.mean for brand in brands]),
-        factors=factors,
-        noise=noise,
-        overall_mean=total / max(sum(brand.votes for brand in brands), 1),
+def fit_vote_model(training: DataFrame, passes: int = 2) -> VoteModel:
+    """Learn from standing votes."""
+    brands = materialize(
+        training.groupBy("brand_id").agg(F.avg("vote").alias("mean"), F.count("*").alias("votes"))
     )
-    return model, ballots
+    (overall_mean,) = brands.agg(F.expr("sum(mean * votes) / sum(votes)")).first()
+    seeds, noise = _seed_factors(training, brands)
+    factors = F.coalesce("factors", F.array_repeat(F.lit(0.0), _FACTORS)).alias("factors")
+    seeded = brands.join(seeds, "brand_id", "left").select("brand_id", "mean", factors)
+    model = VoteModel(materialize(seeded), noise, overall_mean or 0.0)
+    for _ in range(passes):
+        model = model.improved(training)
+    return model
 
 
 def split_standing_votes(tables: Tables, settings: Settings) -> tuple[DataFrame, DataFrame]:
@@ -133,15 +155,13 @@ def predict_brand_votes(
 ) -> DataFrame:
     """Train and store the vote model, and set its predictions beside the held-out votes."""
     training, held_out = split_standing_votes(ParquetTables(spark, data_dir), settings)
-    model, ballots = fit_vote_model(training)
-    brands = store(
-        model.to_table(spark).hint("rebalance"), work_folder(spark, "vote-model", out_dir)
-    )
+    model = fit_vote_model(training)
+    brands = store(model.to_table(), work_folder(spark, "vote-model", out_dir))
     personal = array_sum(F.zip_with("taste", "factors", lambda taste, factor: taste * factor))
     predicted = F.coalesce("mean", F.lit(model.overall_mean)) + F.coalesce(personal, F.lit(0.0))
     return (
         held_out.join(brands, "brand_id", "left")
-        .join(model.tastes(ballots), "profile_id", "left")
+        .join(model.tastes(training), "profile_id", "left")
         .select(*BALLOT, F.col("vote").alias("actual"), predicted.alias("predicted"))
     )
 
@@ -155,36 +175,75 @@ def recommend_brands(
 ) -> DataFrame:
     """Store, for each profile, the brands that it has not voted on and is most likely to like."""
     training, _ = split_standing_votes(ParquetTables(spark, data_dir), settings)
-    model, ballots = fit_vote_model(training)
-    return store(model.recommend(ballots, places), work_folder(spark, "recommendations", out_dir))
-
-
-def _ridge(
-    weighted: np.ndarray, weights: np.ndarray, basis: np.ndarray, penalty: float
-) -> np.ndarray:
-    """For each row, the ridge regression of its targets on ``basis``.
-
-    ``weights`` says how much each target counts, and ``weighted`` is the targets times these.
+    recommended = fit_vote_model(training).recommend(training, places)
+    return store(recommended, work_folder(spark, "recommendations", out_dir))
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, _PROFILES_AT_ONCE):
+            yield batch.slice(start, _PROFILES_AT_ONCE)
+
+
+def _posterior(ballots: pa.RecordBatch, noise: float) -> tuple[np.ndarray, np.ndarray]:
+    """The mean and the covariance of each profile's taste, given its votes."""
+    cast, voter = ballots["votes"].flatten(), list_rows(ballots["votes"])
+    factors, deviations = to_matrix(cast.field("factors")), cast.field("deviation").to_numpy()
+    rows = [sums_by(voter, factors * factor[:, None], len(ballots)) for factor in factors.T]
+    inverse = np.linalg.inv(np.stack(rows, axis=1) + noise * np.eye(_FACTORS))
+    pulls = sums_by(voter, factors * deviations[:, None], len(ballots))
+    return (inverse @ pulls[..., None])[..., 0], noise * inverse
+
+
+def _best_of(
+    tile: pa.Table, places: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    ids, means = tile["brand_id"].to_numpy(), tile["mean"].to_numpy()
+    factors = pc.list_flatten(tile["factors"]).to_numpy().reshape(len(ids), _FACTORS)
+    for profiles in _slices(batches):
+        scores = means + to_matrix(profiles["taste"]) @ factors.T
+        voted = pc.index_in(profiles["voted"].flatten(), pa.array(ids)).fill_null(-1).to_numpy()
+        scores[list_rows(profiles["voted"])[voted >= 0], voted[voted >= 0]] = -np.inf
+        best = np.argsort(-scores, axis=1)[:, :places]
+        row, place = np.nonzero(np.isfinite(np.take_along_axis(scores, best, axis=1)))
+        brand = best[row, place]
+        columns = [profiles["profile_id"].take(row), ids[brand], scores[row, brand]]
+        yield pa.record_batch(columns, ["profile_id", "brand_id", "score"])
+
+
+def _seed_factors(training: DataFrame, brands: DataFrame) -> tuple[DataFrame, float]:
+    """First ``factors`` for the most voted brands, and the variance that they leave as noise.
+
+    They explain the covariances between these brands. A pair counts by its number of common voters,
+    so chance agreement among a few of them does little harm.
     """
-    size = basis.shape[1]
-    outer = np.einsum("bi,bj->bij", basis, basis).reshape(len(basis), size * size)
-    normal = (weights @ outer).reshape(len(weights), size, size) + penalty * np.eye(size)
-    return np.linalg.solve(normal, (weighted @ basis)[..., None])[..., 0]
-
+    spark, seeds = brands.sparkSession, brands.orderBy(F.desc("votes"), "brand_id").take(_SEED_BRANDS)
+    width = len(seeds)
+    positions = [(position, seed.brand_id, seed.mean) for position, seed in enumerate(seeds)]
+    ballots = (
+        training.join(local_frame(spark, positions, "position int, brand_id long, mean double"), "brand_id")
+        .withColumn("value", F.col("vote") - F.col("mean"))
+        .groupBy("profile_id")
+        .agg(sparse_cells().alias("cells"))
+    )
 
-def _factorise(products: np.ndarray, voters: np.ndarray) -> tuple[np.ndarray, float]:
-    """Factors that explain the covariances between brands, and the variance left as noise.
+    def pair_sums(batch: pa.RecordBatch) -> np.ndarray:
+        deviations, voted = to_dense(batch["cells"], width)
+        return np.vstack([deviations.T @ deviations, voted.T @ voted])
 
-    ``products`` sums the products of deviations over the ``voters`` that two brands share. A pair
-    counts by its number of voters, so chance agreement among a few of them does little harm.
-    """
-    between = 1 - np.eye(len(voters))
+    sums = sum_of_matrices(ballots.select("cells"), pair_sums, (2 * width, width))
+    products, voters, between = sums[:width], sums[width:], 1 - np.eye(width)
     strengths, directions = np.linalg.eigh(products * between / (voters + _SHRINKAGE))
-    factors = directions[:, -_FACTORS:] * np.sqrt(np.maximum(strengths[-_FACTORS:], 0))
-    for _ in range(_FITTING_STEPS):
-        factors = (factors + _ridge(products * between, voters * between, factors, _SHRINKAGE)) / 2
+    factors = np.pad(directions * np.sqrt(np.maximum(strengths, 0)), [(0, 0), (_FACTORS, 0)])
+    factors = factors[:, -_FACTORS:]
+    for _ in range(_SEED_STEPS):
+        normal = np.tensordot(voters * between, factors[:, :, None] * factors[:, None, :], 1)
+        pulls = (products * between @ factors)[..., None]
+        factors = (factors + np.linalg.solve(normal + _SHRINKAGE * np.eye(_FACTORS), pulls)[..., 0]) / 2
 
     votes = max(np.trace(voters), 1)
     variance = np.trace(products) / votes or 1.0
     explained = np.diag(voters) @ np.square(factors).sum(axis=1) / votes
-    return factors, float(max(variance - explained, _LEAST_NOISE_SHARE * variance))
+    rows = [(seed.brand_id, own) for seed, own in zip(seeds, factors)]
+    noise = float(max(variance - explained, _LEAST_NOISE_SHARE * variance))
+    return local_frame(spark, rows, "brand_id long, factors array<double>"), noise

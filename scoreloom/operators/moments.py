@@ -1,4 +1,4 @@
-"""Correlations and Gram matrices of sparse rows. Tasks form sums, and Spark pools them."""
+"""Correlations and matrix products of sparse rows. Tasks form sums, and Spark pools them."""
 
 from collections.abc import Iterator
 from functools import partial
@@ -7,15 +7,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreloom.operators.baskets import TILE_ITEMS, Vocabulary, by_tile_pair, list_rows, tile_pairs
 from scoreloom.runtime import run_together
 
-# A Gram matrix of this many columns takes 128 MB.
-MAX_MATRIX_COLUMNS = 4_000
-
 _MOMENTS = ["n", "x", "y", "xx", "yy", "xy", "min_x", "max_x", "min_y", "max_y"]
 
 
@@ -75,6 +72,21 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def to_matrix(lists: pa.ListArray) -> np.ndarray:
+    """A non-empty Arrow column of equally long lists as the rows of a matrix."""
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+
+def sums_by(groups: np.ndarray, matrix: np.ndarray, group_count: int) -> np.ndarray:
+    """The sum of a matrix's rows in each of some groups, numbered from 0."""
+    return np.stack([np.bincount(groups, column, group_count) for column in matrix.T], axis=1)
+
+
+def sum_of_lists(column: str) -> Column:
+    """Aggregate equally long lists of numbers by adding them place by place."""
+    return vector_to_array(Summarizer.sum(array_to_vector(F.col(column))))
+
+
 def sum_of_matrices(rows: DataFrame, matrix_of, shape: tuple[int, int]) -> np.ndarray:
     """The sum of ``matrix_of(batch)`` over all Arrow batches of ``rows``.
 
@@ -90,7 +102,7 @@ def sum_of_matrices(rows: DataFrame, matrix_of, shape: tuple[int, int]) -> np.nd
     summed = (
         rows.mapInArrow(add_up, "row long, sums array<double>")
         .groupBy("row")
-        .agg(vector_to_array(Summarizer.sum(array_to_vector(F.col("sums")))).alias("sums"))
+        .agg(sum_of_lists("sums").alias("sums"))
         .toArrow()
     )
     matrix = np.zeros(shape)

@@ -3,9 +3,13 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.classification import LogisticRegressionModel
 
-from scoreloom.models.classifiers import lookalike_audience, predict_missing_gender
+from scoreloom.models.classifiers import (
+    TraitClassifier,
+    class_chances,
+    lookalike_audience,
+    predict_missing_gender,
+)
 from scoreloom.models.scores import assign_segments, score_components, segment_profiles
 from scoreloom.models.votes import predict_brand_votes, recommend_brands
 from scoreloom.reports.scores import current_scores
@@ -91,13 +95,25 @@ def test_only_brands_without_an_own_vote_are_recommended_best_first(spark, odd_d
         assert listed.score.is_monotonic_decreasing
 
 
-def test_gender_is_predicted_well_above_chance(spark, large_dir, tmp_path):
-    users = predict_missing_gender(spark, large_dir, out_dir=str(tmp_path)).toPandas()
+def test_gender_is_predicted_well_above_chance(spark, large_dir, folder):
+    users = predict_missing_gender(spark, large_dir, out_dir=folder.path).toPandas()
     tested = users[users.held_out & users.actual.notna()]
     assert users.user_id.is_unique and users.probability.between(0, 1).all()
     chance = tested.actual.value_counts(normalize=True).max()
     assert (tested.predicted == tested.actual).mean() >= chance + 0.15
-    assert LogisticRegressionModel.load(str(tmp_path / "model-1/regression")).numClasses == 3
+    assert len(TraitClassifier.load(folder / "model-1").labels) == 3
+
+
+def test_stray_labels_do_no_harm_and_a_stored_classifier_scores_alike(spark, folder):
+    users = spark.range(1_200).selectExpr(
+        "id",
+        "array(id % 2, 10 + id % 7) AS traits",
+        "CASE WHEN id < 101 THEN concat('stray ', id) WHEN id % 2 = 0 THEN 'even' ELSE 'odd' END AS kind",
+        "false AS held_out",
+    )
+    scored, labels = class_chances(users, "kind", folder)
+    assert rows_of(TraitClassifier.load(folder / "model-1").with_chances(users)) == rows_of(scored)
+    assert all(labels[np.argmax(row.chances)] == ["even", "odd"][row.id % 2] for row in scored.collect())
 
 
 @pytest.mark.parametrize("label", [None, "only"])
@@ -174,3 +190,52 @@ def test_components_are_the_covariances_eigenvectors(request, spark, folder, tab
     assert np.allclose(axes.T @ axes, np.eye(5))
     stored = StoredTable(folder).read().toPandas().set_index("profile_id").loc[points.index]
     assert np.allclose(stored, (points - points.mean()).to_numpy() @ axes)
+
+
+@pytest.fixture(scope="module")
+def wide_dir(tmp_path_factory):
+    """Profiles of eight kinds, whose scores and votes range over 5,000 topics and brands."""
+    draw, scores, votes = np.random.default_rng(0), [], []
+    leanings = draw.choice([-1.0, 1.0], size=(5_000, 2))
+    for no in range(2_500):
+        profile, kind, rare = f"p{no}", no % 8, [no, 2_500 + no]
+        scores += [(profile, 1, "20240115", "demographics", None, None)]
+        scores += [(profile, 1, "20240115", "tags", f"main {kind}", 1.0 + kind)]
+        scores += [(profile, 1, "20240115", "tags", f"rare {topic}", 0.1) for topic in rare]
+        for brand in {*rare, *draw.integers(60, size=20).tolist()}:
+            time = 1 if brand in rare else int(draw.integers(5))
+            votes.append((profile, brand, time, leanings[brand, kind % 2]))
+    names = ["Key", "Profile", "Created", "Updated", *{f"tags:{row[4]}" for row in scores}]
+    rows = {
+        "profile_scores": scores,
+        "brand_votes": votes,
+        "brands": [(brand, str(brand), "main") for brand in range(5_000)],
+        "extract_columns": list(enumerate(names, start=1)),
+    }
+    return write_tables(tmp_path_factory.mktemp("wide"), rows)
+
+
+def test_segments_and_components_of_five_thousand_topics(spark, wide_dir):
+    segments = segment_profiles(spark, wide_dir).toPandas()
+    kinds = segments.profile_id.str[1:].astype(int) % 8
+    assert segments.segment.nunique() == len(set(zip(kinds, segments.segment))) == 8
+    assert segments.distance.max() < 0.02
+
+    variances = score_components(spark, wide_dir).select("component", "variance").toPandas()
+    main_topics = np.eye(8)[np.arange(2_500) % 8] * np.arange(1, 9)
+    expected = np.linalg.eigvalsh(np.cov(main_topics.T))[::-1][:5]
+    assert len(variances) == 5 * 5_008
+    assert np.allclose(variances.groupby("component").variance.first(), expected, atol=1e-4)
+
+
+def test_votes_on_five_thousand_brands(spark, wide_dir):
+    training, held_out = split_votes(wide_dir)
+    assert training.brand_id.nunique() == 5_000
+    result = predict_brand_votes(spark, wide_dir).toPandas()
+    baseline = result.brand_id.map(training.groupby("brand_id").vote.mean())
+    errors = [np.linalg.norm(result.actual - guess) for guess in (result.predicted, baseline)]
+    assert len(result) == len(held_out) and errors[0] <= 0.5 * errors[1]
+
+    lists = recommend_brands(spark, wide_dir).toPandas()
+    assert set(lists.groupby("profile_id").brand_id.nunique()) == {10} and len(lists) == 25_000
+    assert lists.merge(training, on=BALLOT).empty
