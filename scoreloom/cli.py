@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Sequence
 from dataclasses import fields
@@ -13,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from scoreloom.catalog import jobs
 from scoreloom.plans.daily import run_day
 from scoreloom.plans.database import refresh_database_labels
+from scoreloom.plans.erasure import erase_keys
 from scoreloom.plans.labels import all_labels, category_counts, open_label_tables, refresh_labels
+from scoreloom.plans.normalize import normalize_extracts
 from scoreloom.plans.receipt import SOUND_STATUSES, reconcile
 from scoreloom.runtime import build_session, materialize
 from scoreloom.settings import Settings
@@ -21,7 +24,7 @@ from scoreloom.sources.csv_files import read_column_list, write_wide_csv
 from scoreloom.sources.database import Database, DatabaseTables
 from scoreloom.sources.encrypted_files import Secret
 from scoreloom.sources.extracts import ExtractSet
-from scoreloom.sources.folders import Folder, first_line, temporary_scratch
+from scoreloom.sources.folders import Folder, first_line, read_small_file, temporary_scratch
 from scoreloom.sources.tables import SOURCE_TABLES, ParquetTables, Tables, read_lookup
 from scoreloom.sources.text_files import read_lines
 from scoreloom.streaming.labels import LabelStream
@@ -49,13 +52,18 @@ _OPTIONS = {
     "columns": "CSV file whose header lists the extract's columns",
     "code-dictionary": "CSV file, Parquet file or stored table of codes and their labels",
     "keep-list": "CSV or Parquet file of the interest codes to label",
+    "code-columns": "CSV or Parquet file of the column that each code stands for",
+    "labels": "folder of the reporting tables, to refresh them from the delivered files",
+    "requests": "CSV or Parquet file with the foreign_key of each customer to erase",
+    "names": "JSON file of the database's own names, by table and by table.column",
     "database": "JDBC address of the database",
     "user": "database user",
     "password-file": "file whose first line is the database password",
-    "save": "new Parquet folder for the result; a job writes CSV if it ends in .csv",
+    "save": "new Parquet folder for the whole result, or a CSV folder if it ends in .csv",
     "every": "time between batches, such as '5 minutes'",
 }
 
+_SHOWN_ROWS = 50
 _PARSERS = {int: int, float: float, Fraction: Fraction, date: date.fromisoformat, type(None): str}
 
 
@@ -76,9 +84,10 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _daily(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     """Build and export one day's extract; deliver it coded, or the coded files in --inbox."""
+    tables = _tables(spark, args, from_database=SOURCE_TABLES)
     report = run_day(
         spark,
-        _tables(spark, args, from_database=SOURCE_TABLES),
+        tables,
         run_date=settings.run_date,
         tenant=settings.tenant,
         inbox=args.inbox,
@@ -86,9 +95,11 @@ def _daily(spark: SparkSession, args: argparse.Namespace, settings: Settings) ->
         outbox=args.outbox,
         key_file=args.key_file,
         header_file=args.header_file,
+        code_columns=tables["code_columns"] if args.code_columns else None,
+        targets=open_label_tables(Folder(spark, args.labels), tables) if args.labels else (),
         settings=settings,
     )
-    _show(report)
+    _report(report, args)
 
 
 def _labels(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
@@ -96,12 +107,12 @@ def _labels(spark: SparkSession, args: argparse.Namespace, settings: Settings) -
     tables, inbox, work = _tables(spark, args), Folder(spark, args.inbox), Folder(spark, args.work)
     if args.database:
         database, extracts = _database(spark, args), ExtractSet.from_folder(inbox, settings)
-        _show(refresh_database_labels(database, extracts, tables, work, args.slices))
+        _report(refresh_database_labels(database, extracts, tables, work, args.slices), args)
         return
     targets = open_label_tables(work, tables)
     before = all_labels(targets)
     refresh_labels(inbox, targets, work / "bad_lines", settings)
-    _show(category_counts(before, all_labels(targets)))
+    _report(category_counts(before, all_labels(targets)), args)
 
 
 def _reconcile(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> int:
@@ -111,14 +122,25 @@ def _reconcile(spark: SparkSession, args: argparse.Namespace, settings: Settings
     if report.isEmpty():
         raise SystemExit(f"There is no manifest in {args.outbox}")
     is_sound = report.status.isin(*SOUND_STATUSES)
-    _show(report.orderBy(is_sound, "enc_name"))
+    _report(report.orderBy(is_sound, "enc_name"), args)
     return int(not report.where(~is_sound).isEmpty())
 
 
 def _archive(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     """Save a folder of text files as a table like extract_lines, which the file reports read."""
-    inbox = Folder(spark, args.inbox)
-    read_lines(inbox, inbox.names()).write.parquet(args.save)
+    _report(read_lines(Folder(spark, args.inbox).require().files()), args)
+
+
+def _normalize(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
+    """Copy the extracts in --inbox to --work without byte-order marks and CRLF line ends."""
+    _report(normalize_extracts(Folder(spark, args.inbox), Folder(spark, args.work), settings), args)
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
+    """Erase customers from copies, kept in --work, of the tables and of the extracts in --inbox."""
+    requests = read_lookup(spark, args.requests, "backfill_requests")
+    archive, copies = Folder(spark, args.inbox), Folder(spark, args.work)
+    _report(erase_keys(requests, _tables(spark, args), archive, copies, settings), args)
 
 
 def _job(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
@@ -136,19 +158,14 @@ def _job(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> N
         if parse is None:
             raise SystemExit(f"{args.name} has no simple parameter {name!r}")
         options[name] = parse(text)
-    result = job(spark, args.data, **options)
-    if args.save is None:
-        _show(result)
-    elif args.save.endswith(".csv"):
-        write_wide_csv(result, args.save)
-    else:
-        result.write.parquet(args.save)
+    _report(job(spark, args.data, **options), args)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     """Take in what has landed in --inbox: once, or again at an interval given by --every."""
     landing, work = Folder(spark, args.inbox), Folder(spark, args.work)
     job = STREAMS[args.name](landing, work, _tables(spark, args), settings)
+    job.keeps_history = not args.discard_history
     if args.every:
         job.start(processingTime=args.every).awaitTermination()
     else:
@@ -162,7 +179,7 @@ def _tables(
     tables = ParquetTables(spark, args.data)
     if getattr(args, "columns", None):
         tables["extract_columns"] = read_column_list(spark, args.columns)
-    for name in ("code_dictionary", "keep_list"):
+    for name in ("code_dictionary", "keep_list", "code_columns"):
         if path := getattr(args, name, None):
             tables[name] = read_lookup(spark, path, name)
     if from_database and args.database:
@@ -173,11 +190,21 @@ def _tables(
 
 def _database(spark: SparkSession, args: argparse.Namespace) -> Database:
     password = first_line(spark, args.password_file).decode() if args.password_file else ""
-    return Database(spark, args.database, args.user or "", password)
+    names = json.loads(read_small_file(spark, args.names)) if args.names else {}
+    return Database(spark, args.database, args.user or "", password, names)
 
 
-def _show(result: DataFrame) -> None:
-    result.show(50, truncate=70)
+def _report(result: DataFrame, args: argparse.Namespace) -> None:
+    """Save the whole result, or show its start and say so if there is more."""
+    if args.save is None:
+        start = materialize(result.limit(_SHOWN_ROWS + 1))
+        start.show(_SHOWN_ROWS, truncate=False)
+        if start.count() > _SHOWN_ROWS:
+            print("Use --save for the whole result.")
+    elif args.save.endswith(".csv"):
+        write_wide_csv(result, args.save)
+    else:
+        result.write.parquet(args.save)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -203,14 +230,22 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument("--slices", type=int, default=8, help="parallel reads of a table")
         return sub
 
-    lookups, login = ["code-dictionary", "keep-list"], ["database", "user", "password-file"]
+    lookups = ["code-dictionary", "keep-list"]
+    login = ["database", "user", "password-file", "names"]
     folders = ["data", "inbox", "work"]
     recipient = ["outbox", "key-file"]
-    add("daily", _daily, ["data", "work", *recipient, "header-file"], ["inbox", "columns", *login])
-    add("labels", _labels, folders, [*lookups, *login])
-    add("reconcile", _reconcile, recipient)
+    day = ["inbox", "columns", "code-columns", "labels", "save", *lookups, *login]
+    add("daily", _daily, ["data", "work", *recipient, "header-file"], day)
+    add("labels", _labels, folders, ["save", *lookups, *login])
+    add("reconcile", _reconcile, recipient, ["save"])
     add("archive", _archive, ["inbox", "save"])
-    add("stream", _stream, folders, [*lookups, "every"]).add_argument("name", choices=STREAMS)
+    add("normalize", _normalize, ["inbox", "work"], ["save"])
+    add("erase", _erase, [*folders, "requests"], ["save"])
+    stream = add("stream", _stream, folders, [*lookups, "every"])
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument(
+        "--discard-history", action="store_true", help="remove this run's superseded table folders"
+    )
     job = add("job", _job, ["data"], ["inbox", "work", "save"])
     job.add_argument("name", choices=jobs(), metavar="name", help="see the command 'list'")
     job.add_argument("--set", action="append", default=[], help="a parameter, such as days=14")

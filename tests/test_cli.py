@@ -36,7 +36,7 @@ def test_a_job_takes_its_parameters_and_saves_its_result(spark, run, odd_dir, tm
 
 
 @pytest.mark.usefixtures("inbox")
-def test_a_day_is_delivered_once_and_reconciles(run, tmp_path):
+def test_a_day_is_delivered_once_and_reconciles(spark, run, tmp_path):
     (tmp_path / "key-file").write_text("made-up phrase\n")
     (tmp_path / "header-file").write_text("made-up header")
     options = ["data", "inbox", "work", "outbox", "key-file", "header-file"]
@@ -47,7 +47,9 @@ def test_a_day_is_delivered_once_and_reconciles(run, tmp_path):
 
     assert run("reconcile", options=["outbox", "key-file"]) == 0
     min(tmp_path.glob("outbox/*.enc")).write_text("made-up damage")
-    assert run("reconcile", options=["outbox", "key-file"]) == 1
+    assert run("reconcile", options=["outbox", "key-file", "save"]) == 1
+    report = spark.read.parquet(str(tmp_path / "save"))
+    assert report.count() == len(list(tmp_path.glob("outbox/EXTRACT_2*.enc")))
 
 
 @pytest.mark.usefixtures("inbox")
@@ -70,7 +72,7 @@ def test_without_an_inbox_a_day_codes_its_own_shards_for_labelling(run, odd_dir,
     (tmp_path / "key-file").write_text("made-up phrase\n")
     (tmp_path / "header-file").write_text("made-up header")
     assert run("daily", options=["data", "work", "outbox", "key-file", "header-file"]) == 0
-    day = tmp_path / "work/20240115"
+    day = tmp_path / "work/main/20240115"
     (coded,) = day.glob("repaired/*.csv")
     assert coded.read_bytes().count(b"\n") == 1 + defined("exported_rows", odd_dir).num_rows
 
