@@ -42,8 +42,10 @@ class LineIndex:
 
     def unseen(self, lines: DataFrame) -> DataFrame:
         """Each hash of a batch that no other document keeps yet, with its smallest ``doc_id``."""
-        firsts = lines.groupBy("hash").agg(F.min("doc_id").alias("doc_id"))
-        firsts = firsts.repartition(self.buckets, "hash")
+        first = F.min("doc_id").alias("doc_id")
+        bucketed = lines.groupBy("hash").agg(first).repartition(self.buckets, "hash")
+        # This moves no data, but keeps Spark from joining ahead of the buckets and shuffling runs.
+        firsts = bucketed.groupBy("hash").agg(first)
         taken = F.expr("hash = known AND doc_id <> keeper")
         for run in (run for level in reversed(self.levels) for run in level):
             known = self._open(run).toDF("known", "keeper")
