@@ -8,18 +8,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from scoreloom.llm.arrays import lists_of, offsets_of, splice
+from scoreloom.llm.arrays import byte_view, lists_of, offsets_of, splice
 from scoreloom.llm.frames import WHITE_SPACE
 
 _WORDS_AT_ONCE = 2048
+_MARKS = ".,;:!?"
 
 
 class TextEncoder:
     """The tokenizer of a JSON file, applied to whole texts without adding special tokens.
 
-    If the tokenizer drops white space, a text's ids are those of its words one after another. Each
-    Python worker then remembers the ids of about ``memo_bytes`` of words. Other tokenizers are
-    given the texts as they are.
+    A word tokenizer drops white space and case, and parts letters from punctuation. A text's ids
+    are then those of its words one after another, and each Python worker remembers the ids of about
+    ``memo_bytes`` of words. Any other tokenizer is given the texts as they are.
     """
 
     def __init__(self, path: str, memo_bytes: int = 64 << 20):
@@ -27,19 +28,24 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.largest_id: int = max(self._tokenizer.get_vocab().values())
-        left, right, *joined = self._ids(["A.", "b", *(f"A.{gap}b" for gap in WHITE_SPACE)]).tolist()
-        self._by_word = all(ids == left + right for ids in joined)
         self._memo_bytes = memo_bytes
-        self._words, self._word_ids = pa.array([], pa.string()), self._ids([])
+        self._words, self._word_ids = pa.array([], pa.string()), _as_lists([])
+
+        marks, *probes = self._ids([_MARKS, *(f"Is{_MARKS}{gap}THIS" for gap in WHITE_SPACE)])
+        by_word = self._model_ids("is") + marks + self._model_ids("this")
+        self._is_word_tokenizer = all(ids == by_word for ids in probes)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. A null text has none."""
         texts = texts.fill_null("")
-        if not self._by_word:
-            return self._ids(texts.to_pylist())
+        if not self._is_word_tokenizer:
+            return _as_lists(self._ids(texts.to_pylist()))
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        return splice(self._look_up(words.dictionary), words.indices, offsets_of(split.value_lengths()))
+        halves = _letters_and_marks(words.dictionary).dictionary_encode()
+        pairs = np.arange(0, len(halves) + 1, 2)
+        word_ids = splice(self._look_up(halves.dictionary), halves.indices, pairs)
+        return splice(word_ids, words.indices, offsets_of(split.value_lengths()))
 
     def _look_up(self, distinct: pa.Array) -> pa.ListArray:
         """The ids of distinct words: from the memo, or else from the tokenizer."""
@@ -49,16 +55,44 @@ class TextEncoder:
         new = distinct.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
 
-        spelled = new.to_numpy(False)
         starts = range(0, len(new), _WORDS_AT_ONCE)
-        encoded = [self._ids(spelled[start : start + _WORDS_AT_ONCE].tolist()) for start in starts]
+        encoded = [self._encode_words(new.slice(start, _WORDS_AT_ONCE)) for start in starts]
         word_ids = pa.concat_arrays([self._word_ids, *encoded])
         if self._words.nbytes + self._word_ids.nbytes < self._memo_bytes:
             self._words, self._word_ids = pa.concat_arrays([self._words, new]), word_ids
         return word_ids.take(places)
 
-    def _ids(self, texts: list[str]) -> pa.ListArray:
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Words of a to z alone need no normalising, and go straight to the tokenizer's model."""
+        spelled = words.to_numpy(False)
+        is_plain = pc.and_(pc.ascii_is_alpha(words), pc.ascii_is_lower(words)).to_numpy(False)
+        others = iter(self._ids(spelled[~is_plain].tolist()))
+        each = zip(spelled.tolist(), is_plain.tolist())
+        return _as_lists([self._model_ids(word) if plain else next(others) for word, plain in each])
+
+    def _model_ids(self, word: str) -> list[int]:
+        return [token.id for token in self._tokenizer.model.tokenize(word)]
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
-        flat = np.fromiter(chain.from_iterable(ids), np.int32)
-        return lists_of(flat, offsets_of([len(each) for each in ids]))
+        return [encoding.ids for encoding in encodings]
+
+
+def _letters_and_marks(words: pa.Array) -> pa.Array:
+    """Two texts for each word, so that ``End.`` and ``end`` share their work.
+
+    Letters followed by marks are parted, with A to Z in lower case. Any other word stays whole,
+    followed by an empty text.
+    """
+    data, offsets = byte_view(words)
+    stems = pc.ascii_rtrim(words, _MARKS)
+    is_letters = pc.utf8_is_alpha(stems).to_numpy(False)
+    cuts = np.repeat(offsets, 2)[1:]
+    cuts[1::2][is_letters] = (offsets[:-1] + pc.binary_length(stems).to_numpy())[is_letters]
+    halves = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return pc.if_else(np.repeat(is_letters, 2), pc.ascii_lower(halves), halves)
+
+
+def _as_lists(ids: list[list[int]]) -> pa.ListArray:
+    flat = np.fromiter(chain.from_iterable(ids), np.int32)
+    return lists_of(flat, offsets_of(list(map(len, ids))))
