@@ -162,11 +162,11 @@ def _blocks(points: DataFrame) -> DataFrame:
     """
     keyed = points.select("node", F.explode("keys").alias("key"))
     leaders = keyed.groupBy("key").agg(F.min("node").alias("block"), F.count("*").alias("nodes"))
-    shared = leaders.where("nodes > 1").select("key", "block")
+    shared = stage(leaders.where("nodes > 1").select("key", "block"))
     blocks = F.array_sort(F.collect_set("block")).alias("blocks")
     columns = ["node", "copies", "size", "counts"]
     return (
-        keyed.join(as_lookup(shared), "key")
+        keyed.join(shared, "key")
         .groupBy("node")
         .agg(blocks)
         .join(points, "node")
