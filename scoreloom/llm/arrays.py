@@ -16,6 +16,9 @@ def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator
         starts = np.flatnonzero(np.diff(block_no, prepend=-1))
         for start, end in pairwise([*starts, batch.num_rows]):
             yield batch.slice(start, end - start)
+        # A worker outlives its task, and both allocators would keep the most they ever needed.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray | pa.Array | list[int]) -> np.ndarray:

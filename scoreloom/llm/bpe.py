@@ -23,7 +23,8 @@ from scoreloom.llm.frames import share
 # The words of GPT-2 style vocabularies. No token reaches over the end of a match.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-_BLOCK_BYTES = 9 << 20
+_BLOCK_BYTES = 6 << 20
+_ENCODED = "doc_id long, ids array<int>"
 _NO_MERGE = np.iinfo(np.int32).max
 # Stands between two words, and in the place of a token that was merged into its left neighbour.
 _NO_TOKEN = -1
@@ -56,21 +57,22 @@ class Vocabulary:
         return np.where(found, self._ranks[places], _NO_MERGE)
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary, decode: bool = False) -> DataFrame:
     """The ``doc_id`` and the token ``ids`` of every row's whole ``text``, without special tokens.
 
-    A null or empty text has no tokens. Repeated rows and null ids stay as they are, and other
-    columns are ignored.
+    With ``decode``, the same task also adds the column of ``decode_ids``. A null or empty text has
+    no tokens. Repeated rows and null ids stay as they are, and other columns are ignored.
     """
     shared = share(docs.sparkSession, vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, _BLOCK_BYTES):
             ids = _encode_block(block["text"].fill_null(""), shared.value)
-            yield pa.record_batch({"doc_id": block["doc_id"], "ids": ids})
+            encoded = pa.record_batch({"doc_id": block["doc_id"], "ids": ids})
+            yield _with_decoded(encoded, shared.value.tokens) if decode else encoded
 
     texts = docs.selectExpr("CAST(doc_id AS long)", "text")
-    return texts.mapInArrow(encode, "doc_id long, ids array<int>")
+    return texts.mapInArrow(encode, f"{_ENCODED}, decoded binary" if decode else _ENCODED)
 
 
 def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -79,17 +81,18 @@ def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null or empty list gives no bytes. An id that is null or not in the vocabulary is an error.
     """
     tokens = share(encoded.sparkSession, vocabulary.tokens)
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pieces = tokens.value.take(batch["ids"].flatten())
-            if pieces.null_count:
-                raise ValueError("An id is not in the vocabulary.")
-            per_row = lists_of(pieces, offsets_of(batch["ids"].value_lengths().fill_null(0)))
-            yield batch.append_column("decoded", pc.binary_join(per_row, b""))
-
-    ids = encoded.selectExpr("CAST(doc_id AS long)", "CAST(ids AS array<int>)")
-    return ids.mapInArrow(decode, "doc_id long, ids array<int>, decoded binary")
+    return encoded.selectExpr("CAST(doc_id AS long)", "CAST(ids AS array<int>)").mapInArrow(
+        lambda batches: (_with_decoded(batch, tokens.value) for batch in batches),
+        f"{_ENCODED}, decoded binary",
+    )
+
+
+def _with_decoded(encoded: pa.RecordBatch, tokens: pa.Array) -> pa.RecordBatch:
+    pieces = tokens.take(encoded["ids"].flatten())
+    if pieces.null_count:
+        raise ValueError("An id is not in the vocabulary.")
+    per_row = lists_of(pieces, offsets_of(encoded["ids"].value_lengths().fill_null(0)))
+    return encoded.append_column("decoded", pc.binary_join(per_row, b""))
 
 
 def _encode_block(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:

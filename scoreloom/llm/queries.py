@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreloom.llm.bpe import Vocabulary, decode_ids, encode_texts
+from scoreloom.llm.bpe import Vocabulary, encode_texts
 from scoreloom.llm.decontamination import find_leaks, flag_leaks
 from scoreloom.llm.embedding_dedup import embedding_groups
 from scoreloom.llm.frames import read_table, tokenizer_file
@@ -84,8 +84,7 @@ def byte_pair_tokens(
 ) -> DataFrame:
     """Encode each document with byte-level BPE and decode it again, with a digest of each."""
     vocabulary = Vocabulary.load(tokenizer_file(BYTE_VOCABULARY, tokenizer_dir))
-    encoded = encode_texts(read_table(spark, data_dir, "documents"), vocabulary)
-    return decode_ids(encoded, vocabulary).select(
+    return encode_texts(read_table(spark, data_dir, "documents"), vocabulary, decode=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
