@@ -8,7 +8,7 @@ repeated rows is stated by the operator that each stage calls; no rows in give n
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreloom.llm.bpe import Vocabulary, decode_ids, encode_texts
+from scoreloom.llm.bpe import Vocabulary, encode_texts
 from scoreloom.llm.decontamination import drop_leaks, find_leaks
 from scoreloom.llm.frames import read_table, stage, tokenizer_file
 from scoreloom.llm.jaccard import drop_near_duplicates
@@ -49,7 +49,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def byte_pair_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ``ids``, their number, and the digest of the text that they decode to."""
     vocabulary = Vocabulary.load(tokenizer_file(BYTE_VOCABULARY))
-    return decode_ids(encode_texts(docs, vocabulary), vocabulary).select(
+    return encode_texts(docs, vocabulary, decode=True).select(
         "doc_id",
         "ids",
         F.size("ids").cast("long").alias("n_tokens"),
