@@ -171,7 +171,8 @@ class _Replay:
             places, waiting = np.append(places[~is_crowded], crowded[ready]), crowded[~ready]
         absorbed = self.after[places]
         following = self.after[absorbed]
-        self.token[places], self.token[absorbed], self.pending[absorbed] = rank, _NO_TOKEN, _NO_MERGE
+        self.token[places] = rank
+        self.token[absorbed], self.pending[absorbed] = _NO_TOKEN, _NO_MERGE
         self.after[places], self.before[following] = following, places
         self._index_pairs(np.concatenate([self.before[places], places, waiting]))
 

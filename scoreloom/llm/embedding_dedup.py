@@ -40,7 +40,7 @@ def embedding_groups(
     sample_rows: int = 16_384,
     part_rows: int = 1024,
 ) -> DataFrame:
-    """Link rows with an equal ``label`` whose ``embedding``s have a cosine of ``threshold`` or more.
+    """Link rows of one ``label`` whose ``embedding``s have a cosine of ``threshold`` or more.
 
     Returns each ``vec_id`` with ``n_links`` (the other vectors linked directly), ``component_id``
     (the smallest id that links lead to, its own included) and whether it is ``kept`` as that one.
@@ -99,7 +99,7 @@ def _fit(points: DataFrame, sample_rows: int) -> Quantiser | None:
 
 
 def _encode(points: DataFrame, quantiser: Broadcast, radius: float, sigmas: float) -> DataFrame:
-    """Add each point's ``home`` list, its ``codes``, their ``error``, and the lists it ``probes``."""
+    """Add each point's ``home`` list, ``codes`` and their ``error``, and the lists it probes."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _equal_widths(batches):
@@ -141,8 +141,8 @@ def _links(tile: pa.Table, quantiser: Quantiser, radius: float, threshold: float
         near = near[:, (nodes[a] < nodes[b]) & meet_here(tile, a, b)]
         for start in range(0, near.shape[1], _PAIRS_AT_ONCE):
             a, b = pairs = near[:, start : start + _PAIRS_AT_ONCE]
-            cosines = np.einsum("ij,ij->i", vectors[a], vectors[b]) / np.sqrt(squares[a] * squares[b])
-            found.append(pairs[:, cosines >= threshold])
+            products = np.einsum("ij,ij->i", vectors[a], vectors[b])
+            found.append(pairs[:, products / np.sqrt(squares[a] * squares[b]) >= threshold])
     return np.concatenate(found, axis=1)
 
 

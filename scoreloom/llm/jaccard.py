@@ -86,8 +86,8 @@ def jaccard_groups(
 
     survivors = stage(tiles.groupBy("block", *TILE).applyInArrow(keep_possible, tiles.schema))
     wanted = as_lookup(survivors.select("node").distinct())
-    fetched = texts.toDF("node", "text").join(wanted, "node", "left_semi")
-    summaries = survivors.join(fetched, "node").groupBy("block", *TILE).applyInArrow(verify, SUMMARY)
+    fetched = texts.toDF("node", "text").join(wanted, "node", "left_semi").join(survivors, "node")
+    summaries = fetched.groupBy("block", *TILE).applyInArrow(verify, SUMMARY)
     groups = with_groups(members.select("doc_id", "size", "node", "copies"), summaries)
     return groups.selectExpr("doc_id", "size AS n_shingles", "component_id", "n_links")
 
@@ -104,7 +104,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
 
 
 def _common_shingles(texts: DataFrame, width: int) -> pa.Table:
-    """Each frequent ``shingle`` and its ``uses``, counted wherever a block has it more than once."""
+    """Each frequent ``shingle`` and its ``uses``, counted wherever nearby texts repeat it."""
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, _BLOCK_BYTES):

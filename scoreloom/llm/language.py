@@ -57,7 +57,7 @@ class ContextTree:
             self.levels.append(_Level(depth, grams, counts, contexts, totals, escapes, excluded))
 
     def bits(self, grams: np.ndarray) -> np.ndarray:
-        """The code length of each gram's last byte. Below all contexts, bytes are equally likely."""
+        """The code length of each gram's last byte. Below all contexts, bytes are alike."""
         bits, uncoded, excluded = np.zeros(len(grams)), np.arange(len(grams)), 0
         for level in reversed(self.levels):
             tails = grams[uncoded] & _mask(level.depth)

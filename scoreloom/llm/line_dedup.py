@@ -140,9 +140,12 @@ def _lines(text: str) -> Column:
 
 def _line_hashes(docs: DataFrame, min_length: int) -> DataFrame:
     """The place and hash of each line that is long enough to be dropped."""
-    named = docs.where(F.col("doc_id").isNotNull())
-    texts = named.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
-    lines = texts.select("doc_id", "text_hash", F.posexplode(_lines("text")).alias("line_no", "line"))
+    lines = docs.where(F.col("doc_id").isNotNull()).select(
+        F.col("doc_id").cast("long"),
+        F.xxhash64("text").alias("text_hash"),
+        _lines("text").alias("lines"),
+    )
+    lines = lines.select("doc_id", "text_hash", F.posexplode("lines").alias("line_no", "line"))
     key = F.btrim("line", F.lit(WHITE_SPACE))
     digest = F.substring(F.unhex(F.sha2(ascii_lower(key), 256)), 1, _HASH_BYTES)
     long_enough = lines.where(F.char_length(key) >= min_length)
@@ -153,6 +156,6 @@ def _id_ranges(lines: DataFrame, batches: int) -> Iterator[Column]:
     """Conditions for ascending ranges of ids that hold about equally many lines."""
     shares = [no / batches for no in range(1, batches)]
     cuts = lines.agg(F.percentile_approx("doc_id", shares)).first()[0] if shares else None
-    doc_id, always = F.col("doc_id"), F.lit(True)
     for low, high in pairwise([None, *sorted(set(cuts or ())), None]):
-        yield (always if low is None else doc_id > low) & (always if high is None else doc_id <= high)
+        is_above = F.lit(True) if low is None else F.col("doc_id") > low
+        yield is_above if high is None else is_above & (F.col("doc_id") <= high)

@@ -43,7 +43,7 @@ def meet_here(tile: pa.Table, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def summarise_links(tile: pa.Table, a: np.ndarray, b: np.ndarray) -> pa.Table:
-    """The ``SUMMARY`` of the linked pairs of a tile's rows. A node stands for all its ``copies``."""
+    """The ``SUMMARY`` of a tile's linked pairs of rows. A node stands for all its ``copies``."""
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
     links = np.zeros(len(nodes), np.int64)
     np.add.at(links, a, copies[b])

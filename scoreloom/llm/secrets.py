@@ -12,6 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scoreloom.functions.arrays import array_sum
 from scoreloom.llm.frames import as_lookup, heaviest, stage
 from scoreloom.sources.folders import Folder
 
@@ -53,7 +54,8 @@ def find_candidates(docs: DataFrame, path: str = "path") -> DataFrame:
         F.split("text", _CANDIDATE).alias("gap"),
     )
     document, context = ["doc_id", "path", "text_hash"], F.lit(_CONTEXT_CHARS)
-    pieces = texts.select(*document, F.posexplode(F.arrays_zip("gap", "match")).alias("no", "piece"))
+    numbered = F.posexplode(F.arrays_zip("gap", "match")).alias("no", "piece")
+    pieces = texts.select(*document, numbered)
     pieces = pieces.select(
         *document,
         "no",
@@ -156,9 +158,8 @@ class SecretFilter:
             feature = names[node.split.featureIndex]
             return f"CASE WHEN {feature} <= {limit!r}D THEN {left} ELSE {right} END"
 
-        votes = [sql(tree, 0) for tree in sorted({tree for tree, _ in nodes})]
-        total = F.aggregate(F.array(*map(F.expr, votes)), F.lit(0.0), lambda so_far, one: so_far + one)
-        return total / len(votes)
+        votes = [F.expr(sql(tree, 0)) for tree in sorted({tree for tree, _ in nodes})]
+        return array_sum(F.array(*votes)) / len(votes)
 
 
 def _features() -> dict[str, Column]:

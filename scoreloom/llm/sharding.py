@@ -71,7 +71,7 @@ def deal_into_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     if shards < 1:
         raise ValueError("There must be at least one shard.")
     order = ["doc_id", "text_hash"]
-    packed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
+    packed = docs.selectExpr("doc_id", "xxhash64(text) AS text_hash", "struct(*) AS row")
     numbered, total = number_stored_rows(stage(packed.orderBy(*order)), order)
     shuffle = Shuffle(total, seed)
 
@@ -86,7 +86,8 @@ def deal_into_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
         .withField("shard", (F.col("position") % shards).cast("int"))
         .withField("slot", F.expr(f"position div {shards:d}"))
     )
-    return numbered.withColumn("position", position(row_no)).select(row.alias("row")).select("row.*")
+    shuffled = numbered.withColumn("position", position(row_no))
+    return shuffled.select(row.alias("row")).select("row.*")
 
 
 def write_shards(dealt: DataFrame, path: str) -> DataFrame:

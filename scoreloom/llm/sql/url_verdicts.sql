@@ -1,7 +1,7 @@
 -- Every rule of the crawl policy tried on every page; the longest that fits decides.
 WITH policy(verdict, host, path) AS (
-    VALUES ('allow', 'org', '/'), ('block', 'example.org', '/es/'), ('block', 'example.org', '/en/1'),
-           ('allow', 'com', '/fr/'), ('block', 'com', '/de/')
+    VALUES ('allow', 'org', '/'), ('block', 'example.org', '/es/'),
+           ('block', 'example.org', '/en/1'), ('allow', 'com', '/fr/'), ('block', 'com', '/de/')
 ), urls AS (
     SELECT page_id,
            translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),

@@ -68,8 +68,8 @@ class TokenShards:
 
         texts = docs.selectExpr("CAST(doc_id AS long)", "text")
         ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-        files = stage(ordered.mapInArrow(write_files, "part long, no long, file string, n_tokens long"))
-        files = files.withColumn("end", F.col("n_tokens"))
+        files = ordered.mapInArrow(write_files, "part long, no long, file string, n_tokens long")
+        files = stage(files).withColumn("end", F.col("n_tokens"))
         placed = running_totals(files, [], "no", F.col("part"), ["end"])
         manifest = placed.selectExpr("file", "end - n_tokens AS start", "n_tokens")
         manifest.write.parquet(folder.file("manifest"))
@@ -96,7 +96,7 @@ class TokenShards:
         return self._each_shard(documents, "doc_id long, start long, n_tokens long, ids binary")
 
     def tokens_between(self, first: int, end: int) -> DataFrame:
-        """The ``token`` at each ``position`` from ``first`` up to ``end``, from the shards there."""
+        """The ``token`` at each ``position`` from ``first`` up to ``end``."""
 
         def access(matrix: WaveletMatrix, start: int) -> dict:
             positions = np.arange(max(first, start), min(end, start + matrix.length))

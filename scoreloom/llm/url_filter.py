@@ -73,7 +73,8 @@ def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
     wanted = as_lookup(choices.select("token").distinct())
     uses = url_tokens.join(wanted, "token", "left_semi").groupBy("token").count()
     rarest = F.min(F.struct(F.coalesce("count", F.lit(0)), "token")).token.alias("token")
-    return choices.join(stage(uses), "token", "left").groupBy("rule", "verdict", "pattern").agg(rarest)
+    counted = choices.join(stage(uses), "token", "left")
+    return counted.groupBy("rule", "verdict", "pattern").agg(rarest)
 
 
 def _target(host: Column | str, path: Column | str) -> Column:

@@ -123,7 +123,8 @@ class WaveletMatrix:
         ones = self._before[1, plane, blocks]
         for no, members in _groups(blocks):
             if no < self._blocks:
-                ones[members] += np.flatnonzero(self._block(plane, no)).searchsorted(within[members])
+                places = np.flatnonzero(self._block(plane, no))
+                ones[members] += places.searchsorted(within[members])
         return ones
 
     def _select(self, plane: int, value: int, numbers: np.ndarray) -> np.ndarray:

@@ -23,9 +23,9 @@ def prose(seed: int, words: int) -> str:
 
 def odd_texts() -> list[tuple]:
     """Ids and texts with nulls, blanks, repeats, odd characters and one very long text."""
-    texts = [None, "", " \t\n", "x", "\x00 é漢字🙂", "It's 12,5 %\r\n\n  done ", prose(1, 40_000)]
+    texts = [None, "", " \t\n", "x", "\x00\u2028é漢字🙂", "It's 12,5 %\r\n\n  done ", prose(1, 40_000)]
     rows = list(enumerate(texts))
-    return [*rows, rows[3], (5, "another text under a used id"), (None, "no id at all"), (-7, "low")]
+    return [*rows, rows[3], (5, "a text under a used id"), (None, "no id at all"), (-7, "low")]
 
 
 def documents(spark, rows, schema: str = "doc_id long, text string"):

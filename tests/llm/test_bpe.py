@@ -24,8 +24,9 @@ def vocabulary():
 
 def library_encoder(vocabulary):
     ranks = {token: rank for rank, token in enumerate(vocabulary.tokens.to_pylist())}
-    encoding = tiktoken.Encoding("own", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return encoding.encode_ordinary
+    return tiktoken.Encoding(
+        "own", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    ).encode_ordinary
 
 
 def assert_round_trip(spark, rows, vocabulary):
@@ -38,7 +39,7 @@ def assert_round_trip(spark, rows, vocabulary):
 
 def test_odd_texts_match_the_library(spark, vocabulary):
     draw = random.Random(0)
-    bits = [*"aab1.'  \n\t\xa0 \x1c\x85é漢🙂-", "'s", "'ll", " the", "<|endoftext|>"]
+    bits = [*"aab1.'  \n\t\xa0\u2003\x1c\x85é漢🙂-", "'s", "'ll", " the", "<|endoftext|>"]
     noise = ["".join(draw.choices(bits, k=draw.randrange(12))) for _ in range(4000)]
     runs = [unit * count for unit in ("a", "ab", " ", "-", "0", "é") for count in (2, 3, 7, 20_001)]
     assert_round_trip(spark, [*odd_texts(), *enumerate(noise + runs, 100)], vocabulary)

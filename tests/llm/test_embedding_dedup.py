@@ -45,7 +45,8 @@ def test_the_default_probes_recall_nearly_all_links_and_add_none(spark, crowd):
     found = embedding_groups(documents(spark, rows, VECTOR)).collect()
     assert all(row.n_links <= truth[row.vec_id][1] for row in found)
     for part in (found, [row for row in found if truth[row.vec_id][1] < 4]):
-        assert sum(row.n_links for row in part) >= 0.99 * sum(truth[row.vec_id][1] for row in part) > 0
+        true_links = sum(truth[row.vec_id][1] for row in part)
+        assert sum(row.n_links for row in part) >= 0.99 * true_links > 0
 
 
 def test_table_distances_are_within_each_codes_error():

@@ -78,7 +78,8 @@ def test_odd_rows_get_their_stated_results(spark, contexts):
 
 def test_ties_pruning_and_empty_tables(spark, contexts):
     docs = documents(spark, [(1, "the same", "nl"), (2, "the same", "af")], LABELLED)
-    assert bag(identify_language(docs, count_contexts(docs)), "lang_pred", "score") == {("af", 0.5): 2}
+    tied = identify_language(docs, count_contexts(docs))
+    assert bag(tied, "lang_pred", "score") == {("af", 0.5): 2}
     assert identify_language(docs, contexts, max_nodes=120).first().lang_pred == "en"
     assert identify_language(docs, count_contexts(docs.limit(0))).first().lang_pred == "und"
     assert identify_language(docs.limit(0), contexts).count() == 0

@@ -48,7 +48,8 @@ def test_later_batches_meet_compacted_runs_and_may_be_repeated(spark, folder):
         index = LineIndex(folder, fanout=2, buckets=2)
         return drop_repeated_lines(documents(spark, [(-no, text)]), index, batches=1).first().text
 
-    assert [take_in(no) for no in (0, 1, 2, 2, 3)] == [f"line number {no}" for no in (0, 1, 2, 2, 3)]
+    for no in (0, 1, 2, 2, 3):
+        assert take_in(no) == f"line number {no}"
     index = LineIndex(folder)
     assert [len(level) for level in index.levels] == [1, 0, 1]
 

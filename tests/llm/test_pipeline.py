@@ -21,7 +21,8 @@ def test_each_stage_takes_effect_and_keeps_clean_documents(spark, tmp_path):
     footer, item = prose(100, 12), prose(101, 30)
     texts = {no: prose(no, 150) for no in range(10)}
     texts |= {10: None, 11: "1234 ...", 12: f"{prose(12, 90)}\n{footer}"}
-    texts |= {13: f"{prose(13, 90)}\n{footer}", 14: texts[3] + " again", 15: f"{prose(15, 50)} {item}"}
+    texts |= {13: f"{prose(13, 90)}\n{footer}", 14: texts[3] + " again"}
+    texts |= {15: f"{prose(15, 50)} {item}"}
     rows = [(no, text, "xx" if no % 2 else None, None, None) for no, text in texts.items()]
     docs = documents(spark, [*rows, rows[0]], DOCUMENT)
     write_benchmark(tmp_path, item)

@@ -63,7 +63,8 @@ def test_the_forest_removes_held_out_false_positives(spark, folder):
 
     held_out = made_up_files(2, 200)
     odd = [(None, "key=" + "server" * 20_000, None), (-1, None, None)]
-    scanned = SecretFilter(folder).scan(documents(spark, [file[:3] for file in held_out] + odd, FILE))
+    docs = documents(spark, [file[:3] for file in held_out] + odd, FILE)
+    scanned = SecretFilter(folder).scan(docs)
     assert "Python" not in plan_of(scanned) and "UDF" not in plan_of(scanned)
     verdicts = dict(scanned["doc_id", "is_secret"].collect())
     assert verdicts.keys() == {None, *range(200)}

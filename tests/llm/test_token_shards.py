@@ -49,7 +49,7 @@ def test_a_file_is_compressed_and_a_lookup_reads_little_of_it():
 
 @pytest.mark.parametrize("name", [WORD_TOKENIZER, "byte_bpe_50k.json"])
 def test_remembering_words_changes_no_id(name):
-    texts = [text for _, text in odd_texts()] + ["ΟΔΟΣ é ́e İ's 'S\xa0a\x1cb <|endoftext|>."]
+    texts = [text for _, text in odd_texts()] + ["ΟΔΟΣ e\u0301 \u0301e İ's 'S\xa0a\x1cb <|endoftext|>."]
     encoder, encode = TextEncoder(tokenizer_file(name), memo_bytes=100), library_encoder(name)
     for block in (texts[:6], texts, texts[:2], texts[7:]):
         assert encoder.encode(pa.array(block, pa.string())).to_pylist() == list(map(encode, block))
@@ -59,7 +59,7 @@ def test_odd_rows_are_read_back_and_searched_across_shards(spark, folder):
     rows = sorted(odd_texts(), key=lambda row: (row[0] is not None, row[0], row[1]))
     encode = library_encoder()
     ids = [encode(text) + [1] for _, text in rows]
-    stream = [(row[0], offset, token) for row, own in zip(rows, ids) for offset, token in enumerate(own)]
+    stream = [(row[0], *placed) for row, own in zip(rows, ids) for placed in enumerate(own)]
     docs, tokenizer = documents(spark, odd_texts()), tokenizer_file(WORD_TOKENIZER)
     shards = TokenShards.write(docs, folder, tokenizer, end_id=1, shard_tokens=4)
 
@@ -69,7 +69,8 @@ def test_odd_rows_are_read_back_and_searched_across_shards(spark, folder):
     ends = [(at, doc_id, offset) for at, (doc_id, offset, token) in enumerate(stream) if token == 1]
     assert sorted(shards.locate(1).collect()) == ends
     assert dict(shards.count([1, 49_000]).collect()) == {1: len(ends), 49_000: 0}
-    assert sorted(shards.tokens_between(2, 60).collect()) == [(at, stream[at][2]) for at in range(2, 60)]
+    accessed = shards.tokens_between(2, 60).collect()
+    assert sorted(accessed) == [(at, stream[at][2]) for at in range(2, 60)]
     with pytest.raises(FileExistsError):
         TokenShards.write(docs, folder, tokenizer, end_id=1)
 
