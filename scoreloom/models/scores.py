@@ -22,7 +22,13 @@ from scoreloom.operators.moments import sum_of_matrices, to_lists
 from scoreloom.operators.ordered import number_rows
 from scoreloom.operators.reshape import sparse_cells
 from scoreloom.operators.snapshots import current_snapshot
-from scoreloom.runtime import local_frame, materialize, materialize_counted, run_together, scratch_dir
+from scoreloom.runtime import (
+    local_frame,
+    materialize,
+    materialize_counted,
+    run_together,
+    scratch_dir,
+)
 from scoreloom.settings import DEFAULTS, Settings
 from scoreloom.sources.folders import work_folder
 from scoreloom.sources.stored import StoredTable, store
@@ -82,8 +88,9 @@ def segment_profiles(
         .agg(mean.alias("mean"))
         .select("segment", F.posexplode("mean").alias("position", "mean"))
         .join(features, "position")
+        .select("segment", "attribute", "mean")
     )
-    means = store(means["segment", "attribute", "mean"], work_folder(spark, "segment-means", out_dir))
+    means = store(means, work_folder(spark, "segment-means", out_dir))
 
     # A profile without scores would be the mean's squares away, and each score corrects that.
     squares = means.groupBy("segment").agg(F.expr("sum(mean * mean) AS squares"))
@@ -122,7 +129,8 @@ def gram_product(rows: DataFrame, directions: np.ndarray) -> np.ndarray:
         cells, row = batch["cells"].flatten(), list_rows(batch["cells"])
         position, value = cells.field("position").to_numpy(), cells.field("value").to_numpy()
         along = (np.bincount(row, value * direction[position]) for direction in directions.T)
-        return np.stack([np.bincount(position, value * each[row], len(directions)) for each in along], 1)
+        back = [np.bincount(position, value * each[row], len(directions)) for each in along]
+        return np.stack(back, axis=1)
 
     return sum_of_matrices(rows.select("cells"), product, directions.shape)
 

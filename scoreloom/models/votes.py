@@ -76,7 +76,8 @@ class VoteModel:
                 yield ballots.select(["profile_id", "voted"]).append_column("taste", taste)
 
         ballots = self._ballots(votes).withColumn("voted", F.col("votes.brand_id"))
-        return ballots.mapInArrow(infer, "profile_id string, voted array<long>, taste array<double>")
+        schema = "profile_id string, voted array<long>, taste array<double>"
+        return ballots.mapInArrow(infer, schema)
 
     def improved(self, votes: DataFrame) -> "VoteModel":
         """The model after one pass: each brand's votes regressed on its voters' tastes."""
@@ -85,7 +86,7 @@ class VoteModel:
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for ballots in _slices(batches):
                 tastes, doubts = _posterior(ballots, noise)
-                squares = (doubts + tastes[:, :, None] * tastes[:, None, :]).reshape(len(tastes), -1)
+                squares = (doubts + _outer_squares(tastes)).reshape(len(tastes), -1)
                 cast, voter = ballots["votes"].flatten(), list_rows(ballots["votes"])
                 ids, brand = np.unique(cast.field("brand_id").to_numpy(), return_inverse=True)
                 products = tastes[voter] * cast.field("deviation").to_numpy()[:, None]
@@ -185,6 +186,10 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, _PROFILES_AT_ONCE)
 
 
+def _outer_squares(rows: np.ndarray) -> np.ndarray:
+    return rows[:, :, None] * rows[:, None, :]
+
+
 def _posterior(ballots: pa.RecordBatch, noise: float) -> tuple[np.ndarray, np.ndarray]:
     """The mean and the covariance of each profile's taste, given its votes."""
     cast, voter = ballots["votes"].flatten(), list_rows(ballots["votes"])
@@ -217,11 +222,12 @@ def _seed_factors(training: DataFrame, brands: DataFrame) -> tuple[DataFrame, fl
     They explain the covariances between these brands. A pair counts by its number of common voters,
     so chance agreement among a few of them does little harm.
     """
-    spark, seeds = brands.sparkSession, brands.orderBy(F.desc("votes"), "brand_id").take(_SEED_BRANDS)
-    width = len(seeds)
-    positions = [(position, seed.brand_id, seed.mean) for position, seed in enumerate(seeds)]
+    seeds = brands.orderBy(F.desc("votes"), "brand_id").take(_SEED_BRANDS)
+    spark, width = brands.sparkSession, len(seeds)
+    placed = [(position, seed.brand_id, seed.mean) for position, seed in enumerate(seeds)]
+    positions = local_frame(spark, placed, "position int, brand_id long, mean double")
     ballots = (
-        training.join(local_frame(spark, positions, "position int, brand_id long, mean double"), "brand_id")
+        training.join(positions, "brand_id")
         .withColumn("value", F.col("vote") - F.col("mean"))
         .groupBy("profile_id")
         .agg(sparse_cells().alias("cells"))
@@ -237,9 +243,10 @@ def _seed_factors(training: DataFrame, brands: DataFrame) -> tuple[DataFrame, fl
     factors = np.pad(directions * np.sqrt(np.maximum(strengths, 0)), [(0, 0), (_FACTORS, 0)])
     factors = factors[:, -_FACTORS:]
     for _ in range(_SEED_STEPS):
-        normal = np.tensordot(voters * between, factors[:, :, None] * factors[:, None, :], 1)
+        normal = np.tensordot(voters * between, _outer_squares(factors), 1)
         pulls = (products * between @ factors)[..., None]
-        factors = (factors + np.linalg.solve(normal + _SHRINKAGE * np.eye(_FACTORS), pulls)[..., 0]) / 2
+        solved = np.linalg.solve(normal + _SHRINKAGE * np.eye(_FACTORS), pulls)[..., 0]
+        factors = (factors + solved) / 2
 
     votes = max(np.trace(voters), 1)
     variance = np.trace(products) / votes or 1.0

@@ -24,6 +24,7 @@ _ITEMS_AT_ONCE = 2_048
 # A block holds fewer sets than usual if they average more items than this.
 _USUAL_SET_ITEMS = 500
 _GROUP = ["item", "size_class", "seeker_is_smaller"]
+_OTHER_END = "IF(owner = first, last, first) AS other"
 
 
 def similar_owners(
@@ -39,19 +40,24 @@ def similar_owners(
     baskets = baskets.toDF("owner", "items").where(F.size("items") >= min_items)
     fingerprint = F.array(*(F.xxhash64(F.lit(half), "items") for half in (0, 1)))
     owners = materialize(baskets.withColumn("fingerprint", fingerprint))
-    ends = owners.groupBy("fingerprint").agg(F.min("owner").alias("first"), F.max("owner").alias("last"))
-    owners = materialize(owners.join(splittable(ends), "fingerprint").drop("fingerprint"))
+    ends = splittable(_end_owners(owners, "fingerprint"))
+    owners = materialize(owners.join(ends, "fingerprint").drop("fingerprint"))
 
     twins = owners.where("first <> last").selectExpr(
-        "owner", "IF(owner = first, last, first) AS other", "bigint(size(items)) AS shared", "1D AS jaccard"
+        "owner", _OTHER_END, "bigint(size(items)) AS shared", "1D AS jaccard"
     )
     sets = owners.where("owner = first").selectExpr("owner", "items", "first = last AS is_alone")
     led = materialize(_leaders_matches(sets, threshold))
-    searched = _searched(delete_matching(sets.where("is_alone"), led, ["owner"]), sets, threshold, block_sets)
+    left_over = delete_matching(sets.where("is_alone"), led, ["owner"])
+    searched = _searched(left_over, sets, threshold, block_sets)
     near = first_per_group(led.union(searched), ["owner"], [F.desc("jaccard"), "other"])
     return twins.union(near).withColumnRenamed("owner", owner)
 
 
+def _end_owners(rows: DataFrame, group: str) -> DataFrame:
+    return rows.groupBy(group).agg(F.min("owner").alias("first"), F.max("owner").alias("last"))
+
+
 def _leaders_matches(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The matches of sets without a twin among the first and last sets of their buckets."""
 
@@ -61,13 +67,13 @@ def _leaders_matches(sets: DataFrame, threshold: Fraction) -> DataFrame:
     seeds = np.arange(_BANDS * _HASHES_PER_BAND).reshape(_BANDS, -1).tolist()
     buckets = F.explode(F.array(*(F.xxhash64(*map(min_hash, band)) for band in seeds)))
     members = materialize(sets.select("owner", "is_alone", buckets.alias("bucket")))
-    ends = members.groupBy("bucket").agg(F.min("owner").alias("first"), F.max("owner").alias("last"))
+    ends = _end_owners(members, "bucket")
     shared = F.size(F.array_intersect("items", "other_items")).cast("long")
     combined = F.size("items") + F.size("other_items") - F.col("shared")
     return (
         members.where("is_alone")
         .join(splittable(ends.where("first <> last")), "bucket")
-        .selectExpr("owner", "IF(owner = first, last, first) AS other")
+        .selectExpr("owner", _OTHER_END)
         .distinct()
         .join(sets, "owner")
         .join(sets.selectExpr("owner AS other", "items AS other_items"), "other")

@@ -105,7 +105,7 @@ class LabelTable(ABC):
         return self.rows.discard_superseded()
 
     def _unless_outdated(self, labels: DataFrame, files: DataFrame, prefix: str) -> DataFrame:
-        """The labels whose key has none, under the same rules, from a newer file of another batch."""
+        """The labels whose key has none by the same rules from a newer file of another batch."""
         labels, same = materialize(labels), [*self.keys, "rules"]
         from_files = self.rows.read_near(labels).where(F.col("source_file").isNotNull())
         applied = files.selectExpr("file_name AS source_file")

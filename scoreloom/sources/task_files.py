@@ -125,7 +125,7 @@ def chunks(files: DataFrame, chunk_bytes: int, skip: int = 0) -> DataFrame:
 
 
 def for_each(items: DataFrame, action: Callable[..., Sequence | None], schema: str) -> DataFrame:
-    """Call ``action`` in a task with the columns of each file or chunk; it returns a row or None."""
+    """Call ``action`` in a task with the columns of each file or chunk, for a row or None."""
     result = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -230,7 +230,8 @@ def _merged(pieces: DataFrame) -> DataFrame:
     wherever no earlier piece is open. No task sorts more than one day of a profile.
     """
     opens = F.struct(F.col("first_update_id").alias("time"), F.lit(1).alias("step"))
-    closes = F.struct((F.col("last_update_id") + SESSION_GAP_MS + 1).alias("time"), F.lit(-1).alias("step"))
+    after_gap = F.col("last_update_id") + SESSION_GAP_MS + 1
+    closes = F.struct(after_gap.alias("time"), F.lit(-1).alias("step"))
     moments = (
         pieces.select("profile_id", F.inline(F.array(opens, closes)))
         .groupBy("profile_id", "time")

@@ -40,8 +40,8 @@ def test_a_hot_key_stays_spread_over_the_tasks_that_read_it(cluster):
 
 def test_the_extract_of_a_profile_with_a_third_of_the_scores_votes_and_keys(cluster):
     def table(*columns: str):
-        profile = "IF(id % 3 = 0, 'demo', string(id)) AS profile_id"
-        return materialize(cluster.range(ROWS // 2).selectExpr(profile, "7L AS update_id", *columns))
+        version = ["IF(id % 3 = 0, 'demo', string(id)) AS profile_id", "7L AS update_id"]
+        return materialize(cluster.range(ROWS // 2).selectExpr(*version, *columns))
 
     value = "IF(id % 3 = 0, -1D, id)"
     tables = {

@@ -1,4 +1,4 @@
-"""Reading, cleaning and erasing extract files. The odd bytes and lines are made up for the tests."""
+"""Reading, cleaning and erasing extract files. The odd lines are made up for the tests."""
 
 import hashlib
 
@@ -17,7 +17,7 @@ from tests.support import file_states, local_path, plan_of, rows_of
 
 MARKED, CRLF, COLON = (f"EXTRACT_20240101000000_20240115000000{end}.csv" for end in "ab:")
 FILES = {
-    MARKED: "﻿D1;USER_ID\n1;a\n",
+    MARKED: "\ufeffD1;USER_ID\n1;a\n",
     CRLF: 'USER_ID;D1;D2\r\nb;1;2\r\r\n"c\r";3;4\r\nshort\r',
     COLON: '"USER_ID";"D1"\n"d";"5"\n"d"; "6"\n"too";"many";"fields"\n',
 }
@@ -37,7 +37,8 @@ def test_a_folder_and_a_table_of_its_lines_are_read_alike(spark, received, caplo
         for name, text in FILES.items()
         for no, line in enumerate(text.removesuffix("\n").split("\n"), start=1)
     ]
-    from_table = ExtractSet.from_lines(local_frame(spark, lines, SCHEMAS["extract_lines"]), DEFAULTS)
+    table = local_frame(spark, lines, SCHEMAS["extract_lines"])
+    from_table = ExtractSet.from_lines(table, DEFAULTS)
     from_folder = ExtractSet.from_files(received.files(), DEFAULTS, split_bytes=16)
     assert rows_of(from_folder.cells()) == rows_of(from_table.cells())
     assert rows_of(from_folder.bad_lines()) == rows_of(from_table.bad_lines())
@@ -55,7 +56,8 @@ def test_the_repair_neither_splits_nor_shuffles_lines_again(received, folder):
 
 @pytest.mark.parametrize("chunk_bytes", [7, 1_000])
 def test_clean_copies_lose_only_the_mark_and_the_returns(received, folder, tmp_path, chunk_bytes):
-    clean = FILES | {MARKED: "D1;USER_ID\n1;a\n", CRLF: 'USER_ID;D1;D2\nb;1;2\r\n"c\r";3;4\nshort\r'}
+    clean = FILES | {MARKED: "D1;USER_ID\n1;a\n"}
+    clean |= {CRLF: 'USER_ID;D1;D2\nb;1;2\r\n"c\r";3;4\nshort\r'}
     digest = {name: hashlib.sha256(text.encode()).hexdigest() for name, text in clean.items()}
     before = file_states(tmp_path / "received")
     assert rows_of(normalize_extracts(received, folder / "clean", DEFAULTS, chunk_bytes)) == [
@@ -69,7 +71,11 @@ def test_clean_copies_lose_only_the_mark_and_the_returns(received, folder, tmp_p
 def test_erased_customers_are_in_no_file_of_the_copies(spark, folder, tmp_path):
     rows = {
         "profiles": [("shared", 0, "main"), ("chained", 0, "main")],
-        "foreign_keys": [("gone", "shared", None), ("other", "shared", "1"), ("other", "chained", "1")],
+        "foreign_keys": [
+            ("gone", "shared", None),
+            ("other", "shared", "20200101"),
+            ("other", "chained", "20200101"),
+        ],
         "profile_scores": [("shared", 1, "20240115", "tags", "x", 1.0)] * 2,
         "brand_votes": [("chained", 1, 1, 1.0)],
         "user_demographics": [("gone", "age", "a"), ("other", "age", "a")],
@@ -80,7 +86,8 @@ def test_erased_customers_are_in_no_file_of_the_copies(spark, folder, tmp_path):
     requests = local_frame(spark, [("gone",), ("gone",), ("NA",), (None,)], "foreign_key string")
 
     def erase() -> list[tuple]:
-        return rows_of(erase_keys(requests, tables, folder / "archive", folder / "copies", DEFAULTS))
+        archive, copies = folder / "archive", folder / "copies"
+        return rows_of(erase_keys(requests, tables, archive, copies, DEFAULTS))
 
     report = erase()
     assert report == [

@@ -143,7 +143,7 @@ def test_a_purged_user_is_in_no_file_of_the_tables(spark, tmp_path):
     linked = "k" * 16
     rows = {
         "profiles": [("p", 0, "main"), ("q", 0, "other")],
-        "foreign_keys": [(linked, "p", "20171109"), (linked, "p", "20171109"), ("g" * 16, "q", "2020")],
+        "foreign_keys": [(linked, "p", "20171109")] * 2 + [("g" * 16, "q", "20171109")],
         "user_demographics": [(linked, "age", "a"), ("g" * 16, "age", "a")],
         "user_categories": [("g" * 16, "x", None)] * 2,
     }

@@ -15,7 +15,7 @@ from scoreloom.models.votes import predict_brand_votes, recommend_brands
 from scoreloom.reports.scores import current_scores
 from scoreloom.sources.stored import StoredTable
 from tests.odd_tables import odd_tables, write_tables
-from tests.support import defined, run_sql, sample_dir
+from tests.support import defined, rows_of, run_sql, sample_dir
 
 BALLOT = ["profile_id", "brand_id"]
 
@@ -108,12 +108,13 @@ def test_stray_labels_do_no_harm_and_a_stored_classifier_scores_alike(spark, fol
     users = spark.range(1_200).selectExpr(
         "id",
         "array(id % 2, 10 + id % 7) AS traits",
-        "CASE WHEN id < 101 THEN concat('stray ', id) WHEN id % 2 = 0 THEN 'even' ELSE 'odd' END AS kind",
+        "IF(id < 101, concat('stray ', id), IF(id % 2 = 0, 'even', 'odd')) AS kind",
         "false AS held_out",
     )
     scored, labels = class_chances(users, "kind", folder)
     assert rows_of(TraitClassifier.load(folder / "model-1").with_chances(users)) == rows_of(scored)
-    assert all(labels[np.argmax(row.chances)] == ["even", "odd"][row.id % 2] for row in scored.collect())
+    for user in scored.collect():
+        assert labels[np.argmax(user.chances)] == ["even", "odd"][user.id % 2]
 
 
 @pytest.mark.parametrize("label", [None, "only"])

@@ -131,7 +131,7 @@ def test_long_files_keep_their_order_across_pieces_and_splits(spark, folder, tmp
 
 @pytest.mark.parametrize("split_bytes", [1, 3, 100_000])
 def test_every_line_is_read_once_wherever_the_splits_fall(folder, split_bytes):
-    files = {"empty": "", "blank": "\n\n", "open end": "ab\n\ncdé\r\nf", "long": "x" * 300 + "\ny\n"}
+    files = {"empty": "", "blank": "\n\n", "open": "ab\n\ncdé\r\nf", "long": "x" * 300 + "\ny\n"}
     for name, text in files.items():
         folder.write(name, text.encode())
     assert rows_of(read_lines(folder.files(), split_bytes)) == sorted(
