@@ -103,26 +103,28 @@ def count_contexts(labelled: DataFrame, order: int = 4) -> DataFrame:
 
 
 def identify_language(docs: DataFrame, contexts: DataFrame, max_nodes: int = 500_000) -> DataFrame:
-    """Add ``lang_pred``, ``score`` and ``bits_per_byte``, replacing columns of these names.
+    """Add or replace ``lang_pred``, ``score``, ``bits_per_byte`` and ``familiar_share``.
 
     ``contexts`` comes from ``count_contexts``. The trees sent to the tasks are pruned to the
     ``max_nodes`` grams with the largest share of their language; the others are coded by escape.
     Whole texts are scored. ``score`` is the winner's probability among the languages, and a tie
-    goes to the first by name. ``bits_per_byte`` nears or passes 8 for text unlike all of them.
+    goes to the first by name. ``bits_per_byte`` is the winner's code length. A byte is familiar if
+    any language codes it in under eight bits.
 
     Every row is kept and judged by its text alone. If that is null or has no letter, or if no
-    language was learned, the row gets ``und``, a score of 0 and null bits.
+    language was learned, the row gets ``und``, a score of 0 and nulls.
     """
     frozen = _freeze(contexts, max_nodes)
     trees = share(docs.sparkSession, frozen)
 
-    @F.arrow_udf("lang string, score double, bits double")
+    @F.arrow_udf("lang string, score double, bits double, familiar double")
     def best_fit(texts: pa.Array) -> pa.Array:
-        bits = _code_lengths(list(trees.value.values()), texts)
+        bits, familiar = _code_lengths(list(trees.value.values()), texts)
         least = bits.min(axis=0)
         names = pa.array(list(trees.value)).take(bits.argmin(axis=0))
         score = 1 / np.exp2(least - bits).sum(axis=0)
-        return pa.StructArray.from_arrays([names, score, least], ["lang", "score", "bits"])
+        fields = {"lang": names, "score": score, "bits": least, "familiar": familiar}
+        return pa.record_batch(fields).to_struct_array()
 
     fit = best_fit("text") if frozen else F.lit(None).cast(best_fit.returnType)
     fit = F.when(F.col("text").rlike(r"\p{L}"), fit)
@@ -131,20 +133,22 @@ def identify_language(docs: DataFrame, contexts: DataFrame, max_nodes: int = 500
             "lang_pred": F.coalesce(fit.lang, F.lit(UNDETERMINED)),
             "score": F.coalesce(fit.score, F.lit(0.0)),
             "bits_per_byte": F.try_divide(fit.bits, F.octet_length("text")),
+            "familiar_share": F.try_divide(fit.familiar, F.octet_length("text")),
         }
     )
 
 
 def keep_identified(
-    docs: DataFrame, contexts: DataFrame, min_score: float = 0.5, max_bits_per_byte: float = 8.0
+    docs: DataFrame, contexts: DataFrame, min_score: float = 0.5, min_familiar: float = 1 / 3
 ) -> DataFrame:
     """The rows, unchanged, whose text is in a learned language.
 
-    A text is rejected if it is ``und``, if no language reaches ``min_score``, or if even the best
-    needs over ``max_bits_per_byte``: by default, if it makes the text longer instead of shorter.
+    A text is rejected if it is ``und``, if no language reaches ``min_score``, or if less than
+    ``min_familiar`` of its bytes are familiar. Its code length would be a poor test: escapes grow
+    dearer with the training data, until one typing error outweighs a short text.
     """
     judged = identify_language(docs.select("text", F.struct("*").alias("row")), contexts)
-    accepted = (F.col("score") >= min_score) & (F.col("bits_per_byte") <= max_bits_per_byte)
+    accepted = (F.col("score") >= min_score) & (F.col("familiar_share") >= min_familiar)
     return judged.where(accepted).select("row.*")
 
 
@@ -157,20 +161,25 @@ def _freeze(contexts: DataFrame, max_nodes: int) -> dict[str, ContextTree]:
     return {lang: ContextTree(nodes.filter(pc.equal(nodes["lang"], lang))) for lang in languages}
 
 
-def _code_lengths(trees: list[ContextTree], texts: pa.Array) -> np.ndarray:
-    """The bits that each tree needs for each text. Each distinct gram is looked up once."""
-    totals = np.zeros((len(trees), len(texts)))
+def _code_lengths(trees: list[ContextTree], texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bits that each tree needs for each text, and each text's number of familiar bytes.
+
+    Each distinct gram of a stretch is looked up once.
+    """
+    totals, familiar = np.zeros((len(trees), len(texts))), np.zeros(len(texts))
     for offsets, grams in _grams(texts, max(len(tree.levels) for tree in trees) - 1):
         encoded = pa.array(grams).dictionary_encode()
         distinct, picks = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
         by_value = np.flatnonzero(distinct & 0xFF != _START)
         by_value = by_value[np.argsort(distinct[by_value])]
-        present = np.flatnonzero(np.diff(offsets))
+        present, is_familiar = np.flatnonzero(np.diff(offsets)), np.zeros(len(distinct), np.int32)
         for tree, total in zip(trees, totals):
             bits = np.zeros(len(distinct))
             bits[by_value] = tree.bits(distinct[by_value])
             total[present] += np.add.reduceat(bits.take(picks), offsets[present])
-    return totals
+            is_familiar[by_value] |= bits[by_value] < 8
+        familiar[present] += np.add.reduceat(is_familiar.take(picks), offsets[present])
+    return totals, familiar
 
 
 def _grams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -76,6 +76,13 @@ def test_odd_rows_get_their_stated_results(spark, contexts):
     assert bag(keep_identified(docs, contexts)) == Counter((*row, *CLASHING) for row in kept)
 
 
+def test_a_few_strange_bytes_reject_no_text_however_much_was_learned(spark, contexts):
+    docs = documents(spark, [(1, "the other brother QZX7"), (2, "привет мир")])
+    vast = contexts.withColumn("count", contexts["count"] * 10**12)
+    assert identify_language(docs, vast).first().bits_per_byte > 8
+    assert bag(keep_identified(docs, vast), "doc_id") == {(1,): 1}
+
+
 def test_ties_pruning_and_empty_tables(spark, contexts):
     docs = documents(spark, [(1, "the same", "nl"), (2, "the same", "af")], LABELLED)
     tied = identify_language(docs, count_contexts(docs))
