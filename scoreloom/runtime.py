@@ -30,7 +30,7 @@ TUNING = {
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A Python task holds several working copies of a batch, outside the executor's heap.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Trust the order of a table that was written in sorted buckets, instead of sorting it again.
     "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
 }
