@@ -1,24 +1,34 @@
 """Arrow and NumPy helpers for the work that a task does on its block of texts."""
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# What a row counts for beside its text, so that a block of empty texts is bounded too.
+_ROW_BYTES = 256
+
 
 def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches into blocks with about ``block_bytes`` of ``text``. No text is divided."""
-    for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        block_no = (np.cumsum(sizes) - sizes) // block_bytes
-        starts = np.flatnonzero(np.diff(block_no, prepend=-1))
-        for start, end in pairwise([*starts, batch.num_rows]):
-            yield batch.slice(start, end - start)
-        # A worker outlives its task, and both allocators would keep the most they ever needed.
-        pa.default_memory_pool().release_unused()
-        pa.system_memory_pool().release_unused()
+    """Regroup batches into blocks with about ``block_bytes`` of ``text``. No text is divided."""
+
+    def numbered_slices() -> Iterator[tuple[int, pa.RecordBatch]]:
+        seen = 0
+        for batch in batches:
+            sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy() + _ROW_BYTES
+            *starts, seen = seen + offsets_of(sizes)
+            numbers, firsts = np.unique(np.array(starts) // block_bytes, return_index=True)
+            for no, (first, end) in zip(numbers, pairwise([*firsts, batch.num_rows])):
+                yield no, batch.slice(first, end - first)
+
+    for _, slices in groupby(numbered_slices(), key=itemgetter(0)):
+        yield pa.concat_batches([part for _, part in slices])
+    # A worker outlives its task, and both allocators would keep the most that they ever needed.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray | pa.Array | list[int]) -> np.ndarray:

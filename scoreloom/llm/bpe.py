@@ -23,7 +23,7 @@ from scoreloom.llm.frames import share
 # The words of GPT-2 style vocabularies. No token reaches over the end of a match.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-_BLOCK_BYTES = 6 << 20
+_BLOCK_BYTES = 2 << 20
 _ENCODED = "doc_id long, ids array<int>"
 _NO_MERGE = np.iinfo(np.int32).max
 # Stands between two words, and in the place of a token that was merged into its left neighbour.

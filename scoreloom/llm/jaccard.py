@@ -16,14 +16,13 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.llm.arrays import text_blocks
+from scoreloom.llm.arrays import find, text_blocks
 from scoreloom.llm.count_tree import GROUPS, count_vectors, possible_pairs, reaches
-from scoreloom.llm.frames import as_lookup, heaviest, one_per_id, stage
+from scoreloom.llm.frames import as_lookup, heaviest, one_per_id, share, stage
 from scoreloom.llm.links import (
     SUMMARY,
     TILE,
@@ -35,7 +34,7 @@ from scoreloom.llm.links import (
 from scoreloom.llm.shingles import overlaps, shingle_sets
 from scoreloom.operators.joins import splittable
 
-_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES = 2 << 20
 # So many frequent shingles are known to every task. They affect the speed, never the result.
 _COMMON_SHINGLES = 500_000
 _PART_SHINGLES = 1 << 20
@@ -103,8 +102,8 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     return rows.join(duplicates, "doc_id", "left_anti").select("row.*")
 
 
-def _common_shingles(texts: DataFrame, width: int) -> pa.Table:
-    """Each frequent ``shingle`` and its ``uses``, counted wherever nearby texts repeat it."""
+def _common_shingles(texts: DataFrame, width: int) -> list[np.ndarray]:
+    """The frequent shingles in order, and their uses, counted wherever nearby texts repeat them."""
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, _BLOCK_BYTES):
@@ -114,19 +113,22 @@ def _common_shingles(texts: DataFrame, width: int) -> pa.Table:
 
     counts = texts.mapInArrow(repeated, "shingle long, uses long")
     totals = stage(counts.groupBy("shingle").agg(F.sum("uses").alias("uses")))
-    return heaviest(totals, F.col("uses"), _COMMON_SHINGLES).toArrow().combine_chunks()
+    common = heaviest(totals, F.col("uses"), _COMMON_SHINGLES).toArrow().sort_by("shingle")
+    # No shingle is negative. The extra entry spares lookups the case of an empty list.
+    return [np.append(-1, column.to_numpy()) for column in common.columns]
 
 
 def _sketches(texts: DataFrame, width: int, limit: Fraction) -> DataFrame:
     """Each set's ``size``, ``fingerprint``, ``counts`` and the ``keys`` of its rarest shingles."""
-    common = texts.sparkSession.sparkContext.broadcast(_common_shingles(texts, width))
+    common = share(texts.sparkSession, _common_shingles(texts, width))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common_shingles, common_uses = common.value
         for block in text_blocks(batches, _BLOCK_BYTES):
             sets = shingle_sets(block["text"], width)
-            known = pc.index_in(sets.flatten(), common.value["shingle"])
-            uses = common.value["uses"].take(known).fill_null(0).to_numpy()
             shingles = sets.flatten().to_numpy()
+            places, is_common = find(common_shingles, shingles)
+            uses = common_uses[places] * is_common
             spans = [slice(*span) for span in pairwise(sets.offsets.to_pylist())]
             columns = {
                 "doc_id": block["doc_id"],

@@ -24,7 +24,7 @@ from scoreloom.operators.ordered import running_totals
 from scoreloom.sources import task_files
 from scoreloom.sources.folders import Folder
 
-_BLOCK_BYTES = 9 << 20
+_BLOCK_BYTES = 10 << 20
 
 
 @dataclass(frozen=True)
