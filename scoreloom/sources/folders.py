@@ -89,11 +89,12 @@ class Folder:
                     columns = list(map(list, zip(*rows)))
                     yield pa.record_batch(columns, ["file_name", "path", "size", "modified"])
 
-        if named is None:
-            # Spark cannot tell the size of this seed, so it takes nothing made from it for small.
-            seed = self.spark.sparkContext.parallelize([(None,)], 1)
-            named = self.spark.createDataFrame(seed, "file_name string")
-        return named.select("file_name").mapInArrow(describe, FILE_LISTING)
+        if named is not None:
+            return named.select("file_name").distinct().mapInArrow(describe, FILE_LISTING)
+        # Spark cannot tell the size of this seed, so it takes nothing made from it for small.
+        seed = self.spark.sparkContext.parallelize([(None,)], 1)
+        everything = self.spark.createDataFrame(seed, "file_name string")
+        return everything.mapInArrow(describe, FILE_LISTING)
 
     def adopt(self, staged: DataFrame) -> None:
         """Have tasks join the ``pieces`` of each ``file_name`` and give the file that name.

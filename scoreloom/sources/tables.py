@@ -60,7 +60,7 @@ class ParquetTables(dict):
 
 def column_names(name: str) -> list[str]:
     """The declared columns of a table."""
-    return StructType.fromDDL(SCHEMAS[name]).names
+    return [column.split()[0] for column in SCHEMAS[name].split(",")]
 
 
 def check_schema(rows: DataFrame, name: str) -> DataFrame:
