@@ -19,6 +19,7 @@ from scoreloom.operators.merge import union_all
 from scoreloom.sources.folders import Folder, work_folder
 
 _HASH_BYTES = 16
+_RUN = "hash binary, doc_id bigint"
 
 
 class LineIndex:
@@ -48,7 +49,7 @@ class LineIndex:
         firsts = bucketed.groupBy("hash").agg(first)
         taken = F.expr("hash = known AND doc_id <> keeper")
         for run in (run for level in reversed(self.levels) for run in level):
-            known = self._open(run).toDF("known", "keeper")
+            known = self._in_buckets(run).toDF("known", "keeper")
             firsts = firsts.join(known.hint("merge"), taken, "left_anti")
         return firsts
 
@@ -60,15 +61,14 @@ class LineIndex:
             level.append(carried)
             if len(level) < self.fanout:
                 break
-            merged = union_all([self._open(run) for run in level])
-            carried = self._write(merged.repartition(self.buckets, "hash").distinct())
+            carried = self._write(self._rows(*level).repartition(self.buckets, "hash").distinct())
             level.clear()
         else:
             levels.append([carried])
         state = {"version": self._version + 1, "buckets": self.buckets, "levels": levels}
         self.folder.write(f"state-{state['version']:08d}.json", json.dumps(state).encode())
         self.levels, self._version = levels, state["version"]
-        return self._open(added)
+        return self._rows(added)
 
     def _write(self, rows: DataFrame) -> str:
         run = f"run-{uuid.uuid4().hex}"
@@ -77,10 +77,13 @@ class LineIndex:
             writer.saveAsTable(table, path=self.folder.file(run))
         return run
 
-    def _open(self, run: str) -> DataFrame:
+    def _rows(self, *runs: str) -> DataFrame:
+        return self._spark.read.schema(_RUN).parquet(*map(self.folder.file, runs))
+
+    def _in_buckets(self, run: str) -> DataFrame:
         with self._table_name() as table:
             self._spark.sql(
-                f"CREATE TABLE {table} (hash BINARY, doc_id BIGINT) USING parquet "
+                f"CREATE TABLE {table} ({_RUN}) USING parquet "
                 f"CLUSTERED BY (hash) SORTED BY (hash) INTO {self.buckets} BUCKETS "
                 "LOCATION {path}",
                 path=self.folder.file(run),

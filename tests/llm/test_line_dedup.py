@@ -52,6 +52,8 @@ def test_later_batches_meet_compacted_runs_and_may_be_repeated(spark, folder):
         assert take_in(no) == f"line number {no}"
     index = LineIndex(folder)
     assert [len(level) for level in index.levels] == [1, 0, 1]
+    compacted = spark.read.parquet(folder.file(index.levels[2][0]))
+    assert compacted.count() == 3 and len(compacted.inputFiles()) <= index.buckets
 
     # Only the batch is shuffled and sorted. The runs are read as they lie.
     batch = spark.range(9).select(F.col("id").alias("doc_id"), F.unhex(F.hex("id")).alias("hash"))
