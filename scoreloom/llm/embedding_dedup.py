@@ -30,6 +30,8 @@ from scoreloom.llm.quantiser import Quantiser
 _ROWS_AT_ONCE = 512
 _PAIRS_AT_ONCE = 4096
 _SAMPLE_ROWS_PER_LIST = 8
+# Visitors of a list are not compared with each other, so they weigh less than its members.
+_VISITOR_LOAD = 1 / 8
 _ROUNDING_SLACK = 1e-6
 
 
@@ -53,7 +55,7 @@ def embedding_groups(
     A row links with nothing if its label or id is null, or if its vector is null, empty, zero or
     has a null or non-finite component. Vectors of different lengths are not compared. Rows that
     share an id are one row, with the least label and vector. Other columns are ignored. A task
-    compares about twice ``part_rows`` vectors at a time.
+    holds about twice ``part_rows`` members of a list at a time.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("A cosine lies between -1 and 1.")
@@ -74,9 +76,11 @@ def embedding_groups(
         return summarise_links(tile, *_links(tile, quantiser.value, radius, threshold))
 
     index = stage(_encode(points, quantiser, radius, probe_sigmas))
-    visits = index.withColumn("list", F.explode("probes")).drop("probes")
+    # Of two neighbours in different lists, the one in the earlier list does the visiting.
+    visits = index.withColumn("list", F.explode("probes")).where("list >= home").drop("probes")
+    load = F.when(F.col("list") == F.col("home"), 1).otherwise(_VISITOR_LOAD) / part_rows
     cell = ["label", "width", "list"]
-    tiles = spread_over_tiles(visits, cell, F.lit(1 / part_rows))
+    tiles = spread_over_tiles(visits, cell, load)
     summaries = tiles.groupBy(*cell, *TILE).applyInArrow(link, SUMMARY)
 
     members = rows.where(usable).join(points, same).select("vec_id", "node", "copies")
@@ -125,9 +129,10 @@ def _equal_widths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _links(tile: pa.Table, quantiser: Quantiser, radius: float, threshold: float) -> np.ndarray:
-    """The linked pairs of a visitor and a member of the list; the visitor has the smaller node."""
+    """The linked pairs of a member of the list with a visitor or with another member."""
     list_no, nodes = tile["list"][0].as_py(), tile["node"].to_numpy()
-    members = np.flatnonzero(tile["home"].to_numpy() == list_no)
+    is_visitor = tile["home"].to_numpy() != list_no
+    members = np.flatnonzero(~is_visitor)
     codes = np.frombuffer(b"".join(tile["codes"].to_numpy()), np.uint8).reshape(len(tile), -1)
     reach = radius + tile["error"].to_numpy()[members, None]
     vectors = _matrix(tile)
@@ -138,7 +143,7 @@ def _links(tile: pa.Table, quantiser: Quantiser, radius: float, threshold: float
         queries = units[first : first + _ROWS_AT_ONCE]
         member, query = (quantiser.distances(queries, list_no, codes[members]) <= reach).nonzero()
         a, b = near = np.stack([query + first, members[member]])
-        near = near[:, (nodes[a] < nodes[b]) & meet_here(tile, a, b)]
+        near = near[:, (is_visitor[a] | (nodes[a] < nodes[b])) & meet_here(tile, a, b)]
         for start in range(0, near.shape[1], _PAIRS_AT_ONCE):
             a, b = pairs = near[:, start : start + _PAIRS_AT_ONCE]
             products = np.einsum("ij,ij->i", vectors[a], vectors[b])

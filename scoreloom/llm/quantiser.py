@@ -48,10 +48,11 @@ class Quantiser:
     def distances(self, queries: np.ndarray, list_no: int, codes: np.ndarray) -> np.ndarray:
         """From each coded vector of a list (rows) to each uncoded query, by table lookup."""
         residuals = _resized(queries, self.centres.shape[1]) - self.centres[list_no]
-        squared = np.zeros((len(codes), len(queries)))
+        products, squares = np.zeros((len(codes), len(queries))), np.zeros((len(codes), 1))
         for piece, codebook, column in zip(_pieces(residuals), self.codebooks, codes.T):
-            squared += _squared_distances(codebook, piece)[column]
-        return np.sqrt(squared)
+            products += (codebook @ piece.T)[column]
+            squares += (codebook**2).sum(axis=1, keepdims=True)[column]
+        return np.sqrt(np.maximum(squares - 2 * products + (residuals**2).sum(axis=1), 0))
 
 
 def _resized(vectors: np.ndarray, width: int) -> np.ndarray:
