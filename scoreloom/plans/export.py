@@ -2,7 +2,6 @@
 
 import csv
 import io
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -101,7 +100,7 @@ class Export:
 
     def _read_as_csv(self) -> DataFrame:
         cells = [f"cell_{position}" for position in range(self.layout.width)]
-        stem = re.sub(r"([*?\[\]{}\\])", r"\\\1", self.folder.file(self.settings.wide_stem))
+        stem = self.folder.literal(self.settings.wide_stem)
         paths = [] if self.shards.isEmpty() else [f"{stem}-*.csv"]
         rows = read_wide_csv(self.folder.spark, paths, _text_columns([*IDENTITY, *cells]))
         # Spark reports a file's name percent-encoded.

@@ -21,7 +21,7 @@ from scoreloom.operators.classify import (
 )
 from scoreloom.operators.filters import filter_tenant, filter_valid_keys
 from scoreloom.operators.merge import delete_matching, distinct_keys, union_all
-from scoreloom.runtime import materialize, materialize_counted, run_together
+from scoreloom.runtime import materialize, materialize_counted, run_together, side_by_side
 from scoreloom.settings import DEFAULTS, Settings
 from scoreloom.sources.extracts import ExtractSet, extract_files, extract_folder
 from scoreloom.sources.folders import Folder, work_folder
@@ -86,7 +86,7 @@ class LabelTable(ABC):
         return unseen if unseen.join(ledger, "file_name", "left_semi").isEmpty() else files
 
     def take_in(self, extracts: ExtractSet, files: DataFrame, rules: str) -> None:
-        """Store the listed files' labels in one atomic change, and then note the files as done."""
+        """Store the listed files' labels in one atomic change."""
         batch = replace(extracts, files=extracts.files.join(files, "file_name", "left_semi"))
         labels = self.classify(batch).withColumnRenamed("file_name", "source_file")
         labels = labels.withColumn("rules", F.lit(rules))
@@ -94,6 +94,9 @@ class LabelTable(ABC):
         if self.rows.state.version > 1 or self.ledger.exists():
             labels = self._unless_outdated(labels, files, extracts.settings.file_prefix)
         self.rows.replace(labels)
+
+    def note_done(self, files: DataFrame, rules: str) -> None:
+        """Enter the listed files in the ledger."""
         self.ledger.replace(files.withColumn("rules", F.lit(rules)).select(*_LEDGER))
 
     def keep_users(self, users: DataFrame) -> list[str]:
@@ -192,16 +195,19 @@ def refresh_labels(
     if all(files is not listed for files in due.values()):
         listed = union_all(list(due.values())).distinct()
 
-    def read_files() -> ExtractSet:
-        extracts = ExtractSet.from_files(listed, settings)
-        KeyedTable(quarantine, ["file_name"]).replace(extracts.bad_lines(), also_clear=listed)
-        return extracts
-
     digests = (partial(target.rules, settings) for target in due)
+    read_files = partial(ExtractSet.from_files, listed, settings)
     extracts, *rules = run_together(spark, read_files, *digests)
-    run_together(
-        spark, *(partial(each.take_in, extracts, due[each], own) for each, own in zip(due, rules))
-    )
+    bad_lines = KeyedTable(quarantine, ["file_name"])
+    with side_by_side(spark) as start:
+        set_aside = start(lambda: bad_lines.replace(extracts.bad_lines(), also_clear=listed))
+
+        def refresh(target: LabelTable, own_rules: str) -> None:
+            target.take_in(extracts, due[target], own_rules)
+            set_aside.result()
+            target.note_done(due[target], own_rules)
+
+        run_together(spark, *(partial(refresh, *pair) for pair in zip(due, rules)))
 
 
 def all_labels(targets: Sequence[LabelTable]) -> DataFrame:

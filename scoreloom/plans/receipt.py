@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.functions.file_names import MANIFEST_ENDING, is_header
-from scoreloom.plans.repair import read_manifests
+from scoreloom.plans.repair import manifest_entries
 from scoreloom.settings import Settings
 from scoreloom.sources.encrypted_files import Secret, decrypt_files
 from scoreloom.sources.extracts import ExtractSet
@@ -22,7 +22,7 @@ def describe_outbox(folder: Folder, secret: Secret, settings: Settings) -> DataF
     files = folder.files().withColumn("kind", _kind(settings))
     manifests = files.where("kind = 'manifest'").drop("kind")
     counts = _line_counts(_decrypted(files.where("kind = 'data'"), secret).union(manifests))
-    entries = read_manifests(manifests, settings).selectExpr(
+    entries = manifest_entries(scan_lines(manifests), settings).selectExpr(
         "entry_name AS file_name", "entry_count AS manifest_count"
     )
     kinds = files.select("file_name", "kind")
@@ -34,7 +34,7 @@ def describe_manifests(folder: Folder, secret: Secret, settings: Settings) -> Da
     files = folder.files().withColumn("kind", _kind(settings))
     counts = _line_counts(_decrypted(files.where("kind = 'data'"), secret))
     return (
-        read_manifests(files.where("kind = 'manifest'"), settings)
+        manifest_entries(scan_lines(files.where("kind = 'manifest'")), settings)
         .join(counts.withColumnRenamed("file_name", "entry_name"), "entry_name", "left")
         .select("manifest_name", "entry_name", "entry_count", "is_last", "line_count")
     )
@@ -48,7 +48,7 @@ def reconcile(folder: Folder, secret: Secret, settings: Settings) -> DataFrame:
     """
     present = folder.files()
     entries = (
-        read_manifests(present.where(_kind(settings) == "manifest"), settings)
+        manifest_entries(scan_lines(present.where(_kind(settings) == "manifest")), settings)
         .where(~F.col("is_last"))
         .selectExpr("entry_name AS file_name", "entry_count AS manifest_count")
     )

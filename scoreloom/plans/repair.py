@@ -75,10 +75,10 @@ def repair_extracts(extracts: ExtractSet, repaired: Folder, quarantine: Folder)
             repaired.adopt_one(repaired.file(f"{hidden}/{manifest}"), manifest)
 
 
-def read_manifests(files: DataFrame, settings: Settings) -> DataFrame:
-    """The entries of some manifest files."""
+def manifest_entries(lines: DataFrame, settings: Settings) -> DataFrame:
+    """The entries in the lines of some manifests."""
     entry_name = F.regexp_replace("line", ";[^;]*$", "")
-    return scan_lines(files).select(
+    return lines.select(
         entry_name.alias("entry_name"),
         F.substring_index("line", ";", -1).try_cast("long").alias("entry_count"),
         "line",
@@ -89,8 +89,9 @@ def read_manifests(files: DataFrame, settings: Settings) -> DataFrame:
 
 def read_manifest(folder: Folder, settings: Settings) -> DataFrame:
     """The entries of the day's manifest, if the folder has one."""
-    own = folder.files().where(F.col("file_name") == manifest_name(settings))
-    return read_manifests(own, settings)
+    name = manifest_name(settings)
+    lines = folder.spark.read.text([folder.literal(name)] if folder.has(name) else [], lineSep="\n")
+    return manifest_entries(lines.toDF("line").withColumn("file_name", F.lit(name)), settings)
 
 
 def repair_and_manifest(

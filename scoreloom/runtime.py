@@ -4,7 +4,7 @@ import json
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from typing import Any
@@ -123,6 +123,12 @@ def is_broadcast(rows: DataFrame) -> bool:
     return int(str(size)) <= limit
 
 
+def of_unknown_size(seed: DataFrame) -> DataFrame:
+    """Rows that tasks will turn into many. Spark then broadcasts none of these unmeasured."""
+    spark, rows = seed.sparkSession, seed._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(rows.rdd(), rows.schema()), spark)
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Fetch metadata, such as column names, and fail rather than exceed ``limit`` rows."""
     fetched = rows.take(limit + 1)
@@ -143,13 +149,18 @@ def constant(value: Any, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+@contextmanager
+def side_by_side(spark: SparkSession) -> Iterator[Callable[[Callable[[], Any]], Future]]:
+    """A function that starts a Spark action in the background. The block waits for them all."""
+    with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
+        in_session = inheritable_thread_target(spark)
+        yield lambda action: pool.submit(copy_context().run, in_session(action))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
-        started = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
-            for action in actions
-        ]
+    with side_by_side(spark) as start:
+        started = [start(action) for action in actions]
         return [action.result() for action in started]
 
 

@@ -1,6 +1,7 @@
 """Folders on shared storage: their files as DataFrames, and their small marker files."""
 
 import json
+import re
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -11,7 +12,7 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from scoreloom.runtime import scratch_dir, scratch_under, shared_root
+from scoreloom.runtime import of_unknown_size, scratch_dir, scratch_under, shared_root
 from scoreloom.settings import Settings
 from scoreloom.sources import task_files
 
@@ -45,6 +46,10 @@ class Folder:
         """The full path of an entry. A name may not lead out of the folder."""
         return task_files.inside(self.path, name)
 
+    def literal(self, name: str) -> str:
+        """The path for Spark's readers, which would take brackets and the like for patterns."""
+        return re.sub(r"([*?\[\]{}\\])", r"\\\1", self.file(name))
+
     def next_path(self, stem: str) -> str:
         """The first free path of ``<stem>-1``, ``<stem>-2``..., so earlier output stays."""
         return self.file(next(name for no in count(1) if not self.has(name := f"{stem}-{no}")))
@@ -91,10 +96,8 @@ class Folder:
 
         if named is not None:
             return named.select("file_name").distinct().mapInArrow(describe, FILE_LISTING)
-        # Spark cannot tell the size of this seed, so it takes nothing made from it for small.
-        seed = self.spark.sparkContext.parallelize([(None,)], 1)
-        everything = self.spark.createDataFrame(seed, "file_name string")
-        return everything.mapInArrow(describe, FILE_LISTING)
+        everything = self.spark.sql("SELECT string(NULL) AS file_name")
+        return of_unknown_size(everything).mapInArrow(describe, FILE_LISTING)
 
     def adopt(self, staged: DataFrame) -> None:
         """Have tasks join the ``pieces`` of each ``file_name`` and give the file that name.
