@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.llm.arrays import lists_of, offsets_of
-from scoreloom.llm.frames import one_per_id, share, stage
+from scoreloom.llm.frames import bounded_sample, one_per_id, share, stage
 from scoreloom.llm.links import (
     SUMMARY,
     TILE,
@@ -94,10 +94,7 @@ def _fit(points: DataFrame, sample_rows: int) -> Quantiser | None:
     largest = points.groupBy("label", "width").count().orderBy(F.desc("count"), "width").first()
     if largest is None:
         return None
-    alike = points.where(F.col("width") == largest.width)
-    # Only about twice the sample's size is sorted, however many vectors there are.
-    draw = F.pmod(F.xxhash64("node"), F.lit(1 << 53)) / (1 << 53)
-    sample = alike.where(draw < 2 * sample_rows / alike.count()).orderBy(draw).limit(sample_rows)
+    sample = bounded_sample(points.where(F.col("width") == largest.width), ["node"], sample_rows)
     lists = min(math.isqrt(largest["count"]), sample_rows // _SAMPLE_ROWS_PER_LIST)
     return Quantiser.fit(_unit(_matrix(sample.select("embedding").toArrow())), max(lists, 1))
 

@@ -19,6 +19,7 @@ _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BROADCAST_BYTES = 64 << 20
 _ROW_OVERHEAD_BYTES = 256
 _GRADES_PER_DOUBLING = 8
+_DRAWS, _SPARE_ROWS = 1 << 53, 100
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -79,6 +80,15 @@ def heaviest(stored: DataFrame, weight: Column, limit: int) -> DataFrame:
     return stored.where(grade >= fitting[-1] if fitting else F.lit(False))
 
 
+def bounded_sample(rows: DataFrame, by: Sequence[str], limit: int) -> DataFrame:
+    """Up to ``limit`` rows, chosen and ordered by a hash of some columns, and so repeatable.
+
+    Only about twice as many are sorted, however many rows there are.
+    """
+    draw = F.pmod(F.xxhash64(*by), F.lit(_DRAWS)) / _DRAWS
+    return rows.where(draw * rows.count() < 2 * limit + _SPARE_ROWS).orderBy(draw).limit(limit)
+
+
 def one_per_id(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Reduce rows that share an id to the first in some ``order``. Rows without an id all stay.
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreloom.functions.arrays import array_sum
-from scoreloom.llm.frames import as_lookup, heaviest, stage
+from scoreloom.llm.frames import as_lookup, bounded_sample, heaviest, stage
 from scoreloom.sources.folders import Folder
 
 # Words that announce a credential, that announce a harmless value, and that mark a stand-in.
@@ -114,10 +114,10 @@ class SecretFilter:
         words.write.parquet(folder.file("dictionary"))
         columns = ["path", "value", "before", "after", "is_secret"]
         labelled = findings.select(columns).dropna(subset=["value", "is_secret"])
-        order = [F.xxhash64(*columns), *columns]
-        sample = stage(labelled.orderBy(*order).limit(max_findings))
+        sample = stage(bounded_sample(stage(labelled), columns, max_findings))
         if not sample.isEmpty():
-            examples = model._with_features(sample).repartition(1).sortWithinPartitions(*order)
+            # The forest's random draws follow the order of the rows, so that order is fixed.
+            examples = model._with_features(sample).repartition(1).sortWithinPartitions(*columns)
             examples = examples.select(
                 array_to_vector(F.array(*_features())).alias("features"),
                 F.col("is_secret").cast("double").alias("label"),

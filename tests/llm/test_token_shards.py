@@ -49,7 +49,8 @@ def test_a_file_is_compressed_and_a_lookup_reads_little_of_it():
 
 @pytest.mark.parametrize("name", [WORD_TOKENIZER, "byte_bpe_50k.json"])
 def test_remembering_words_changes_no_id(name):
-    texts = [text for _, text in odd_texts()] + ["ΟΔΟΣ e\u0301 \u0301e İ's 'S\xa0a\x1cb <|endoftext|>."]
+    texts = [text for _, text in odd_texts()]
+    texts += ["ΟΔΟΣ e\u0301 \u0301e İ's 'S\xa0a\x1cb <|endoftext|>."]
     encoder, encode = TextEncoder(tokenizer_file(name), memo_bytes=100), library_encoder(name)
     for block in (texts[:6], texts, texts[:2], texts[7:]):
         assert encoder.encode(pa.array(block, pa.string())).to_pylist() == list(map(encode, block))
