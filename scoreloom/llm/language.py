@@ -139,13 +139,14 @@ def identify_language(docs: DataFrame, contexts: DataFrame, max_nodes: int = 500
 
 
 def keep_identified(
-    docs: DataFrame, contexts: DataFrame, min_score: float = 0.5, min_familiar: float = 1 / 3
+    docs: DataFrame, contexts: DataFrame, min_familiar: float = 1 / 3, min_score: float = 0.0
 ) -> DataFrame:
     """The rows, unchanged, whose text is in a learned language.
 
-    A text is rejected if it is ``und``, if no language reaches ``min_score``, or if less than
-    ``min_familiar`` of its bytes are familiar. Its code length would be a poor test: escapes grow
-    dearer with the training data, until one typing error outweighs a short text.
+    A text is rejected if it is ``und``, or if less than ``min_familiar`` of its bytes are familiar.
+    Its code length would be a poor test: escapes grow dearer with the training data, until one
+    typing error outweighs a short text. A text that fits several languages stays, unless
+    ``min_score`` asks for a clear winner.
     """
     judged = identify_language(docs.select("text", F.struct("*").alias("row")), contexts)
     accepted = (F.col("score") >= min_score) & (F.col("familiar_share") >= min_familiar)
