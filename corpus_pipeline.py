@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from scoreloom.llm.bpe import Vocabulary, encode_texts
 from scoreloom.llm.decontamination import drop_leaks, find_leaks
-from scoreloom.llm.frames import read_table, stage, tokenizer_file
+from scoreloom.llm.frames import read_table, tokenizer_file
 from scoreloom.llm.jaccard import drop_near_duplicates
 from scoreloom.llm.language import count_contexts, keep_identified
 from scoreloom.llm.line_dedup import drop_repeated_lines
 from scoreloom.llm.queries import BYTE_VOCABULARY
-from scoreloom.runtime import tune
+from scoreloom.runtime import scratch_dir, tune
+from scoreloom.sources.folders import temporary_scratch
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,8 +68,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``. Each result is written and read again."""
+    """Apply all stages to the table ``documents``.
+
+    Each result is written to the shared folder and read again. A stage's own scratch data is
+    removed as soon as its result is written.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+    for name, apply in STAGES:
+        path = scratch_dir(spark, name)
+        with temporary_scratch(spark):
+            apply(spark, docs, sf_dir).write.parquet(path, compression="zstd")
+        docs = spark.read.parquet(path)
     return docs
