@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.llm.frames import as_lookup, stage
+from scoreloom.llm.skew import maybe_among
 
 # Numbers that are commonly written out.
 NUMBER_WORDS = """
@@ -40,8 +41,6 @@ OPENING_WORDS = """
 
 _TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+|[%°$€£¥]"
 _NUMBER, _UNIT, _NAME = "<number>", "<unit>", "<name>"
-# The bitmap of the items' windows has at most this many 64-bit cells, whatever the benchmark.
-_BITMAP_CELLS = 1 << 21
 
 
 def find_leaks(
@@ -66,7 +65,8 @@ def find_leaks(
     found = _windows(docs, _doc(), window).selectExpr("id AS doc", "start", "key", "words AS new")
 
     unchanged = F.filter(F.zip_with("old", "new", lambda old, new: old == new), lambda same: same)
-    hits = _maybe_among(found, items).join(items, "key").where(2 * F.size(unchanged) >= window)
+    hits = maybe_among(found, items, F.col("key")).join(items, "key")
+    hits = hits.where(2 * F.size(unchanged) >= window)
     places = F.explode(F.sequence(F.col("item_start"), F.col("item_start") + window - 1))
     leaks = (
         _consistent_windows(hits, window)
@@ -144,18 +144,6 @@ def _windows(texts: DataFrame, identity: Column, window: int, names: bool = True
     )
 
 
-def _maybe_among(windows: DataFrame, items: DataFrame) -> DataFrame:
-    """The windows whose ``key`` has its bit set in a broadcast bitmap of the items' keys.
-
-    Nearly all windows end here, so even a benchmark too large to broadcast makes few be shuffled.
-    """
-    cell = F.pmod(F.shiftright("key", 6), F.lit(_BITMAP_CELLS))
-    bit = F.expr("shiftleft(1L, int(key & 63))")
-    bitmap = F.broadcast(items.groupBy(cell.alias("cell")).agg(F.bit_or(bit).alias("bits")))
-    is_set = (cell == F.col("cell")) & (bit.bitwiseAND(F.col("bits")) != 0)
-    return windows.join(bitmap, is_set, "left_semi")
-
-
 def _consistent_windows(hits: DataFrame, window: int) -> DataFrame:
     """The matched windows whose slots agree with all others of their passage.
 
