@@ -26,6 +26,7 @@ from scoreloom.llm.links import (
     with_groups,
 )
 from scoreloom.llm.quantiser import Quantiser
+from scoreloom.llm.skew import join_groups
 
 _ROWS_AT_ONCE = 512
 _PAIRS_AT_ONCE = 4096
@@ -83,9 +84,9 @@ def embedding_groups(
     tiles = spread_over_tiles(visits, cell, load)
     summaries = tiles.groupBy(*cell, *TILE).applyInArrow(link, SUMMARY)
 
-    members = rows.where(usable).join(points, same).select("vec_id", "node", "copies")
+    members = join_groups(rows.where(usable), points, same, "copies")["vec_id", "node", "copies"]
     members = members.union(rows.where(~usable).select("vec_id", "vec_id", F.lit(1)))
-    groups = with_groups(members, summaries)
+    groups = with_groups(stage(members), summaries)
     return groups.selectExpr("vec_id", "n_links", "component_id", "vec_id <=> component_id AS kept")
 
 

@@ -32,7 +32,7 @@ from scoreloom.llm.links import (
     with_groups,
 )
 from scoreloom.llm.shingles import overlaps, shingle_sets
-from scoreloom.operators.joins import splittable
+from scoreloom.llm.skew import join_groups
 
 _BLOCK_BYTES = 2 << 20
 # So many frequent shingles are known to every task. They affect the speed, never the result.
@@ -62,7 +62,8 @@ def jaccard_groups(
     comparable = F.expr("size > 0 AND doc_id IS NOT NULL")
     by_set = sketches.where(comparable).groupBy("fingerprint")
     nodes = by_set.agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
-    copies = sketches.where(comparable).join(splittable(nodes.where("copies > 1")), "fingerprint")
+    repeated = stage(nodes.where("copies > 1"))
+    copies = join_groups(sketches.where(comparable), repeated, ["fingerprint"], "copies")
     copies = as_lookup(copies.select("doc_id", "node", "copies"))
     members = sketches.join(copies, "doc_id", "left").withColumns(
         {"node": F.coalesce("node", "doc_id"), "copies": F.coalesce("copies", F.lit(1))}
@@ -164,11 +165,11 @@ def _blocks(points: DataFrame) -> DataFrame:
     """
     keyed = points.select("node", F.explode("keys").alias("key"))
     leaders = keyed.groupBy("key").agg(F.min("node").alias("block"), F.count("*").alias("nodes"))
-    shared = stage(leaders.where("nodes > 1").select("key", "block"))
+    shared = stage(leaders.where("nodes > 1"))
     blocks = F.array_sort(F.collect_set("block")).alias("blocks")
     columns = ["node", "copies", "size", "counts"]
     return (
-        keyed.join(shared, "key")
+        join_groups(keyed, shared, ["key"], "nodes")
         .groupBy("node")
         .agg(blocks)
         .join(points, "node")

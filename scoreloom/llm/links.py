@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.llm.frames import stage
+from scoreloom.llm.skew import join_groups
 from scoreloom.operators.graph import connected_components, lowest_connected
-from scoreloom.operators.joins import splittable
 
 TILE = ["low_part", "high_part"]
 SUMMARY = "node long, links long, root long"
@@ -26,13 +26,14 @@ def spread_over_tiles(stored: DataFrame, keys: Sequence[str], load: Column) -> D
     a tile. Most groups are one part and are not copied; a huge one is spread over many tasks. Adds
     ``part`` and the ``TILE`` columns.
     """
-    sizes = stored.groupBy(*keys).agg(F.ceil(F.sum(load)).cast("int").alias("parts"))
-    sized = stored.join(stage(sizes.where("parts > 1")), list(keys), "left").fillna({"parts": 1})
+    parts = F.ceil(F.sum(load)).cast("int").alias("parts")
+    divided = stage(stored.groupBy(*keys).agg(parts, _group_rows()).where("parts > 1"))
+    sized = join_groups(stored, divided, keys, "group_rows", "left").fillna({"parts": 1})
     return (
         sized.withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
         .withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
         .withColumns(dict(zip(TILE, [F.least("part", "other"), F.greatest("part", "other")])))
-        .drop("parts", "other")
+        .drop("parts", "group_rows", "other")
     )
 
 
@@ -61,10 +62,16 @@ def with_groups(members: DataFrame, summaries: DataFrame) -> DataFrame:
     edges = summaries.where("node <> root").selectExpr("node AS a", "root AS b")
     links = summaries.groupBy("node").agg(F.sum("links").alias("links"))
     linked = stage(connected_components(edges).join(links, "node"))
-    smallest = linked.groupBy("component").agg(F.min("node").alias("smallest"))
-    groups = linked.join(splittable(smallest), "component")
-    return members.join(groups, "node", "left").select(
+    smallest = linked.groupBy("component").agg(F.min("node").alias("smallest"), _group_rows())
+    groups = join_groups(linked, stage(smallest), ["component"], "group_rows")
+    repeated = members.where("copies > 1").groupBy("node").agg(_group_rows())
+    nodes = stage(groups.select("node", "links", "smallest").join(repeated, "node", "full"))
+    return join_groups(members, nodes, ["node"], "group_rows", "left").select(
         *members.columns,
         F.expr("copies - 1 + coalesce(links, 0) AS n_links"),
         F.coalesce("smallest", "node").alias("component_id"),
     )
+
+
+def _group_rows() -> Column:
+    return F.count("*").alias("group_rows")
