@@ -2,12 +2,16 @@
 
 Each rule is filed under one of its literal tokens, the one that the fewest URLs have. A URL's
 tokens fetch the rules filed under them, and only those rules run their regular expression.
+
+A list of rules may be too long to broadcast. Tokens without a rule are then kept out of the shuffle
+by a bitmap, and tokens as common as ``com`` meet their few rules where they are read.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.llm.frames import as_lookup, ascii_lower, stage
+from scoreloom.llm.skew import hot_groups, maybe_among
 
 _URL = r"://([^/?#]*)([^?#]*)"
 _TOKEN = "[A-Za-z0-9]+"
@@ -39,10 +43,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     keyed = urls.select(F.struct("*").alias("url"), _target("host", "path").alias("target"))
     tokens = keyed.select("*", F.explode(F.array_append(_tokens(_TOKEN), _ANY)).alias("token"))
 
-    candidates = tokens.join(as_lookup(index_rules(rules, tokens)), "token")
     precedence = F.struct(-F.char_length("rule"), F.col("verdict") != "block", "rule", "verdict")
     winners = (
-        candidates.where(F.regexp_like("target", "pattern"))
+        fetch_rules(tokens, rules)
+        .where(F.regexp_like("target", "pattern"))
         .groupBy("url")
         .agg(F.min(precedence).alias("best"))
     )
@@ -50,10 +54,21 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     return keyed.join(winners, "url", "left").select("url.*", "best.rule", verdict)
 
 
-def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
+def fetch_rules(url_tokens: DataFrame, rules: DataFrame) -> DataFrame:
+    """Pair rows that each hold one ``token`` of a URL with the rules filed under that token."""
+    uses = stage(url_tokens.groupBy("token").count())
+    index, hot = as_lookup(index_rules(rules, uses)), hot_groups(uses, "count")
+    promising = maybe_among(url_tokens, index, F.xxhash64("token"))
+    if hot is None:
+        return promising.join(index, "token")
+    in_place = url_tokens.join(as_lookup(index.join(hot, "token", "left_semi")), "token")
+    return promising.join(hot, "token", "left_anti").join(index, "token").unionByName(in_place)
+
+
+def index_rules(rules: DataFrame, uses: DataFrame) -> DataFrame:
     """Each ``rule`` with its ``verdict``, its ``pattern`` and the ``token`` it is filed under.
 
-    ``url_tokens`` has a row for each ``token`` of each URL. An unknown verdict is an error.
+    ``uses`` has the ``count`` of URLs with each ``token``. An unknown verdict is an error.
     """
     host, path = ascii_lower(F.coalesce("host", F.lit(""))), F.coalesce("path", F.lit(""))
     verdict = F.when(F.col("verdict").isin("allow", "block"), F.col("verdict")).otherwise(
@@ -68,12 +83,8 @@ def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
         _target(host, path).alias("target"),
     )
     choices = compiled.withColumn("token", F.explode_outer(_tokens(_WHOLE_TOKEN)))
-    choices = stage(choices.fillna({"token": _ANY}))
-
-    wanted = as_lookup(choices.select("token").distinct())
-    uses = url_tokens.join(wanted, "token", "left_semi").groupBy("token").count()
     rarest = F.min(F.struct(F.coalesce("count", F.lit(0)), "token")).token.alias("token")
-    counted = choices.join(stage(uses), "token", "left")
+    counted = choices.fillna({"token": _ANY}).join(uses, "token", "left")
     return counted.groupBy("rule", "verdict", "pattern").agg(rarest)
 
 

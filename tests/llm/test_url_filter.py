@@ -56,7 +56,7 @@ def test_odd_urls_and_patterns_get_their_stated_results(spark):
 
 def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
     uses = {"org": 9, "example": 5, "en": 7, "es": 2, "com": 1, "fr": 3, "1": 1}
-    tokens = local_frame(spark, [(token,) for token in Counter(uses).elements()], "token string")
+    tokens = local_frame(spark, list(uses.items()), "token string, count long")
     index = index_rules(local_frame(spark, [*URL_RULES, ("block", "", "/ad")], RULE), tokens)
     assert dict(index.select("rule", "token").collect()) == {
         "org/": "org",
