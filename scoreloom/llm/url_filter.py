@@ -56,9 +56,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 
 def fetch_rules(url_tokens: DataFrame, rules: DataFrame) -> DataFrame:
     """Pair rows that each hold one ``token`` of a URL with the rules filed under that token."""
-    uses = stage(url_tokens.groupBy("token").count())
+    token_hash = F.xxhash64("token")
+    uses = stage(maybe_among(url_tokens, _choices(rules), token_hash).groupBy("token").count())
     index, hot = as_lookup(index_rules(rules, uses)), hot_groups(uses, "count")
-    promising = maybe_among(url_tokens, index, F.xxhash64("token"))
+    promising = maybe_among(url_tokens, index, token_hash)
     if hot is None:
         return promising.join(index, "token")
     in_place = url_tokens.join(as_lookup(index.join(hot, "token", "left_semi")), "token")
@@ -70,6 +71,13 @@ def index_rules(rules: DataFrame, uses: DataFrame) -> DataFrame:
 
     ``uses`` has the ``count`` of URLs with each ``token``. An unknown verdict is an error.
     """
+    rarest = F.min(F.struct(F.coalesce("count", F.lit(0)), "token")).token.alias("token")
+    counted = _choices(rules).join(uses, "token", "left")
+    return counted.groupBy("rule", "verdict", "pattern").agg(rarest)
+
+
+def _choices(rules: DataFrame) -> DataFrame:
+    """Each compiled rule once for every ``token`` that it could be filed under."""
     host, path = ascii_lower(F.coalesce("host", F.lit(""))), F.coalesce("path", F.lit(""))
     verdict = F.when(F.col("verdict").isin("allow", "block"), F.col("verdict")).otherwise(
         F.raise_error(F.concat(F.lit("A rule must allow or block: "), host, path))
@@ -83,9 +91,7 @@ def index_rules(rules: DataFrame, uses: DataFrame) -> DataFrame:
         _target(host, path).alias("target"),
     )
     choices = compiled.withColumn("token", F.explode_outer(_tokens(_WHOLE_TOKEN)))
-    rarest = F.min(F.struct(F.coalesce("count", F.lit(0)), "token")).token.alias("token")
-    counted = choices.fillna({"token": _ANY}).join(uses, "token", "left")
-    return counted.groupBy("rule", "verdict", "pattern").agg(rarest)
+    return choices.fillna({"token": _ANY})
 
 
 def _target(host: Column | str, path: Column | str) -> Column:
