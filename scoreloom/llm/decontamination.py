@@ -49,10 +49,11 @@ def find_leaks(
     """One row for each document and each item of ``benchmark`` (``item_id``, ``text``) in it.
 
     Tokens are words, numbers and unit signs; case, punctuation and spacing do not matter. A window
-    of ``window`` tokens counts if it has the item's template, at least half of the item's very
-    words, and no slot at odds with the rest of the passage. An item has leaked if such windows
-    cover ``min_tokens`` of its tokens, or all of a shorter item. A null text matches nothing, nor
-    does a text or item shorter than a window, which chance would match too often.
+    of ``window`` tokens counts if it has the item's template and no slot at odds with the rest of
+    the passage. Against chance, the passage as a whole must keep half a window of the item's very
+    words, numbers aside; in one with fewer, only windows that are half unchanged count. An item has
+    leaked if the windows cover ``min_tokens`` of its tokens, or all of a shorter item. A null text
+    matches nothing, nor does a text or item shorter than a window.
 
     Returns ``doc`` (the ``doc_id`` with a hash of the text), ``item_id``, ``matched_tokens``, their
     share of the item as ``coverage``, and whether a slot was ``reparameterised``.
@@ -63,10 +64,15 @@ def find_leaks(
     items = items.toDF("item", "item_tokens", "item_start", "key", "template", "old")
     items = stage(items.distinct())
     found = _windows(docs, _doc(), window).selectExpr("id AS doc", "start", "key", "words AS new")
-
-    unchanged = F.filter(F.zip_with("old", "new", lambda old, new: old == new), lambda same: same)
-    hits = maybe_among(found, items, F.col("key")).join(items, "key")
-    hits = hits.where(2 * F.size(unchanged) >= window)
+    found = stage(maybe_among(found, items, F.col("key")))
+
+    hits = found.join(items, "key").withColumn("shift", F.expr("start - item_start"))
+    hits = hits.withColumn("tokens", _paired_tokens())
+    unchanged = F.filter("tokens", lambda token: token.old == token.new)
+    hits = hits.withColumn("evident", 2 * F.size(unchanged) >= window)
+    # Any row of numbers fits any other. Passages with nothing more to show are not shuffled.
+    telling = hits.where(F.col("evident") | F.exists("tokens", _is_literal))
+    hits = maybe_among(hits, telling, F.xxhash64("doc", "item", "shift"))
     places = F.explode(F.sequence(F.col("item_start"), F.col("item_start") + window - 1))
     leaks = (
         _consistent_windows(hits, window)
@@ -144,21 +150,32 @@ def _windows(texts: DataFrame, identity: Column, window: int, names: bool = True
     )
 
 
+def _paired_tokens() -> Column:
+    """A matched window's tokens: ``template``, ``old``, ``new`` and the ``place`` in the item."""
+    return F.transform(
+        F.arrays_zip("template", "old", "new"),
+        lambda token, no: token.withField("place", F.col("item_start") + no),
+    )
+
+
+def _is_literal(token: Column) -> Column:
+    """Whether a word is the item's own. Numbers agree by chance too often to count."""
+    return (token.old == token.new) & (token.template != _NUMBER)
+
+
 def _consistent_windows(hits: DataFrame, window: int) -> DataFrame:
-    """The matched windows whose slots agree with all others of their passage.
+    """The matched windows that are no accident, and whose slots agree with all of their passage.
 
     A passage is the windows that lie in the document as they do in the item, so it is no longer
     than the item. In it a value must always have the same replacement, and two names must not get
     the same. A slot that keeps its value is never at fault.
     """
-    tokens = F.transform(
-        F.arrays_zip("template", "old", "new"),
-        lambda token, no: token.withField("place", F.col("item_start") + no),
-    )
-    slots = F.filter(tokens, lambda token: token.template.isin(_NUMBER, _UNIT, _NAME))
-    passages = hits.groupBy("doc", "item", "item_tokens", F.expr("start - item_start")).agg(
-        F.collect_set("item_start").alias("starts"),
+    slots = F.filter("tokens", lambda token: token.template.isin(_NUMBER, _UNIT, _NAME))
+    literals = F.transform(F.filter("tokens", _is_literal), lambda token: token.place)
+    passages = hits.groupBy("doc", "item", "item_tokens", "shift").agg(
+        F.collect_set(F.struct("item_start", "evident")).alias("windows"),
         F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots"),
+        F.size(F.array_distinct(F.flatten(F.collect_set(literals)))).alias("literals"),
     )
 
     def at_odds(slot: Column) -> Column:
@@ -174,7 +191,8 @@ def _consistent_windows(hits: DataFrame, window: int) -> DataFrame:
     return (
         passages.withColumn("changed", F.filter("slots", lambda slot: slot.old != slot.new))
         .withColumn("faults", F.filter("changed", at_odds))
-        .withColumn("item_start", F.explode("starts"))
+        .select("*", F.inline("windows"))
+        .where((2 * F.col("literals") >= window) | F.col("evident"))
         .where(~F.exists("faults", in_window))
         .withColumn("reparameterised", F.exists("changed", in_window))
     )

@@ -52,6 +52,28 @@ def test_copies_are_caught_with_consistent_values_and_in_any_case(spark):
     )
 
 
+def test_short_questions_full_of_slots_are_caught_with_other_values(spark):
+    mean = "Find the mean of the numbers {}, {}, {}, {}, {}, {} and {}."
+    race = "{} drives {} {} in {} {}. {} drives {} {} in {} {}. Who is faster?"
+    other_numbers = " ".join(map(str, range(500, 520)))
+    items = [
+        mean.format(4, 8, 15, 16, 23, 42, 7),
+        race.format("Tom", 60, "miles", 2, "hours", "Ann", 90, "km", 3, "hours"),
+        f"What is the median of {NUMBERS}?",
+    ]
+    texts = [
+        mean.format(5, 9, 11, 17, 29, 31, 2),
+        race.format("Mia", 70, "yards", 4, "minutes", "Raj", 80, "meters", 5, "minutes"),
+        f"What is the median of {other_numbers}?",
+        race.format("Mia", 70, "yards", 4, "minutes", "Mia", 80, "meters", 5, "days"),
+        f"a table of {other_numbers}",
+    ]
+    leaks = find_leaks(documents(spark, enumerate(texts)), documents(spark, enumerate(items), ITEM))
+    assert bag(leaks, "doc.doc_id", "item_id", "matched_tokens", "reparameterised") == Counter(
+        [(0, 0, 14, True), (1, 1, 17, True), (2, 2, 25, True)]
+    )
+
+
 def test_rows_with_null_or_repeated_ids_are_judged_by_their_own_text(spark):
     clean = [(1, "clean"), (None, "clean"), (2, None), (2, None)]
     docs = documents(spark, [*clean, (1, ORIGINAL), (1, ORIGINAL), (None, prose(3, 20))])
