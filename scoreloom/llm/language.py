@@ -4,6 +4,9 @@ Each language has a tree of byte contexts for prediction by partial matching (Cl
 1984). A byte is coded in the longest context that has seen it, after an escape from each longer
 one. Escapes follow method C (Moffat, 1990), with exclusion. The trees are frozen while they score,
 so a text's code length is exact, and independent of other texts.
+
+The trees grow with the corpus, so no task holds them whole. Grams are priced branch by branch; the
+prices of the common ones are broadcast, and those of the rare ones are joined.
 """
 
 from collections.abc import Iterator
@@ -12,11 +15,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.llm.arrays import byte_view, find
-from scoreloom.llm.frames import heaviest, share, stage
+from scoreloom.llm.arrays import byte_view, find, lists_of, offsets_of, text_blocks
+from scoreloom.llm.frames import as_lookup, heaviest, share, stage
+from scoreloom.llm.skew import join_groups
 
 UNDETERMINED = "und"
 
@@ -25,6 +29,11 @@ UNDETERMINED = "und"
 _START = 0xFF
 _MAX_ORDER = 6
 _BYTES_AT_ONCE = 2 << 20
+_NODES_AT_ONCE = 500_000
+_BROADCAST_PRICES = 4 << 20
+# Contexts that end in the same so many bytes form a branch. The shorter ones form the trunk.
+_BRANCH_DEPTH = 2
+_DIGEST, _COPIES, _FIT = "_text_digest", "_text_copies", "_text_fit"
 
 
 @dataclass(frozen=True)
@@ -72,6 +81,54 @@ class ContextTree:
         return bits
 
 
+class _StoredTrees:
+    """All languages' whole trees, kept as a table. Only their trunks are held in memory."""
+
+    def __init__(self, contexts: DataFrame, max_nodes: int):
+        self.nodes, self.max_nodes = stage(contexts), max_nodes
+        self.size, self.order = self.nodes.agg(F.count("*"), F.max("depth")).first()
+        trunks = self.nodes.where(F.col("depth") < _BRANCH_DEPTH).toArrow()
+        self.languages = sorted(trunks["lang"].unique().to_pylist())
+        self.trunks = share(contexts.sparkSession, trunks)
+
+    def priced(self, grams: DataFrame) -> DataFrame:
+        """Add ``costs`` to ``gram`` and ``uses``: each language's bits, then 1 if familiar."""
+        grams, trunks, languages = stage(grams), self.trunks, self.languages
+
+        def price(wanted: pa.Table, branches: pa.Table) -> pa.Table:
+            nodes = [trunks.value, branches.drop_columns("part")]
+            nodes = pa.concat_tables(nodes, promote_options="permissive")
+            wanted = wanted.select(["gram", "uses"]).sort_by("gram")
+            trees = (ContextTree(nodes.filter(pc.equal(nodes["lang"], lang))) for lang in languages)
+            bits = np.array([tree.bits(wanted["gram"].to_numpy()) for tree in trees])
+            costs = np.vstack([bits, bits.min(axis=0) < 8])
+            offsets = np.arange(len(wanted) + 1) * len(costs)
+            return wanted.append_column("costs", lists_of(costs.T.ravel(), offsets))
+
+        parts = (self.size + grams.count()) // self.max_nodes
+        parts += grams.sparkSession.sparkContext.defaultParallelism
+        branch = F.shiftright("gram", 8).bitwiseAND(_mask(_BRANCH_DEPTH - 1))
+        wanted, branches = (
+            rows.withColumn("part", F.pmod(F.xxhash64(branch), F.lit(parts))).groupBy("part")
+            for rows in (grams, self.nodes.where(F.col("depth") >= _BRANCH_DEPTH))
+        )
+        schema = "gram long, uses long, costs array<double>"
+        return stage(wanted.cogroup(branches).applyInArrow(price, schema))
+
+    def common_prices(self) -> tuple[np.ndarray, np.ndarray]:
+        """The most frequent grams in order, and their costs in a row for each kind of cost.
+
+        The first gram is one that no text has, and costs nothing.
+        """
+        width = len(self.languages) + 1
+        longest = self.nodes.where(F.col("depth") == self.order)
+        uses = stage(longest.groupBy("gram").agg(F.sum("count").alias("uses")))
+        common = heaviest(uses, F.col("uses"), min(self.max_nodes, _BROADCAST_PRICES // width))
+        common = self.priced(common).toArrow().sort_by("gram")
+        costs = np.append(np.zeros(width), pc.list_flatten(common["costs"]).to_numpy())
+        return np.append(-1, common["gram"].to_numpy()), costs.reshape(-1, width).T.copy()
+
+
 def count_contexts(labelled: DataFrame, order: int = 4) -> DataFrame:
     """Train on the whole ``text`` of every row with a ``lang``; rows with a null are skipped.
 
@@ -102,11 +159,13 @@ def count_contexts(labelled: DataFrame, order: int = 4) -> DataFrame:
     )
 
 
-def identify_language(docs: DataFrame, contexts: DataFrame, max_nodes: int = 500_000) -> DataFrame:
+def identify_language(
+    docs: DataFrame, contexts: DataFrame, max_nodes: int = _NODES_AT_ONCE
+) -> DataFrame:
     """Add or replace ``lang_pred``, ``score``, ``bits_per_byte`` and ``familiar_share``.
 
-    ``contexts`` comes from ``count_contexts``. The trees sent to the tasks are pruned to the
-    ``max_nodes`` grams with the largest share of their language; the others are coded by escape.
+    ``contexts`` comes from ``count_contexts``, and all of it is used. ``max_nodes`` is about how
+    many grams a task holds at once, and does not affect the result.
     Whole texts are scored. ``score`` is the winner's probability among the languages, and a tie
     goes to the first by name. ``bits_per_byte`` is the winner's code length. A byte is familiar if
     any language codes it in under eight bits.
@@ -114,28 +173,16 @@ def identify_language(docs: DataFrame, contexts: DataFrame, max_nodes: int = 500
     Every row is kept and judged by its text alone. If that is null or has no letter, or if no
     language was learned, the row gets ``und``, a score of 0 and nulls.
     """
-    frozen = _freeze(contexts, max_nodes)
-    trees = share(docs.sparkSession, frozen)
-
-    @F.arrow_udf("lang string, score double, bits double, familiar double")
-    def best_fit(texts: pa.Array) -> pa.Array:
-        bits, familiar = _code_lengths(list(trees.value.values()), texts)
-        least = bits.min(axis=0)
-        names = pa.array(list(trees.value)).take(bits.argmin(axis=0))
-        score = 1 / np.exp2(least - bits).sum(axis=0)
-        fields = {"lang": names, "score": score, "bits": least, "familiar": familiar}
-        return pa.record_batch(fields).to_struct_array()
-
-    fit = best_fit("text") if frozen else F.lit(None).cast(best_fit.returnType)
-    fit = F.when(F.col("text").rlike(r"\p{L}"), fit)
-    return docs.withColumns(
+    fits, fit = _fit_texts(docs, contexts, max_nodes), F.col(_FIT)
+    judged = join_groups(docs.withColumn(_DIGEST, _digest()), fits, [_DIGEST], _COPIES, "left")
+    return judged.withColumns(
         {
             "lang_pred": F.coalesce(fit.lang, F.lit(UNDETERMINED)),
             "score": F.coalesce(fit.score, F.lit(0.0)),
-            "bits_per_byte": F.try_divide(fit.bits, F.octet_length("text")),
-            "familiar_share": F.try_divide(fit.familiar, F.octet_length("text")),
+            "bits_per_byte": fit.bits / fit.bytes,
+            "familiar_share": fit.familiar / fit.bytes,
         }
-    )
+    ).drop(_DIGEST, _COPIES, _FIT)
 
 
 def keep_identified(
@@ -148,39 +195,81 @@ def keep_identified(
     typing error outweighs a short text. A text that fits several languages stays, unless
     ``min_score`` asks for a clear winner.
     """
-    judged = identify_language(docs.select("text", F.struct("*").alias("row")), contexts)
-    accepted = (F.col("score") >= min_score) & (F.col("familiar_share") >= min_familiar)
-    return judged.where(accepted).select("row.*")
-
-
-def _freeze(contexts: DataFrame, max_nodes: int) -> dict[str, ContextTree]:
-    """The pruned trees by language. A gram's tails are at least as frequent, so they stay too."""
-    contexts = stage(contexts)
-    sizes = stage(contexts.where("depth = 0").groupBy("lang").agg(F.sum("count").alias("bytes")))
-    nodes = heaviest(contexts.join(sizes, "lang"), F.expr("count / bytes"), max_nodes).toArrow()
-    languages = sorted(nodes["lang"].unique().to_pylist())
-    return {lang: ContextTree(nodes.filter(pc.equal(nodes["lang"], lang))) for lang in languages}
+    fits, fit = _fit_texts(docs, contexts), F.col(_FIT)
+    accepted = (fit.score >= min_score) & (fit.familiar / fit.bytes >= min_familiar)
+    rejected = as_lookup(fits.where(~accepted.eqNullSafe(True)).select(_DIGEST))
+    return docs.withColumn(_DIGEST, _digest()).join(rejected, _DIGEST, "left_anti").drop(_DIGEST)
+
+
+def _digest() -> Column:
+    return F.unhex(F.md5(F.coalesce("text", F.lit(""))))
+
+
+def _fit_texts(docs: DataFrame, contexts: DataFrame, max_nodes: int = _NODES_AT_ONCE) -> DataFrame:
+    """Each distinct text's digest, its number of copies, and its best fit or null."""
+    trees = _StoredTrees(contexts, max_nodes)
+    lettered = F.when(F.col("text").rlike(r"\p{L}"), F.col("text"))
+    texts = docs.select(_digest().alias(_DIGEST), lettered.alias("text"))
+    copies, count = F.count("*").alias(_COPIES), len(trees.languages)
+    if not count:
+        fields = "lang string, score double, bits double, familiar double, bytes int"
+        no_fit = F.lit(None).cast(f"struct<{fields}>")
+        return stage(texts.groupBy(_DIGEST).agg(copies, no_fit.alias(_FIT)))
+    prices, order = share(docs.sparkSession, trees.common_prices()), trees.order
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, _BYTES_AT_ONCE):
+            costs, rare = _common_costs(*prices.value, block["text"], order)
+            columns = [block[_DIGEST], pc.binary_length(block["text"]), costs, rare]
+            yield pa.record_batch(columns, [_DIGEST, "bytes", "costs", "rare"])
+
+    schema = f"{_DIGEST} binary, bytes int, costs array<double>, rare array<long>"
+    firsts = (F.first(name).alias(name) for name in ("bytes", "costs", "rare"))
+    coded = stage(texts.mapInArrow(code, schema).groupBy(_DIGEST).agg(copies, *firsts))
+    rare = coded.select(_DIGEST, F.explode("rare").alias("gram"))
+    priced = trees.priced(rare.groupBy("gram").agg(F.count("*").alias("uses")))
+    rare_costs = join_groups(rare, priced, ["gram"], "uses").select(_DIGEST, "costs")
+    totals = (
+        coded.drop("rare")
+        .unionByName(rare_costs, allowMissingColumns=True)
+        .groupBy(_DIGEST)
+        .agg(
+            *(F.max(name).alias(name) for name in (_COPIES, "bytes")),
+            F.array(*(F.sum(F.col("costs")[no]) for no in range(count))).alias("bits"),
+            F.sum(F.col("costs")[count]).alias("familiar"),
+        )
+    )
+    least = F.array_min("bits")
+    lang = F.element_at(F.lit(trees.languages), F.array_position("bits", least).cast("int"))
+    odds = F.aggregate("bits", F.lit(0.0), lambda total, bits: total + F.pow(2.0, least - bits))
+    fit = [lang.alias("lang"), (1 / odds).alias("score"), least.alias("bits"), "familiar", "bytes"]
+    fit = F.when(F.col("bytes") > 0, F.struct(*fit))
+    return stage(totals.select(_DIGEST, _COPIES, fit.alias(_FIT)))
 
 
-def _code_lengths(trees: list[ContextTree], texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bits that each tree needs for each text, and each text's number of familiar bytes.
+def _common_costs(
+    common: np.ndarray, prices: np.ndarray, texts: pa.Array, order: int
+) -> tuple[pa.ListArray, pa.ListArray]:
+    """For each text the summed costs of its ``common`` grams, and a list of all its others.
 
     Each distinct gram of a stretch is looked up once.
     """
-    totals, familiar = np.zeros((len(trees), len(texts))), np.zeros(len(texts))
-    for offsets, grams in _grams(texts, max(len(tree.levels) for tree in trees) - 1):
+    totals = np.zeros((len(prices), len(texts)))
+    rare, rare_counts = [np.empty(0, np.int64)], np.zeros(len(texts), np.int64)
+    for offsets, grams in _grams(texts, order):
         encoded = pa.array(grams).dictionary_encode()
         distinct, picks = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
-        by_value = np.flatnonzero(distinct & 0xFF != _START)
-        by_value = by_value[np.argsort(distinct[by_value])]
-        present, is_familiar = np.flatnonzero(np.diff(offsets)), np.zeros(len(distinct), np.int32)
-        for tree, total in zip(trees, totals):
-            bits = np.zeros(len(distinct))
-            bits[by_value] = tree.bits(distinct[by_value])
-            total[present] += np.add.reduceat(bits.take(picks), offsets[present])
-            is_familiar[by_value] |= bits[by_value] < 8
-        familiar[present] += np.add.reduceat(is_familiar.take(picks), offsets[present])
-    return totals, familiar
+        by_value, places = np.argsort(distinct), np.zeros(len(distinct), np.int64)
+        nearest, is_common = find(common, distinct[by_value])
+        places[by_value] = np.where(is_common, nearest, 0)
+        present = np.flatnonzero(np.diff(offsets))
+        for price, total in zip(prices, totals):
+            total[present] += np.add.reduceat(price.take(places).take(picks), offsets[present])
+        unpriced = np.flatnonzero(((places == 0) & (distinct & 0xFF != _START)).take(picks))
+        rare.append(grams[unpriced])
+        rare_counts += np.diff(unpriced.searchsorted(offsets))
+    costs = lists_of(totals.T.ravel(), np.arange(len(texts) + 1) * len(prices))
+    return costs, lists_of(np.concatenate(rare), offsets_of(rare_counts))
 
 
 def _grams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:

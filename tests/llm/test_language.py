@@ -64,6 +64,16 @@ def test_code_lengths_match_coding_byte_by_byte(spark, contexts):
         assert row.score == pytest.approx(1 / sum(2 ** (bits[best] - n) for n in bits.values()))
 
 
+def test_trees_larger_than_a_task_holds_are_used_whole(spark, contexts):
+    texts = ["the weather", "die Möwe", "die Möwe", "e", "Zebra 漢字\x00", "brother " * 40]
+    rows = identify_language(documents(spark, enumerate(texts)), contexts, max_nodes=20).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        bits, lang = min((plain_code_length(row.text, lang), lang) for lang in ("de", "en"))
+        assert row.lang_pred == lang
+        assert row.bits_per_byte == pytest.approx(bits / len(row.text.encode()))
+
+
 def test_odd_rows_get_their_stated_results(spark, contexts):
     # The long text's start is English, but most of it is not.
     long_text = "the other brother " * 60_000 + "über die Straße " * 160_000
