@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from scoreloom.llm.bpe import Vocabulary, encode_texts
 from scoreloom.llm.decontamination import drop_leaks, find_leaks
-from scoreloom.llm.frames import read_table, tokenizer_file
+from scoreloom.llm.frames import read_table, stage, tokenizer_file
 from scoreloom.llm.jaccard import drop_near_duplicates
-from scoreloom.llm.language import count_contexts, keep_identified
+from scoreloom.llm.language import count_contexts, familiar_floors, keep_identified
 from scoreloom.llm.line_dedup import drop_repeated_lines
 from scoreloom.llm.queries import BYTE_VOCABULARY
 from scoreloom.runtime import scratch_dir, tune
@@ -23,9 +23,11 @@ def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the documents that have a ``lang``, and drop texts in none of them.
 
     Null texts and texts without a letter go. A document with a null ``lang`` is judged like others.
+    How familiar a text has to be is learned from held-out documents of its language.
     """
     tune(spark)
-    return keep_identified(docs, count_contexts(docs))
+    contexts = stage(count_contexts(docs))
+    return keep_identified(docs, contexts, floors=familiar_floors(docs, contexts))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

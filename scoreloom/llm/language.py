@@ -33,6 +33,14 @@ _NODES_AT_ONCE = 500_000
 _BROADCAST_PRICES = 4 << 20
 # Contexts that end in the same so many bytes form a branch. The shorter ones form the trunk.
 _BRANCH_DEPTH = 2
+# One text in so many is held out, and a language's floor takes at least so many of them.
+_HOLD_OUT_EVERY, _MIN_HELD_OUT = 5, 20
+# A text with n plain bytes may fall short of its floor by this many times the root of n.
+_SLACK = 0.5
+# A byte is plain if its whole gram is of these. Capitals, digits and signs surprise anywhere.
+_PLAIN = list(b" abcdefghijklmnopqrstuvwxyz")
+# The kinds of bytes that are counted in a text.
+_TALLIES = ("familiar", "plain", "familiar_plain")
 _DIGEST, _COPIES, _FIT = "_text_digest", "_text_copies", "_text_fit"
 
 
@@ -92,16 +100,20 @@ class _StoredTrees:
         self.trunks = share(contexts.sparkSession, trunks)
 
     def priced(self, grams: DataFrame) -> DataFrame:
-        """Add ``costs`` to ``gram`` and ``uses``: each language's bits, then 1 if familiar."""
-        grams, trunks, languages = stage(grams), self.trunks, self.languages
+        """Add ``costs`` to ``gram`` and ``uses``: each language's bits, then the tallies."""
+        grams, trunks, languages, order = stage(grams), self.trunks, self.languages, self.order
 
         def price(wanted: pa.Table, branches: pa.Table) -> pa.Table:
             nodes = [trunks.value, branches.drop_columns("part")]
             nodes = pa.concat_tables(nodes, promote_options="permissive")
             wanted = wanted.select(["gram", "uses"]).sort_by("gram")
             trees = (ContextTree(nodes.filter(pc.equal(nodes["lang"], lang))) for lang in languages)
-            bits = np.array([tree.bits(wanted["gram"].to_numpy()) for tree in trees])
-            costs = np.vstack([bits, bits.min(axis=0) < 8])
+            values = wanted["gram"].to_numpy()
+            bits = np.array([tree.bits(values) for tree in trees])
+            familiar = bits.min(axis=0) < 8
+            spelled = [values >> 8 * no & 0xFF for no in range(order + 1)]
+            plain = np.isin(spelled, _PLAIN).all(axis=0)
+            costs = np.vstack([bits, familiar, plain, familiar & plain])
             offsets = np.arange(len(wanted) + 1) * len(costs)
             return wanted.append_column("costs", lists_of(costs.T.ravel(), offsets))
 
@@ -120,7 +132,7 @@ class _StoredTrees:
 
         The first gram is one that no text has, and costs nothing.
         """
-        width = len(self.languages) + 1
+        width = len(self.languages) + len(_TALLIES)
         longest = self.nodes.where(F.col("depth") == self.order)
         uses = stage(longest.groupBy("gram").agg(F.sum("count").alias("uses")))
         common = heaviest(uses, F.col("uses"), min(self.max_nodes, _BROADCAST_PRICES // width))
@@ -185,18 +197,49 @@ def identify_language(
     ).drop(_DIGEST, _COPIES, _FIT)
 
 
+def familiar_floors(labelled: DataFrame, contexts: DataFrame, strays: float = 0.001) -> DataFrame:
+    """For each ``lang`` the ``floor``: the share of plain bytes that is familiar in unseen texts.
+
+    ``contexts`` must be the counts of ``labelled``. A fifth of the texts is held out, copies
+    together, and scored by the counts of the others. All but the share ``strays`` of those that a
+    language wins, by length, reach its floor. A language that wins too few to tell has no row.
+    """
+    is_held_out = F.pmod(F.xxhash64("text"), F.lit(_HOLD_OUT_EVERY)) == 0
+    held_out = labelled.select("lang", "text").dropna().where(is_held_out)
+    (order,) = contexts.agg(F.max("depth")).first()
+    taken = count_contexts(held_out, order or 0).withColumn("count", -F.col("count"))
+    rest = contexts.unionByName(taken).groupBy("lang", "depth", "gram")
+    rest = rest.agg(F.sum("count").alias("count")).where("count > 0")
+    fits = _fit_texts(held_out, rest).select(f"{_FIT}.*").where("plain > 0")
+    # Rounding bounds the number of values that the percentile holds.
+    reached = F.expr("round(familiar_plain / plain, 4)")
+    floor = F.percentile(reached, strays, F.col("plain").cast("long")).alias("floor")
+    floors = fits.groupBy("lang").agg(floor, F.count("*").alias("texts"))
+    return floors.where(F.col("texts") >= _MIN_HELD_OUT).drop("texts")
+
+
 def keep_identified(
-    docs: DataFrame, contexts: DataFrame, min_familiar: float = 1 / 3, min_score: float = 0.0
+    docs: DataFrame,
+    contexts: DataFrame,
+    min_familiar: float = 1 / 3,
+    min_score: float = 0.0,
+    floors: DataFrame | None = None,
 ) -> DataFrame:
     """The rows, unchanged, whose text is in a learned language.
 
     A text is rejected if it is ``und``, or if less than ``min_familiar`` of its bytes are familiar.
+    That tells only other scripts. With ``floors`` from ``familiar_floors``, a text must also reach
+    its winning language's floor in its lower-case words, with more slack for short texts.
     Its code length would be a poor test: escapes grow dearer with the training data, until one
     typing error outweighs a short text. A text that fits several languages stays, unless
     ``min_score`` asks for a clear winner.
     """
     fits, fit = _fit_texts(docs, contexts), F.col(_FIT)
     accepted = (fit.score >= min_score) & (fit.familiar / fit.bytes >= min_familiar)
+    if floors is not None:
+        fits = fits.join(as_lookup(floors), fit.lang == F.col("lang"), "left")
+        expected = F.coalesce("floor", F.lit(0.0)) * fit.plain
+        accepted &= fit.familiar_plain >= expected - _SLACK * F.sqrt(fit.plain)
     rejected = as_lookup(fits.where(~accepted.eqNullSafe(True)).select(_DIGEST))
     return docs.withColumn(_DIGEST, _digest()).join(rejected, _DIGEST, "left_anti").drop(_DIGEST)
 
@@ -212,7 +255,8 @@ def _fit_texts(docs: DataFrame, contexts: DataFrame, max_nodes: int = _NODES_AT_
     texts = docs.select(_digest().alias(_DIGEST), lettered.alias("text"))
     copies, count = F.count("*").alias(_COPIES), len(trees.languages)
     if not count:
-        fields = "lang string, score double, bits double, familiar double, bytes int"
+        tallies = ", ".join(f"{name} double" for name in _TALLIES)
+        fields = f"lang string, score double, bits double, {tallies}, bytes int"
         no_fit = F.lit(None).cast(f"struct<{fields}>")
         return stage(texts.groupBy(_DIGEST).agg(copies, no_fit.alias(_FIT)))
     prices, order = share(docs.sparkSession, trees.common_prices()), trees.order
@@ -236,13 +280,13 @@ def _fit_texts(docs: DataFrame, contexts: DataFrame, max_nodes: int = _NODES_AT_
         .agg(
             *(F.max(name).alias(name) for name in (_COPIES, "bytes")),
             F.array(*(F.sum(F.col("costs")[no]) for no in range(count))).alias("bits"),
-            F.sum(F.col("costs")[count]).alias("familiar"),
+            *(F.sum(F.col("costs")[no]).alias(name) for no, name in enumerate(_TALLIES, count)),
         )
     )
     least = F.array_min("bits")
     lang = F.element_at(F.lit(trees.languages), F.array_position("bits", least).cast("int"))
     odds = F.aggregate("bits", F.lit(0.0), lambda total, bits: total + F.pow(2.0, least - bits))
-    fit = [lang.alias("lang"), (1 / odds).alias("score"), least.alias("bits"), "familiar", "bytes"]
+    fit = [lang.alias("lang"), (1 / odds).alias("score"), least.alias("bits"), *_TALLIES, "bytes"]
     fit = F.when(F.col("bytes") > 0, F.struct(*fit))
     return stage(totals.select(_DIGEST, _COPIES, fit.alias(_FIT)))
 

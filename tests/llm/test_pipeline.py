@@ -1,13 +1,16 @@
 """The five stages, one after another."""
 
 import hashlib
+import random
+import string
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 import corpus_pipeline
 from scoreloom.llm.frames import stage
-from tests.llm.support import documents, prose
+from tests.llm.support import bag, documents, prose
+from tests.support import sample_dir
 
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -41,6 +44,27 @@ def test_each_stage_takes_effect_and_keeps_clean_documents(spark, tmp_path):
         assert result[no].decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
 
 
+def test_gibberish_in_a_learned_script_goes_and_unseen_clean_documents_stay(spark):
+    data_dir = sample_dir("sf0.01")
+    source = pq.read_table(f"{data_dir}/documents.parquet").to_pylist()
+    clean = [
+        (no, doc["text"], doc["lang"] if no % 4 else None)
+        for no, doc in enumerate(source)
+        if any(map(str.isalpha, doc["text"]))
+    ]
+    # Random letters and a Finnish passage, both made up for the test.
+    letters = "".join(random.Random(0).choices(string.ascii_lowercase + " " * 5, k=400))
+    finnish = (
+        "Eilen illalla kävelimme järven rannalla ja katselimme, kuinka aurinko laski hitaasti "
+        "metsän taakse. Huomenna lähdemme junalla pohjoiseen tapaamaan ystäviämme, jotka asuvat "
+        "pienessä kylässä tunturin juurella. Syksyllä poimimme yhdessä mustikoita ja sieniä."
+    )
+    rows = [*clean, (-1, letters, None), (-2, finnish, None)]
+    docs = documents(spark, rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.language_id(spark, docs, data_dir)
+    assert bag(kept, "doc_id") == {(no,): 1 for no, _, _ in clean}
+
+
 def test_no_documents_give_no_tokens(spark, tmp_path):
     documents(spark, [], DOCUMENT).write.parquet(str(tmp_path / "documents.parquet"))
     write_benchmark(tmp_path)
