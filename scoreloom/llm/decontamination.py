@@ -39,12 +39,19 @@ OPENING_WORDS = """
     while who why will with you
 """.split()
 
-_TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+|[%°$€£¥]"
+# In scripts that are written without spaces, each letter is a token.
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+_WORD = r"[a-zA-Z[\p{L}\p{M}&&[^" + _UNSPACED + r"]]]++|\p{L}\p{M}*+"
+_TOKEN = _WORD + r"|[0-9]++(?:[.,][0-9]++)*+|[%°$€£¥]"
 _NUMBER, _UNIT, _NAME = "<number>", "<unit>", "<name>"
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, window: int = 8, min_tokens: int = 13
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = 8,
+    min_tokens: int = 13,
+    min_chars: int = 12,
 ) -> DataFrame:
     """One row for each document and each item of ``benchmark`` (``item_id``, ``text``) in it.
 
@@ -53,27 +60,40 @@ def find_leaks(
     the passage. Against chance, the passage as a whole must keep half a window of the item's very
     words, numbers aside; in one with fewer, only windows that are half unchanged count. An item has
     leaked if the windows cover ``min_tokens`` of its tokens, or all of a shorter item. A null text
-    matches nothing, nor does a text or item shorter than a window.
+    matches nothing. In a script without spaces, each letter is a token.
+
+    An item shorter than a window is matched whole, and may also be word for word however few its
+    words. So that a mere "Yes." is not found everywhere, ``min_chars`` characters of its tokens
+    must be unchanged; a letter of a script without spaces counts as two.
 
     Returns ``doc`` (the ``doc_id`` with a hash of the text), ``item_id``, ``matched_tokens``, their
     share of the item as ``coverage``, and whether a slot was ``reparameterised``.
     """
     item = F.struct("item_id", F.xxhash64("text").alias("text_hash"))
+    width = F.least(F.size("words"), F.lit(window))
     # A copy in one case throughout shows no names, so items are also indexed without them.
-    items = _windows(benchmark, item, window).union(_windows(benchmark, item, window, names=False))
+    items = _windows(benchmark, item, width).union(_windows(benchmark, item, width, names=False))
+    items = _also_by_words(items, window)
     items = items.toDF("item", "item_tokens", "item_start", "key", "template", "old")
     items = stage(items.distinct())
-    found = _windows(docs, _doc(), window).selectExpr("id AS doc", "start", "key", "words AS new")
+    short = items.where((F.col("item_tokens") < window) & (_characters(F.col("old")) >= min_chars))
+    if widths := [length for (length,) in short.select("item_tokens").distinct().collect()]:
+        found = _also_by_words(_windows(docs, _doc(), F.explode(F.lit([*widths, window]))), window)
+    else:
+        found = _windows(docs, _doc(), F.lit(window))
+    found = found.selectExpr("id AS doc", "start", "key", "words AS new")
     found = stage(maybe_among(found, items, F.col("key")))
 
     hits = found.join(items, "key").withColumn("shift", F.expr("start - item_start"))
     hits = hits.withColumn("tokens", _paired_tokens())
     unchanged = F.filter("tokens", lambda token: token.old == token.new)
-    hits = hits.withColumn("evident", 2 * F.size(unchanged) >= window)
+    hits = hits.where((F.col("item_tokens") >= window) | (_characters(unchanged.old) >= min_chars))
+    hits = hits.withColumn("evident", F.expr("old = new") | (2 * F.size(unchanged) >= window))
     # Any row of numbers fits any other. Passages with nothing more to show are not shuffled.
     telling = hits.where(F.col("evident") | F.exists("tokens", _is_literal))
     hits = maybe_among(hits, telling, F.xxhash64("doc", "item", "shift"))
-    places = F.explode(F.sequence(F.col("item_start"), F.col("item_start") + window - 1))
+    last_place = F.least(F.col("item_start") + window - 1, "item_tokens")
+    places = F.explode(F.sequence("item_start", last_place))
     leaks = (
         _consistent_windows(hits, window)
         .withColumn("place", places)
@@ -122,7 +142,7 @@ def _doc() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
-def _windows(texts: DataFrame, identity: Column, window: int, names: bool = True) -> DataFrame:
+def _windows(texts: DataFrame, identity: Column, width: Column, names: bool = True) -> DataFrame:
     """Every window: ``id``, the text's ``length``, ``start``, ``key``, ``template``, ``words``."""
 
     def slot_or_word(token: Column, word: Column) -> Column:
@@ -132,24 +152,36 @@ def _windows(texts: DataFrame, identity: Column, window: int, names: bool = True
         return (slot.when(is_name, _NAME) if names else slot).otherwise(word)
 
     tokens = F.regexp_extract_all("text", F.lit(_TOKEN), 0)
-    last_start = F.size("words") - window + 1
-    template = F.slice("template", "start", window)
+    last_start = F.size("words") - F.col("width") + 1
+    starts = F.when((F.col("width") >= 1) & (last_start >= 1), F.sequence(F.lit(1), last_start))
+    template = F.slice("template", "start", "width")
     return (
         texts.select(identity.alias("id"), tokens.alias("tokens"))
         .withColumn("words", F.transform("tokens", lambda token: F.lower(token)))
         .withColumn("template", F.zip_with("tokens", "words", slot_or_word))
-        .withColumn("start", F.explode(F.when(last_start >= 1, F.sequence(F.lit(1), last_start))))
+        .withColumn("width", width)
+        .withColumn("start", F.explode(starts))
         .select(
             "id",
             F.size("words").alias("length"),
             "start",
             F.xxhash64(template).alias("key"),
             template.alias("template"),
-            F.slice("words", "start", window).alias("words"),
+            F.slice("words", "start", "width").alias("words"),
         )
     )
 
 
+def _also_by_words(windows: DataFrame, window: int) -> DataFrame:
+    """Key short windows by their words too, or one capital letter would hide a short item."""
+    by_words = F.when(F.size("words") < window, F.xxhash64("words")).otherwise(F.col("key"))
+    return windows.withColumn("key", F.explode(F.array_distinct(F.array("key", by_words))))
+
+
+def _characters(words: Column) -> Column:
+    return F.char_length(F.regexp_replace(F.array_join(words, ""), f"[{_UNSPACED}]", "$0$0"))
+
+
 def _paired_tokens() -> Column:
     """A matched window's tokens: ``template``, ``old``, ``new`` and the ``place`` in the item."""
     return F.transform(

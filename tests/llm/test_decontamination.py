@@ -74,6 +74,27 @@ def test_short_questions_full_of_slots_are_caught_with_other_values(spark):
     )
 
 
+def test_short_items_and_scripts_without_spaces_are_searched(spark):
+    chinese = "小明有{}个苹果，他给了朋友{}个，请问他现在还剩下多少个苹果？"
+    items = ["What is the capital of Burkina Faso?", "Who wrote Hamlet?", "Yes.", "?"]
+    items += ["What is the square root of 144?", chinese.format(5, 2), "日本の首都はどこ", "谁写了红楼梦"]
+    cases = [
+        (f"{prose(1, 20)} {items[0]} {prose(2, 20)}", 0, False),
+        ("Who Wrote Hamlet", 1, False),
+        ("so what is the square root of 81", 4, True),
+        (f"练习题{chinese.format(5, 2)}答案见下页", 5, False),
+        (chinese.format(9, 4), 5, True),
+        ("さて日本の首都はどこですか", 6, False),
+        ("你知道谁写了红楼梦吗", 7, False),
+    ]
+    clean = ["What is the capital of", "Who wrote Emma?", "Yes.", "他给了朋友一本书"]
+    docs = documents(spark, enumerate([text for text, _, _ in cases] + clean))
+    leaks = find_leaks(docs, documents(spark, enumerate(items), ITEM))
+    assert bag(leaks, "doc.doc_id", "item_id", "coverage", "reparameterised") == Counter(
+        (no, item, 1.0, changed) for no, (_, item, changed) in enumerate(cases)
+    )
+
+
 def test_rows_with_null_or_repeated_ids_are_judged_by_their_own_text(spark):
     clean = [(1, "clean"), (None, "clean"), (2, None), (2, None)]
     docs = documents(spark, [*clean, (1, ORIGINAL), (1, ORIGINAL), (None, prose(3, 20))])
