@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreloom.functions.arrays import array_sum
-from scoreloom.llm.frames import as_lookup, bounded_sample, heaviest, stage
+from scoreloom.llm.frames import as_lookup, bounded_sample, stage
 from scoreloom.sources.folders import Folder
 
 # Words that announce a credential, that announce a harmless value, and that mark a stand-in.
@@ -80,12 +80,12 @@ def find_candidates(docs: DataFrame, path: str = "path") -> DataFrame:
     ).where(F.col("value").isNotNull())
 
 
-def common_words(docs: DataFrame, size: int = 50_000, min_uses: int = 3) -> DataFrame:
-    """A dictionary of the corpus's own: up to ``size`` of its most frequent words, as ``word``."""
+def common_words(docs: DataFrame, min_uses: int = 3) -> DataFrame:
+    """A dictionary of the corpus's own: every ``word`` that it has at least ``min_uses`` times."""
     pattern = rf"\b[A-Za-z]{{{_SHORTEST_WORD},{_LONGEST_WORD}}}+\b"
     words = docs.select(F.explode(F.regexp_extract_all("text", F.lit(pattern), 0)).alias("word"))
     uses = words.groupBy(F.lower("word").alias("word")).count().where(F.col("count") >= min_uses)
-    return heaviest(stage(uses), F.col("count"), size).select("word")
+    return uses.select("word")
 
 
 @dataclass(frozen=True)

@@ -3,6 +3,7 @@
 import random
 import string
 from collections import Counter
+from itertools import product
 
 from scoreloom.llm.secrets import SecretFilter, common_words, find_candidates
 from scoreloom.runtime import local_frame
@@ -71,6 +72,12 @@ def test_the_forest_removes_held_out_false_positives(spark, folder):
     assert sum(verdicts[no] == is_secret for no, _, _, is_secret in held_out) >= 196
 
 
+def test_the_dictionary_has_every_word_that_is_used_often_enough(spark):
+    words = ["".join(letters) for letters in product(string.ascii_lowercase[:16], repeat=4)]
+    docs = documents(spark, enumerate([" ".join(words)] * 3 + ["rarely rarely"]))
+    assert {word for (word,) in common_words(docs).collect()} == set(words)
+
+
 def test_without_labels_every_candidate_is_reported(spark, folder):
     docs = documents(spark, [(1, "commit=0123456789abcdef", "log")], FILE)
     unlabelled = find_candidates(docs).selectExpr("*", "CAST(NULL AS boolean) AS is_secret")
