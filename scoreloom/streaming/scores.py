@@ -11,6 +11,7 @@ from scoreloom.operators.filters import in_family
 from scoreloom.operators.identity import latest_update, resolve_identity
 from scoreloom.operators.joins import look_up
 from scoreloom.operators.merge import unseen_rows
+from scoreloom.operators.partitions import clustered
 from scoreloom.operators.snapshots import VERSION, settled
 from scoreloom.operators.spans import in_spans, time_spans
 from scoreloom.plans.keys import candidate_pairs
@@ -87,33 +88,29 @@ class CurrentScores(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if not self.totals.has_batch(batch_id):
-            self.totals.replace(self._new_totals(batch), batch_id)
+            self.totals.merge(self._as_totals(batch), _live_totals, batch_id)
         if self.current.has_batch(batch_id):
             return
         changed = self.totals.last_written().where("is_current")
         snapshot = changed.where(F.col("attribute").isNotNull()).select(
             "profile_id", "attribute", "update_id", settled(F.expr("total / rows")).alias("value")
         )
-        self.current.replace(snapshot, batch_id, also_clear=changed.select("profile_id").distinct())
-
-    def _new_totals(self, batch: DataFrame) -> DataFrame:
-        """The totals of a batch's profiles. Unusable rows count under a null attribute."""
+        if self.totals.state.newest is None:
+            self.current.overwrite(snapshot, batch_id)
+        else:
+            profiles = changed.select("profile_id").distinct()
+            self.current.replace(snapshot, batch_id, also_clear=profiles)
+
+    def _as_totals(self, batch: DataFrame) -> DataFrame:
+        """Each row of a batch as a total of its own. Unusable rows count under a null attribute."""
         is_usable = F.col("value").isNotNull() & ~in_family(self.settings.private_family)
-        arrived = batch.select(
+        return batch.select(
             *VERSION,
             F.when(is_usable, attribute_name()).alias("attribute"),
             F.col("value").alias("total"),
             F.lit(1).alias("rows"),
             in_family(self.settings.trigger_family).alias("is_current"),
         )
-        rows = self.totals.with_stored(arrived)
-        newest = materialize(latest_update(rows.where("is_current")).toDF("profile_id", "newest"))
-        return (
-            look_up(rows, newest, ["profile_id"], "left", counted_in=batch)
-            .where("newest IS NULL OR update_id >= newest")
-            .groupBy(*VERSION, "attribute", F.expr("update_id <=> newest").alias("is_current"))
-            .agg(F.sum("total").alias("total"), F.sum("rows").alias("rows"))
-        )
 
 
 def stream_ingest_scores(
@@ -152,3 +149,24 @@ def stream_current_scores(
         F.min(F.struct(-F.col("value"), "attribute")).attribute.alias("top_attribute"),
         F.max("value").alias("top_value"),
     )
+
+
+def _live_totals(totals: DataFrame) -> DataFrame:
+    """Add up the totals of each profile's current and later versions.
+
+    These are picked from a row for each version, so that the scores are shuffled only once.
+    """
+    versions = totals.groupBy(*VERSION).agg(F.bool_or("is_current").alias("triggers"))
+    versions = materialize(versions)
+    newest = latest_update(versions.where("triggers")).toDF("profile_id", "newest")
+    live = (
+        look_up(versions, newest, ["profile_id"], "left")
+        .where("newest IS NULL OR update_id >= newest")
+        .selectExpr(*VERSION, "update_id <=> newest AS is_current")
+    )
+    return (
+        clustered(totals.drop("is_current"), VERSION)
+        .join(live.hint("shuffle_hash"), VERSION)
+        .groupBy(*VERSION, "attribute", "is_current")
+        .agg(F.sum("total").alias("total"), F.sum("rows").alias("rows"))
+    )
