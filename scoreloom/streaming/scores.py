@@ -31,12 +31,12 @@ class ScoreIngest(StreamJob):
 
     @cached_property
     def scores(self) -> StoredTable:
-        return StoredTable(self.folder / "scores", ["cohort"], sort_by=["update_id"])
+        return StoredTable(self.folder / "scores", ["cohort"], ["update_id"], is_arranged=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self.scores.has_batch(batch_id):
             return
-        rows = batch.distinct()
+        stored = batch.limit(0)
         if self.scores.exists():
             days, spans = run_together(
                 self.folder.spark,
@@ -44,7 +44,8 @@ class ScoreIngest(StreamJob):
                 lambda: time_spans(batch, "update_id"),
             )
             nearby = F.col("cohort").isin([day for (day,) in days]) & in_spans("update_id", spans)
-            rows = unseen_rows(rows, self.scores.read().where(nearby))
+            stored = self.scores.read().where(nearby)
+        rows = unseen_rows(batch, stored, along=["cohort", "update_id", "profile_id"])
         self.scores.append(rows, batch_id)
 
 

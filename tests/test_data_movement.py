@@ -1,14 +1,22 @@
 """Jobs move their large tables few times, and in tasks of bounded size. All rows are made up."""
 
+import re
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from scoreloom.runtime import local_frame
 from scoreloom.sources.tables import SCHEMAS
-from scoreloom.streaming.scores import CurrentScores
-from tests.support import rows_of
+from scoreloom.streaming.scores import CurrentScores, ScoreIngest
+from tests.support import plan_of, rows_of
 from tests.test_streaming import STANDING, land, score
 
 
+def shuffles(rows) -> list[str]:
+    """How each shuffle in a plan deals out its rows."""
+    return re.findall(r"Arguments: (\w+partitioning\(.*|SinglePartition)", plan_of(rows))
+
+
 @pytest.fixture
 def feed(spark, folder):
     """Land one more batch for a job, and return the job once it has caught up."""
@@ -37,3 +45,18 @@ def test_only_a_small_batch_of_scores_leaves_deltas(feed):
         ("c", "demographics:x", 1, 1.0),
         ("d", "demographics:x", 1, 1.0),
     ]
+
+
+def test_a_batch_of_scores_is_compared_and_stored_with_one_shuffle(feed, monkeypatch):
+    old, new = score("p", 1, "tags", None), score("p", 1, "tags", 0.5)
+    feed(ScoreIngest, [old, old])
+    write, counts = DataFrameWriter.parquet, []
+
+    def counting_write(writer, path):
+        counts.append(len(shuffles(writer._df)))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting_write)
+    job = feed(ScoreIngest, [old, new, new])
+    assert rows_of(job.scores.read()) == [old, new]
+    assert sum(counts) == 1
