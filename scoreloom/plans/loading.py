@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.operators.filters import in_family
-from scoreloom.operators.joins import splittable
-from scoreloom.operators.merge import repeat_rows, union_all
+from scoreloom.operators.joins import look_up
+from scoreloom.operators.merge import delete_matching, repeat_rows, union_all
+from scoreloom.operators.partitions import in_ranges
 from scoreloom.operators.snapshots import VERSION, join_snapshot
 from scoreloom.runtime import materialize, run_together, session_setting, tune
 from scoreloom.settings import DEFAULTS, Settings
@@ -22,16 +23,23 @@ _PARTITIONS = {"profile_scores": ["cohort"]}
 
 
 def grade_rows(name: str, raw: Tables) -> DataFrame:
-    """A table's distinct rows, with their number of ``copies`` and their ``fault``, if any."""
-    columns = raw[name].columns
-    graded = raw[name].groupBy(*columns).agg(F.count("*").alias("copies"))
+    """A table's distinct rows, with their number of ``copies`` and their ``fault``, if any.
+
+    The rows come in ranges of the columns that divide the table. They are joined only with the
+    pointers that lead nowhere, which are usually few enough to be broadcast.
+    """
+    rows, columns = raw[name], raw[name].columns
     fault = F.when(reduce(or_, (F.col(column).isNull() for column in columns)), "null_field")
     for column, (target, status) in _POINTERS.items():
         if column in columns and target != name:
-            known = raw[target].select(column, F.lit(True).alias(f"in_{target}")).distinct()
-            graded = graded.join(splittable(known), column, "left")
-            fault = fault.when(F.col(f"in_{target}").isNull(), status)
-    return graded.select(*columns, "copies", fault.alias("fault"))
+            dangling = delete_matching(raw[name].select(column).distinct(), raw[target], [column])
+            dangling = materialize(dangling.withColumn(status, F.lit(True)))
+            rows = look_up(rows, dangling, [column], "left", counted_in=raw[name])
+            fault = fault.when(F.col(status), status)
+    order = list(dict.fromkeys([*_PARTITIONS.get(name, ()), *columns]))
+    graded = in_ranges(rows.select(*columns, fault.alias("fault")), order, raw[name].count())
+    counted = graded.groupBy(*columns, "fault").agg(F.count("*").alias("copies"))
+    return counted.select(*columns, "copies", "fault")
 
 
 def load_table(name: str, raw: Tables, target: Folder) -> DataFrame:
@@ -44,10 +52,10 @@ def load_table(name: str, raw: Tables, target: Folder) -> DataFrame:
         F.coalesce("fault", F.lit("repeat")).alias("status"),
         (F.col("copies") - is_sound.cast("int")).alias("copies"),
     )
-    sound = graded.where(is_sound).select(*columns)
+    sound, divisions = graded.where(is_sound).select(*columns), _PARTITIONS.get(name, ())
     loaded, quarantined = run_together(
         target.spark,
-        lambda: store(sound, target / f"loaded/{name}", _PARTITIONS.get(name, ())),
+        lambda: store(sound, target / f"loaded/{name}", divisions, is_arranged=True),
         lambda: store(repeat_rows(unfit, "copies"), target / f"quarantine/{name}"),
     )
     statuses = loaded.select(F.lit("loaded").alias("status")).union(quarantined.select("status"))

@@ -317,9 +317,11 @@ class KeyedTable(StoredTable):
         return super()._rewritten(replace(draft, buckets=4 * math.ceil(needed)), self._rows(draft))
 
 
-def store(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> DataFrame:
+def store(
+    rows: DataFrame, folder: Folder, partition_by: Sequence[str] = (), is_arranged: bool = False
+) -> DataFrame:
     """Make ``rows`` the table in ``folder``, and return them as read from there."""
-    table = StoredTable(folder, partition_by)
+    table = StoredTable(folder, partition_by, is_arranged=is_arranged)
     table.overwrite(rows)
     return table.read()
 

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from scoreloom.plans.loading import grade_rows
 from scoreloom.runtime import local_frame
 from scoreloom.sources.tables import SCHEMAS
 from scoreloom.streaming.scores import CurrentScores, ScoreIngest
@@ -60,3 +61,17 @@ def test_a_batch_of_scores_is_compared_and_stored_with_one_shuffle(feed, monkeyp
     job = feed(ScoreIngest, [old, new, new])
     assert rows_of(job.scores.read()) == [old, new]
     assert sum(counts) == 1
+
+
+def test_source_rows_are_graded_with_one_shuffle(spark):
+    sound, blank = score("p", 1, "tags", 0.5), score("x", 1, "tags", None)
+    stray = score("y", 1, "tags", 0.5)
+    given = {"profiles": STANDING["profiles"], "profile_scores": [sound, sound, blank, stray]}
+    raw = {name: local_frame(spark, rows, SCHEMAS[name]) for name, rows in given.items()}
+    graded = grade_rows("profile_scores", raw)
+    assert len(shuffles(graded)) == 1
+    assert rows_of(graded) == [
+        (*sound, 2, None),
+        (*blank, 1, "null_field"),
+        (*stray, 1, "unknown_profile"),
+    ]
