@@ -40,10 +40,16 @@ def keep_group_max(rows: DataFrame, keys: Sequence[str], value: str) -> DataFram
     return rows.join(highest, [*keys, value], "left_semi").select(*rows.columns)
 
 
-def with_previous(rows: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
-    """Add ``previous_<value>``, from the group's row before. Times are distinct in a group."""
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], time: str, value: str, block: str | None = None
+) -> DataFrame:
+    """Add ``previous_<value>``, from the group's row before. Times are distinct in a group.
+
+    ``block`` may name a column that holds the ``hour_block``. Rows that are partitioned by the keys
+    and that column save a shuffle.
+    """
     in_block = Window.partitionBy(*keys, "_block").orderBy(time)
-    marked = rows.withColumn("_block", hour_block(time)).withColumns(
+    marked = rows.withColumn("_block", F.col(block) if block else hour_block(time)).withColumns(
         {"_before": F.lag(F.struct(value)).over(in_block), "_next": F.lead(time).over(in_block)}
     )
     is_edge = F.col("_before").isNull() | F.col("_next").isNull()

@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scoreloom.functions.arrays import array_count
 from scoreloom.functions.names import DEMOGRAPHIC_PREFIX, TOPIC_PREFIX
 from scoreloom.operators.filters import filter_cohort, named_scores
 from scoreloom.operators.moments import correlations
-from scoreloom.operators.ordered import merge_runs, with_previous
+from scoreloom.operators.ordered import hour_block, merge_runs, with_previous
+from scoreloom.operators.partitions import clustered
 from scoreloom.operators.snapshots import VERSION, current_snapshot, version_labels
 from scoreloom.runtime import materialize
 from scoreloom.settings import DEFAULTS, Settings
@@ -30,32 +32,38 @@ def current_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attributes added, removed, changed and unchanged from each version to the next."""
     scores = ParquetTables(spark, data_dir)["profile_scores"]
-    versions = scores.select(*VERSION).distinct()
-    steps = materialize(with_previous(versions, ["profile_id"], "update_id", "update_id").dropna())
-
-    # Each version's cells serve twice: as the end of one step and as the start of the next.
-    step = [*VERSION, "previous_update_id"]
-    ends = steps.withColumn("version", F.explode(F.array("update_id", "previous_update_id")))
-    is_later = F.col("version") == F.col("update_id")
-    now, before = F.col("now"), F.col("before")
-    counts = (
-        named_scores(scores)
-        .withColumnRenamed("update_id", "version")
-        .join(ends, ["profile_id", "version"])
-        .groupBy(*step, "attribute")
-        .agg(
-            F.avg(F.when(is_later, F.col("value"))).alias("now"),
-            F.avg(F.when(~is_later, F.col("value"))).alias("before"),
-        )
-        .groupBy(*step)
-        .agg(
-            F.count_if(before.isNull()).alias("added"),
-            F.count_if(now.isNull()).alias("removed"),
-            F.count_if(F.abs(now - before) > _TOLERANCE).alias("changed"),
-            F.count_if(F.abs(now - before) <= _TOLERANCE).alias("unchanged"),
+    named = named_scores(scores).select(*VERSION, "attribute", "value")
+    # A row without an attribute stands for each version, since it may have no cells.
+    rows = named.unionByName(scores.select(*VERSION).distinct(), allowMissingColumns=True)
+    rows = rows.withColumn("hour", hour_block("update_id"))
+    cell = F.when(F.col("attribute").isNotNull(), F.struct("attribute", "value"))
+    versions = (
+        clustered(rows, ["profile_id", "hour"], scores.count())
+        .groupBy(*VERSION, "hour", "attribute")
+        .agg(F.avg("value").alias("value"))
+        .groupBy(*VERSION, "hour")
+        .agg(F.map_from_entries(F.collect_list(cell)).alias("cells"))
+        .withColumn("version", F.struct("update_id", "cells"))
+    )
+    steps = with_previous(versions, ["profile_id"], "update_id", "version", block="hour")
+
+    now, before = F.col("version.cells"), F.col("previous_version.cells")
+    moves = F.map_zip_with(now, before, lambda _, value, earlier: F.abs(value - earlier))
+    in_both = array_count("moves")
+    changed = array_count(F.filter("moves", lambda move: move > _TOLERANCE))
+    return (
+        steps.withColumn("previous_update_id", F.col("previous_version.update_id"))
+        .dropna(subset=[*VERSION, "previous_update_id"])
+        .withColumn("moves", F.array_compact(F.map_values(moves)))
+        .select(
+            *VERSION,
+            "previous_update_id",
+            (array_count(now) - in_both).alias("added"),
+            (array_count(before) - in_both).alias("removed"),
+            changed.alias("changed"),
+            (in_both - changed).alias("unchanged"),
         )
     )
-    return steps.join(counts, step, "left").fillna(0)
 
 
 def demographic_label_history(spark: SparkSession, data_dir: str) -> DataFrame:

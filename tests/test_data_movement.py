@@ -5,7 +5,9 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from scoreloom.functions.times import HOUR_MS
 from scoreloom.plans.loading import grade_rows
+from scoreloom.reports.scores import snapshot_changes
 from scoreloom.runtime import local_frame
 from scoreloom.sources.tables import SCHEMAS
 from scoreloom.streaming.scores import CurrentScores, ScoreIngest
@@ -18,6 +20,12 @@ def shuffles(rows) -> list[str]:
     return re.findall(r"Arguments: (\w+partitioning\(.*|SinglePartition)", plan_of(rows))
 
 
+def scores_dir(folder, rows) -> str:
+    scores = local_frame(folder.spark, rows, SCHEMAS["profile_scores"])
+    scores.write.parquet(folder.file("profile_scores.parquet"))
+    return folder.path
+
+
 @pytest.fixture
 def feed(spark, folder):
     """Land one more batch for a job, and return the job once it has caught up."""
@@ -75,3 +83,16 @@ def test_source_rows_are_graded_with_one_shuffle(spark):
         (*blank, 1, "null_field"),
         (*stray, 1, "unknown_profile"),
     ]
+
+
+def test_versions_are_compared_without_scattering_their_cells(spark, folder):
+    cells = [(1, "a", 0.25), (1, "a", 0.75), (1, "b", 0.5), (1, "c", 0.5)]
+    cells += [(2, "a", 0.5), (2, "b", 0.75), (2, "d", 0.5)]
+    cells += [(HOUR_MS, "a", None), (9 * HOUR_MS, "a", 0.5)]
+    changes = snapshot_changes(spark, scores_dir(folder, [score("p", *cell) for cell in cells]))
+    assert not any("attribute" in shuffle for shuffle in shuffles(changes))
+    assert rows_of(changes) == [
+        ("p", 2, 1, 1, 1, 1, 1),
+        ("p", HOUR_MS, 2, 0, 3, 0, 0),
+        ("p", 9 * HOUR_MS, HOUR_MS, 1, 0, 0, 0),
+    ]
