@@ -9,6 +9,7 @@ from scoreloom.functions.arrays import array_count
 from scoreloom.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, floor_div, utc_day
 from scoreloom.operators.merge import keep_matching, unseen_rows
 from scoreloom.operators.ordered import running_totals
+from scoreloom.operators.partitions import clustered
 from scoreloom.operators.snapshots import VERSION
 from scoreloom.operators.spans import in_spans, time_spans
 from scoreloom.operators.votes import BALLOT, on_tenant_brands
@@ -20,6 +21,8 @@ from scoreloom.streaming.jobs import StreamJob
 SESSION_GAP_MS = 30 * MINUTE_MS
 ANSWER_WITHIN_MS = 10 * MINUTE_MS
 
+_SLOT_HOUR = f"slot div {HOUR_MS // ANSWER_WITHIN_MS}"
+
 
 class CurrentVotes(StreamJob):
     """Upserts each profile's standing vote on each brand into ``votes``.
@@ -153,8 +156,7 @@ class AnswerLags(StreamJob):
 
     @cached_property
     def moments(self) -> KeyedTable:
-        hour = f"slot div {HOUR_MS // ANSWER_WITHIN_MS}"
-        return KeyedTable(self.folder / "moments", ["profile_id", "slot"], bucket_by=hour)
+        return KeyedTable(self.folder / "moments", ["profile_id", "slot"], bucket_by=_SLOT_HOUR)
 
     def source(self) -> DataFrame:
         votes = self.arrivals("brand_votes").selectExpr(*VERSION, "true AS is_vote")
@@ -165,14 +167,9 @@ class AnswerLags(StreamJob):
             return
         is_vote, own = F.col("is_vote"), floor_div(F.col("update_id"), ANSWER_WITHIN_MS)
         slots = F.when(is_vote, F.array(own)).otherwise(F.array(own - 1, own))
-        filed = materialize(batch.distinct().withColumn("slot", F.explode(slots)))
-
-        from_the_end = Window.partitionBy(*self.moments.keys).orderBy(F.desc("update_id"))
-        next_version = F.min(F.when(~is_vote, F.col("update_id"))).over(from_the_end)
-        wait = next_version - F.col("update_id")
-        lag = F.when(is_vote & (wait <= ANSWER_WITHIN_MS), wait)
-        whole_slots = self.moments.with_stored(filed).distinct()
-        self.moments.replace(whole_slots.withColumn("lag", lag), batch_id)
+        # A version comes as many score rows, while a vote is rarely repeated.
+        moments = batch.where(is_vote).union(materialize(batch.where(~is_vote).distinct()))
+        self.moments.merge(moments.withColumn("slot", F.explode(slots)), _with_lags, batch_id)
 
 
 def stream_current_votes(
@@ -216,6 +213,17 @@ def stream_vote_to_score_lag(
     )
 
 
+def _with_lags(filed: DataFrame) -> DataFrame:
+    """The distinct moments of whole slots, each answered vote with its ``lag``."""
+    hour, is_vote = ["profile_id", "hour"], F.col("is_vote")
+    moments = clustered(filed.withColumn("hour", F.expr(_SLOT_HOUR)), hour).distinct()
+    from_the_end = Window.partitionBy(*hour, "slot").orderBy(F.desc("update_id"))
+    next_version = F.min(F.when(~is_vote, F.col("update_id"))).over(from_the_end)
+    wait = next_version - F.col("update_id")
+    lag = F.when(is_vote & (wait <= ANSWER_WITHIN_MS), wait)
+    return moments.withColumn("lag", lag).drop("hour")
+
+
 def _with_days(sessions: DataFrame) -> DataFrame:
     """Each session once for every ``day`` on which a vote could join it."""
     first = floor_div(F.col("first_update_id") - SESSION_GAP_MS, DAY_MS)

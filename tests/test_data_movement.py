@@ -11,6 +11,7 @@ from scoreloom.reports.scores import snapshot_changes
 from scoreloom.runtime import local_frame
 from scoreloom.sources.tables import SCHEMAS
 from scoreloom.streaming.scores import CurrentScores, ScoreIngest
+from scoreloom.streaming.votes import AnswerLags
 from tests.support import plan_of, rows_of
 from tests.test_streaming import STANDING, land, score
 
@@ -96,3 +97,14 @@ def test_versions_are_compared_without_scattering_their_cells(spark, folder):
         ("p", HOUR_MS, 2, 0, 3, 0, 0),
         ("p", 9 * HOUR_MS, HOUR_MS, 1, 0, 0, 0),
     ]
+
+
+def test_only_a_small_batch_of_answers_leaves_a_delta(feed):
+    feed(AnswerLags, [(name, brand, HOUR_MS - 1, 1.0) for name in "abcdefgh" for brand in (1, 2)])
+    job = feed(AnswerLags, [score(name, HOUR_MS, "tags", 0.5) for name in "ab"], "profile_scores")
+    assert not job.moments.state.deltas
+
+    job = feed(AnswerLags, [score("a", HOUR_MS - 1, "tags", 0.5)], "profile_scores")
+    assert rows_of(job.moments.last_written().select("profile_id").distinct()) == [("a",)]
+    lags = job.moments.read().where("is_vote").select("profile_id", "lag")
+    assert rows_of(lags) == [("a", 0), ("b", 1), *((name, None) for name in "cdefgh")]
