@@ -26,8 +26,9 @@ from scoreloom.sources.folders import Folder, first_line
 from scoreloom.sources.task_files import for_each, read_range, write_piece
 from scoreloom.sources.text_files import in_order
 
-# A multiple of the cipher's block size. A shard of the usual 20,000 rows is a single chunk.
-CHUNK_BYTES = 32 << 20
+# A multiple of the cipher's block size. A task runs a Python worker for each chunk of a job, and
+# each worker holds several copies of its chunk, so this bounds the memory outside the heap.
+CHUNK_BYTES = 4 << 20
 
 _CHUNKS_PER_JOB = 4
 _CIPHER_INPUT = "data binary, key binary, iv binary, is_last boolean"
