@@ -50,7 +50,7 @@ class ScoreIngest(StreamJob):
 
 
 class KeySets(StreamJob):
-    """Keeps every day's key set in ``keys``, rewriting only the keys that a batch touches.
+    """Keeps every day's key set in ``keys``. A small batch rewrites only the keys that it touches.
 
     A stored winner carries its key's earliest creation, so resolving the stored winners together
     with a batch's candidates gives the same result as resolving all candidates at once.
@@ -66,8 +66,7 @@ class KeySets(StreamJob):
         if self.keys.has_batch(batch_id):
             return
         pairs = materialize(candidate_pairs(batch, self.tables, self.settings, ["cohort"]))
-        winners = resolve_identity(self.keys.with_stored(pairs), ["cohort"])
-        self.keys.replace(winners.distinct(), batch_id)
+        self.keys.merge(pairs, lambda rows: resolve_identity(rows, ["cohort"]).distinct(), batch_id)
 
 
 class CurrentScores(StreamJob):

@@ -10,10 +10,10 @@ from scoreloom.plans.loading import grade_rows
 from scoreloom.reports.scores import snapshot_changes
 from scoreloom.runtime import local_frame
 from scoreloom.sources.tables import SCHEMAS
-from scoreloom.streaming.scores import CurrentScores, ScoreIngest
+from scoreloom.streaming.scores import CurrentScores, KeySets, ScoreIngest
 from scoreloom.streaming.votes import AnswerLags
 from tests.support import plan_of, rows_of
-from tests.test_streaming import STANDING, land, score
+from tests.test_streaming import KEY, STANDING, land, score
 
 
 def shuffles(rows) -> list[str]:
@@ -108,3 +108,15 @@ def test_only_a_small_batch_of_answers_leaves_a_delta(feed):
     assert rows_of(job.moments.last_written().select("profile_id").distinct()) == [("a",)]
     lags = job.moments.read().where("is_vote").select("profile_id", "lag")
     assert rows_of(lags) == [("a", 0), ("b", 1), *((name, None) for name in "cdefgh")]
+
+
+def test_only_a_small_batch_of_changed_keys_leaves_a_delta(feed):
+    days = [f"2024011{day}" for day in range(5)]
+    feed(KeySets, [score("p", 5, "demographics", 1.0, day) for day in days])
+    job = feed(KeySets, [score("q", 6, "demographics", 1.0, day) for day in days[:2]])
+    assert not job.keys.state.deltas
+
+    job = feed(KeySets, [score("q", 6, "demographics", 1.0, days[2])])
+    assert job.keys.last_written().count() == 1
+    overtaken = [(day, KEY, "q", 1, 6) for day in days[:3]]
+    assert rows_of(job.keys.read()) == overtaken + [(day, KEY, "p", 1, 5) for day in days[3:]]
