@@ -6,7 +6,8 @@ The files to read are a DataFrame, as ``Folder.files`` gives it, so there may be
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from itertools import groupby, pairwise
+from functools import partial
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -93,16 +94,7 @@ def staged_files(
         "file_name", "split", "line_no", F.concat("line", F.lit("\n")).cast("binary").alias("line")
     )
     with folder.staging() as hidden:
-        staging = folder.file(hidden)
-
-        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for (name, _), runs in groupby(_runs(batches), key=lambda run: run[0]):
-                parts = [part for _, part in runs]
-                texts = (b"".join(part["line"].drop_null().to_numpy(False)) for part in parts)
-                piece = task_files.write_piece(staging, texts)
-                first = parts[0]["line_no"][0].as_py()
-                yield pa.record_batch({"file_name": [name], "first": [first], "piece": [piece]})
-
+        write = partial(_write_pieces, folder.file(hidden))
         written = ordered.mapInArrow(write, "file_name string, first long, piece string")
         yield in_order(written, "first")
 
@@ -132,6 +124,17 @@ def _lines_starting_in(path: str, offset: int, length: int) -> pa.Array:
     return pc.split_pattern(text, b"\n").flatten()
 
 
+def _write_pieces(staging: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write a piece for each file and split, passing each batch on before the next is read."""
+    for (name, _), runs in groupby(_runs(batches), key=lambda run: run[0]):
+        parts = (part for _, part in runs)
+        head = next(parts)
+        lines = (part["line"].drop_null().to_numpy(False) for part in chain([head], parts))
+        piece = task_files.write_piece(staging, map(b"".join, lines))
+        first = head["line_no"][0].as_py()
+        yield pa.record_batch({"file_name": [name], "first": [first], "piece": [piece]})
+
+
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
     """Cut batches into runs of one file and split, each with these two."""
     for batch in (batch for batch in batches if batch.num_rows):

@@ -1,8 +1,9 @@
 """Python workers hold only a few megabytes of a file at a time. All contents are made up."""
 
+import pyarrow as pa
 import pytest
 
-from scoreloom.sources import encrypted_files, task_files
+from scoreloom.sources import encrypted_files, task_files, text_files
 from scoreloom.sources.encrypted_files import Secret, decrypt_files, encrypt_files
 from tests.support import local_path
 
@@ -29,3 +30,18 @@ def test_a_large_file_is_encrypted_and_decrypted_in_small_chunks(folder, large_f
     encrypt_files(large_file, folder / "sealed", secret)
     decrypt_files((folder / "sealed").files(), folder / "opened", secret)
     assert (local_path(folder) / "opened/large.csv").read_bytes() == LINE * LINES
+
+
+def test_a_piece_is_written_without_holding_all_its_lines(folder):
+    held = []
+
+    def batches():
+        for start in range(0, LINES, 1_024):
+            held.append(pa.total_allocated_bytes())
+            same = {"file_name": "large.csv", "split": 0, "line": LINE}
+            rows = [same | {"line_no": start + place} for place in range(1_024)]
+            yield pa.RecordBatch.from_pylist(rows)
+
+    (written,) = text_files._write_pieces(folder.path, batches())
+    assert b"".join(task_files.stream(written["piece"][0].as_py())) == LINE * LINES
+    assert max(held) - held[0] < MOST_BYTES
