@@ -17,12 +17,15 @@ from scoreloom.operators.baskets import Vocabulary, list_rows
 from scoreloom.operators.joins import splittable
 from scoreloom.operators.merge import delete_matching
 from scoreloom.operators.ordered import first_per_group
+from scoreloom.operators.partitions import clustered
 from scoreloom.runtime import materialize
 
 _BANDS, _HASHES_PER_BAND = 4, 3
 _ITEMS_AT_ONCE = 2_048
 # A block holds fewer sets than usual if they average more items than this.
 _USUAL_SET_ITEMS = 500
+# So many items of a set take about the memory of an ordinary row.
+_ITEMS_PER_ROW = 16
 _GROUP = ["item", "size_class", "seeker_is_smaller"]
 _OTHER_END = "IF(owner = first, last, first) AS other"
 
@@ -86,24 +89,36 @@ def _leaders_matches(sets: DataFrame, threshold: Fraction) -> DataFrame:
 def _searched(
     seekers: DataFrame, sets: DataFrame, threshold: Fraction, block_sets: int
 ) -> DataFrame:
-    """Each seeker's best match in each pair of blocks. A large group is split, and never cut."""
+    """Each seeker's best match in each pair of blocks. A large group is split, and never cut.
+
+    The pairs of blocks grow faster than the sets, so the tasks are counted from their total size.
+    """
     rare = materialize(_rare_items(sets, threshold))
     asking = rare.join(seekers, "owner", "left_semi").withColumn("is_seeker", F.lit(True))
     sides = asking.union(rare.withColumn("is_seeker", F.lit(False)))
     sides = materialize(sides.withColumn("seeker_is_smaller", F.expr("as_smaller = is_seeker")))
 
     load = F.greatest(F.col("size") / _USUAL_SET_ITEMS, F.lit(1)) / block_sets
+    weight = 1 + F.col("size") / _ITEMS_PER_ROW
     blocks = sides.groupBy(*_GROUP).agg(
         F.ceil(F.sum(F.when(F.col("is_seeker"), load))).alias("seeker_blocks"),
         F.ceil(F.sum(F.when(~F.col("is_seeker"), load))).alias("other_blocks"),
+        F.sum(F.when(F.col("is_seeker"), weight)).alias("seeker_rows"),
+        F.sum(F.when(~F.col("is_seeker"), weight)).alias("other_rows"),
     )
+    blocks = materialize(blocks.dropna())
+    dealt = F.expr("ceil(sum(seeker_rows * other_blocks + other_rows * seeker_blocks))")
     own = F.expr("pmod(xxhash64(owner), IF(is_seeker, seeker_blocks, other_blocks))")
     facing = F.explode(F.expr("sequence(0, IF(is_seeker, other_blocks, seeker_blocks) - 1)"))
-    return (
+    paired = (
         sides.join(sets.select("owner", "items"), "owner")
-        .join(splittable(blocks.dropna()), _GROUP)
+        .join(blocks, _GROUP)
         .withColumns({"own": own, "facing": facing})
         .withColumn("pair", F.expr("IF(is_seeker, array(own, facing), array(facing, own))"))
+        .select(*_GROUP, "pair", "owner", "is_seeker", "items")
+    )
+    return (
+        clustered(paired, [*_GROUP, "pair"], blocks.agg(dealt).first()[0] or 0)
         .groupBy(*_GROUP, "pair")
         .applyInArrow(
             lambda block: _best_matches(block, threshold),
@@ -157,7 +172,8 @@ def _best_matches(block: pa.Table, threshold: Fraction) -> pa.Table:
     is_match = shared * threshold.denominator >= combined * threshold.numerator
     is_match &= names[is_seeker, None] != names[~is_seeker]
     found = np.flatnonzero(is_match.any(axis=1))
-    best = found, (is_match[found] * shared[found] / combined[found]).argmax(axis=1)
+    closeness = is_match[found] * shared[found] / combined[found]
+    best = found, closeness.argmax(axis=1) if len(found) else found
     matched = [owners.filter(is_seeker).take(found), owners.filter(~is_seeker).take(best[1])]
     columns = [*matched, shared[best], shared[best] / combined[best]]
     return pa.table(columns, ["owner", "other", "shared", "jaccard"])

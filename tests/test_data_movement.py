@@ -1,11 +1,14 @@
 """Jobs move their large tables few times, and in tasks of bounded size. All rows are made up."""
 
 import re
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from scoreloom.functions.times import HOUR_MS
+from scoreloom.operators import partitions
+from scoreloom.operators.similarity import _searched
 from scoreloom.plans.loading import grade_rows
 from scoreloom.reports.scores import snapshot_changes
 from scoreloom.runtime import local_frame
@@ -120,3 +123,18 @@ def test_only_a_small_batch_of_changed_keys_leaves_a_delta(feed):
     assert job.keys.last_written().count() == 1
     overtaken = [(day, KEY, "q", 1, 6) for day in days[:3]]
     assert rows_of(job.keys.read()) == overtaken + [(day, KEY, "p", 1, 5) for day in days[3:]]
+
+
+def test_more_pairs_of_blocks_get_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 100)
+    items = "array_remove(sequence(0L, 11L), id) AS items"
+    sets = spark.range(12).selectExpr("string(id) AS owner", items)
+
+    def tasks(block_sets: int) -> int:
+        matches = _searched(sets, sets, Fraction(7, 10), block_sets)
+        (count,) = re.findall(r"pair#\d+, (\d+)\)", " ".join(shuffles(matches)))
+        found = {(row.owner, row.shared) for row in matches.collect()}
+        assert found == {(str(no), 10) for no in range(12)}
+        return int(count)
+
+    assert tasks(block_sets=2) > 2 * tasks(block_sets=100)
