@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from scoreloom.functions.arrays import array_count
 from scoreloom.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, floor_div, utc_day
 from scoreloom.operators.merge import keep_matching, unseen_rows
-from scoreloom.operators.ordered import running_totals
 from scoreloom.operators.partitions import clustered
 from scoreloom.operators.snapshots import VERSION
 from scoreloom.operators.spans import in_spans, time_spans
@@ -110,7 +109,8 @@ class VoteSessions(StreamJob):
 
     A session is stored with its set of brands, so that sessions can be merged. A batch sums up its
     votes in slots as long as the gap that ends a session, which never hold two sessions. It merges
-    these with the stored sessions on the same days, and leaves all others alone.
+    these with the stored sessions on the same days, and leaves all others alone, unless it is so
+    large that merging it with all of them is cheaper.
     """
 
     inputs = ("brand_votes",)
@@ -134,14 +134,15 @@ class VoteSessions(StreamJob):
             F.count_if(F.col("vote") > 0).alias("likes"),
             F.collect_set("brand_id").alias("brands"),
         )
-        pieces, touched = pieces.drop("slot"), None
-        if self.sessions.exists():
-            stored = _with_days(self.sessions.read_near(batch))
-            days = batch.select("profile_id", floor_div(F.col("update_id"), DAY_MS).alias("day"))
-            touched = keep_matching(stored, days, ["profile_id", "day"]).drop("day").distinct()
-            touched = materialize(touched)
-            pieces = pieces.unionByName(touched)
-        self.sessions.replace(_merged(materialize(pieces)), batch_id, also_clear=touched)
+        pieces = pieces.drop("slot")
+        if self.sessions.worth_rewriting(batch):
+            self.sessions.overwrite(_merged(self.sessions.with_all_stored(pieces)), batch_id)
+            return
+        stored = _with_days(self.sessions.read_near(batch))
+        days = batch.select("profile_id", floor_div(F.col("update_id"), DAY_MS).alias("day"))
+        touched = keep_matching(stored, days, ["profile_id", "day"]).drop("day").distinct()
+        touched = materialize(touched)
+        self.sessions.replace(_merged(pieces.unionByName(touched)), batch_id, also_clear=touched)
 
 
 class AnswerLags(StreamJob):
@@ -235,24 +236,17 @@ def _merged(pieces: DataFrame) -> DataFrame:
     """Join the pieces of sessions that overlap or lie within the gap of each other.
 
     A piece is open from its first vote until the gap after its last has passed. A session starts
-    wherever no earlier piece is open. No task sorts more than one day of a profile.
+    wherever no earlier piece is open. However often a profile votes, at most one slot and one
+    stored session begin in each half hour, so sorting its pieces in one task is cheap.
     """
-    opens = F.struct(F.col("first_update_id").alias("time"), F.lit(1).alias("step"))
-    after_gap = F.col("last_update_id") + SESSION_GAP_MS + 1
-    closes = F.struct(after_gap.alias("time"), F.lit(-1).alias("step"))
-    moments = (
-        pieces.select("profile_id", F.inline(F.array(opens, closes)))
-        .groupBy("profile_id", "time")
-        .agg(F.sum("step").alias("open"), F.count_if(F.col("step") > 0).alias("opening"))
-    )
-    day = floor_div(F.col("time"), DAY_MS)
-    moments = running_totals(moments, ["profile_id"], "time", day, ["open"]).where("opening > 0")
-    starts = materialize(moments.withColumn("session", F.expr("IF(open = opening, time, NULL)")))
-    sessions = running_totals(starts, ["profile_id"], "time", day, [], ["session"])
-    sessions = sessions.selectExpr("profile_id", "time AS first_update_id", "session")
+    start = F.col("first_update_id")
+    by_start = Window.partitionBy("profile_id").orderBy(start)
+    reached = F.max("last_update_id").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    opening = F.when(reached.isNull() | (start > reached + SESSION_GAP_MS), start)
     # Each brand of a piece becomes a row, of which the first carries the piece's counts.
     return (
-        pieces.join(sessions, ["profile_id", "first_update_id"])
+        pieces.withColumn("opening", opening)
+        .withColumn("session", F.max("opening").over(by_start))
         .select("*", F.posexplode("brands").alias("no", "brand_id"))
         .groupBy("profile_id", F.col("session").alias("first_update_id"))
         .agg(

@@ -14,7 +14,7 @@ from scoreloom.reports.scores import snapshot_changes
 from scoreloom.runtime import local_frame
 from scoreloom.sources.tables import SCHEMAS
 from scoreloom.streaming.scores import CurrentScores, KeySets, ScoreIngest
-from scoreloom.streaming.votes import AnswerLags
+from scoreloom.streaming.votes import SESSION_GAP_MS, AnswerLags, _merged
 from tests.support import plan_of, rows_of
 from tests.test_streaming import KEY, STANDING, land, score
 
@@ -138,3 +138,18 @@ def test_more_pairs_of_blocks_get_more_tasks(spark, monkeypatch):
         return int(count)
 
     assert tasks(block_sets=2) > 2 * tasks(block_sets=100)
+
+
+def test_pieces_of_sessions_are_merged_with_one_shuffle(spark):
+    end = 50 * HOUR_MS
+    joined, apart = end + SESSION_GAP_MS, end + 2 * SESSION_GAP_MS + 1
+    bounds = [(0, end), (0, 0), (9 * HOUR_MS, 9 * HOUR_MS), (joined, joined), (apart, apart)]
+    pieces = local_frame(
+        spark,
+        [("p", first, last, 2, 1, [7, 8]) for first, last in bounds],
+        "profile_id string, first_update_id long, last_update_id long, "
+        "vote_rows long, likes long, brands array<long>",
+    )
+    sessions = _merged(pieces).selectExpr("* EXCEPT (brands)", "size(brands)")
+    assert len(shuffles(sessions)) == 1
+    assert rows_of(sessions) == [("p", 0, joined, 8, 4, 2), ("p", apart, apart, 2, 1, 2)]
