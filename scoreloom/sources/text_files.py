@@ -22,8 +22,8 @@ from scoreloom.sources.folders import Folder
 
 # Each task sorts and writes at most this many lines of a file. A usual shard is a single piece.
 PIECE_LINES = 32_000
-# A task reads this much of a file at a time. A usual shard is a single split.
-SPLIT_BYTES = 32 << 20
+# A task reads this much of a file at a time, and holds several copies of it outside the heap.
+SPLIT_BYTES = 4 << 20
 
 _LINES_PER_BATCH = 4_096
 

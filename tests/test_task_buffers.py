@@ -45,3 +45,9 @@ def test_a_piece_is_written_without_holding_all_its_lines(folder):
     (written,) = text_files._write_pieces(folder.path, batches())
     assert b"".join(task_files.stream(written["piece"][0].as_py())) == LINE * LINES
     assert max(held) - held[0] < MOST_BYTES
+
+
+def test_a_large_file_is_read_in_small_splits(large_file):
+    splits = text_files.scan_lines(large_file).groupBy("split").count().collect()
+    assert sum(lines for _, lines in splits) == LINES
+    assert max(lines for _, lines in splits) * len(LINE) < MOST_BYTES
