@@ -17,6 +17,7 @@ from scoreloom.functions.times import cohort_date
 from scoreloom.operators.filters import filter_threshold, filter_valid_keys, named_scores
 from scoreloom.operators.joins import splittable
 from scoreloom.operators.merge import union_all
+from scoreloom.operators.partitions import clustered
 from scoreloom.operators.snapshots import current_snapshot
 from scoreloom.runtime import materialize, run_together
 from scoreloom.settings import DEFAULTS, Settings
@@ -78,8 +79,10 @@ def topic_tree_reach(
     scores = ParquetTables(spark, data_dir)["profile_scores"]
     current = current_snapshot(scores, settings, TOPIC_PREFIX)
     levels = F.sequence(F.lit(1), depth(F.col("attribute")) + 1)
+    strong = filter_threshold(current, settings.interest_threshold)
+    # Rows are shuffled before they are copied for each level. A profile has one for each attribute.
     return (
-        filter_threshold(current, settings.interest_threshold)
+        clustered(strong, ["profile_id"], scores.count())
         .withColumn("levels", F.explode(levels))
         .withColumn("topic", F.expr("substring_index(attribute, ':', levels)"))
         .groupBy("topic", "profile_id")

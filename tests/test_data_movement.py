@@ -6,6 +6,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from scoreloom.audiences.sizing import topic_tree_reach
 from scoreloom.functions.times import HOUR_MS
 from scoreloom.operators import partitions
 from scoreloom.operators.similarity import _searched
@@ -153,3 +154,17 @@ def test_pieces_of_sessions_are_merged_with_one_shuffle(spark):
     sessions = _merged(pieces).selectExpr("* EXCEPT (brands)", "size(brands)")
     assert len(shuffles(sessions)) == 1
     assert rows_of(sessions) == [("p", 0, joined, 8, 4, 2), ("p", apart, apart, 2, 1, 2)]
+
+
+def test_topics_are_rolled_up_in_as_many_tasks_as_the_scores_need(spark, folder, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 4)
+    families = ("demographics", "tags:a")
+    rows = [score(str(no), 1, family, 0.5) for no in range(26) for family in families]
+    reach = topic_tree_reach(spark, scores_dir(folder, rows))
+    assert any(re.search(r"\(profile_id#\d+, 13\)", shuffle) for shuffle in shuffles(reach))
+    assert not any("topic" in shuffle and "profile_id" in shuffle for shuffle in shuffles(reach))
+    assert rows_of(reach) == [
+        ("tags", 0, 0, 26, 0.5),
+        ("tags:a", 1, 0, 26, 0.5),
+        ("tags:a:x", 2, 26, 26, 0.5),
+    ]
