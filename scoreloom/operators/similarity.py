@@ -7,6 +7,7 @@ the sets of a like size with which it shares one of its rarest items.
 """
 
 from fractions import Fraction
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +19,12 @@ from scoreloom.operators.joins import splittable
 from scoreloom.operators.merge import delete_matching
 from scoreloom.operators.ordered import first_per_group
 from scoreloom.operators.partitions import clustered
-from scoreloom.runtime import materialize
+from scoreloom.runtime import is_broadcast, materialize
 
 _BANDS, _HASHES_PER_BAND = 4, 3
-_ITEMS_AT_ONCE = 2_048
+_SETS_AT_ONCE, _ITEMS_AT_ONCE = 1_500, 2_048
 # A block holds fewer sets than usual if they average more items than this.
-_USUAL_SET_ITEMS = 500
+_USUAL_SET_ITEMS = 25
 # So many items of a set take about the memory of an ordinary row.
 _ITEMS_PER_ROW = 16
 _GROUP = ["item", "size_class", "seeker_is_smaller"]
@@ -31,7 +32,7 @@ _OTHER_END = "IF(owner = first, last, first) AS other"
 
 
 def similar_owners(
-    rows: DataFrame, owner: str, min_items: int, threshold: Fraction, block_sets: int = 1_500
+    rows: DataFrame, owner: str, min_items: int, threshold: Fraction, block_sets: int = 30_000
 ) -> DataFrame:
     """One ``other`` owner whose set has at least ``threshold`` Jaccard similarity, if there is one.
 
@@ -91,16 +92,20 @@ def _searched(
 ) -> DataFrame:
     """Each seeker's best match in each pair of blocks. A large group is split, and never cut.
 
-    The pairs of blocks grow faster than the sets, so the tasks are counted from their total size.
+    The copies of a set grow with its groups. So the tasks that make the copies, like those that
+    compare them, are counted from the total size of all pairs of blocks.
     """
-    rare = materialize(_rare_items(sets, threshold))
-    asking = rare.join(seekers, "owner", "left_semi").withColumn("is_seeker", F.lit(True))
-    sides = asking.union(rare.withColumn("is_seeker", F.lit(False)))
-    sides = materialize(sides.withColumn("seeker_is_smaller", F.expr("as_smaller = is_seeker")))
+    asking = seekers.select("owner", F.lit(True).alias("seeks"))
+    ranked = materialize(_ranked(sets).join(asking, "owner", "left"))
+
+    def sides(rows: DataFrame) -> DataFrame:
+        roles = F.explode(F.expr("IF(seeks, array(true, false), array(false))"))
+        listed = _rare_items(rows, threshold).withColumn("is_seeker", roles)
+        return listed.withColumn("seeker_is_smaller", F.expr("as_smaller = is_seeker"))
 
     load = F.greatest(F.col("size") / _USUAL_SET_ITEMS, F.lit(1)) / block_sets
     weight = 1 + F.col("size") / _ITEMS_PER_ROW
-    blocks = sides.groupBy(*_GROUP).agg(
+    blocks = sides(ranked).groupBy(*_GROUP).agg(
         F.ceil(F.sum(F.when(F.col("is_seeker"), load))).alias("seeker_blocks"),
         F.ceil(F.sum(F.when(~F.col("is_seeker"), load))).alias("other_blocks"),
         F.sum(F.when(F.col("is_seeker"), weight)).alias("seeker_rows"),
@@ -108,17 +113,22 @@ def _searched(
     )
     blocks = materialize(blocks.dropna())
     dealt = F.expr("ceil(sum(seeker_rows * other_blocks + other_rows * seeker_blocks))")
+    dealt_rows = blocks.agg(dealt).first()[0] or 0
+    spread = sides(clustered(ranked, ["owner"], dealt_rows))
+    if is_broadcast(blocks):
+        sized = spread.join(F.broadcast(blocks), _GROUP)
+    else:
+        # This join gathers a group's sets, so they are spread again before they are copied.
+        sized = clustered(spread.join(blocks.hint("merge"), _GROUP), ["owner"], dealt_rows)
     own = F.expr("pmod(xxhash64(owner), IF(is_seeker, seeker_blocks, other_blocks))")
     facing = F.explode(F.expr("sequence(0, IF(is_seeker, other_blocks, seeker_blocks) - 1)"))
     paired = (
-        sides.join(sets.select("owner", "items"), "owner")
-        .join(blocks, _GROUP)
-        .withColumns({"own": own, "facing": facing})
+        sized.withColumns({"own": own, "facing": facing})
         .withColumn("pair", F.expr("IF(is_seeker, array(own, facing), array(facing, own))"))
         .select(*_GROUP, "pair", "owner", "is_seeker", "items")
     )
     return (
-        clustered(paired, [*_GROUP, "pair"], blocks.agg(dealt).first()[0] or 0)
+        clustered(paired, [*_GROUP, "pair"], dealt_rows)
         .groupBy(*_GROUP, "pair")
         .applyInArrow(
             lambda block: _best_matches(block, threshold),
@@ -127,16 +137,22 @@ def _searched(
     )
 
 
-def _rare_items(sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _ranked(sets: DataFrame) -> DataFrame:
+    """Each set's ``size``, and its ``items`` from the rarest to the most common."""
+    held = sets.select("owner", F.explode("items").alias("item"))
+    uses = materialize(held.groupBy("item").count())
+    (held_rows,) = uses.agg(F.sum("count")).first()
+    counted = clustered(held.join(uses, "item"), ["owner"], held_rows or 0)
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "item"))).item
+    return counted.groupBy("owner").agg(F.count("*").alias("size"), by_rarity.alias("items"))
+
+
+def _rare_items(ranked: DataFrame, threshold: Fraction) -> DataFrame:
     """Each set's rarest items, so many that a match must have one of them among its own rarest.
 
     Fewer are needed where the set is the smaller of the two (Xiao et al., 2008), so each set is
     listed both ``as_smaller`` and not. ``size_class`` is one that the smaller set may have.
     """
-    held = sets.select("owner", F.explode("items").alias("item"))
-    by_rarity = F.sort_array(F.collect_list(F.struct("count", "item"))).item
-    ranked = held.join(splittable(held.groupBy("item").count()), "item").groupBy("owner")
-    ranked = ranked.agg(F.count("*").alias("size"), by_rarity.alias("items"))
 
     def least(share: Fraction) -> Column:
         return F.expr(f"(size * {share.numerator} - 1) div {share.denominator} + 1")
@@ -151,29 +167,52 @@ def _rare_items(sets: DataFrame, threshold: Fraction) -> DataFrame:
         ranked.withColumn("as_smaller", F.explode(F.lit([False, True])))
         .withColumn("item", F.explode(F.slice("items", 1, (size - overlap + 1).cast("int"))))
         .withColumn("size_class", F.explode(F.sequence(size_class(smallest), size_class(size))))
-        .drop("items")
     )
 
 
 def _best_matches(block: pa.Table, threshold: Fraction) -> pa.Table:
-    """The overlaps of a block's seekers with its other sets, as a product of 0/1 matrices."""
+    """Each seeker's closest match among a block's other sets. A tie goes to the first by name."""
+
+    def slices(rows: np.ndarray) -> list[np.ndarray]:
+        return np.split(rows, range(_SETS_AT_ONCE, len(rows), _SETS_AT_ONCE))
+
+    block = block.select(["owner", "is_seeker", "items"]).sort_by("owner")
     lists, owners = block["items"].combine_chunks(), block["owner"].combine_chunks()
-    is_seeker, rows = block["is_seeker"].to_numpy(), list_rows(lists)
+    is_seeker, names = block["is_seeker"].to_numpy(), owners.dictionary_encode().indices.to_numpy()
+    other, most_shared = np.zeros((2, len(block)), np.int64)
+    closest = np.full(len(block), -1.0)
+    for left, right in product(*(slices(np.flatnonzero(side)) for side in (is_seeker, ~is_seeker))):
+        a, b, shared, jaccard = _matches(lists.take(left), lists.take(right), threshold)
+        a, b = left[a], right[b]
+        closer = np.flatnonzero((names[a] != names[b]) & (jaccard > closest[a]))
+        closer = closer[np.argsort(-jaccard[closer], kind="stable")]
+        found, firsts = np.unique(a[closer], return_index=True)
+        best = closer[firsts]
+        other[found], most_shared[found], closest[found] = b[best], shared[best], jaccard[best]
+    found = np.flatnonzero(closest >= 0)
+    columns = [owners.take(found), owners.take(other[found]), most_shared[found], closest[found]]
+    return pa.table(columns, ["owner", "other", "shared", "jaccard"])
+
+
+def _matches(left: pa.ListArray, right: pa.ListArray, threshold: Fraction) -> list[np.ndarray]:
+    """The two places, the overlap and the similarity of each matching pair, ordered by place.
+
+    The overlaps are a product of 0/1 matrices. A lenient test on them precedes the exact one.
+    """
+    lists = pa.concat_arrays([left, right])
+    rows, sizes = list_rows(lists), lists.value_lengths().to_numpy()
     items, columns = np.unique(lists.flatten().to_numpy(), return_inverse=True)
-    shared = 0
+    overlaps = np.zeros((len(left), len(right)), np.float32)
     for first in range(0, len(items), _ITEMS_AT_ONCE):
         held = np.zeros((len(lists), min(len(items) - first, _ITEMS_AT_ONCE)), np.float32)
         inside = (columns >= first) & (columns < first + _ITEMS_AT_ONCE)
         held[rows[inside], columns[inside] - first] = 1
-        shared += (held[is_seeker] @ held[~is_seeker].T).astype(np.int64)
+        overlaps += held[: len(left)] @ held[len(left) :].T
 
-    sizes, names = lists.value_lengths().to_numpy(), owners.dictionary_encode().indices.to_numpy()
-    combined = sizes[is_seeker, None] + sizes[~is_seeker] - shared
+    needed = (0.999 * float(threshold / (1 + threshold)) * sizes).astype(np.float32)
+    likely = np.flatnonzero(overlaps >= needed[: len(left), None] + needed[len(left) :])
+    a, b = np.unravel_index(likely, overlaps.shape)
+    shared = overlaps[a, b].astype(np.int64)
+    combined = sizes[a] + sizes[len(left) + b] - shared
     is_match = shared * threshold.denominator >= combined * threshold.numerator
-    is_match &= names[is_seeker, None] != names[~is_seeker]
-    found = np.flatnonzero(is_match.any(axis=1))
-    closeness = is_match[found] * shared[found] / combined[found]
-    best = found, closeness.argmax(axis=1) if len(found) else found
-    matched = [owners.filter(is_seeker).take(found), owners.filter(~is_seeker).take(best[1])]
-    columns = [*matched, shared[best], shared[best] / combined[best]]
-    return pa.table(columns, ["owner", "other", "shared", "jaccard"])
+    return [column[is_match] for column in (a, b, shared, shared / combined)]

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrameWriter
 
 from scoreloom.audiences.sizing import topic_tree_reach
 from scoreloom.functions.times import HOUR_MS
-from scoreloom.operators import partitions
+from scoreloom.operators import partitions, similarity
 from scoreloom.operators.similarity import _searched
 from scoreloom.plans.loading import grade_rows
 from scoreloom.reports.scores import snapshot_changes
-from scoreloom.runtime import local_frame
+from scoreloom.runtime import local_frame, session_setting
 from scoreloom.sources.tables import SCHEMAS
 from scoreloom.streaming.scores import CurrentScores, KeySets, ScoreIngest
 from scoreloom.streaming.votes import SESSION_GAP_MS, AnswerLags, _merged
@@ -141,6 +141,34 @@ def test_more_pairs_of_blocks_get_more_tasks(spark, monkeypatch):
     assert tasks(block_sets=2) > 2 * tasks(block_sets=100)
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_sets_are_copied_by_as_many_tasks_as_compare_them(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 100)
+    items = "array_remove(sequence(0L, 11L), id) AS items"
+    sets = spark.range(12).selectExpr("string(id) AS owner", items)
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", broadcast_limit):
+        matches = _searched(sets, sets, Fraction(7, 10), block_sets=2)
+        *_, copying, comparing = shuffles(matches)
+        found = {(row.owner, row.shared) for row in matches.collect()}
+    (tasks,) = re.findall(r"pair#\d+, (\d+)\)", comparing)
+    assert int(tasks) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert re.match(rf"hashpartitioning\(owner#\d+, {tasks}\)", copying)
+    assert found == {(str(no), 10) for no in range(12)}
+
+
+def test_a_block_compared_in_slices_gives_the_closest_match(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "_SETS_AT_ONCE", 3)
+    monkeypatch.setattr(similarity, "_ITEMS_AT_ONCE", 7)
+    held = {f"{no:02}": {*range(no % 5, 14 + no % 7), 100 + no} for no in range(30)}
+    rows = [(owner, sorted(items)) for owner, items in held.items()]
+    sets = local_frame(spark, rows, "owner string, items array<long>")
+    matches = _searched(sets, sets, Fraction(7, 10), block_sets=100).collect()
+    for owner, own in held.items():
+        others = ((name, items) for name, items in held.items() if name != owner)
+        closest = min((-len(own & items) / len(own | items), name) for name, items in others)
+        assert min((-row.jaccard, row.other) for row in matches if row.owner == owner) == closest
+
+
 def test_pieces_of_sessions_are_merged_with_one_shuffle(spark):
     end = 50 * HOUR_MS
     joined, apart = end + SESSION_GAP_MS, end + 2 * SESSION_GAP_MS + 1
