@@ -5,11 +5,11 @@ Each language has a tree of byte contexts for prediction by partial matching (Cl
 one. Escapes follow method C (Moffat, 1990), with exclusion. The trees are frozen while they score,
 so a text's code length is exact, and independent of other texts.
 
-The trees grow with the corpus, so no task holds them whole. Grams are priced branch by branch; the
-prices of the common ones are broadcast, and those of the rare ones are joined.
+The trees grow with the corpus, so no task holds them whole. Grams are priced branch by branch;
+every worker reads the prices of the common ones, and those of the rare ones are joined.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.llm.arrays import byte_view, find, lists_of, offsets_of, text_blocks
-from scoreloom.llm.frames import as_lookup, heaviest, share, stage
+from scoreloom.llm.frames import as_lookup, heaviest, share, share_columns, stage
 from scoreloom.llm.skew import join_groups
 
 UNDETERMINED = "und"
@@ -127,18 +127,18 @@ class _StoredTrees:
         schema = "gram long, uses long, costs array<double>"
         return stage(wanted.cogroup(branches).applyInArrow(price, schema))
 
-    def common_prices(self) -> tuple[np.ndarray, np.ndarray]:
-        """The most frequent grams in order, and their costs in a row for each kind of cost.
+    def common_prices(self) -> DataFrame:
+        """The most frequent grams, with a column for each kind of cost.
 
-        The first gram is one that no text has, and costs nothing.
+        The lowest gram is one that no text has, and costs nothing.
         """
         width = len(self.languages) + len(_TALLIES)
         longest = self.nodes.where(F.col("depth") == self.order)
         uses = stage(longest.groupBy("gram").agg(F.sum("count").alias("uses")))
         common = heaviest(uses, F.col("uses"), min(self.max_nodes, _BROADCAST_PRICES // width))
-        common = self.priced(common).toArrow().sort_by("gram")
-        costs = np.append(np.zeros(width), pc.list_flatten(common["costs"]).to_numpy())
-        return np.append(-1, common["gram"].to_numpy()), costs.reshape(-1, width).T.copy()
+        costs = (f"costs[{no}] AS cost_{no}" for no in range(width))
+        free = common.sparkSession.range(1).selectExpr("-1L", *["0D"] * width)
+        return self.priced(common).selectExpr("gram", *costs).union(free)
 
 
 def count_contexts(labelled: DataFrame, order: int = 4) -> DataFrame:
@@ -259,11 +259,12 @@ def _fit_texts(docs: DataFrame, contexts: DataFrame, max_nodes: int = _NODES_AT_
         fields = f"lang string, score double, bits double, {tallies}, bytes int"
         no_fit = F.lit(None).cast(f"struct<{fields}>")
         return stage(texts.groupBy(_DIGEST).agg(copies, no_fit.alias(_FIT)))
-    prices, order = share(docs.sparkSession, trees.common_prices()), trees.order
+    prices, order = share_columns(trees.common_prices()), trees.order
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common, *common_costs = prices.value
         for block in text_blocks(batches, _BYTES_AT_ONCE):
-            costs, rare = _common_costs(*prices.value, block["text"], order)
+            costs, rare = _common_costs(common, common_costs, block["text"], order)
             columns = [block[_DIGEST], pc.binary_length(block["text"]), costs, rare]
             yield pa.record_batch(columns, [_DIGEST, "bytes", "costs", "rare"])
 
@@ -292,7 +293,7 @@ def _fit_texts(docs: DataFrame, contexts: DataFrame, max_nodes: int = _NODES_AT_
 
 
 def _common_costs(
-    common: np.ndarray, prices: np.ndarray, texts: pa.Array, order: int
+    common: np.ndarray, prices: Sequence[np.ndarray], texts: pa.Array, order: int
 ) -> tuple[pa.ListArray, pa.ListArray]:
     """For each text the summed costs of its ``common`` grams, and a list of all its others.
 

@@ -1,6 +1,7 @@
 """Languages are told apart by exact code lengths."""
 
 import math
+import pickle
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
@@ -9,7 +10,7 @@ import pytest
 from scoreloom.llm.frames import stage
 from scoreloom.llm.language import count_contexts, identify_language, keep_identified
 from scoreloom.llm.queries import document_languages
-from tests.llm.support import CLASHING, bag, documents
+from tests.llm.support import CLASHING, bag, documents, prose
 from tests.support import sample_dir
 
 LABELLED = "doc_id long, text string, lang string"
@@ -74,6 +75,25 @@ def test_trees_larger_than_a_task_holds_are_used_whole(spark, contexts):
         assert row.bits_per_byte == pytest.approx(bits / len(row.text.encode()))
 
 
+def test_the_prices_reach_the_tasks_without_entering_local_memory(spark, monkeypatch):
+    docs = documents(spark, [(no, prose(no, 5_000), "xx") for no in range(4)], LABELLED)
+    to_arrow, broadcast, sizes = type(docs).toArrow, spark.sparkContext.broadcast, []
+
+    def measured_fetch(rows):
+        table = to_arrow(rows)
+        sizes.append(table.nbytes)
+        return table
+
+    def measured_broadcast(value):
+        sizes.append(len(pickle.dumps(value)))
+        return broadcast(value)
+
+    monkeypatch.setattr(type(docs), "toArrow", measured_fetch)
+    monkeypatch.setattr(spark.sparkContext, "broadcast", measured_broadcast)
+    assert bag(identify_language(docs, count_contexts(docs)), "lang_pred") == {("xx",): 4}
+    assert max(sizes) < 50_000
+
+
 def test_odd_rows_get_their_stated_results(spark, contexts):
     # The long text's start is English, but most of it is not.
     long_text = "the other brother " * 60_000 + "über die Straße " * 160_000
