@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.operators.joins import splittable
-from scoreloom.operators.partitions import in_ranges
+from scoreloom.operators.partitions import Sizes, in_ranges
 
 _COPIES_PER_BLOCK = 10_000
 
@@ -37,17 +37,21 @@ def replace_by_key(
     return delete_matching(target, doomed, keys).unionByName(rows)
 
 
-def unseen_rows(rows: DataFrame, stored: DataFrame, along: Sequence[str] = ()) -> DataFrame:
+def unseen_rows(
+    rows: DataFrame, stored: DataFrame, along: Sequence[str] = (), sizes: Sizes | None = None
+) -> DataFrame:
     """The distinct rows that ``stored`` lacks, comparing all columns and taking null to equal null.
 
-    Both sides are shuffled once: into ranges of the columns ``along``, if there are any.
+    Both sides are shuffled once: into ranges of the columns ``along``, if there are any. Given the
+    ``sizes`` of the first of these over both sides, they are also read only once.
     """
     old = stored.select(*rows.columns, F.lit(False).alias("_is_new"))
     both = rows.withColumn("_is_new", F.lit(True)).unionByName(old)
     if along:
-        both = in_ranges(both, along)
-    compared = both.groupBy(*rows.columns).agg(F.bool_and("_is_new").alias("_is_new"))
-    return compared.where("_is_new").drop("_is_new")
+        both = in_ranges(both, along, sizes=sizes)
+    copies = both.groupBy(*(name for name in both.columns if name != "_is_new"))
+    compared = copies.agg(F.bool_and("_is_new").alias("_is_new"))
+    return compared.where("_is_new").select(*rows.columns)
 
 
 def union_all(parts: Sequence[DataFrame]) -> DataFrame:

@@ -1,5 +1,6 @@
 """Streams of score rows: the history without copies, the daily key sets and the current scores."""
 
+from collections import Counter
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +12,12 @@ from scoreloom.operators.filters import in_family
 from scoreloom.operators.identity import latest_update, resolve_identity
 from scoreloom.operators.joins import look_up
 from scoreloom.operators.merge import unseen_rows
+from scoreloom.operators.ordered import hour_block
 from scoreloom.operators.partitions import clustered
 from scoreloom.operators.snapshots import VERSION, settled
 from scoreloom.operators.spans import in_spans, time_spans
 from scoreloom.plans.keys import candidate_pairs
-from scoreloom.runtime import materialize, run_together
+from scoreloom.runtime import local_frame, materialize
 from scoreloom.settings import DEFAULTS, Settings
 from scoreloom.sources.stored import KeyedTable, StoredTable
 from scoreloom.streaming.jobs import StreamJob
@@ -36,16 +38,14 @@ class ScoreIngest(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self.scores.has_batch(batch_id):
             return
-        stored = batch.limit(0)
         if self.scores.exists():
-            days, spans = run_together(
-                self.folder.spark,
-                batch.select("cohort").distinct().collect,
-                lambda: time_spans(batch, "update_id"),
-            )
-            nearby = F.col("cohort").isin([day for (day,) in days]) & in_spans("update_id", spans)
+            sizes, spans = _outline(batch)
+            nearby = F.col("cohort").isin(list(sizes)) & in_spans("update_id", spans)
             stored = self.scores.read().where(nearby)
-        rows = unseen_rows(batch, stored, along=["cohort", "update_id", "profile_id"])
+            sizes += _cohort_sizes(stored)
+        else:
+            stored, sizes = batch.limit(0), _cohort_sizes(batch)
+        rows = unseen_rows(batch, stored, along=["cohort", "update_id", "profile_id"], sizes=sizes)
         self.scores.append(rows, batch_id)
 
 
@@ -151,6 +151,31 @@ def stream_current_scores(
     )
 
 
+def _cohort_sizes(scores: DataFrame) -> Counter:
+    return Counter(dict(scores.groupBy("cohort").count().collect()))
+
+
+def _outline(batch: DataFrame) -> tuple[Counter, list[tuple[int, int]]]:
+    """The size of each cohort in a batch, and the batch's ``time_spans``, from a single scan."""
+    totals = (
+        batch.groupBy("cohort", hour_block("update_id").alias("hour"))
+        .agg(*map(F.expr, ["count(*) AS rows", "min(update_id) AS low", "max(update_id) AS high"]))
+        # Only a row for each cohort and one for each hour are fetched, not their combinations.
+        .groupingSets([["cohort"], ["hour"]], "cohort", "hour")
+        .agg(
+            F.grouping("hour").alias("is_cohort"),
+            F.sum("rows").alias("rows"),
+            F.min("low").alias("low"),
+            F.max("high").alias("high"),
+        )
+        .collect()
+    )
+    sizes = Counter({total.cohort: total.rows for total in totals if total.is_cohort})
+    edges = [(time,) for total in totals if not total.is_cohort for time in (total.low, total.high)]
+    times = local_frame(batch.sparkSession, edges, "update_id bigint")
+    return sizes, time_spans(times, "update_id")
+
+
 def _live_totals(totals: DataFrame) -> DataFrame:
     """Add up the totals of each profile's current and later versions.
 
