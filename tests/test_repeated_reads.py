@@ -1,18 +1,25 @@
 """Jobs read their large inputs no more often than they must, and odd rows fare as they should."""
 
 from collections import Counter
+from dataclasses import replace
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from scoreloom.operators.merge import unseen_rows
 from scoreloom.operators.partitions import in_ranges
+from scoreloom.operators.reshape import WideLayout
+from scoreloom.plans.extract import merge_days, standing_extract
 from scoreloom.runtime import local_frame
+from scoreloom.settings import DEFAULTS
 from scoreloom.sources.tables import SCHEMAS
 from scoreloom.streaming.scores import ScoreIngest
-from tests.support import plan_of
+from tests.support import plan_of, rows_of
 
 AGE = ("demographics:age", "75+")
+LAYOUT = WideLayout.from_names(["Key", "Profile", "From", "To", ":".join(AGE), "votes:acme"])
+SHARED, SINGLE, FOREIGN = (letter * 16 for letter in "abc")
 
 
 def metered(rows):
@@ -70,3 +77,61 @@ def test_known_sizes_spread_a_large_cohort_and_keep_small_ones_together(spark, m
     assert len(set(placed)) < len(loads) + len(sizes)
     plan = plan_of(unseen_rows(rows, rows.where("id < 5"), rows.columns, sizes))
     assert plan.count("- Exchange") == 1 and "rangepartitioning" not in plan
+
+
+@pytest.fixture
+def sources(spark):
+    """Profile p speaks for the shared key on the 13th and the 15th, and q on the 14th."""
+    rows = {
+        "profile_scores": [
+            ("p", 10, "20240113", *AGE, 0.125),
+            ("q", 20, "20240114", *AGE, 0.25),
+            ("p", 30, "20240115", *AGE, 0.25),
+            ("p", 30, "20240115", *AGE, 0.25),
+            ("p", 30, None, *AGE, 1.0),
+            ("p", 30, "20240115", None, None, 1.0),
+            ("r", 10, "20240113", *AGE, 0.75),
+            ("r", 30, "20240115", *AGE, None),
+            ("s", 30, "20240115", *AGE, 1.0),
+            (None, None, "20240115", *AGE, 1.0),
+        ],
+        "profiles": [("p", 0, "main"), ("q", 0, "main"), ("r", 0, "main"), ("s", 0, "other")],
+        "foreign_keys": [
+            (key, profile, "20200101")
+            for key, profile in zip([SHARED, SHARED, SHARED, SINGLE, FOREIGN, None], "ppqrsp")
+        ],
+        "brand_votes": [("p", 1, 5, -1.0), ("p", 1, 25, 1.0), ("q", 1, 5, 0.0), ("r", 1, 15, 1.0)],
+        "brands": [(1, "Acme", "main")],
+    }
+    return {name: local_frame(spark, rows[name], SCHEMAS[name]) for name in rows}
+
+
+def run_for(day, **rules):
+    return replace(DEFAULTS, run_date=date(2024, 1, day + 1), **rules)
+
+
+def merged(sources, folder, runs):
+    standing = standing_extract(folder, LAYOUT)
+    merge_days(standing, sources, LAYOUT, runs)
+    assert standing.state.version == len(runs)
+    return rows_of(LAYOUT.pack(standing.read(), ["cohort"]).drop("created", "last_update"))
+
+
+def test_merging_several_days_reads_the_history_no_more_than_one_day(sources, folder):
+    sources["profile_scores"], meter = metered(sources["profile_scores"])
+    merged(sources, folder / "one", [run_for(15)])
+    for_one_day = meter.value
+    assert merged(sources, folder / "three", [run_for(13), run_for(14), run_for(15)]) == [
+        (SHARED, "p", [0.5, 1.0], "20240115"),
+        (SINGLE, "r", [0.75, None], "20240113"),
+    ]
+    assert meter.value - for_one_day <= for_one_day
+
+
+def test_merged_days_may_be_empty_apart_out_of_order_or_under_other_rules(sources, folder):
+    runs = [run_for(1, tenant="none"), run_for(15), run_for(2), run_for(13)]
+    assert merged(sources, folder, [*runs, run_for(15, tenant="other")]) == [
+        (SHARED, "p", [0.125, -1.0], "20240113"),
+        (SINGLE, "r", [0.75, None], "20240113"),
+        (FOREIGN, "s", [1.0, None], "20240115"),
+    ]
