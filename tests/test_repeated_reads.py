@@ -7,11 +7,12 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from scoreloom.operators.joins import look_up
 from scoreloom.operators.merge import unseen_rows
 from scoreloom.operators.partitions import in_ranges
 from scoreloom.operators.reshape import WideLayout
 from scoreloom.plans.extract import merge_days, standing_extract
-from scoreloom.runtime import local_frame
+from scoreloom.runtime import local_frame, scratch_under, session_setting
 from scoreloom.settings import DEFAULTS
 from scoreloom.sources.tables import SCHEMAS
 from scoreloom.streaming.scores import ScoreIngest
@@ -135,3 +136,22 @@ def test_merged_days_may_be_empty_apart_out_of_order_or_under_other_rules(source
         (SINGLE, "r", [0.75, None], "20240113"),
         (FOREIGN, "s", [1.0, None], "20240115"),
     ]
+
+
+def without_broadcasts(spark):
+    return session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+def test_the_search_for_hot_keys_stores_only_what_it_finds(spark, folder):
+    with without_broadcasts(spark), scratch_under(folder.path):
+        assert look_up(spark.range(30_000), spark.range(10), ["id"]).count() == 10
+    assert len(folder.glob("stage-*")) == 1
+
+
+@pytest.mark.parametrize(("count", "hot"), [(0, "7"), (30_000, "7"), (30_000, "NULL")])
+def test_a_lookup_equals_a_join_on_no_rows_and_on_hot_or_null_keys(spark, count, hot):
+    rows = spark.range(count).selectExpr(f"IF(id % 3 = 0, {hot}, id) AS key", "1 AS part")
+    lookup = spark.range(20).selectExpr("id AS key", "1 AS part", "-id AS value")
+    with without_broadcasts(spark):
+        found = look_up(rows, lookup, rows.columns, "left")
+        assert tally(found) == tally(rows.join(lookup, rows.columns, "left"))
